@@ -1,0 +1,73 @@
+"""Near neighbors for vocabularies that are too large to compare every tag with every other."""
+
+from collections.abc import Iterator
+from math import ceil, sqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.operators.clustering import move_centres
+from tagtide.operators.matrices import nearest_rows, to_lists, to_matrix, unit_rows
+from tagtide.operators.neighbors import BLOCK_ROWS, NEIGHBORS, nearest, nearest_in_cells
+from tagtide.sources.scratch import materialize, pin
+
+MAX_CELLS = 16_384
+TRIAL_QUERIES = 512
+
+
+def near(vectors: DataFrame, k: int = NEIGHBORS, recall: float = 0.97) -> DataFrame:
+    """``(tag, neighbor, similarity, rank)`` with about ``recall`` of the true ``k`` nearest.
+
+    The vectors are divided into cells around about ``sqrt(n)`` centres, and each tag searches
+    only its closest cells. How many is measured, by an exact search for a few hundred tags, so the
+    recall holds whether or not the vectors form clear groups. Zero vectors are left out.
+    """
+    vectors = vectors.select("tag", "vector").where(F.exists("vector", lambda x: x != 0))
+    count = vectors.count()
+    if count < 2:
+        return nearest(vectors, vectors, k)
+    seeds = _draw(vectors, min(ceil(sqrt(count)), MAX_CELLS), "centres")
+    centres = unit_rows(move_centres(vectors, _unit_matrix(seeds.toArrow()), max_steps=1))
+    placed = materialize(_with_cells(vectors, centres, _probes(vectors, centres, k, recall)))
+    visits = placed.select("tag", "vector", F.posexplode("cells").alias("visit", "cell"))
+    at_home = F.col("visit") == 0
+    layout = visits.groupBy("cell").agg(
+        (F.count("*") / BLOCK_ROWS + 1).cast("int").alias("query_blocks"),
+        (F.count_if(at_home) / BLOCK_ROWS + 1).cast("int").alias("member_blocks"),
+    )
+    visits = visits.join(F.broadcast(pin(layout, MAX_CELLS)), "cell")
+    return nearest_in_cells(visits, visits.where(at_home), k)
+
+
+def _draw(vectors: DataFrame, n: int, purpose: str) -> DataFrame:
+    return pin(vectors.orderBy(F.xxhash64(F.lit(purpose), "tag"), "tag").limit(n), n)
+
+
+def _unit_matrix(table: pa.Table, column: str = "vector") -> np.ndarray:
+    return unit_rows(to_matrix(table[column]))
+
+
+def _probes(vectors: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+    """How many cells a tag must search to find the share ``recall`` of its true neighbors."""
+    trial = _draw(vectors, TRIAL_QUERIES, "trial")
+    truth = pin(nearest(trial, vectors, k).join(trial, "tag"), TRIAL_QUERIES * k)
+    pairs = vectors.toDF("neighbor", "target").join(F.broadcast(truth), "neighbor").toArrow()
+    homes, _ = nearest_rows(_unit_matrix(pairs, "target"), centres, 1)
+    needed = []
+    for query, (home,) in zip(_unit_matrix(pairs), homes):
+        closeness = centres @ query
+        needed.append((closeness >= closeness[home] - 1e-9).sum())
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+def _with_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """Add ``cells``: each vector's closest cells, starting with its own."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, _ = nearest_rows(_unit_matrix(batch), centres, probes)
+            yield batch.append_column("cells", to_lists(cells.astype(np.int32)))
+
+    return vectors.mapInArrow(place, "tag STRING, vector ARRAY<DOUBLE>, cells ARRAY<INT>")

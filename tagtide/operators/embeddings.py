@@ -1,0 +1,53 @@
+"""Learning a vector for each established tag, treating every tag list as a sentence."""
+
+from math import ceil
+
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.functions.vectors import VECTOR_SIZE
+from tagtide.operators.skipgram import train_on_pair_counts
+
+MIN_COUNT = 5
+WINDOW = 5
+SEED = 42
+
+# MLlib gives every task a copy of the whole model and replays every sentence.
+MAX_MLLIB_TAGS = 100_000
+MAX_MLLIB_OCCURRENCES = 100_000_000
+MIN_MLLIB_TASKS = 8
+OCCURRENCES_PER_TASK = 1_000_000
+
+
+def learn_vectors(
+    corpus: DataFrame,
+    frequency: DataFrame,
+    size: int = VECTOR_SIZE,
+    min_count: int = MIN_COUNT,
+    window: int = WINDOW,
+    seed: int = SEED,
+    reproducible: bool = False,
+) -> DataFrame:
+    """Skip-gram ``(tag, vector)`` for the tags that occur ``min_count`` times in ``frequency``.
+
+    MLlib's Word2Vec trains a model that is checked to be small. A larger one is trained in shards
+    from pair counts, with no limit on the vocabulary. ``reproducible`` asks for the latter at any
+    size, because it gives the same vectors however the corpus is ordered or partitioned.
+    """
+    vocabulary = frequency.where(F.col("count") >= min_count)
+    tags, occurrences = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    if not tags:
+        raise ValueError(f"Cannot learn tag vectors: no tag occurs {min_count} times in the corpus")
+    if reproducible or tags > MAX_MLLIB_TAGS or occurrences > MAX_MLLIB_OCCURRENCES:
+        return train_on_pair_counts(corpus, vocabulary, size, window, seed)
+    model = Word2Vec(
+        inputCol="clean_tags",
+        vectorSize=size,
+        minCount=min_count,
+        windowSize=window,
+        seed=seed,
+        numPartitions=max(MIN_MLLIB_TASKS, ceil(occurrences / OCCURRENCES_PER_TASK)),
+    ).fit(corpus.select("clean_tags"))
+    return model.getVectors().select("word", vector_to_array("vector")).toDF("tag", "vector")

@@ -1,0 +1 @@
+SELECT id, title, score, time, octet_length(value)::INT AS n_bytes FROM messages
