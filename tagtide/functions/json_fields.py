@@ -61,11 +61,9 @@ def typed_fields(
     """
     columns = []
     for field in schema:
-        raw, declared = record[field.name], field.dataType.simpleString()
-        well_typed = F.schema_of_variant(raw).isin(_ACCEPTED[declared])
-        value = F.when(well_typed, F.try_variant_get(raw, "$", declared))
+        value = _typed(record[field.name], field.dataType)
         if defaults and field.name in defaults:
-            value = value.when(raw.isNull(), F.lit(defaults[field.name]))
+            value = value.when(record[field.name].isNull(), F.lit(defaults[field.name]))
         columns.append(value.alias(field.name))
     return columns
 
@@ -101,6 +99,17 @@ def _untyped(schema: StructType) -> StructType:
     return StructType([StructField(name, VariantType()) for name in schema.names])
 
 
+def _typed(raw: Column, declared: DataType) -> Column:
+    found, name = F.schema_of_variant(raw), declared.simpleString()
+    if not isinstance(declared, StructType):
+        return F.when(found.isin(_ACCEPTED[name]), F.try_variant_get(raw, "$", name))
+    members = [
+        _typed(F.variant_get(raw, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
+        for field in declared
+    ]
+    return F.when(found.startswith("OBJECT"), F.struct(*members))
+
+
 def _document(text: Column, data_type: DataType) -> Column:
     """Parse ``text`` as the first of two array elements, which makes trailing content an error."""
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))

@@ -27,8 +27,9 @@ _ASSIGNED = "tag STRING, cluster INT, distance DOUBLE"
 
 def fit_categories(vectors: DataFrame, k: int = CATEGORIES, seed: int = SEED) -> KMeansModel:
     """Fit k-means until no centre moves, so that every tag is nearest its own cluster's mean."""
-    kmeans = KMeans(k=k, seed=seed, tol=0.0, maxIter=MAX_STEPS, predictionCol="cluster")
-    return kmeans.fit(_with_features(vectors))
+    # Unlike the block solver, the row solver copes with fewer than k distinct vectors.
+    kmeans = KMeans(k=k, seed=seed, tol=0.0, maxIter=MAX_STEPS, solver="row")
+    return kmeans.setPredictionCol("cluster").fit(_with_features(vectors))
 
 
 def categorize(vectors: DataFrame, k: int = CATEGORIES, seed: int = SEED) -> DataFrame:

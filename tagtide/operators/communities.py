@@ -1,80 +1,106 @@
 """Communities of high modularity, by a parallel form of the Louvain method."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.graph import Graph, connected_components, final_labels
 from tagtide.operators.skew import known_cool, salted_join
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import materialize, materialize_measured
 
-SWEEPS_PER_LEVEL = 3
+MAX_SWEEPS = 24
+MOVING_PERCENT = 60
 
 
-def modularity_communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(graph: Graph, tolerance: float = 0.03) -> DataFrame:
     """``(node, label)``, where the nodes of each label are connected by their own links.
 
-    All nodes at once move to the neighboring community that raises modularity most. After a few
-    such sweeps each community becomes one node of a smaller graph, until a level raises
-    modularity by less than the share ``min_gain``.
+    In a sweep, nodes move at the same time to the neighboring community that raises modularity
+    most. When the sweeps have settled, each community becomes one node of a smaller graph. That
+    goes on until a level raises modularity by less than the share ``tolerance``.
     """
     if not graph.size:
         return connected_components(graph)
-    merges, level, quality = [], graph, -1.0
+    merges, level, reached = [], graph, -1.0
     while True:
-        labels = _local_moves(level, seed=len(merges))
-        coarser = level.contract(labels, keep_loops=True)
-        gain = _modularity(coarser) - quality
-        if gain > 0:
-            merges.append((labels, level.size))
-            level, quality = coarser, quality + gain
-        if gain <= min_gain * abs(quality) + 1e-9:
-            return _connected_parts(graph, materialize(final_labels(merges)))
+        labels, quality = _settle(level, None, tolerance)
+        merges.append((labels, level.size))
+        if quality - reached <= tolerance * abs(quality) + 1e-9:
+            break
+        level, reached = level.contract(labels, keep_loops=True), quality
+    labels = materialize(final_labels(merges))
+    if len(merges) > 2:
+        # After large merges, single nodes may be better off elsewhere again.
+        labels, _ = _settle(graph, labels, tolerance)
+    return _connected_parts(graph, labels)
 
 
-def _local_moves(graph: Graph, seed: int) -> DataFrame:
+def _settle(graph: Graph, labels: DataFrame | None, tolerance: float) -> tuple[DataFrame, float]:
+    """Sweep from ``labels``, or from single nodes, and return the best division and its quality."""
     nodes = materialize(graph.nodes().select("node", "strength"))
     looped = graph.with_loops(nodes)
-    members = nodes.select("node", F.col("node").alias("label"), F.col("strength").alias("volume"))
-    for sweep in range(SWEEPS_PER_LEVEL):
-        moved = materialize(_sweep(looped, nodes, members, sweep, seed))
-        volumes = moved.groupBy("label").agg(F.sum("strength").alias("volume"))
-        members = salted_join(moved, volumes, ["label"], hot=known_cool(graph.size))
-    return moved.select("node", "label")
+    members = nodes.join(labels, "node") if labels else nodes.withColumn("label", F.col("node"))
+    best = None
+    for sweep in range(2 if labels else 0, MAX_SWEEPS):
+        swept, measured = materialize_measured(
+            _sweep(looped, nodes, members, sweep),
+            quality=F.sum("quality") / graph.total_weight,
+            promise=F.sum("promise") / graph.total_weight,
+        )
+        if best is None or measured["quality"] > best[1]:
+            best = swept.select("node", "label"), measured["quality"]
+        if sweep and measured["promise"] <= tolerance * max(measured["quality"], 0):
+            break
+        members = swept.select("node", "strength", F.col("next_label").alias("label"))
+    return best
 
 
-def _sweep(graph: Graph, nodes: DataFrame, members: DataFrame, sweep: int, seed: int) -> DataFrame:
-    """Each node's next ``label``, given its present one and that community's ``volume``."""
+def _sweep(graph: Graph, nodes: DataFrame, members: DataFrame, sweep: int) -> DataFrame:
+    """Each node's ``next_label``, its part in the present ``quality`` and its move's ``promise``."""
+    volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
+    members = salted_join(members, volumes, ["label"], hot=known_cool(graph.size))
     is_loop = F.col("src") == F.col("dst")
     options = (
-        graph.send(members.select("node", "label", "volume"))
+        graph.send(members.drop("strength"))
         .groupBy(F.col("dst").alias("node"), "label", "volume")
         .agg(
             F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("pull"),
-            F.bool_or(is_loop).alias("is_home"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
         )
+        .transform(salted_join, nodes, ["node"], hot=graph.hubs)
+    )
+    is_home, share = F.col("loop").isNotNull(), F.col("strength") / graph.total_weight
+    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
+    option = F.struct(
+        (F.col("pull") - others * share).alias("gain"),
+        is_home.alias("is_home"),
+        F.xxhash64("label", F.lit(str(sweep))).alias("luck"),
+        "volume",
+        "label",
     )
-    options = salted_join(options, nodes, ["node"], hot=graph.hubs)
-    others = F.col("volume") - F.when(F.col("is_home"), F.col("strength")).otherwise(0)
-    gain = F.col("pull") - others * (F.col("strength") / graph.total_weight)
-    option = F.struct(gain.alias("gain"), "is_home", F.struct("volume", "label").alias("place"))
     choices = options.groupBy("node", "strength").agg(
-        F.max(option)["place"].alias("best"),
-        F.max(F.when(F.col("is_home"), option))["place"].alias("home"),
+        F.max(option).alias("best"),
+        F.max(F.when(is_home, option)).alias("home"),
+        F.sum(F.col("pull") + F.col("loop") - F.col("volume") * share).alias("quality"),
+    )
+    return choices.select(
+        "node",
+        "strength",
+        "home.label",
+        F.when(_moves(sweep), F.col("best")).otherwise(F.col("home"))["label"].alias("next_label"),
+        "quality",
+        (2 * (F.col("best.gain") - F.col("home.gain"))).alias("promise"),
     )
-    # Nodes that move at the same time could trade places for ever. So a move to a larger
-    # community is always made, and one to a smaller community only on the toss of a coin.
-    heads = F.lit(sweep > 0) & (F.xxhash64("node", F.lit(f"{seed}/{sweep}")) < 0)
-    moves = (F.col("best") > F.col("home")) | heads
-    label = F.when(moves, F.col("best.label")).otherwise(F.col("home.label"))
-    return choices.select("node", "strength", label.alias("label"))
 
 
-def _modularity(contracted: Graph) -> float:
-    """The modularity of a division, from the graph in which each community is one node."""
-    share = F.col("weight") / contracted.total_weight
-    inside = F.sum(F.when(F.col("src") == F.col("dst"), share).otherwise(0))
-    terms = contracted.links.groupBy("src").agg((inside - F.sum(share) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+def _moves(sweep: int) -> Column:
+    """Whether a node makes its best move. If all did, neighbors could trade places for ever.
+
+    At first nodes move towards larger communities, which gathers rare tags around frequent ones
+    quickly. Later a changing share of the nodes moves, in either direction.
+    """
+    best, home = (F.struct(f"{side}.volume", f"{side}.luck") for side in ("best", "home"))
+    drawn = F.pmod(F.hash("node", F.lit(str(sweep))), F.lit(100)) < MOVING_PERCENT
+    return {0: best > home, 1: (best > home) | drawn}.get(sweep, drawn)
 
 
 def _connected_parts(graph: Graph, labels: DataFrame) -> DataFrame:

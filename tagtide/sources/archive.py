@@ -5,9 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.json_fields import json_object, typed_fields
+from tagtide.functions.reuse import once
 from tagtide.functions.times import archive_hour, epoch_day
 from tagtide.sources.files import Location
-from tagtide.sources.schemas import TABLES
+from tagtide.sources.schemas import EVENT, TABLES
 from tagtide.sources.scratch import literal_rows
 from tagtide.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
 
@@ -48,8 +50,7 @@ def read_hourly_files(
     paths = [f"{root}/{name}" for name in recent_file_names(listing, as_of, days) if name in landed]
     if not paths:
         return literal_rows(spark, [], TABLES[ARCHIVE])
-    events = spark.read.json(paths, TABLES[ARCHIVE], mode="FAILFAST" if strict else "PERMISSIVE")
-    return events.withColumn("file_name", F.col("_metadata.file_name"))
+    return _parse_lines(spark.read.text(paths), strict)
 
 
 def read_recent_events(
@@ -73,5 +74,15 @@ def stream_events(spark: SparkSession, folder: str) -> DataFrame:
     if not root.exists():
         return stream_table(spark, folder, ARCHIVE)
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
-    events = reader.json(root.path, TABLES[ARCHIVE], pathGlobFilter="*.json.gz")
-    return events.withColumn("file_name", F.col("_metadata.file_name"))
+    return _parse_lines(reader.text(root.path, pathGlobFilter="*.json.gz"), strict=False)
+
+
+def _parse_lines(lines: DataFrame, strict: bool) -> DataFrame:
+    """Spark's JSON reader would not notice a broken line that a later filter rules out."""
+    event = json_object(F.col("value"), EVENT)
+    file_name = F.col("_metadata.file_name").alias("file_name")
+    if strict:
+        event = F.coalesce(event, F.raise_error(F.concat(F.lit("Broken line in "), file_name)))
+    parsed = lines.where(F.trim("value") != "").select(file_name, once(event).alias("event"))
+    events = parsed.select("file_name", *typed_fields(F.col("event"), EVENT))
+    return events.select(TABLES[ARCHIVE].names)

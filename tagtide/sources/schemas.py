@@ -54,6 +54,9 @@ ITEM = _record(
     deleted=BooleanType(),
 )
 MESSAGE = _record(id=_LONG, title=_TEXT, score=_LONG, time=_LONG)
+EVENT = _record(
+    event_id=_LONG, type=_TEXT, actor_id=_LONG, repo=_record(name=_TEXT), created_at=_TEXT
+)
 
 # The input tables, by name.
 TABLES = {

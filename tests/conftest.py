@@ -41,6 +41,11 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["medium", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

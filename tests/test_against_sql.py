@@ -6,10 +6,8 @@ from tagtide import plans
 from tests.support import SQL, assert_same_rows, expected, records
 
 
-@pytest.mark.parametrize("data", ["medium", "awkward"])
 @pytest.mark.parametrize("job", SQL)
-def test_job_matches_its_sql(spark, request, job, data):
-    folder = request.getfixturevalue(data)
+def test_job_matches_its_sql(spark, folder, job):
     wanted = expected(folder, job)
     assert wanted
     assert_same_rows(records(getattr(plans, job)(spark, folder)), wanted)
