@@ -12,6 +12,7 @@ from tagtide import plans
 from tagtide.operators.recommendations import recommendations_for
 from tagtide.session import build_session
 from tagtide.sources.report import read_report
+from tagtide.streaming.jobs import INTERVAL
 
 # How each parameter of a job appears on the command line.
 _OPTIONS = {
@@ -19,7 +20,7 @@ _OPTIONS = {
     "output": ("--output", {"help": "folder for what the job stores"}),
     "as_of": ("--as-of", {"type": date.fromisoformat, "help": "YYYY-MM-DD; default: the latest"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on broken input"}),
-    "every": ("--every", {"help": "keep running with this interval, such as '10 seconds'"}),
+    "every": ("--every", {"nargs": "?", "const": INTERVAL, "help": "keep running (10 seconds)"}),
     "tags": ("--tags", {"nargs": "+", "help": "the technologies to start from"}),
     "reproducible": ("--reproducible", {"action": argparse.BooleanOptionalAction}),
     "report": ("--report", {"required": True, "help": "path of the report document"}),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.clustering import move_centres
 from tagtide.operators.matrices import nearest_rows, to_lists, to_matrix, unit_rows
 from tagtide.operators.neighbors import BLOCK_ROWS, NEIGHBORS, nearest, nearest_in_cells
+from tagtide.operators.ranking import top_n_per_key
 from tagtide.sources.scratch import materialize, pin
 
 MAX_CELLS = 16_384
@@ -29,16 +30,20 @@ def near(vectors: DataFrame, k: int = NEIGHBORS, recall: float = 0.97) -> DataFr
     if count < 2:
         return nearest(vectors, vectors, k)
     seeds = _draw(vectors, min(ceil(sqrt(count)), MAX_CELLS), "centres")
-    centres = unit_rows(move_centres(vectors, _unit_matrix(seeds.toArrow()), max_steps=1))
+    start = np.unique(_unit_matrix(seeds.toArrow()).round(6), axis=0)
+    centres = unit_rows(move_centres(vectors, start, max_steps=1))
     placed = materialize(_with_cells(vectors, centres, _probes(vectors, centres, k, recall)))
     visits = placed.select("tag", "vector", F.posexplode("cells").alias("visit", "cell"))
-    at_home = F.col("visit") == 0
     layout = visits.groupBy("cell").agg(
         (F.count("*") / BLOCK_ROWS + 1).cast("int").alias("query_blocks"),
-        (F.count_if(at_home) / BLOCK_ROWS + 1).cast("int").alias("member_blocks"),
+        (F.count_if(F.col("visit") == 0) / BLOCK_ROWS + 1).cast("int").alias("member_blocks"),
     )
-    visits = visits.join(F.broadcast(pin(layout, MAX_CELLS)), "cell")
-    return nearest_in_cells(visits, visits.where(at_home), k)
+    layout = F.broadcast(pin(layout, MAX_CELLS))
+    # Of any number of tags with one direction, only the first k + 1 can be somebody's neighbor.
+    direction = F.xxhash64(F.col("vector").cast("array<float>"))
+    members = top_n_per_key(placed.withColumn("direction", direction), "direction", ["tag"], k + 1)
+    members = members.withColumn("cell", F.col("cells")[0])
+    return nearest_in_cells(visits.join(layout, "cell"), members.join(layout, "cell"), k)
 
 
 def _draw(vectors: DataFrame, n: int, purpose: str) -> DataFrame:
@@ -63,11 +68,13 @@ def _probes(vectors: DataFrame, centres: np.ndarray, k: int, recall: float) -> i
 
 
 def _with_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """Add ``cells``: each vector's closest cells, starting with its own."""
+    """The unit vectors with ``cells``: the closest ones, starting with the vector's own."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, _ = nearest_rows(_unit_matrix(batch), centres, probes)
-            yield batch.append_column("cells", to_lists(cells.astype(np.int32)))
+            points = _unit_matrix(batch)
+            cells = nearest_rows(points, centres, probes)[0].astype(np.int32)
+            columns = {"tag": batch["tag"], "vector": to_lists(points), "cells": to_lists(cells)}
+            yield pa.record_batch(columns)
 
     return vectors.mapInArrow(place, "tag STRING, vector ARRAY<DOUBLE>, cells ARRAY<INT>")

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_fields import key_types
+from tagtide.functions.json_fields import is_empty_array, key_types
 from tagtide.functions.times import DAY, HOUR, archive_hour, epoch_day, period_start, utc_seconds
-from tagtide.operators.articles import counted_pages, page_entries
+from tagtide.operators.articles import MAX_PAGES, counted_pages, page_entries
 from tagtide.operators.skew import highest_before
 from tagtide.operators.stars import is_star
 from tagtide.operators.stories import (
     NEWEST_PER_POLL,
     decode_messages,
     feed_entries,
-    has_object,
+    item_soundness,
     listed_ids,
 )
 from tagtide.sources.scratch import materialize, materialize_measured
@@ -37,7 +37,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 def story_outcomes(polls: DataFrame, items: DataFrame) -> DataFrame:
     """How many listed stories have no item, have an item that is no object, or are kept."""
-    looked_up = listed_ids(polls).join(items.select("id", has_object().alias("sound")), "id", "left")
+    looked_up = listed_ids(polls).join(item_soundness(items), "id", "left")
     totals = looked_up.agg(
         F.count("*").alias("listed"),
         F.count("sound").alias("found"),
@@ -96,6 +96,30 @@ def hour_coverage(events: DataFrame) -> DataFrame:
     )
 
 
+def crawl_coverage(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Per crawl: whether an empty page ended it, and what it missed and got before its end."""
+    sizes = pages.where(F.col("page").between(1, max_pages)).select(
+        "crawl_id",
+        "page",
+        F.array_size(page_entries()).alias("entries"),
+        F.when(is_empty_array(F.col("body")), F.col("page")).alias("empty_page"),
+    )
+    expected = F.coalesce(F.col("end") - 1, F.lit(max_pages))
+    counted = F.col("page") <= expected
+    return (
+        sizes.withColumn("end", F.min("empty_page").over(Window.partitionBy("crawl_id")))
+        .groupBy("crawl_id", "end")
+        .agg(
+            F.col("end").isNotNull().alias("ended"),
+            expected.alias("expected_pages"),
+            (expected - F.count_if(counted)).alias("missing_pages"),
+            F.count_if(counted & F.col("entries").isNull()).alias("broken_pages"),
+            F.coalesce(F.sum(F.when(counted, F.col("entries"))), F.lit(0)).alias("articles"),
+        )
+        .drop("end")
+    )
+
+
 def schema_profile(items: DataFrame) -> DataFrame:
     """How often each top-level key of the item objects occurs with each JSON type."""
     # An extra null entry per object counts the objects, empty ones too, in the same pass.
@@ -113,7 +137,7 @@ def message_coverage(polls: DataFrame, items: DataFrame, messages: DataFrame) ->
     decoded = decode_messages(messages).where(F.col("id").isNotNull())
     sent = decoded.groupBy("id").agg(F.count("*").alias("messages"))
     listed = feed_entries(polls, "new").groupBy("id").agg(F.min("position").alias("best_position"))
-    listed = listed.join(items.select("id", has_object().alias("sound")), "id", "left")
+    listed = listed.join(item_soundness(items), "id", "left")
     status = (
         F.when(F.col("best_position").isNull(), "unlisted")
         .when(F.col("messages") > 1, "repeated")

@@ -52,7 +52,7 @@ def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
 
 
 def category_members(clustered: DataFrame) -> DataFrame:
-    """Each cluster of the popular tags as ``(category, n_tags, tags, tag_text)``, counted from 1."""
+    """The popular tags' clusters as ``(category, n_tags, tags, tag_text)``, counted from 1."""
     members = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
     return members.select(
         (F.col("cluster") + 1).alias("category"),

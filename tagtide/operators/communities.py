@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.graph import Graph, connected_components, final_labels
+from tagtide.operators.components import connected_components, final_labels
+from tagtide.operators.graph import Graph, Send, is_loop
 from tagtide.operators.skew import known_cool, salted_join
 from tagtide.sources.scratch import materialize, materialize_measured
 
 MAX_SWEEPS = 24
+GATHERING_SWEEPS = 2
 MOVING_PERCENT = 60
 
 
@@ -36,39 +38,52 @@ def modularity_communities(graph: Graph, tolerance: float = 0.03) -> DataFrame:
 
 def _settle(graph: Graph, labels: DataFrame | None, tolerance: float) -> tuple[DataFrame, float]:
     """Sweep from ``labels``, or from single nodes, and return the best division and its quality."""
-    nodes = materialize(graph.nodes().select("node", "strength"))
-    looped = graph.with_loops(nodes)
-    members = nodes.join(labels, "node") if labels else nodes.withColumn("label", F.col("node"))
+    nodes = materialize(graph.nodes())
+    if labels is None:
+        first_sweep = 0
+        members = nodes.select("node", "node", "strength").toDF("node", "label", "volume")
+    else:
+        first_sweep = GATHERING_SWEEPS
+        members = _with_volumes(nodes.join(labels, "node"), graph)
     best = None
-    for sweep in range(2 if labels else 0, MAX_SWEEPS):
-        swept, measured = materialize_measured(
-            _sweep(looped, nodes, members, sweep),
-            quality=F.sum("quality") / graph.total_weight,
-            promise=F.sum("promise") / graph.total_weight,
-        )
-        if best is None or measured["quality"] > best[1]:
-            best = swept.select("node", "label"), measured["quality"]
-        if sweep and measured["promise"] <= tolerance * max(measured["quality"], 0):
-            break
-        members = swept.select("node", "strength", F.col("next_label").alias("label"))
+    with graph.sender(nodes) as send:
+        for sweep in range(first_sweep, MAX_SWEEPS):
+            options = salted_join(_options(send, members), nodes, ["node"], hot=graph.hubs)
+            swept, measured = materialize_measured(
+                _choose(options, graph.total_weight, sweep),
+                quality=F.sum("quality") / graph.total_weight,
+                promise=F.sum("promise") / graph.total_weight,
+            )
+            if best is None or measured["quality"] > best[1]:
+                best = swept.select("node", "label"), measured["quality"]
+            if sweep and measured["promise"] <= tolerance * max(measured["quality"], 0):
+                break
+            members = _with_volumes(swept.withColumn("label", F.col("next_label")), graph)
     return best
 
 
-def _sweep(graph: Graph, nodes: DataFrame, members: DataFrame, sweep: int) -> DataFrame:
-    """Each node's ``next_label``, its part in the present ``quality`` and its move's ``promise``."""
+def _with_volumes(members: DataFrame, graph: Graph) -> DataFrame:
+    """``(node, label, volume)``, where the volume is the total strength of the node's community."""
     volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-    members = salted_join(members, volumes, ["label"], hot=known_cool(graph.size))
-    is_loop = F.col("src") == F.col("dst")
-    options = (
-        graph.send(members.drop("strength"))
+    labels = members.select("node", "label")
+    return salted_join(labels, volumes, ["label"], hot=known_cool(graph.size))
+
+
+def _options(send: Send, members: DataFrame) -> DataFrame:
+    """Per node and community next to it: the ``pull`` of the links, and a ``loop`` if its own."""
+    return (
+        send(members)
         .groupBy(F.col("dst").alias("node"), "label", "volume")
         .agg(
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("pull"),
-            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+            F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("pull"),
+            F.sum(F.when(is_loop(), F.col("weight"))).alias("loop"),
         )
-        .transform(salted_join, nodes, ["node"], hot=graph.hubs)
     )
-    is_home, share = F.col("loop").isNotNull(), F.col("strength") / graph.total_weight
+
+
+def _choose(options: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+    """Per node: ``next_label``, its part in the present ``quality`` and its move's ``promise``."""
+    is_home, share = F.col("loop").isNotNull(), F.col("strength") / total_weight
     others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
     option = F.struct(
         (F.col("pull") - others * share).alias("gain"),
@@ -100,7 +115,9 @@ def _moves(sweep: int) -> Column:
     """
     best, home = (F.struct(f"{side}.volume", f"{side}.luck") for side in ("best", "home"))
     drawn = F.pmod(F.hash("node", F.lit(str(sweep))), F.lit(100)) < MOVING_PERCENT
-    return {0: best > home, 1: (best > home) | drawn}.get(sweep, drawn)
+    if sweep >= GATHERING_SWEEPS:
+        return drawn
+    return (best > home) | drawn if sweep else best > home
 
 
 def _connected_parts(graph: Graph, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which tags appear on the same articles. Pairs arise only within one article's own tag list."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.reuse import once
@@ -14,32 +14,32 @@ from tagtide.sources.scratch import materialize_measured
 SHORT_LIST = 32
 
 
-def tag_sets(lists: DataFrame, tags: Column | str = "clean_tags") -> DataFrame:
-    """Each row's distinct non-null ``tags`` in code point order."""
-    return lists.select(once(F.sort_array(F.array_distinct(F.array_compact(tags)))).alias("tags"))
+def tag_sets(corpus: DataFrame) -> DataFrame:
+    """Each row's distinct ``tags`` in code point order."""
+    return corpus.select(once(F.sort_array(F.array_distinct("clean_tags"))).alias("tags"))
 
 
-def pair_counts(sets: DataFrame) -> DataFrame:
+def pair_counts(corpus: DataFrame) -> DataFrame:
     """``(tag_a, tag_b, together)``: the rows that hold both tags, for ``tag_a <= tag_b``.
 
     A tag paired with itself counts the rows that hold it. Short lists are paired where they are
     read and summed before the shuffle. Long lists first have their copies merged, and are then cut
     into tiles that are spread over the cluster.
     """
-    is_short = F.array_size("tags") <= SHORT_LIST
-    short = sets.where(is_short).select(
+    is_short = F.array_size("clean_tags") <= SHORT_LIST
+    short = tag_sets(corpus.where(is_short)).select(
         F.col("tags").alias("left"), F.col("tags").alias("right"), F.lit(1).alias("count")
     )
     length, step = F.array_size("tags"), F.lit(SHORT_LIST)
     tiles = (
-        sets.where(~is_short)
+        tag_sets(corpus.where(~is_short))
         .groupBy("tags")
         .count()
         .withColumn("a", F.explode(F.sequence(F.lit(1), length, step)))
         .withColumn("b", F.explode(F.sequence("a", length, step)))
         .select(F.slice("tags", "a", step), F.slice("tags", "b", step), "count")
         .toDF("left", "right", "count")
-        .repartition(parallelism(sets.sparkSession), "left", "right")
+        .repartition(parallelism(corpus.sparkSession), "left", "right")
     )
     return (
         short.unionByName(tiles)
@@ -66,7 +66,7 @@ def pair_strengths(corpus: DataFrame) -> DataFrame:
 
 def tag_graph(corpus: DataFrame) -> Graph:
     """The graph that links different tags by the number of rows they share."""
-    return Graph.from_edges(pair_counts(tag_sets(corpus)).where(F.col("tag_a") != F.col("tag_b")))
+    return Graph.from_edges(pair_counts(corpus).where(F.col("tag_a") != F.col("tag_b")))
 
 
 def strong_tag_graph(corpus: DataFrame, min_together: int = 2, min_jaccard: float = 0.1) -> Graph:
@@ -105,7 +105,8 @@ def popular_companions(corpus: DataFrame, popular: DataFrame, n: int = 6) -> Dat
 
 def mixing_entropy(articles: DataFrame, stop_tags: DataFrame, min_articles: int = 5) -> DataFrame:
     """Per lower-cased tag: how evenly it spreads over its partners, as Shannon entropy in bits."""
-    pairs = pair_counts(tag_sets(articles, F.transform("tags", lambda tag: F.lower(tag))))
+    lowered = F.array_compact(F.transform("tags", lambda tag: F.lower(tag)))
+    pairs = pair_counts(articles.select(once(lowered).alias("clean_tags")))
     is_self = F.col("tag_a") == F.col("tag_b")
     ends = pairs.select(
         F.explode(F.array_distinct(F.array("tag_a", "tag_b"))).alias("tag"),
@@ -124,7 +125,7 @@ def mixing_entropy(articles: DataFrame, stop_tags: DataFrame, min_articles: int
 
 def _pairs_with_holders(corpus: DataFrame, min_together: int = 1) -> DataFrame:
     counts, measured = materialize_measured(
-        pair_counts(tag_sets(corpus)).where(F.col("together") >= min_together),
+        pair_counts(corpus).where(F.col("together") >= min_together),
         tags=F.count_if(F.col("tag_a") == F.col("tag_b")),
     )
     holders = counts.where(F.col("tag_a") == F.col("tag_b")).select("tag_a", "together")

@@ -1,20 +1,27 @@
-"""Weighted undirected graphs as tables of links, and iterative algorithms over them.
+"""A weighted undirected graph as a table of links, with the steps that its algorithms share.
 
-Every iteration ends in a table in the shared folder, so plans stay short and a lost executor costs
-one iteration at most. The links of hubs are spread over many tasks in every join.
+Iterations end in tables in the shared folder, so plans stay short and a lost executor costs a few
+steps at most. The links of hubs are spread over many tasks in every join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.skew import hot_keys, known_cool, salted_join
-from tagtide.sources.scratch import materialize, materialize_measured
+from tagtide.operators.skew import SALT, deal_out, hot_keys, known_cool, repeat, salted_join
+from tagtide.session import shuffle_partitions
+from tagtide.sources.scratch import materialize_measured
 
-STEPS_PER_TABLE = 8
+Send = Callable[[DataFrame], DataFrame]
+
+
+def is_loop() -> Column:
+    """Whether a link leads from a node to itself."""
+    return F.col("src") == F.col("dst")
 
 
 @dataclass(frozen=True)
@@ -43,21 +50,56 @@ class Graph:
         return cls(links, measured["size"], measured["weight"] or 0, hubs)
 
     def nodes(self) -> DataFrame:
-        """``(node, degree, strength)``: the number and the total weight of each node's links."""
-        return self.links.groupBy(F.col("src").alias("node")).agg(
-            F.count("*").alias("degree"), F.sum("weight").alias("strength")
-        )
-
-    def with_loops(self, nodes: DataFrame) -> "Graph":
-        """Add weightless loops, through which a node hears its own value with its neighbors'."""
-        loops = nodes.select("node", "node", F.lit(0))
-        return Graph(self.links.union(loops), self.size, self.total_weight, self.hubs)
+        """``(node, strength)``: the total weight of each node's links."""
+        by_node = self.links.groupBy(F.col("src").alias("node"))
+        return by_node.agg(F.sum("weight").alias("strength"))
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each link, with the columns that ``values`` holds for the ``node`` at its ``src``."""
         senders = values.withColumnRenamed("node", "src")
         return salted_join(self.links, senders, ["src"], hot=self.hubs)
 
+    @contextmanager
+    def sender(self, nodes: DataFrame) -> Iterator[Send]:
+        """A :meth:`send` for repeated use: the links are partitioned once and only values move.
+
+        Each of ``nodes`` gets a weightless loop, through which it hears its own value too.
+        """
+        links, keys = self.links.union(nodes.select("node", "node", F.lit(0))), ["src"]
+        if self.hubs:
+            links, keys = deal_out(links, keys, self.hubs), ["src", SALT]
+        links = links.repartition(shuffle_partitions(links.sparkSession), *keys).persist()
+
+        def send(values: DataFrame) -> DataFrame:
+            senders = values.withColumnRenamed("node", "src")
+            if self.hubs:
+                senders = repeat(senders, ["src"], self.hubs)
+            return links.join(senders.hint("shuffle_hash"), keys).drop(SALT)
+
+        try:
+            yield send
+        finally:
+            links.unpersist()
+
+    def iterate(
+        self,
+        state: DataFrame,
+        step: Callable[[DataFrame, int], DataFrame],
+        unfinished: Column,
+        steps_per_check: int,
+    ) -> DataFrame:
+        """Update a row per ``node`` until the aggregate ``unfinished`` no longer holds.
+
+        ``step`` makes the next state from the links with their senders' state, and its number.
+        """
+        with self.sender(state) as send:
+            for number in count(1):
+                state = step(send(state), number)
+                if number % steps_per_check == 0:
+                    state, measured = materialize_measured(state, unfinished=unfinished)
+                    if not measured["unfinished"]:
+                        return state
+
     def labelled(self, labels: DataFrame) -> DataFrame:
         """Each link with ``src_label`` and ``dst_label``, from a table of node and label."""
         links = self.send(labels.toDF("node", "src_label"))
@@ -68,112 +110,5 @@ class Graph:
         links = self.labelled(labels).select("src_label", "dst_label", "weight")
         links = links.toDF("src", "dst", "weight")
         if not keep_loops:
-            links = links.where(F.col("src") != F.col("dst"))
+            links = links.where(~is_loop())
         return Graph.from_links(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
-
-def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """``(node, degree, score)``, each score within ``tolerance`` of its true value, relatively.
-
-    The iteration works on each node's score per unit of strength, for which a step is a damped
-    average over the neighbors. So the largest change in a step bounds the remaining error, and
-    Chebyshev extrapolation, valid on undirected graphs, needs a third of the plain steps.
-    """
-    nodes, measured = materialize_measured(graph.nodes(), count=F.count("*"))
-    looped, even_share = graph.with_loops(nodes), 1 / max(measured["count"], 1)
-    is_loop, strength = F.col("src") == F.col("dst"), F.sum("weight")
-    inflow = damping * F.sum(F.col("weight") * F.col("level")) + (1 - damping) * even_share
-    step = [
-        F.count_if(~is_loop).alias("degree"),
-        strength.alias("strength"),
-        (inflow / strength).alias("averaged"),
-        F.max(F.when(is_loop, F.col("level"))).alias("before"),
-        F.max(F.when(is_loop, F.col("before"))).alias("older"),
-    ]
-    start = even_share / F.col("strength")
-    state = nodes.select("node", start.alias("level"), start.alias("before"))
-    stretch = 1.0
-    for number in count(1):
-        heard = looped.send(state.select("node", "level", "before"))
-        state = heard.groupBy(F.col("dst").alias("node")).agg(*step)
-        state = state.withColumn(
-            "level", stretch * F.col("averaged") + (1 - stretch) * F.col("older")
-        )
-        stretch = 1 / (1 - damping**2 * (2 if number == 1 else stretch) / 4)
-        if number % STEPS_PER_TABLE:
-            continue
-        state, measured = materialize_measured(
-            state,
-            change=F.max(F.abs(F.col("averaged") - F.col("before"))),
-            lowest=F.min("averaged"),
-        )
-        error = (measured["change"] or 0) * damping / (1 - damping)
-        if error <= tolerance * (measured["lowest"] or 0):
-            score = F.col("averaged") * F.col("strength")
-            return state.select("node", "degree", score.alias("score"))
-
-
-def connected_components(graph: Graph) -> DataFrame:
-    """``(node, label)`` for every node, with one label per connected component.
-
-    Each node joins whichever of itself and its neighbors has the lowest hash, and the graph is
-    contracted. That shrinks it by a constant factor on average, even if it is one long chain.
-    """
-    if not graph.size:
-        return graph.links.select("src", "dst").toDF("node", "label")
-    merges = []
-    while graph.size:
-        src, dst = (_with_hash(end, seed=len(merges)) for end in ("src", "dst"))
-        lowest = F.min(F.least(src, dst))["node"].alias("label")
-        labels = materialize(graph.links.groupBy(F.col("src").alias("node")).agg(lowest))
-        merges.append((labels, graph.size))
-        graph = graph.contract(labels, keep_loops=False)
-    return final_labels(merges)
-
-
-def final_labels(merges: Sequence[tuple[DataFrame, int]]) -> DataFrame:
-    """Follow the nodes of a graph through successive contractions to their last label.
-
-    Each contraction is given as its ``(node, label)`` table and a bound on that table's rows.
-    """
-    final = merges[-1][0]
-    for labels, max_rows in reversed(merges[:-1]):
-        later = final.toDF("label", "later")
-        final = salted_join(labels, later, ["label"], "left", known_cool(max_rows)).select(
-            "node", F.coalesce("later", "label").alias("label")
-        )
-    return final
-
-
-def name_groups(labels: DataFrame) -> DataFrame:
-    """Replace each node's ``label`` by its group's ``name``, the first member, and ``size``."""
-    labels, measured = materialize_measured(labels, nodes=F.count("*"))
-    groups = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return salted_join(labels, groups, ["label"], hot=known_cool(measured["nodes"])).drop("label")
-
-
-def shortest_paths(graph: Graph, starts: DataFrame) -> DataFrame:
-    """``(start, node, hops, via)`` for everything reachable from each ``node`` of ``starts``.
-
-    ``via`` is the first neighbor, in sort order, that is one hop closer to the start.
-    """
-    nowhere = F.lit(None).cast(starts.schema["node"].dataType)
-    reached = starts.select(
-        F.col("node").alias("start"), "node", F.lit(0).alias("hops"), nowhere.alias("via")
-    )
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).select("start", "node")
-        offers = graph.send(frontier).select("start", "dst", F.lit(hops), "src")
-        reached, measured = materialize_measured(
-            reached.union(offers)
-            .groupBy("start", "node")
-            .agg(F.min(F.struct("hops", "via")).alias("best"))
-            .select("start", "node", "best.*"),
-            found=F.count_if(F.col("hops") == hops),
-        )
-        if not measured["found"]:
-            return reached
-
-
-def _with_hash(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))

@@ -45,7 +45,7 @@ def best_columns(cosines: np.ndarray, k: int) -> np.ndarray:
 
 
 def nearest_rows(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per unit vector in ``queries``: the rows of its ``k`` nearest ``members``, and the cosines."""
+    """Per unit vector in ``queries``: the rows of its ``k`` nearest members, and the cosines."""
     step = max(SCORES_AT_ONCE // len(members), 16)
     rows, cosines = [], []
     for start in range(0, len(queries), step):

@@ -74,8 +74,9 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int) -> DataFram
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
     def tiled(rows: DataFrame, row: Column, column: Column) -> GroupedData:
+        tile = ["cell", "row", "column"]
         placed = rows.select("cell", row, column, "tag", "vector")
-        return placed.toDF("cell", "row", "column", "tag", "vector").groupBy("cell", "row", "column")
+        return placed.toDF(*tile, "tag", "vector").groupBy(*tile)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _best_pairs(asking, offered, k)

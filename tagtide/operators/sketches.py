@@ -79,6 +79,7 @@ def star_reach(events: DataFrame, days: int = 3) -> DataFrame:
 def score_quantiles(stories: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per UTC day of posting: the number of scored stories and percentiles of their scores."""
     shares = [percent / 100 for percent in percents]
+    columns = [F.col("scores")[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
     return (
         stories.where(F.col("score").isNotNull() & F.col("time").between(0, END_OF_YEAR_9999))
         .groupBy(epoch_day(F.col("time")).alias("day"))
@@ -86,9 +87,5 @@ def score_quantiles(stories: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
             F.count("*").alias("stories"),
             F.percentile_approx("score", shares, QUANTILE_ACCURACY).alias("scores"),
         )
-        .select(
-            "day",
-            "stories",
-            *[F.col("scores")[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
-        )
+        .select("day", "stories", *columns)
     )

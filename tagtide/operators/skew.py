@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.session import parallelism
+from tagtide.session import shuffle_partitions
 
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 4_096
 MAX_SALTS = 2_048
 BLOCK_BITS = 16
+SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
@@ -40,18 +41,24 @@ def salted_join(
     The rows of each hot key are dealt out over many tasks, and its lookup rows are repeated for
     each of them. Pass ``hot`` from :func:`hot_keys` to reuse one search for several joins.
     """
-    keys = list(keys)
-    hot = hot_keys(rows, keys) if hot is None else list(hot)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return rows.join(lookup, keys, how)
-    salts = min(4 * parallelism(rows.sparkSession), MAX_SALTS)
-    is_hot = F.xxhash64(*keys).isin(hot)
+        return rows.join(lookup, list(keys), how)
+    joined = deal_out(rows, keys, hot).join(repeat(lookup, keys, hot), [*keys, SALT], how)
+    return joined.drop(SALT)
+
+
+def deal_out(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Add a salt that varies over the rows of each hot key and is 0 for all others."""
     # The partition number separates exact copies, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(every_salt))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_salts(rows)))
+    return rows.withColumn(SALT, F.when(_is_hot(keys, hot), salt).otherwise(0))
+
+
+def repeat(lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Each row once for every salt that :func:`deal_out` gives its key."""
+    last = F.when(_is_hot(keys, hot), _salts(lookup) - 1).otherwise(0)
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
 def highest_before(rows: DataFrame, key: str, position: str, value: str, span: int) -> DataFrame:
@@ -77,3 +84,11 @@ def highest_before(rows: DataFrame, key: str, position: str, value: str, span: i
         .withColumn("highest_before", F.greatest(running(key, "_block"), "_carried"))
         .drop("_block", "_carried")
     )
+
+
+def _is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    return F.xxhash64(*keys).isin(list(hot))
+
+
+def _salts(rows: DataFrame) -> int:
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)

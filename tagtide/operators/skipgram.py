@@ -47,7 +47,7 @@ def train_on_pair_counts(
 
 
 def window_pairs(corpus: DataFrame, window: int) -> DataFrame:
-    """``(tag, context, weight)`` per place in a window; nearer places weigh more, as in word2vec."""
+    """``(tag, context, weight)`` per place in a window; nearer places weigh more."""
     index, last = F.col("index"), F.array_size("clean_tags") - 1
     around = F.sequence(F.greatest(index - window, F.lit(0)), F.least(index + window, last))
     return (
@@ -133,7 +133,8 @@ def _improve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     """Improve the free vectors of one block's tags, which then trade roles with the fixed ones."""
     vectors = vectors.sort_by("name")
     fixed = to_matrix(vectors["fixed"]).astype(np.float32)
-    tag, context = (pc.index_in(pairs[end], vectors["name"]).to_numpy() for end in ("tag", "context"))
+    tag = pc.index_in(pairs["tag"], vectors["name"]).to_numpy()
+    context = pc.index_in(pairs["context"], vectors["name"]).to_numpy()
     shard = pairs["shard"].to_numpy()
     order = np.lexsort((context, shard, tag))
     replica_keys = tag[order].astype(np.int64) << 32 | shard[order]

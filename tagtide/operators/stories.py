@@ -16,10 +16,10 @@ _WHEN_ABSENT = {"score": 0, "descendants": 0, "url": ""}
 
 
 def feed_entries(polls: DataFrame, *feeds: str) -> DataFrame:
-    """One row per non-null ``id`` that the named feeds list, with its ``position`` from 1."""
+    """The polls of the named feeds, once per non-null ``id``, with its ``position`` from 1."""
     return (
         polls.where(F.col("feed").isin(*feeds))
-        .select("poll_id", "feed", "polled_at", F.posexplode("ids").alias("position", "id"))
+        .select("*", F.posexplode("ids").alias("position", "id"))
         .where(F.col("id").isNotNull())
         .withColumn("position", F.col("position") + 1)
     )
@@ -33,11 +33,9 @@ def listed_ids(polls: DataFrame) -> DataFrame:
 def feed_history(polls: DataFrame) -> DataFrame:
     """Per listed story: the polls of each feed that list it, its best top place, and when."""
     # Counting an id only where it first occurs in its list saves a shuffle by poll.
-    firsts = F.transform(
-        "ids", lambda story, index: F.when(F.array_position("ids", story) == index + 1, story)
-    )
     return (
-        feed_entries(polls.withColumn("ids", firsts), *FEEDS)
+        feed_entries(polls, *FEEDS)
+        .where(F.array_position("ids", F.col("id")) == F.col("position"))
         .groupBy("id")
         .agg(
             *[F.count_if(F.col("feed") == feed).alias(f"{feed}_polls") for feed in FEEDS],
@@ -53,9 +51,9 @@ def newest_ids(polls: DataFrame, n: int = NEWEST_PER_POLL) -> DataFrame:
     return feed_entries(polls.withColumn("ids", F.slice("ids", 1, n)), "new").select("id")
 
 
-def has_object() -> Column:
-    """Whether an item's ``payload`` is a complete JSON object."""
-    return json_object(F.col("payload"), ITEM[:1]).isNotNull()
+def item_soundness(items: DataFrame) -> DataFrame:
+    """``(id, sound)``: whether each item's payload is a complete JSON object."""
+    return items.select("id", json_object(F.col("payload"), ITEM[:1]).isNotNull().alias("sound"))
 
 
 def listed_stories(polls: DataFrame, items: DataFrame) -> DataFrame:

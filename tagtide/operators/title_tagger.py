@@ -17,6 +17,7 @@ from tagtide.operators.tags import tag_names
 from tagtide.sources.scratch import materialize, pin
 
 STANDARD_ERRORS = 3.0
+MIN_WEIGHT = 0.02
 
 # Counted in every title, this gives each tag's base rate.
 _EVERY_TITLE = ""
@@ -45,14 +46,16 @@ class TitleTagger(NamedTuple):
             .where(F.col("tag").isNotNull())
         )
         rate = (F.col("count") / (F.col("titles") + 1)).alias("rate")
-        base_rates = pin(counts.where(F.col("word") == _EVERY_TITLE).select("tag", rate), len(names))
+        overall = counts.where(F.col("word") == _EVERY_TITLE)
+        base_rates = pin(overall.select("tag", rate), len(names))
         surely = _lower_bound(F.col("count"), F.col("titles"))
         weight = F.log1p(-F.col("rate")) - F.log1p(-surely)
+        telling = counts.join(F.broadcast(base_rates), "tag").where(weight >= MIN_WEIGHT)
         # Decimals add up the same in any order, so equal titles get equal predictions.
-        evidence = counts.join(F.broadcast(base_rates), "tag").select(
-            "word", "tag", weight.cast("decimal(8, 6)").alias("weight")
-        )
-        return cls(evidence.where(F.col("weight") > 0), base_rates)
+        evidence = telling.select("word", "tag", weight.cast("decimal(8, 6)").alias("weight"))
+        commonest = base_rates.orderBy(F.desc("rate"), "tag").limit(1)
+        fallback = commonest.select(F.lit(_EVERY_TITLE), "tag", F.lit(0).cast("decimal(8, 6)"))
+        return cls(materialize(evidence.union(fallback)), base_rates)
 
     def predict(self, stories: DataFrame) -> DataFrame:
         """``(title, stories, tag, confidence)`` for each distinct title that has a word.
@@ -66,14 +69,12 @@ class TitleTagger(NamedTuple):
             .where(F.array_size("words") > 0)
             .withColumn("title_id", F.monotonically_increasing_id())
         )
-        commonest = self.base_rates.orderBy(F.desc("rate"), "tag").limit(1)
-        evidence = self.evidence.union(commonest.select(F.lit(_EVERY_TITLE), "tag", F.lit(0)))
         words = titles.select(
             "title_id", F.explode(F.array_append("words", _EVERY_TITLE)).alias("word")
         )
         doubt = (1 - F.col("rate")) * F.exp(-F.col("weight").cast("double"))
         best = (
-            salted_join(words, evidence, ["word"])
+            salted_join(words, self.evidence, ["word"])
             .groupBy("title_id", "tag")
             .agg(F.sum("weight").alias("weight"))
             .join(F.broadcast(self.base_rates), "tag")
@@ -85,7 +86,7 @@ class TitleTagger(NamedTuple):
 
 
 def _lower_bound(successes: Column, trials: Column) -> Column:
-    """The lower end of Wilson's interval for a share, which discounts words that are rarely seen."""
+    """The lower end of Wilson's interval for a share, which discounts rarely seen words."""
     z = STANDARD_ERRORS
     spread = z * F.sqrt(successes * (1 - successes / trials) + z**2 / 4)
     return (successes + z**2 / 2 - spread) / (trials + z**2)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import top_n_per_key
@@ -89,12 +89,12 @@ def weekly_category_shares(corpus: DataFrame, clustered: DataFrame) -> DataFrame
     members: dict[int, list[str]] = {}
     for row in sorted(clustered.collect(), key=lambda row: row.rank):
         members.setdefault(row.cluster, []).append(row.tag)
+
+    def holds_any(tags: list[str]) -> Column:
+        return F.exists("clean_tags", lambda tag: tag.isin(tags))
+
     counts = [
-        F.struct(
-            F.lit(tags[0]),
-            F.lit(sorted(tags)),
-            F.count_if(F.arrays_overlap("clean_tags", F.lit(tags))),
-        )
+        F.struct(F.lit(tags[0]), F.lit(sorted(tags)), F.count_if(holds_any(tags)))
         for tags in members.values()
     ]
     entry = "STRUCT<category: STRING, tags: ARRAY<STRING>, articles: BIGINT>"

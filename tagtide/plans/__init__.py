@@ -49,10 +49,13 @@ from tagtide.plans.live import (
 )
 from tagtide.plans.quality import (
     archive_hour_coverage,
+    article_tag_edits,
+    crawl_page_coverage,
     ingest_audit,
     item_schema_profile,
     late_message_audit,
     message_coverage_audit,
+    tag_spelling_variants,
     validate_snapshots,
 )
 from tagtide.plans.related import (
@@ -110,6 +113,7 @@ __all__ = [
     "approx_story_score_quantiles",
     "approx_tag_neighbors",
     "archive_hour_coverage",
+    "article_tag_edits",
     "articles_shared_as_stories",
     "broker_topic_delivery",
     "category_summary",
@@ -120,6 +124,7 @@ __all__ = [
     "collect_stars",
     "collect_stories",
     "cooccurrence_recommendations",
+    "crawl_page_coverage",
     "cross_source_tag_trend",
     "daily_top_repos",
     "embedding_neighbor_drift",
@@ -167,6 +172,7 @@ __all__ = [
     "tag_engagement",
     "tag_families",
     "tag_pagerank",
+    "tag_spelling_variants",
     "tag_stories_from_titles",
     "tag_trend",
     "top_articles_per_tag",

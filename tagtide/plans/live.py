@@ -15,7 +15,7 @@ from tagtide.sources.archive import stream_events
 from tagtide.sources.schemas import MESSAGE
 from tagtide.sources.scratch import output_folder
 from tagtide.sources.tables import read_table, stream_table
-from tagtide.sources.topics import story_topic
+from tagtide.sources.topics import story_topic, stream_messages
 from tagtide.streaming import feeds, stars, stories, tags
 from tagtide.streaming.replay import replay_with_restart
 
@@ -35,22 +35,27 @@ def stream_land_story_messages(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append every story message, decoded, to JSON Lines files."""
-    messages = stream_table(spark, folder, "story_messages")
+    messages = stream_messages(spark, folder)
     return stories.land_messages(messages, output_folder(spark, output), every).wait().read()
 
 
 def stream_stories_end_to_end(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Run the live path from polls through messages to files, with a stop and restart midway."""
+    """Run the whole live path, from polls through messages to landed files.
+
+    Unless it is to keep running, it replays the recorded polls with a stop and restart midway.
+    """
     output = output_folder(spark, output)
     job = partial(
         stories.publish_and_land,
         read_items=partial(read_table, spark, folder, "story_items"),
         topic=story_topic(spark, output),
         folder=output,
-        every=None,
+        every=every,
     )
+    if every:
+        return job(stream_table(spark, folder, "feed_polls")).wait().read()
     return replay_with_restart(read_table(spark, folder, "feed_polls"), "polled_at", output, job)
 
 
@@ -72,7 +77,7 @@ def stream_distinct_stories(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Land each story once although senders repeat it, and keep unreadable messages apart."""
-    messages = stream_table(spark, folder, "story_messages")
+    messages = stream_messages(spark, folder)
     return stories.land_distinct(messages, output_folder(spark, output), every).wait().read()
 
 
@@ -80,7 +85,7 @@ def stream_story_upsert(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of each story's latest state up to date from the messages."""
-    messages = stream_table(spark, folder, "story_messages")
+    messages = stream_messages(spark, folder)
     return stories.latest_stories(messages, output_folder(spark, output), every).wait().read()
 
 
@@ -88,7 +93,7 @@ def stream_hourly_story_stats(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitor story volume and top score per hour of posting time."""
-    messages = stream_table(spark, folder, "story_messages")
+    messages = stream_messages(spark, folder)
     return stories.hourly_stats(messages, output_folder(spark, output), every).wait().read()
 
 
@@ -96,7 +101,7 @@ def stream_tag_mentions(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track mentions of popular technologies in story titles over a sliding day."""
-    messages, popular = stream_table(spark, folder, "story_messages"), read_popular(spark, folder)
+    messages, popular = stream_messages(spark, folder), read_popular(spark, folder)
     job = stories.tag_mentions(messages, popular, output_folder(spark, output), every)
     return job.wait().read()
 

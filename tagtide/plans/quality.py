@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import audits
+from tagtide.operators.articles import article_versions
+from tagtide.operators.tag_upkeep import spelling_variants, tag_edits
 from tagtide.operators.validation import rule_counts, with_broken_rules
 from tagtide.plans.collect import SOURCES
 from tagtide.session import side_by_side
@@ -49,6 +51,21 @@ def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.hour_coverage(read_table(spark, folder, "archive_events"))
 
 
+def crawl_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which crawls have missing or broken pages, which the article job skips silently."""
+    return audits.crawl_coverage(read_table(spark, folder, "article_pages"))
+
+
+def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """List the stray spellings that split a tag's count, each with the usual spelling."""
+    return spelling_variants(read_table(spark, folder, "articles"))
+
+
+def article_tag_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Count how often authors add each tag to a published article, or take it off."""
+    return tag_edits(article_versions(read_table(spark, folder, "article_pages")))
+
+
 def item_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Infer the keys of the raw item responses, with their optional and conflicting types."""
     return audits.schema_profile(read_table(spark, folder, "story_items"))

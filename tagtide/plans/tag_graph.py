@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tagtide.operators import cooccurrence
 from tagtide.operators.communities import modularity_communities
-from tagtide.operators.graph import connected_components, name_groups, pagerank, shortest_paths
+from tagtide.operators.components import connected_components, name_groups
 from tagtide.operators.stacks import frequent_stacks
 from tagtide.operators.tags import STARTER_TAGS, occurrences, popular_tags, tag_frequency
+from tagtide.operators.walks import pagerank, shortest_paths
 from tagtide.plans.inputs import read_corpus
-from tagtide.sources.scratch import pin
 from tagtide.sources.tables import read_tables
 
 
@@ -65,5 +65,5 @@ def study_path_distances(
     """Show the shortest path from each starting technology to every other, through shared use."""
     corpus = read_corpus(spark, folder)
     present = occurrences(corpus).where(F.col("tag").isin(list(tags))).distinct()
-    paths = shortest_paths(cooccurrence.tag_graph(corpus), pin(present.toDF("node"), len(tags)))
+    paths = shortest_paths(cooccurrence.tag_graph(corpus), [row.tag for row in present.collect()])
     return paths.withColumnRenamed("node", "tag")

@@ -87,8 +87,8 @@ def _earlier_centres(stored: Snapshot, existing: TagModel) -> np.ndarray:
 
 def _corpus_with_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus after merging in the crawled articles, which are marked in ``is_new``."""
-    articles, pages, stop_tags = read_tables(spark, folder, "articles", "article_pages", "stop_tags")
+    articles, pages, stops = read_tables(spark, folder, "articles", "article_pages", "stop_tags")
     versions = article_versions(counted_pages(pages)).select("id", "seen", "tags")
     merged = upsert(articles.select("id", "tags"), materialize(latest_versions(versions)))
     is_new = (F.col("change") != "kept").alias("is_new")
-    return materialize(corpus_of(merged, stop_tags).select("clean_tags", is_new))
+    return materialize(corpus_of(merged, stops).select("clean_tags", is_new))

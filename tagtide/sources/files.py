@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(self.path)
+        self._path = self._hadoop("Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -21,7 +21,7 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to the folder."""
-        found = self._files.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        found = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
@@ -33,11 +33,14 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-        files.rename(draft, self._path, options)
+        uri, settings = self._files.getUri(), self._files.getConf()
+        self._hadoop("FileContext").getFileContext(uri, settings).rename(draft, self._path, options)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 class OwnFolder(Location):

@@ -47,10 +47,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Only ``stop_tags`` may be missing, in which case the default list stands in.
     """
-    for file_format, suffix in (("parquet", "parquet"), ("json", "jsonl")):
-        path = f"{folder}/{name}.{suffix}"
-        if Location(spark, path).exists():
-            return spark.read.format(file_format).schema(TABLES[name]).load(path)
+    parquet, jsonl = f"{folder}/{name}.parquet", f"{folder}/{name}.jsonl"
+    if Location(spark, parquet).exists():
+        return spark.read.schema(TABLES[name]).parquet(parquet)
+    if Location(spark, jsonl).exists():
+        return read_jsonl(spark, jsonl, TABLES[name])
     snapshot = json_snapshot(spark, folder, name)
     if snapshot.exists():
         return snapshot.read()

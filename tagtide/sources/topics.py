@@ -12,6 +12,7 @@ from tagtide.sources.tables import FILE_STREAM_OPTIONS
 
 SERVERS_SETTING = "spark.tagtide.kafka.servers"
 TOPIC_SETTING = "spark.tagtide.kafka.topic"
+MESSAGES_PER_TASK = 1_000_000
 
 
 class Topic(Protocol):
@@ -42,6 +43,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
         }
         return spark.readStream.load(format="kafka", **options).select(
             F.col("partition").cast("bigint").alias("msg_partition"),
@@ -71,12 +73,21 @@ class FolderTopic:
         )
 
 
-def story_topic(spark: SparkSession, folder: str) -> Topic:
-    """The broker topic that the session's settings name, or else a topic kept in ``folder``."""
+def broker_topic(spark: SparkSession) -> KafkaTopic | None:
+    """The story topic on the broker that the session's settings name, if they name one."""
     servers = spark.conf.get(SERVERS_SETTING, None)
-    if servers:
-        return KafkaTopic(servers, spark.conf.get(TOPIC_SETTING, "stories"))
-    return FolderTopic(f"{folder}/topic")
+    return KafkaTopic(servers, spark.conf.get(TOPIC_SETTING, "stories")) if servers else None
+
+
+def story_topic(spark: SparkSession, folder: str) -> Topic:
+    """The broker's story topic, or without a broker a topic kept in ``folder``."""
+    return broker_topic(spark) or FolderTopic(f"{folder}/topic")
+
+
+def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker's story topic, or without a broker the recorded messages in a data folder."""
+    topic = broker_topic(spark)
+    return topic.subscribe(spark) if topic else stream_table(spark, folder, "story_messages")
 
 
 def deliver_batch(rows: DataFrame, folder: str, number: int) -> None:

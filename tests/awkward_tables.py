@@ -59,6 +59,7 @@ REPOS = ["o/react"] * 6 + ["o/go", "O/GO", "react/x", "a/b/docker", "python", ""
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"id":1}]', '{"id":1', "{'id':1}"]
 NOT_OBJECTS += ['{"id":1} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]']
 NOT_INTEGERS = [None, "7", "many", 1.5, True, [1], {"score": 3}, 2**70]
+NOT_UTF8 = [b"\x80\x81", b'{"id":1,"title":"\xff"}']
 NOT_TEXT = [None, 5, False, ["a"], {"a": 1}]
 
 
@@ -163,7 +164,7 @@ def _messages(draw):
     messages = []
     for number in range(300):
         text = _payload(draw, draw.randrange(190))
-        value = _mostly(draw, text and text.encode(), [b"\x80\x81", b'{"id":1,"title":"\xff"}'], 0.03)
+        value = _mostly(draw, text and text.encode(), NOT_UTF8, 0.03)
         messages.append((number % 3, number**4, at(draw.randrange(4)), value))
     return messages
 

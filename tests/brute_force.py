@@ -65,7 +65,7 @@ def unit(vector):
 
 
 def unit_vectors(folder):
-    rows = [(row["tag"], np.array(row["vector"], float)) for row in load(folder, "pretrained_vectors")]
+    rows = [(r["tag"], np.array(r["vector"], float)) for r in load(folder, "pretrained_vectors")]
     return {tag: unit(v) for tag, v in rows if v.shape == (50,) and np.isfinite(v).all()}
 
 
@@ -80,12 +80,12 @@ def cluster_distances(clusters, vectors):
         number: np.mean([vectors[tag] for tag in clusters if clusters[tag] == number], axis=0)
         for number in set(clusters.values())
     }
-    return {t: {n: np.linalg.norm(vectors[t] - mean) for n, mean in means.items()} for t in clusters}
+    return {t: {n: np.linalg.norm(vectors[t] - m) for n, m in means.items()} for t in clusters}
 
 
 def is_settled(clusters, vectors):
     distances = cluster_distances(clusters, vectors)
-    return all(distances[t][own] <= min(distances[t].values()) + 1e-9 for t, own in clusters.items())
+    return all(to[clusters[tag]] <= min(to.values()) + 1e-9 for tag, to in distances.items())
 
 
 def silhouette(clusters, vectors):

@@ -73,9 +73,9 @@ def test_weekly_category_shares(spark, folder):
         assert share == pytest.approx(articles / len(weeks[week]))
 
 
-@pytest.mark.parametrize("max_collected_sums", [0, clustering.MAX_COLLECTED_SUMS])
-def test_vocabulary_kmeans_matches_twenty_plain_steps(spark, folder, monkeypatch, max_collected_sums):
-    monkeypatch.setattr(clustering, "MAX_COLLECTED_SUMS", max_collected_sums)
+@pytest.mark.parametrize("max_sums", [0, clustering.MAX_COLLECTED_SUMS])
+def test_vocabulary_kmeans_matches_twenty_plain_steps(spark, folder, monkeypatch, max_sums):
+    monkeypatch.setattr(clustering, "MAX_COLLECTED_SUMS", max_sums)
     vectors = dict(sorted(unit_vectors(folder).items()))
     anchors = [vectors[tag] for tag in Corpus.read(folder).ranking if tag in vectors][:8]
     labels, distances = lloyd(np.array(list(vectors.values())), np.array(anchors), 20)

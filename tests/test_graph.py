@@ -4,8 +4,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tagtide import plans
+from tagtide.operators import components, skew
 from tagtide.operators.communities import modularity_communities
-from tagtide.operators.graph import Graph, connected_components, name_groups, pagerank
+from tagtide.operators.components import connected_components, name_groups
+from tagtide.operators.graph import Graph
+from tagtide.operators.walks import pagerank
 from tagtide.sources.scratch import literal_rows
 from tests.brute_force import Corpus, exact_pagerank, hops_from, louvain_modularity, modularity
 from tests.support import records, tuples
@@ -26,7 +29,9 @@ def test_pagerank_is_within_a_thousandth_of_the_fixed_point(spark, folder):
     assert sum(r["score"] for r in rows) == pytest.approx(1, abs=1e-9)
 
 
-def test_pagerank_on_a_star_and_a_chain_with_uneven_weights(spark):
+@pytest.mark.parametrize("hot_rows", [3, skew.HOT_ROWS])
+def test_pagerank_on_a_star_and_a_chain_with_uneven_weights(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     star = [("hub", f"leaf{n}", 10**n) for n in range(7)]
     graph, links = graph_of(spark, star + [(f"c{n}", f"c{n + 1}", 1) for n in range(30)])
     scores = {node: score for node, _, score in tuples(pagerank(graph))}
@@ -43,10 +48,12 @@ def test_study_paths_match_a_breadth_first_search(spark, folder):
     assert tuples(plans.study_path_distances(spark, folder)) == sorted(wanted)
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("max_remaining_links", [0, 50, components.MAX_REMAINING_LINKS])
+def test_a_long_chain_is_one_component(spark, monkeypatch, max_remaining_links):
+    monkeypatch.setattr(components, "MAX_REMAINING_LINKS", max_remaining_links)
     chain = [(f"n{number:03}", f"n{number + 1:03}", 1) for number in range(200)]
     graph, _ = graph_of(spark, [*chain, ("x", "y", 1)])
-    groups = Counter((name, size) for _, name, size in tuples(name_groups(connected_components(graph))))
+    groups = Counter(tuples(name_groups(connected_components(graph)).drop("node")))
     assert groups == {("n000", 201): 201, ("x", 2): 2}
 
 

@@ -82,8 +82,8 @@ def test_article_history_grows_and_objects_without_id_are_set_aside(spark, tmp_p
         return plans.upsert_articles(spark, folder, str(tmp_path)).select("id", "title", "change")
 
     crawl("monday", {"id": 2, "title": "first"})
-    merged = crawl("tuesday", {"id": 3, "title": "second"}, {"title": "nameless"})
-    assert tuples(merged) == [(1, "stored", "kept"), (2, "first", "kept"), (3, "second", "inserted")]
+    merged = tuples(crawl("tuesday", {"id": 3, "title": "second"}, {"title": "nameless"}))
+    assert merged == [(1, "stored", "kept"), (2, "first", "kept"), (3, "second", "inserted")]
     set_aside = Snapshot(spark, f"{tmp_path}/articles_without_id", "title STRING")
     assert tuples(set_aside.read()) == [("nameless",)]
 

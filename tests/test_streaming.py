@@ -118,7 +118,8 @@ def test_a_late_star_joins_two_waves(spark, tmp_path):
 
 def test_the_running_path_finds_items_that_land_after_its_start(spark, tmp_path):
     folder, output = write_tables(tmp_path / "data"), str(tmp_path / "out")
-    polls, items = stream_table(spark, folder, "feed_polls"), partial(read_table, spark, folder, "story_items")
+    polls = stream_table(spark, folder, "feed_polls")
+    items = partial(read_table, spark, folder, "story_items")
     job = publish_and_land(polls, items, FolderTopic(f"{output}/topic"), output, "200 milliseconds")
     try:
         for story in (1, 2):
@@ -148,5 +149,10 @@ def test_a_named_broker_gets_keyless_messages_and_is_read_from_its_start(spark):
     assert save.call_args.kwargs == common | {"mode": "append", "topic": "stories"}
     assert save.call_args.args[0]._df.columns == ["value"]
     with patch.object(DataStreamReader, "load", return_value=record) as read:
-        assert topic.subscribe(spark).schema.simpleString() == TABLES["story_messages"].simpleString()
-    assert read.call_args.kwargs == common | {"subscribe": "stories", "startingOffsets": "earliest"}
+        messages = topic.subscribe(spark)
+    assert messages.schema.simpleString() == TABLES["story_messages"].simpleString()
+    assert read.call_args.kwargs == common | {
+        "subscribe": "stories",
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": 1_000_000,
+    }

@@ -94,7 +94,7 @@ def test_drift_compares_both_models_on_the_same_tags(spark, medium):
 
 def test_a_refresh_adds_tags_and_keeps_category_numbers(spark, medium, tmp_path):
     corpus, old = Corpus.read(medium), unit_vectors(medium)
-    rows = {row["tag"]: row for row in records(plans.refresh_tag_model(spark, medium, str(tmp_path)))}
+    rows = {r["tag"]: r for r in records(plans.refresh_tag_model(spark, medium, str(tmp_path)))}
     vectors = {tag: np.array(row["vector"]) for tag, row in rows.items()}
     assert {tag for tag in old if old[tag].any()} <= set(rows)
     assert {row["change"] for row in rows.values()} == {"added", "moved", "kept"}
@@ -139,4 +139,5 @@ def test_the_title_tagger_beats_the_commonest_tag_on_held_out_articles(spark, me
     rows = records(held_out)
     commonest = Corpus.read(medium).ranking[0]
     baseline = np.mean([commonest in row["clean_tags"] for row in rows])
-    assert np.mean([predicted.get(row["title"]) in row["clean_tags"] for row in rows]) > 2 * baseline
+    accuracy = np.mean([predicted.get(row["title"]) in row["clean_tags"] for row in rows])
+    assert accuracy > 2 * baseline
