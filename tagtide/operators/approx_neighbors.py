@@ -43,7 +43,8 @@ def near(vectors: DataFrame, k: int = NEIGHBORS, recall: float = 0.97) -> DataFr
     direction = F.xxhash64(F.col("vector").cast("array<float>"))
     members = top_n_per_key(placed.withColumn("direction", direction), "direction", ["tag"], k + 1)
     members = members.withColumn("cell", F.col("cells")[0])
-    return nearest_in_cells(visits.join(layout, "cell"), members.join(layout, "cell"), k)
+    found = nearest_in_cells(visits.join(layout, "cell"), members.join(layout, "cell"), k)
+    return top_n_per_key(found, "tag", [F.desc("similarity"), "neighbor"], k)
 
 
 def _draw(vectors: DataFrame, n: int, purpose: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.json_fields import is_empty_array, key_types
 from tagtide.functions.times import DAY, HOUR, archive_hour, epoch_day, period_start, utc_seconds
-from tagtide.operators.articles import MAX_PAGES, counted_pages, page_entries
+from tagtide.operators.articles import MAX_PAGES, page_entries
 from tagtide.operators.skew import highest_before
 from tagtide.operators.stars import is_star
 from tagtide.operators.stories import (
@@ -24,14 +24,15 @@ ALLOWANCES = (0, 60, HOUR, DAY)
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """How many listing pages lie past their crawl's end, are broken, or are kept."""
-    counted = counted_pages(pages).agg(
-        F.count("*").alias("counted"), F.count(page_entries()).alias("kept")
+    sound = F.col("expected_pages") - F.col("missing_pages") - F.col("broken_pages")
+    totals = crawl_coverage(pages).agg(
+        F.sum(sound).alias("kept"), F.sum("broken_pages").alias("broken_pages")
     )
     return _outcomes(
-        counted,
+        totals.fillna(0),
         "pages",
-        past_end=pages.agg(F.count("*")).scalar() - F.col("counted"),
-        broken=F.col("counted") - F.col("kept"),
+        past_end=pages.agg(F.count("*")).scalar() - F.col("kept") - F.col("broken_pages"),
+        broken=F.col("broken_pages"),
     )
 
 

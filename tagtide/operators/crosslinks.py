@@ -13,7 +13,7 @@ from tagtide.functions.text import (
     project_name,
 )
 from tagtide.functions.times import DAY, END_OF_YEAR_9999, period_start
-from tagtide.operators.skew import known_cool, salted_join
+from tagtide.operators.skew import HotKeys, known_cool, salted_join
 from tagtide.operators.stars import timed_stars
 from tagtide.sources.scratch import materialize_measured
 
@@ -126,7 +126,7 @@ def shared_articles(articles: DataFrame, stories: DataFrame) -> DataFrame:
 
 
 def _further_stories(
-    shared: DataFrame, pages: DataFrame, posts: DataFrame, hot: list[int] | None
+    shared: DataFrame, pages: DataFrame, posts: DataFrame, hot: HotKeys | None
 ) -> DataFrame:
     """Per article, the stories that link to one of its URLs but not to its most posted one."""
     mains = shared.where(F.col("addresses") > 1).select("article_id", "main_address")

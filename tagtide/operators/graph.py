@@ -12,10 +12,21 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.skew import SALT, deal_out, hot_keys, known_cool, repeat, salted_join
-from tagtide.session import shuffle_partitions
+from tagtide.operators.skew import (
+    SALT,
+    HotKeys,
+    deal_out,
+    hot_keys,
+    known_cool,
+    repeat,
+    salted_join,
+)
+from tagtide.session import parallelism, shuffle_partitions
 from tagtide.sources.scratch import materialize_measured
 
+MIN_LINKS_PER_TASK = 50_000
+MAX_LINKS_PER_TASK = 5_000_000
+
 Send = Callable[[DataFrame], DataFrame]
 
 
@@ -31,7 +42,7 @@ class Graph:
     links: DataFrame
     size: int
     total_weight: int
-    hubs: list[int]
+    hubs: HotKeys
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "Graph":
@@ -68,7 +79,9 @@ class Graph:
         links, keys = self.links.union(nodes.select("node", "node", F.lit(0))), ["src"]
         if self.hubs:
             links, keys = deal_out(links, keys, self.hubs), ["src", SALT]
-        links = links.repartition(shuffle_partitions(links.sparkSession), *keys).persist()
+        worthwhile = min(parallelism(links.sparkSession), self.size // MIN_LINKS_PER_TASK + 2)
+        tasks = max(worthwhile, self.size // MAX_LINKS_PER_TASK)
+        links = links.repartition(tasks, *keys).persist()
 
         def send(values: DataFrame) -> DataFrame:
             senders = values.withColumnRenamed("node", "src")
@@ -77,7 +90,8 @@ class Graph:
             return links.join(senders.hint("shuffle_hash"), keys).drop(SALT)
 
         try:
-            yield send
+            with shuffle_partitions(links.sparkSession, tasks):
+                yield send
         finally:
             links.unpersist()
 

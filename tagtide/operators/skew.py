@@ -1,32 +1,37 @@
 """Joins and running values that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.session import shuffle_partitions
-
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 4_096
-MAX_SALTS = 2_048
+MAX_SALTS = 65_536
 BLOCK_BITS = 16
 SALT = "_salt"
 
+# Per hash of a hot key, the number of salts that its rows are dealt out over.
+HotKeys = dict[int, int]
+
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
-    """Hashes of the most frequent keys, as far as they hold more than ``min_rows`` rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
+    """The most frequent keys, as far as they hold more than ``min_rows`` rows.
 
     A key that is left out holds either few rows or less than one 4096th of them.
     """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = counts.where(F.col("count") > (min_rows or HOT_ROWS)).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+    min_rows = min_rows or HOT_ROWS
+    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > min_rows)
+    return {
+        key: min(4 ** (ceil(log(count / min_rows, 4)) + 1), MAX_SALTS)
+        for key, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    }
 
 
-def known_cool(max_rows: int) -> list[int] | None:
+def known_cool(max_rows: int) -> HotKeys | None:
     """The ``hot`` argument for at most ``max_rows`` rows: too few for a hot key need no search."""
-    return [] if max_rows <= HOT_ROWS else None
+    return {} if max_rows <= HOT_ROWS else None
 
 
 def salted_join(
@@ -34,7 +39,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for inner, left, semi and anti joins on skewed ``rows``.
 
@@ -48,17 +53,16 @@ def salted_join(
     return joined.drop(SALT)
 
 
-def deal_out(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+def deal_out(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add a salt that varies over the rows of each hot key and is 0 for all others."""
     # The partition number separates exact copies, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_salts(rows)))
-    return rows.withColumn(SALT, F.when(_is_hot(keys, hot), salt).otherwise(0))
+    scatter = F.hash(F.spark_partition_id(), *rows.columns)
+    return rows.withColumn(SALT, F.pmod(scatter, _salts(keys, hot)))
 
 
-def repeat(lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+def repeat(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Each row once for every salt that :func:`deal_out` gives its key."""
-    last = F.when(_is_hot(keys, hot), _salts(lookup) - 1).otherwise(0)
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts(keys, hot) - 1)))
 
 
 def highest_before(rows: DataFrame, key: str, position: str, value: str, span: int) -> DataFrame:
@@ -86,9 +90,10 @@ def highest_before(rows: DataFrame, key: str, position: str, value: str, span: i
     )
 
 
-def _is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
-    return F.xxhash64(*keys).isin(list(hot))
-
-
-def _salts(rows: DataFrame) -> int:
-    return min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+def _salts(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Numbers of salts are powers of four, so a few set lookups find that of a row's key."""
+    salts = F.lit(1)
+    for number in sorted(set(hot.values())):
+        hashes = [key for key in hot if hot[key] == number]
+        salts = F.when(F.xxhash64(*keys).isin(hashes), number).otherwise(salts)
+    return salts

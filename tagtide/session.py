@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and helpers for running jobs in any session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,13 +11,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these. Streams never forget a late row, so their state belongs on disk.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The steps of an iteration then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams drop no late row, so their state keeps growing and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,14 +36,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tagtide").config(map=merged).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a step should use when its work is out of proportion to its input bytes."""
-    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Give the session's shuffles ``number`` partitions for the length of a block."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def side_by_side(

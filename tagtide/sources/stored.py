@@ -178,27 +178,33 @@ class KeyedTable(StoredTable):
         return changes.groupBy(*self._keys).agg(*newest, F.max("batch").alias("batch"))
 
     def _merge_folders(self, versions: Sequence[Version]) -> None:
-        while True:
-            group = versions[-BATCHES_PER_MERGE:]
-            if len(group) < BATCHES_PER_MERGE or len({v.last - v.first for v in group}) > 1:
-                return
-            self._remove_own_outdated(versions)
+        if _mergeable(versions):
+            # What the merge before this one replaced has had no reader for several batches.
+            for path in set(self._written) - {version.path for version in versions}:
+                self._written.pop(path).remove()
+        while group := _mergeable(versions):
             merged = self._combine(self._changes(group)).sortWithinPartitions(*self._keys)
             self._commit(merged.write, group[0].first, group[-1].last)
             versions = self.versions()
 
-    def _remove_own_outdated(self, current: Sequence[Version]) -> None:
-        """Remove the folders that this run wrote and that an earlier merge has replaced."""
-        for path in set(self._written) - {version.path for version in current}:
-            self._written.pop(path).remove()
-
 
 class CounterTable(KeyedTable):
     """A keyed table of one count, to which each batch adds. A key whose count is 0 disappears."""
 
+    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch of counts, which may be negative, and return them as stored."""
+        return super().apply(changes.where(~F.col(*self._values).eqNullSafe(0)), batch_id)
+
     def _combine(self, changes: DataFrame) -> DataFrame:
         (count,) = self._values
         totals = changes.groupBy(*self._keys).agg(
             F.sum(count).alias(count), F.max("batch").alias("batch")
         )
         return totals.where(F.col(count) != 0)
+
+
+def _mergeable(versions: Sequence[Version]) -> Sequence[Version]:
+    """The newest folders, if enough of them stand for equally many batches."""
+    group = versions[-BATCHES_PER_MERGE:]
+    spans = {version.last - version.first for version in group}
+    return group if len(group) == BATCHES_PER_MERGE and len(spans) == 1 else []

@@ -34,6 +34,9 @@ def test_each_popular_tag_is_nearest_its_own_cluster(spark, folder):
     for tag, rank, cluster, distance in rows:
         assert corpus.ranking[rank - 1] == tag
         assert distance == pytest.approx(distances[tag][cluster], abs=1e-9)
+    points, draw = np.array(list(vectors.values())), np.random.default_rng(0)
+    restarts = [lloyd(points, draw.choice(points, 8, replace=False), 10)[1] for _ in range(100)]
+    assert sum(row[3] ** 2 for row in rows) <= 1.5 * min((d**2).sum() for d in restarts)
 
 
 def test_the_summary_lists_every_tag_once(spark, folder):

@@ -24,7 +24,7 @@ def recall(rows, vectors):
         assert [row["rank"] for row in found] == list(range(1, len(found) + 1))
         assert len({row["neighbor"] for row in found} - {tag}) == len(found) <= 8
         assert similarities == pytest.approx([vectors[tag] @ vectors[r["neighbor"]] for r in found])
-        assert similarities == pytest.approx(sorted(similarities, reverse=True), abs=1e-9)
+        assert similarities == sorted(similarities, reverse=True)
         hits += sum(np.array(similarities) >= np.sort(matrix @ vectors[tag])[-9] - 1e-6)
     return hits / (8 * len(vectors))
 

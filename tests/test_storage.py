@@ -56,12 +56,21 @@ def test_keyed_tables_merge_their_folders_and_ignore_replays(
     assert tuples(table.read()) == wanted
     assert tuples(table.matching(literal_rows(spark, [("a",)], "key STRING"))) == wanted[:1]
     assert [version[:2] for version in table.versions()] == [(0, 7), (8, 8), (9, 9)]
-    assert len(list(tmp_path.iterdir())) <= 6
+    assert not list(tmp_path.glob("v00000002-*"))
     assert of_an_earlier_run.items() <= files_in(tmp_path).items()
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         table.apply(changes(3), 3)
 
 
+def test_changes_may_be_computed_from_the_folders_that_get_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BATCHES_PER_MERGE", 2)
+    table = CounterTable(spark, str(tmp_path), COUNTS, ["key"])
+    table.apply(literal_rows(spark, [("a", 1)], COUNTS), 0)
+    for batch in range(1, 10):
+        table.apply(table.read(), batch)
+    assert tuples(table.read()) == [("a", 512)]
+
+
 @pytest.mark.parametrize(
     ("job", "name", "schema"),
     [("upsert_articles", "article_history", ARTICLE), ("upsert_stories", "story_history", STORY)],
