@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location, OwnFolder
-from tagtide.sources.tables import FILE_STREAM_OPTIONS
+from tagtide.sources.tables import FILE_STREAM_OPTIONS, stream_table
 
 SERVERS_SETTING = "spark.tagtide.kafka.servers"
 TOPIC_SETTING = "spark.tagtide.kafka.topic"
