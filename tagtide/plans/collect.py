@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators.articles import crawled_articles
-from tagtide.operators.stars import star_events
+from tagtide.operators.stars import STAR_EVENT, star_events
 from tagtide.operators.stories import feed_history, listed_stories
 from tagtide.sources.archive import read_recent_events
 from tagtide.sources.scratch import output_folder
@@ -76,7 +76,7 @@ def collect_source(
     elif source == "stories":
         rows = listed_stories(*read_tables(spark, folder, "feed_polls", "story_items"))
     else:
-        rows = star_events(read_recent_events(spark, folder, as_of, strict))
+        rows = star_events(read_recent_events(spark, folder, STAR_EVENT, as_of, strict=strict))
     kept = snapshot.replace(rows)
     log.info("Kept %d %s in %s", kept, source, snapshot.location())
     return Collected(snapshot, kept)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.stars import STAR_EVENT
 from tagtide.operators.stories import decode_messages
 from tagtide.plans.inputs import read_popular
 from tagtide.sources.archive import stream_events
@@ -119,7 +120,7 @@ def stream_repo_stars(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily star counts per repository current, counting a redelivered event once."""
-    events = stream_events(spark, folder)
+    events = stream_events(spark, folder, STAR_EVENT)
     return stars.daily_repo_stars(events, output_folder(spark, output), every).wait().read()
 
 

@@ -16,6 +16,8 @@ from tagtide.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
 ARCHIVE = "archive_events"
 RECENT_DAYS = 3
 
+_HOURLY_FILES = "*.json.gz"
+
 
 def recent_file_names(
     files: DataFrame, as_of: date | None = None, days: int = RECENT_DAYS
@@ -33,56 +35,56 @@ def recent_file_names(
     return [f"{day.isoformat()}-{hour}.json.gz" for day in dates for hour in range(24)]
 
 
-def read_hourly_files(
+def read_recent_events(
     spark: SparkSession,
-    root: str,
+    folder: str,
+    event_type: str,
     as_of: date | None = None,
     days: int = RECENT_DAYS,
     strict: bool = False,
 ) -> DataFrame:
-    """The events of the days before ``as_of`` in a folder of ``YYYY-MM-DD-H.json.gz`` files.
+    """The events of one type in the files named for the ``days`` before ``as_of``.
 
-    Only files in range are opened and missing hours are skipped. A broken line gives a row of
-    nulls, or fails the job if ``strict``.
+    They come from the ``YYYY-MM-DD-H.json.gz`` files in ``folder/archive_events`` if that exists,
+    else from the table. Only files in range are opened, and missing hours are skipped. So is a
+    broken line, unless ``strict`` makes it an error.
     """
-    landed = set(Location(spark, root).find("*.json.gz"))
+    root = Location(spark, f"{folder}/{ARCHIVE}")
+    if not root.exists():
+        events = read_table(spark, folder, ARCHIVE)
+        in_range = F.col("file_name").isin(recent_file_names(events, as_of, days))
+        return events.where(in_range & (F.col("type") == event_type))
+    landed = set(root.find(_HOURLY_FILES))
     listing = literal_rows(spark, [(name,) for name in landed], "file_name STRING")
-    paths = [f"{root}/{name}" for name in recent_file_names(listing, as_of, days) if name in landed]
-    if not paths:
+    names = landed.intersection(recent_file_names(listing, as_of, days))
+    if not names:
         return literal_rows(spark, [], TABLES[ARCHIVE])
-    return _parse_lines(spark.read.text(paths), strict)
-
-
-def read_recent_events(
-    spark: SparkSession, folder: str, as_of: date | None = None, strict: bool = False
-) -> DataFrame:
-    """The events of the three days before ``as_of``, chosen by file name.
-
-    They come from the hourly files in ``folder/archive_events`` if that exists, else from the
-    ``archive_events`` table.
-    """
-    root = Location(spark, f"{folder}/{ARCHIVE}")
-    if root.exists():
-        return read_hourly_files(spark, root.path, as_of, strict=strict)
-    events = read_table(spark, folder, ARCHIVE)
-    return events.where(F.col("file_name").isin(recent_file_names(events, as_of)))
+    lines = spark.read.text([f"{root.path}/{name}" for name in sorted(names)])
+    return _parse_lines(lines, event_type, strict)
 
 
-def stream_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the hourly files in ``folder/archive_events`` if that exists, else the table."""
+def stream_events(spark: SparkSession, folder: str, event_type: str) -> DataFrame:
+    """Follow the events of one type in the hourly files if there are such, else in the table."""
     root = Location(spark, f"{folder}/{ARCHIVE}")
     if not root.exists():
-        return stream_table(spark, folder, ARCHIVE)
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
-    return _parse_lines(reader.text(root.path, pathGlobFilter="*.json.gz"), strict=False)
+        return stream_table(spark, folder, ARCHIVE).where(F.col("type") == event_type)
+    reader = spark.readStream.options(pathGlobFilter=_HOURLY_FILES, **FILE_STREAM_OPTIONS)
+    return _parse_lines(reader.text(root.path), event_type, strict=False)
 
 
-def _parse_lines(lines: DataFrame, strict: bool) -> DataFrame:
-    """Spark's JSON reader would not notice a broken line that a later filter rules out."""
-    event = json_object(F.col("value"), EVENT)
-    file_name = F.col("_metadata.file_name").alias("file_name")
+def _parse_lines(lines: DataFrame, event_type: str, strict: bool) -> DataFrame:
+    """Spark's JSON reader would not notice a broken line that the type filter rules out."""
+    line, file_name = F.col("value"), F.col("_metadata.file_name")
+    event = json_object(line, EVENT)
     if strict:
         event = F.coalesce(event, F.raise_error(F.concat(F.lit("Broken line in "), file_name)))
-    parsed = lines.where(F.trim("value") != "").select(file_name, once(event).alias("event"))
-    events = parsed.select("file_name", *typed_fields(F.col("event"), EVENT))
-    return events.select(TABLES[ARCHIVE].names)
+        lines = lines.where(F.trim(line) != "")
+    else:
+        # Most lines can be ruled out unparsed: they neither name the type nor could escape it.
+        lines = lines.where(line.contains(event_type) | line.contains("\\u"))
+    return (
+        lines.select(file_name, once(event).alias("event"))
+        .select("file_name", *typed_fields(F.col("event"), EVENT))
+        .where(F.col("type") == event_type)
+        .select(TABLES[ARCHIVE].names)
+    )
