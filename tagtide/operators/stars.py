@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.reuse import once
 from tagtide.functions.times import HOUR, period_start, utc_day, utc_seconds
 from tagtide.operators.ranking import top_n_per_key
+from tagtide.sources.scratch import materialize_measured
 
 STAR_EVENT = "WatchEvent"
 
@@ -53,14 +54,13 @@ def star_bursts(stars: DataFrame, days: int = 7, factor: int = 3, min_stars: int
 
     The first ``days`` days of the data have no full history and give no rows.
     """
-    first_day = dated_stars(stars).agg(F.min("day")).scalar()
+    daily, measured = materialize_measured(daily_stars(stars), start=F.min(F.unix_date("day")))
     history = Window.partitionBy("repo").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     return (
-        daily_stars(stars)
-        .withColumn("prior_stars", F.coalesce(F.sum("stars").over(history), F.lit(0)))
+        daily.withColumn("prior_stars", F.coalesce(F.sum("stars").over(history), F.lit(0)))
         .where(F.col("stars") >= min_stars)
         .where(days * F.col("stars") >= factor * F.col("prior_stars"))
-        .where(F.col("day") >= F.date_add(first_day, days))
+        .where(F.unix_date("day") - days >= measured["start"])
         .select("repo", "day", "stars", "prior_stars")
     )
 

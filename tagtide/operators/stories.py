@@ -32,14 +32,19 @@ def listed_ids(polls: DataFrame) -> DataFrame:
 
 def feed_history(polls: DataFrame) -> DataFrame:
     """Per listed story: the polls of each feed that list it, its best top place, and when."""
-    # Counting an id only where it first occurs in its list saves a shuffle by poll.
+    # Each list is unnested as its distinct ids, for counting, and a top list then again as it is,
+    # for its places. That saves a shuffle by poll.
+    as_listed = F.when(F.col("feed") == "top", F.col("ids")).otherwise(F.array())
+    distinct = F.array_distinct("ids")
+    both = polls.withColumns({"ids": F.concat(distinct, as_listed), "skip": F.array_size(distinct)})
+    place = F.col("position") - F.col("skip")
+    counted_for = F.when(place < 1, F.col("feed"))
     return (
-        feed_entries(polls, *FEEDS)
-        .where(F.array_position("ids", F.col("id")) == F.col("position"))
+        feed_entries(both, *FEEDS)
         .groupBy("id")
         .agg(
-            *[F.count_if(F.col("feed") == feed).alias(f"{feed}_polls") for feed in FEEDS],
-            F.min(F.when(F.col("feed") == "top", F.col("position"))).alias("top_position"),
+            *[F.count_if(counted_for == feed).alias(f"{feed}_polls") for feed in FEEDS],
+            F.min(F.when(place >= 1, place)).alias("top_position"),
             F.min("polled_at").alias("first_seen"),
             F.max("polled_at").alias("last_seen"),
         )
@@ -47,8 +52,9 @@ def feed_history(polls: DataFrame) -> DataFrame:
 
 
 def newest_ids(polls: DataFrame, n: int = NEWEST_PER_POLL) -> DataFrame:
-    """The ids among the first ``n`` elements of each poll of the new feed."""
-    return feed_entries(polls.withColumn("ids", F.slice("ids", 1, n)), "new").select("id")
+    """``(id, polled_at)`` for the first ``n`` elements of each poll of the new feed."""
+    newest = polls.withColumn("ids", F.slice("ids", 1, n))
+    return feed_entries(newest, "new").select("id", "polled_at")
 
 
 def item_soundness(items: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import top_n_per_key
 from tagtide.operators.tags import TREND_SIZE, dated, holdings, occurrences
+from tagtide.sources.scratch import materialize_measured
 
 
 def weekly_leaders(corpus: DataFrame, n: int = TREND_SIZE) -> DataFrame:
@@ -33,14 +34,20 @@ def tag_growth(
 
     ``as_of`` defaults to the latest date in the corpus.
     """
-    rows = dated(corpus)
-    last_day = rows.agg(F.max("day")).scalar() if as_of is None else F.lit(as_of)
+    daily, measured = materialize_measured(
+        occurrences(dated(corpus), "day").groupBy("tag", "day").count(), latest=F.max("day")
+    )
+    age = F.datediff(F.lit(as_of or measured["latest"]), "day")
+
+    def period(back: int) -> Column:
+        inside = age.between(back * days, (back + 1) * days - 1)
+        return F.sum(F.when(inside, F.col("count")).otherwise(0))
+
     return (
-        occurrences(rows.withColumn("age", F.datediff(last_day, "day")), "day", "age")
-        .groupBy("tag")
+        daily.groupBy("tag")
         .agg(
-            F.count_if(F.col("age").between(0, days - 1)).alias("recent"),
-            F.count_if(F.col("age").between(days, 2 * days - 1)).alias("earlier"),
+            period(0).alias("recent"),
+            period(1).alias("earlier"),
             F.min("day").alias("first_day"),
         )
         .where(F.col("recent") + F.col("earlier") >= min_count)

@@ -20,7 +20,8 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     """
     nodes, measured = materialize_measured(graph.nodes(), count=F.count("*"))
     even_share = 1 / max(measured["count"], 1)
-    inflow = damping * F.sum(F.col("weight") * F.col("level")) + (1 - damping) * even_share
+    jumps = (1 - damping) * even_share
+    inflow = damping * F.sum(F.col("weight") * F.col("level")) + jumps
     heard = [
         (F.count("*") - 1).alias("degree"),
         inflow.alias("score"),
@@ -40,9 +41,12 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
 
     even = even_share / F.col("strength")
     start = nodes.withColumns({"level": even, "before": even, "next_stretch": F.lit(1.0)})
-    error = F.max(F.abs(F.col("averaged") - F.col("before"))) * damping / (1 - damping)
-    unfinished = error > tolerance * (F.min("averaged") - error)
-    return graph.iterate(start, step, unfinished, 6).select("node", "degree", "score")
+    # A change within half the tolerance of a node's own jumps adds at most that share to any score.
+    harmless = tolerance / 2 * jumps * F.col("averaged") / F.col("score")
+    change = F.max(F.abs(F.col("averaged") - F.col("before")) - harmless)
+    unfinished = change * damping / (1 - damping) > tolerance / 2 * F.min("averaged")
+    settled = graph.iterate(start, step, unfinished, steps_per_check=8)
+    return settled.select("node", "degree", "score")
 
 
 def shortest_paths(graph: Graph, starts: Sequence[str]) -> DataFrame:
@@ -65,7 +69,7 @@ def shortest_paths(graph: Graph, starts: Sequence[str]) -> DataFrame:
 
     at_start = {hops: F.when(F.col("node") == start, 0) for hops, start in zip(searches, starts)}
     state = graph.nodes().withColumns(at_start | {"just_reached": F.col("node").isin(*starts)})
-    state = graph.iterate(state, step, F.bool_or("just_reached"), 4)
+    state = graph.iterate(state, step, F.bool_or("just_reached"), steps_per_check=4)
     further = (
         graph.labelled(state.select("node", all_hops))
         .select("*", F.posexplode("dst_label").alias("search", "hops"))

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 from tagtide.functions.times import utc_day
 from tagtide.operators.articles import article_versions, counted_pages, latest_versions
 from tagtide.operators.merge import upsert
-from tagtide.operators.stars import dated_stars, star_events
+from tagtide.operators.stars import star_events
 from tagtide.operators.stories import story_updates
 from tagtide.sources.schemas import STAR, TABLES
 from tagtide.sources.scratch import materialize, output_folder
-from tagtide.sources.stored import DailyTable, Snapshot
+from tagtide.sources.stored import DividedTable, Snapshot
 from tagtide.sources.tables import read_table
 
 _STAR_HISTORY = StructType(list(STAR)).add("origin", "string").add("day", "date")
@@ -46,22 +46,21 @@ def upsert_stories(spark: SparkSession, folder: str, output: str | None = None)
 def refresh_star_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the days of ``star_history`` for which the archive has stars, and leave the others.
 
-    Stars without a name or a real time go to ``skipped_stars``. Returns the stored stars per day
-    and repository, with their ``origin``.
+    Stars without a name or a real time are set aside in the parts ``skipped-stored`` and
+    ``skipped-archive``. Returns the stars per day and repository, with their ``origin``.
     """
-    output = output_folder(spark, output)
-    history = DailyTable(spark, f"{output}/star_history", _STAR_HISTORY)
+    history = DividedTable(spark, f"{output_folder(spark, output)}/star_history", _STAR_HISTORY)
 
     def take_in(stars: DataFrame, origin: str) -> None:
-        skipped = stars.where(F.col("repo").isNull() | utc_day(F.col("created_at")).isNull())
-        Snapshot(spark, f"{output}/skipped_stars/{origin}", STAR).replace(skipped)
-        history.replace_days(dated_stars(stars.withColumn("origin", F.lit(origin))))
+        day = F.when(F.col("repo").isNotNull(), utc_day(F.col("created_at")))
+        part = F.coalesce(F.col("day").cast("string"), F.lit(f"skipped-{origin}"))
+        history.replace_parts(stars.withColumns({"origin": F.lit(origin), "day": day}), part)
 
     if not history.exists():
         take_in(read_table(spark, folder, "stars"), "stored")
     take_in(star_events(read_table(spark, folder, "archive_events")), "archive")
-    counts = history.read().groupBy("day", "repo", "origin").agg(F.count("*").alias("stars"))
-    return counts.select("day", "repo", "stars", "origin")
+    counts = history.read("????-??-??").groupBy("day", "repo", "origin").count()
+    return counts.select("day", "repo", F.col("count").alias("stars"), "origin")
 
 
 def _merge(updates: DataFrame, folder: str, source: str, path: str) -> DataFrame:

@@ -95,23 +95,23 @@ class Snapshot(StoredTable):
         return self._scan([self.location()], schema).select(schema.names)
 
 
-class DailyTable(StoredTable):
-    """A table divided by its ``day`` column, in which each write replaces only its own days."""
+class DividedTable(StoredTable):
+    """A table divided into named parts, such as days, of which each write replaces only its own."""
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day that occurs in ``rows``; the files of other days are not touched."""
+    def replace_parts(self, rows: DataFrame, part: Column) -> None:
+        """Replace every part that occurs in ``rows``; the files of other parts are not touched."""
         number = self._next_number()
-        by_day = rows.withColumn("date", F.col("day")).hint("rebalance", "date")
-        self._commit(by_day.write.partitionBy("date"), number, number)
+        by_part = rows.withColumn("part", part).hint("rebalance", "part")
+        self._commit(by_part.write.partitionBy("part"), number, number)
 
-    def read(self) -> DataFrame:
-        """Each day as it was last written."""
+    def read(self, pattern: str = "*") -> DataFrame:
+        """The parts whose names match a glob pattern, each as it was last written."""
         complete = {version.path for version in self.versions()}
         newest = {}
-        for found in sorted(self._root.find("v*/date=*")):
-            name, day = found.split("/")
+        for found in sorted(self._root.find(f"v*/part={pattern}")):
+            name, part = found.split("/")
             if f"{self._root.path}/{name}" in complete:
-                newest[day] = f"{self._root.path}/{found}"
+                newest[part] = f"{self._root.path}/{found}"
         return self._scan(list(newest.values()), self.schema)
 
 

@@ -3,5 +3,5 @@
 Each job takes a streaming DataFrame and a folder, in which it keeps its checkpoint and its output.
 Starting it again with the same folder resumes it, losing and repeating nothing. ``every`` is the
 time between batches; with ``None`` the job works off what has arrived and ends. No job has a
-watermark, because no row may be dropped for being late.
+watermark by default, so no row is dropped for being late.
 """

@@ -67,11 +67,15 @@ def update_table(
     return StreamJob([start(writer, folder, name, every)], table.read)
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeats(rows: DataFrame, keys: Sequence[str], forgetful: bool = False) -> DataFrame:
     """Let one row per key through over the whole life of a stream, restarts included.
 
-    Streaming deduplication does not combine rows before its shuffle. A first, salted step deals
-    the copies of a hot key out over many tasks, and passes on only one per salt.
+    If ``forgetful``, a key is remembered only as long as the watermark of ``rows`` demands.
+    Streaming deduplication does not combine rows before its shuffle, so a first, salted step deals
+    the copies of a hot key out over many tasks and passes on only one per salt.
     """
     salted = rows.withColumn("_salt", F.spark_partition_id() % REPEAT_SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+    for step_keys in ([*keys, "_salt"], [*keys]):
+        drop = salted.dropDuplicatesWithinWatermark if forgetful else salted.dropDuplicates
+        salted = drop(step_keys)
+    return salted.drop("_salt")

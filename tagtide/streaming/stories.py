@@ -30,22 +30,27 @@ def publish_new_stories(
     topic: Topic,
     folder: str,
     every: str | None = INTERVAL,
+    remember: str | None = None,
 ) -> StreamJob:
     """Send a message for each story the first time it is among the newest of the new feed.
 
     ``read_items`` is called for every batch, so that items landed since the start are found. An
     item must land before the poll that names it, because an id is never tried again. Messages are
     recorded before they are sent, so a replayed batch sends the very same ones.
+
+    Ids are remembered for ever. ``remember``, such as ``"7 days"``, bounds that state instead, at
+    the price of ignoring polls that are later than that and resending stories listed for longer.
     """
     sent = KeyedTable(polls.sparkSession, f"{folder}/sent", _SENT, ["polled_id"])
 
     def publish(ids: DataFrame, batch_id: int) -> None:
-        ids, span = materialize_measured(ids, low=F.min("id"), high=F.max("id"))
+        ids, span = materialize_measured(ids.select("id"), low=F.min("id"), high=F.max("id"))
         items = read_items().where(F.col("id").between(span["low"], span["high"]))
         messages = encode_messages(items.join(ids, "id", "left_semi"))
         topic.publish(sent.apply(messages, batch_id), batch_id)
 
-    writer = drop_repeats(newest_ids(polls), ["id"]).writeStream.foreachBatch(publish)
+    listed = newest_ids(polls.withWatermark("polled_at", remember) if remember else polls)
+    writer = drop_repeats(listed, ["id"], bool(remember)).writeStream.foreachBatch(publish)
     return StreamJob([start(writer, folder, "publish", every)], sent.read)
 
 

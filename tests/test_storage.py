@@ -11,7 +11,7 @@ from tagtide.sources import stored
 from tagtide.sources.catalog import drop_table, register_table
 from tagtide.sources.schemas import ARTICLE, STAR, STORY
 from tagtide.sources.scratch import literal_rows, materialize, pin, shared_folder
-from tagtide.sources.stored import CounterTable, KeyedTable, Snapshot
+from tagtide.sources.stored import CounterTable, DividedTable, KeyedTable, Snapshot
 from tagtide.sources.tables import read_jsonl, read_table
 from tests.support import assert_same_rows, iso, land, records, tuples, write_tables
 
@@ -109,8 +109,8 @@ def test_a_refresh_replaces_only_the_delivered_days(spark, tmp_path):
             (date(2024, 6, 25), "new", 1, "archive"),
         ]
     assert before.items() <= files_in(output).items()
-    skipped = Snapshot(spark, f"{output}/skipped_stars/stored", STAR)
-    assert tuples(skipped.read()) == [("WatchEvent", "x", None)]
+    skipped = DividedTable(spark, f"{output}/star_history", STAR).read("skipped-*")
+    assert tuples(skipped) == [("WatchEvent", "x", None)]
 
 
 def test_validation_puts_each_row_in_exactly_one_place(spark, awkward, tmp_path):

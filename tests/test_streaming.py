@@ -15,7 +15,7 @@ from tagtide.sources.schemas import MESSAGE, TABLES
 from tagtide.sources.stored import KeyedTable
 from tagtide.sources.tables import read_table, stream_table
 from tagtide.sources.topics import SERVERS_SETTING, FolderTopic, story_topic
-from tagtide.streaming.stories import publish_and_land
+from tagtide.streaming.stories import publish_and_land, publish_new_stories
 from tests.support import (
     assert_same_rows,
     at,
@@ -78,6 +78,17 @@ def test_each_new_story_is_published_once(spark, awkward, tmp_path):
     assert tuples(on_topic) == sorted((row["value"].encode(),) for row in sent)
 
 
+def test_a_forgetful_publisher_sends_a_story_again_after_its_time(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", story_items=[(1, '{"id":1}'), (2, '{"id":2}')])
+    items, topic = partial(read_table, spark, folder, "story_items"), FolderTopic(f"{tmp_path}/t")
+    for hour, ids in ((0, [1]), (1, [1]), (50, [2]), (51, [1, 2])):
+        land(folder, "feed_polls", [(hour, "new", at(hour * 3600), ids)])
+        polls = stream_table(spark, folder, "feed_polls")
+        publish_new_stories(polls, items, topic, str(tmp_path), None, remember="5 hours").wait()
+    sent = tuples(spark.read.parquet(f"{topic.path}/batch-*"))
+    assert [json.loads(value)["id"] for (value,) in sent] == [1, 1, 2]
+
+
 def test_distinct_stories_and_their_quarantine(spark, awkward, tmp_path):
     landed = run_in_pieces(spark, "stream_distinct_stories", "story_messages", awkward, tmp_path)
     messages = expected(awkward, "stream_land_story_messages")
