@@ -28,20 +28,24 @@ def learn_vectors(
     min_count: int = MIN_COUNT,
     window: int = WINDOW,
     seed: int = SEED,
-    reproducible: bool = False,
+    reproducible: bool = True,
 ) -> DataFrame:
     """Skip-gram ``(tag, vector)`` for the tags that occur ``min_count`` times in ``frequency``.
 
-    MLlib's Word2Vec trains a model that is checked to be small. A larger one is trained in shards
-    from pair counts, with no limit on the vocabulary. ``reproducible`` asks for the latter at any
-    size, because it gives the same vectors however the corpus is ordered or partitioned.
+    By default they are trained from pair counts. That sets no limit on the vocabulary, gives the
+    same vectors however the corpus is ordered or partitioned, and holds up when one list or tag
+    fills a third of the corpus. With ``reproducible=False`` MLlib's Word2Vec, which is quicker on
+    little data, takes over if the model is checked to be small.
     """
-    vocabulary = frequency.where(F.col("count") >= min_count)
-    tags, occurrences = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    established = F.col("count") >= min_count
+    corpus_tags, tags, occurrences = frequency.agg(
+        F.count("*"), F.count_if(established), F.sum("count")
+    ).first()
     if not tags:
         raise ValueError(f"Cannot learn tag vectors: no tag occurs {min_count} times in the corpus")
     if reproducible or tags > MAX_MLLIB_TAGS or occurrences > MAX_MLLIB_OCCURRENCES:
-        return train_on_pair_counts(corpus, vocabulary, size, window, seed)
+        vocabulary = frequency.where(established)
+        return train_on_pair_counts(corpus, vocabulary, corpus_tags, size, window, seed)
     model = Word2Vec(
         inputCol="clean_tags",
         vectorSize=size,

@@ -3,7 +3,8 @@
 The objective depends on the corpus only through how often each tag has each other tag in its
 window (Levy and Goldberg, 2014). So the corpus is read once, and all passes work on those counts.
 As in alternating least squares, a pass holds one of the two vectors of every tag fixed and improves
-the other. A task owns one block of pairs and receives only the vectors that these mention.
+the other. A task owns one block of pairs and receives only the vectors that these mention. Chance
+comes from hashes and sums run in sorted order, so every run gives the same vectors.
 """
 
 from math import ceil
@@ -15,34 +16,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.matrices import to_lists, to_matrix, unit_rows
-from tagtide.operators.skew import known_cool, salted_join
+from tagtide.operators.skew import hot_keys, known_cool, salted_join
 from tagtide.sources.scratch import materialize, materialize_measured
 
-PASSES = 6
+PASSES = 4
 STEP_LENGTHS = (0.5, 0.25, 0.17, 0.12, 0.1)
 NEGATIVES = 5
 NOISE_TAGS = 512
 DECAY = 0.01
 MIN_BLOCKS = 8
 PAIRS_PER_BLOCK = 200_000
-PAIRS_PER_SHARD = 50_000
+PAIRS_PER_SHARD = 100_000
 
-_REPLICAS = "tag STRING, shard INT, weight DOUBLE, fixed ARRAY<DOUBLE>, free ARRAY<DOUBLE>"
+_REPLICAS = "tag STRING, shard INT, weight DOUBLE, fixed ARRAY<FLOAT>, free ARRAY<FLOAT>"
 
 
 def train_on_pair_counts(
-    corpus: DataFrame, vocabulary: DataFrame, size: int, window: int, seed: int
+    corpus: DataFrame, vocabulary: DataFrame, corpus_tags: int, size: int, window: int, seed: int
 ) -> DataFrame:
-    """``(tag, vector)`` for each row of ``vocabulary``, which holds ``(tag, count)``."""
-    pairs, blocks = _blocked_pairs(corpus, vocabulary, window)
+    """``(tag, vector)`` for each ``(tag, count)`` of ``vocabulary``.
+
+    ``corpus_tags`` is the number of different tags in the corpus, including the rare ones.
+    """
+    sharded = corpus_tags > PAIRS_PER_SHARD
+    counted = _known_pairs(corpus, vocabulary, window, corpus_tags)
+    pairs, measured = materialize_measured(
+        _with_shards(counted) if sharded else counted.withColumn("shard", F.lit(0)),
+        pairs=F.count("*"),
+    )
+    blocks = max(MIN_BLOCKS, ceil(measured["pairs"] / PAIRS_PER_BLOCK))
+    pairs = pairs.withColumn("block", F.pmod(F.xxhash64("tag", "shard"), F.lit(blocks)))
     routes = _routes(pairs, vocabulary, blocks, seed)
-    start = _random_vector(size, seed)
-    state = vocabulary.select("tag", start.alias("fixed"), start.alias("free"))
+    state = vocabulary.select("tag", _random_vector(size, seed).alias("fixed"))
+    state = state.withColumn("free", F.col("fixed"))
     for _ in range(PASSES):
         delivered = routes.join(state, "tag").toDF("name", "to", "noise", "fixed", "free")
         by_block = pairs.groupBy("block").cogroup(delivered.groupBy("to"))
-        state = _merge_replicas(by_block.applyInArrow(_improve_block, _REPLICAS))
-    vector = F.zip_with("fixed", "free", lambda x, y: x + y)
+        replicas = by_block.applyInArrow(_improve_block, _REPLICAS)
+        state = _merge_replicas(replicas) if sharded else replicas.drop("shard", "weight")
+    vector = F.zip_with("fixed", "free", lambda x, y: x.cast("double") + y)
     return materialize(state.select("tag", vector.alias("vector")))
 
 
@@ -62,27 +74,31 @@ def window_pairs(corpus: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _blocked_pairs(corpus: DataFrame, vocabulary: DataFrame, window: int) -> tuple[DataFrame, int]:
-    """The pair counts with their ``block``. A tag with very many contexts is split into shards."""
+def _known_pairs(
+    corpus: DataFrame, vocabulary: DataFrame, window: int, corpus_tags: int
+) -> DataFrame:
+    """The summed weight of each pair of vocabulary tags."""
     # A weightless pair with itself keeps a tag in training even if all its contexts are rare.
-    counted, measured = materialize_measured(
+    pairs = (
         window_pairs(corpus, window)
         .union(vocabulary.select("tag", "tag", F.lit(0)))
         .groupBy("tag", "context")
-        .agg(F.sum("weight").alias("weight")),
-        pairs=F.count("*"),
+        .agg(F.sum("weight").alias("weight"))
     )
-    hot = known_cool(measured["pairs"])
-    blocks = max(MIN_BLOCKS, ceil(measured["pairs"] / PAIRS_PER_BLOCK))
-    shards = counted.groupBy("tag").agg(F.ceil(F.count("*") / PAIRS_PER_SHARD).alias("shards"))
-    pairs = salted_join(counted, shards.join(vocabulary, "tag", "left_semi"), ["tag"], hot=hot)
-    contexts = vocabulary.select(F.col("tag").alias("context"))
-    pairs = (
-        salted_join(pairs, contexts, ["context"], "left_semi", hot)
-        .withColumn("shard", F.pmod(F.hash("context"), "shards").cast("int"))
-        .withColumn("block", F.pmod(F.hash("tag", "shard"), F.lit(blocks)))
-    )
-    return materialize(pairs.drop("shards")), blocks
+    hot = known_cool(corpus_tags)
+    if hot is None:
+        pairs = materialize(pairs)
+        hot = hot_keys(pairs, ["tag"])
+    for end in ("tag", "context"):
+        pairs = salted_join(pairs, vocabulary.select("tag").toDF(end), [end], "left_semi", hot)
+    return pairs
+
+
+def _with_shards(pairs: DataFrame) -> DataFrame:
+    """Split the pairs of each tag that has very many contexts; each shard trains its own copy."""
+    shards = pairs.groupBy("tag").agg(F.ceil(F.count("*") / PAIRS_PER_SHARD).alias("shards"))
+    shard = F.pmod(F.hash("context"), "shards").cast("int")
+    return salted_join(pairs, shards, ["tag"]).withColumn("shard", shard).drop("shards")
 
 
 def _routes(pairs: DataFrame, vocabulary: DataFrame, blocks: int, seed: int) -> DataFrame:
@@ -102,12 +118,12 @@ def _uniform(*sources: Column) -> Column:
 def _random_vector(size: int, seed: int) -> Column:
     return F.transform(
         F.sequence(F.lit(1), F.lit(size)),
-        lambda position: (_uniform(F.lit(seed), F.col("tag"), position) - 0.5) / 3,
+        lambda position: ((_uniform(F.lit(seed), F.col("tag"), position) - 0.5) / 3).cast("float"),
     )
 
 
 def _merge_replicas(replicas: DataFrame) -> DataFrame:
-    """Average the results of a tag's shards by weight, in an order that is the same on each run."""
+    """Average the copies that a tag's shards have trained, by weight."""
     gathered = replicas.groupBy("tag").agg(
         F.sort_array(F.collect_list(F.struct("shard", "weight", "fixed"))).alias("shards"),
         F.sum("weight").alias("weight"),
@@ -116,12 +132,12 @@ def _merge_replicas(replicas: DataFrame) -> DataFrame:
     first = F.col("shards")[0]["fixed"]
     mean = F.aggregate(
         "shards",
-        F.transform(first, lambda x: x * 0),
+        F.array_repeat(F.lit(0.0), F.array_size(first)),
         lambda total, shard: F.zip_with(
             total, shard["fixed"], lambda x, y: x + y * shard["weight"] / F.col("weight")
         ),
     )
-    fixed = F.when(F.array_size("shards") == 1, first).otherwise(mean)
+    fixed = F.when(F.array_size("shards") == 1, first).otherwise(mean.cast("array<float>"))
     return gathered.select("tag", fixed.alias("fixed"), "free")
 
 
@@ -131,8 +147,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _improve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     """Improve the free vectors of one block's tags, which then trade roles with the fixed ones."""
+    if not pairs.num_rows:
+        return pa.table({})
     vectors = vectors.sort_by("name")
-    fixed = to_matrix(vectors["fixed"]).astype(np.float32)
+    fixed = to_matrix(vectors["fixed"])
     tag = pc.index_in(pairs["tag"], vectors["name"]).to_numpy()
     context = pc.index_in(pairs["context"], vectors["name"]).to_numpy()
     shard = pairs["shard"].to_numpy()
@@ -149,7 +167,7 @@ def _improve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     noise = fixed[noise_counts > 0]
     noise_share = (noise_counts[noise_counts > 0] / noise_counts.sum()).astype(np.float32)
 
-    free = to_matrix(vectors["free"])[owners].astype(np.float32)
+    free = to_matrix(vectors["free"])[owners]
     for length in STEP_LENGTHS:
         missed = share * _sigmoid(-np.einsum("ij,ij->i", free[replica], contexts))
         attraction = np.add.reduceat(missed[:, None] * contexts, starts)
@@ -160,7 +178,7 @@ def _improve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
             "tag": vectors["name"].take(owners),
             "shard": shard[order][starts],
             "weight": totals,
-            "fixed": to_lists(free.astype(float)),
-            "free": to_lists(fixed[owners].astype(float)),
+            "fixed": to_lists(free),
+            "free": to_lists(fixed[owners]),
         }
     )

@@ -39,7 +39,7 @@ class TagModel:
     categories: int = CATEGORIES
 
     @classmethod
-    def learn(cls, corpus: DataFrame, reproducible: bool = False) -> "TagModel":
+    def learn(cls, corpus: DataFrame, reproducible: bool = True) -> "TagModel":
         """Train vectors on ``corpus``."""
         frequency = materialize(tag_frequency(corpus))
         return cls(frequency, learn_vectors(corpus, frequency, reproducible=reproducible))

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.reuse import once
-from tagtide.functions.text import distinct_words
+from tagtide.functions.text import as_word, distinct_words
 from tagtide.operators.skew import salted_join
 from tagtide.operators.tags import tag_names
 from tagtide.sources.scratch import materialize, pin
 
 STANDARD_ERRORS = 3.0
 MIN_WEIGHT = 0.02
+NAME_WEIGHT = 1.5
 
 # Counted in every title, this gives each tag's base rate.
 _EVERY_TITLE = ""
@@ -31,13 +32,18 @@ class TitleTagger(NamedTuple):
 
     @classmethod
     def learn(cls, corpus: DataFrame, popular: DataFrame) -> "TitleTagger":
-        """Count how often each title word comes with each tag of the pinned ranking."""
+        """Count how often each title word comes with each tag of the pinned ranking.
+
+        Copies of an article count once, or its every word would look like proof of its tags. A
+        tag's own name is evidence for it even if few articles show that.
+        """
         names = tag_names(popular)
         labels = F.filter(F.array_distinct("clean_tags"), lambda tag: tag.isin(names))
         words = F.array_append(distinct_words(F.coalesce("title", F.lit(""))), _EVERY_TITLE)
         # The null tag counts all titles with the word, so a word's window is at most 101 rows.
         counts = materialize(
             corpus.select("title", once(F.array_append(labels, F.lit(None))).alias("labels"))
+            .distinct()
             .select(F.explode(words).alias("word"), "labels")
             .select("word", F.explode("labels").alias("tag"))
             .groupBy("word", "tag")
@@ -51,11 +57,15 @@ class TitleTagger(NamedTuple):
         surely = _lower_bound(F.col("count"), F.col("titles"))
         weight = F.log1p(-F.col("rate")) - F.log1p(-surely)
         telling = counts.join(F.broadcast(base_rates), "tag").where(weight >= MIN_WEIGHT)
-        # Decimals add up the same in any order, so equal titles get equal predictions.
-        evidence = telling.select("word", "tag", weight.cast("decimal(8, 6)").alias("weight"))
         commonest = base_rates.orderBy(F.desc("rate"), "tag").limit(1)
-        fallback = commonest.select(F.lit(_EVERY_TITLE), "tag", F.lit(0).cast("decimal(8, 6)"))
-        return cls(materialize(evidence.union(fallback)), base_rates)
+        evidence = (
+            telling.select("word", "tag", weight.alias("weight"))
+            .union(base_rates.select(as_word(F.col("tag")), "tag", F.lit(NAME_WEIGHT)))
+            .union(commonest.select(F.lit(_EVERY_TITLE), "tag", F.lit(0.0)))
+        )
+        # Decimals add up the same in any order, so equal titles get equal predictions.
+        exact = evidence.withColumn("weight", F.col("weight").cast("decimal(8, 6)"))
+        return cls(materialize(exact), base_rates)
 
     def predict(self, stories: DataFrame) -> DataFrame:
         """``(title, stories, tag, confidence)`` for each distinct title that has a word.

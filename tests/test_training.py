@@ -11,8 +11,20 @@ from tagtide.operators.tag_model import TagModel
 from tagtide.operators.tags import popular_tags, tag_frequency
 from tagtide.operators.title_tagger import TitleTagger
 from tagtide.plans.inputs import read_corpus
+from tagtide.sources.schemas import TABLES
 from tests.brute_force import Corpus, closest, real_day, unit, unit_vectors
-from tests.support import corpus_from, load, records, tuples
+from tests.support import corpus_from, load, records, tuples, write_tables
+
+
+@pytest.fixture(scope="module", params=["even", "lopsided"])
+def sample(request, medium, tmp_path_factory):
+    """The sample data, as it is and with one tag list on every third article."""
+    if request.param == "even":
+        return medium
+    tables = {name: load(medium, name) for name in TABLES}
+    for article in tables["articles"][::3]:
+        article["tags"] = ["react", "docker", "aws"]
+    return write_tables(tmp_path_factory.mktemp("lopsided"), **tables)
 
 
 def share_associated_with_nearest(corpus, vectors):
@@ -34,7 +46,7 @@ def test_a_large_vocabulary_trains_in_shards_and_repeats_exactly(spark, medium,
     monkeypatch.setattr(embeddings, "MAX_MLLIB_TAGS", 10)
     monkeypatch.setattr(skipgram, "PAIRS_PER_SHARD", 40)
     corpus = read_corpus(spark, medium)
-    first = tuples(TagModel.learn(corpus).vectors)
+    first = tuples(TagModel.learn(corpus, reproducible=False).vectors)
     assert tuples(TagModel.learn(corpus.repartition(5, "title")).vectors) == first
     assert share_associated_with_nearest(Corpus.read(medium), dict(first)) >= 0.75
 
@@ -52,9 +64,9 @@ def test_training_without_an_established_tag_fails_clearly(spark, empty, job):
         getattr(plans, job)(spark, empty)
 
 
-def test_the_analysis_has_three_sections(spark, medium):
-    corpus, sections = Corpus.read(medium), defaultdict(list)
-    for row in records(plans.analyze_tags(spark, medium).orderBy("rank")):
+def test_the_analysis_has_three_sections(spark, sample):
+    corpus, sections = Corpus.read(sample), defaultdict(list)
+    for row in records(plans.analyze_tags(spark, sample).orderBy("rank")):
         assert row["count"] == corpus.counts[row["tag"]]
         sections[row["section"]].append(row)
     assert [row["tag"] for row in sections["trend"]] == corpus.ranking[:20]
@@ -65,13 +77,13 @@ def test_the_analysis_has_three_sections(spark, medium):
         assert len(similarities) == 8 and similarities == sorted(similarities, reverse=True)
 
 
-def test_held_out_articles_bear_out_the_neighbors(spark, medium):
-    dated = [(real_day(row["published_at"]), row) for row in Corpus.read(medium).rows]
+def test_held_out_articles_bear_out_the_neighbors(spark, sample):
+    dated = [(real_day(row["published_at"]), row) for row in Corpus.read(sample).rows]
     last = max(day for day, _ in dated if day)
     training = Corpus([row for day, row in dated if day and (last - day).days >= 28])
     test = [set(row["tags"]) for day, row in dated if day and (last - day).days < 28]
     popular, by_chance = set(training.ranking[:100]), 0
-    rows = tuples(plans.evaluate_embeddings_holdout(spark, medium))
+    rows = tuples(plans.evaluate_embeddings_holdout(spark, sample))
     assert [row[0] for row in rows] == sorted(training.ranking[:40])
     for tag, neighbors, articles, hits in rows:
         holding = [tags for tags in test if tag in tags]
@@ -81,10 +93,10 @@ def test_held_out_articles_bear_out_the_neighbors(spark, medium):
     assert sum(row[3] for row in rows) >= 3 * by_chance
 
 
-def test_drift_compares_both_models_on_the_same_tags(spark, medium):
-    corpus, vectors = Corpus.read(medium), unit_vectors(medium)
+def test_drift_compares_both_models_on_the_same_tags(spark, sample):
+    corpus, vectors = Corpus.read(sample), unit_vectors(sample)
     shared = {tag: vectors[tag] for tag in corpus.ranking[:100] if tag in vectors}
-    rows = tuples(plans.embedding_neighbor_drift(spark, medium))
+    rows = tuples(plans.embedding_neighbor_drift(spark, sample))
     assert [row[0] for row in rows] == sorted(shared)
     for tag, old, new, overlap in rows:
         assert old == closest(tag, shared, 8)
@@ -122,9 +134,9 @@ def test_every_worded_title_gets_one_popular_tag(spark, folder):
     assert all(tag in popular and 0 <= confidence <= 1 for _, _, tag, confidence in rows)
 
 
-def test_titles_that_name_a_tag_get_it_or_a_related_one(spark, medium):
-    corpus, right = Corpus.read(medium), []
-    for title, _, tag, _ in tuples(plans.tag_stories_from_titles(spark, medium)):
+def test_titles_that_name_a_tag_get_it_or_a_related_one(spark, sample):
+    corpus, right = Corpus.read(sample), []
+    for title, _, tag, _ in tuples(plans.tag_stories_from_titles(spark, sample)):
         named = set(words_of(title)) & set(corpus.ranking[:100])
         if len(named) == 1:
             right.append(tag in named or corpus.associated(tag, *named))
