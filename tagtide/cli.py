@@ -39,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_to, shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(SparkSession.getActiveSession() or build_session(settings), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters)[1:]:
             flag, settings = _OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+        command.add_argument("--conf", action="append", default=[], help="Spark's KEY=VALUE")
         command.add_argument("--save", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=40, help="rows to print otherwise")
     return parser

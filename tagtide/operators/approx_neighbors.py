@@ -21,7 +21,7 @@ TRIAL_QUERIES = 512
 def near(vectors: DataFrame, k: int = NEIGHBORS, recall: float = 0.97) -> DataFrame:
     """``(tag, neighbor, similarity, rank)`` with about ``recall`` of the true ``k`` nearest.
 
-    The vectors are divided into cells around about ``sqrt(n)`` centres, and each tag searches
+    The vectors are divided into about ``sqrt(n)`` cells by k-means, and each tag searches
     only its closest cells. How many is measured, by an exact search for a few hundred tags, so the
     recall holds whether or not the vectors form clear groups. Zero vectors are left out.
     """

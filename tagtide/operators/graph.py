@@ -74,7 +74,8 @@ class Graph:
     def sender(self, nodes: DataFrame) -> Iterator[Send]:
         """A :meth:`send` for repeated use: the links are partitioned once and only values move.
 
-        Each of ``nodes`` gets a weightless loop, through which it hears its own value too.
+        Each of ``nodes`` gets a weightless loop, through which it hears its own value too. Within
+        the block, the session's shuffles have as many partitions as the links.
         """
         links, keys = self.links.union(nodes.select("node", "node", F.lit(0))), ["src"]
         if self.hubs:

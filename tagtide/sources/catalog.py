@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tagtide.sources.files import Location
+
 
 def register_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> DataFrame:
     """Expose a JSON Lines folder as an external table and return that table.
@@ -10,6 +12,8 @@ def register_table(spark: SparkSession, name: str, schema: StructType, folder: s
     Registering a name again points the table at ``folder``. A name that belongs to another kind of
     table is refused.
     """
+    # The catalog would look for a relative path in its warehouse.
+    folder = Location(spark, folder).absolute()
     if not spark.catalog.tableExists(name):
         return spark.catalog.createTable(name, path=folder, source="json", schema=schema)
     _require_external(spark, name)

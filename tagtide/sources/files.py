@@ -19,6 +19,10 @@ class Location:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path with its scheme, independent of the working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to the folder."""
         found = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
