@@ -23,10 +23,13 @@ def full_batch_run(
     as_of: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Collect, store, register, rank, analyze and export; return the size of each output.
+    """Run the daily batch, from raw responses to the dashboard's report.
 
-    The three sources are handled side by side, and the tag analysis starts only when all have
-    succeeded. Each output is replaced as a whole, so a run can be repeated after any failure.
+    The three sources are stored, registered and ranked side by side, and the tag analysis starts
+    only when all have succeeded. Each output is replaced as a whole, so a run can be repeated after
+    any failure.
+
+    Columns: output, n_rows.
     """
     target = output_folder(spark, output)
 

@@ -16,35 +16,67 @@ from tagtide.plans.inputs import read_corpus, read_model
 
 
 def popular_unit_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the clustering input: the popular tags' unit vectors, one row per component."""
+    """Spell out the popular tags' imported vectors at length 1, a row per component.
+
+    These are the points that the categories are fitted to.
+
+    Columns: tag, rank, position, value.
+    """
     components = F.posexplode(unit(F.col("vector"))).alias("position", "value")
     rows = read_model(spark, folder).popular_vectors.select("tag", "rank", components)
     return rows.withColumn("position", F.col("position") + 1)
 
 
 def cluster_popular_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit eight categories to the 100 most frequent tags and assign each tag to one."""
+    """Put the popular tags into eight k-means clusters of their imported vectors.
+
+    A large ``distance`` from the cluster's mean marks a tag that fits its category badly.
+
+    Columns: tag, rank, cluster, distance.
+    """
     return read_model(spark, folder).clusters.select("tag", "rank", "cluster", "distance")
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the categories as the dashboard does: number, size and member tags."""
+    """List the eight categories of the popular tags, ready for display.
+
+    Categories are numbered from 1, and ``tag_text`` joins their members with commas.
+
+    Columns: category, n_tags, tags, tag_text.
+    """
     return category_members(read_model(spark, folder).clusters)
 
 
 def choose_category_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster the popular tags into 2 to 12 categories and pick the count by silhouette."""
+    """Cluster the popular tags for every count from 2 to 12.
+
+    ``chosen`` marks the count with the best silhouette, as a check on the default of eight.
+
+    Columns: k, tag, cluster, silhouette, chosen.
+    """
     return score_category_counts(read_model(spark, folder).popular_vectors)
 
 
 def weekly_category_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow each category's share of the articles week by week."""
+    """Count per week the articles that touch each category.
+
+    One clustering serves all weeks, and a category goes by its most frequent tag. An article may
+    count for several.
+
+    Columns: week, category, tags, articles, share.
+    """
     corpus = read_corpus(spark, folder)
     return weekly_category_shares(corpus, read_model(spark, folder, corpus).clusters)
 
 
 def vocabulary_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort the whole vocabulary into eight repeatable categories, anchored on the top tags."""
+    """Give every tag with an imported vector one of eight categories.
+
+    K-means runs 20 steps from the vectors of the eight most frequent tags, so no seed is involved
+    and the numbers mean the same on every run.
+
+    Columns: tag, cluster, distance.
+    """
     model = read_model(spark, folder)
     anchors = popular_tags(model.frequency.join(model.vectors, "tag"), CATEGORIES)
     return anchored_categories(model.vectors, anchors)

@@ -29,16 +29,24 @@ class Collected(NamedTuple):
 def collect_articles(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Turn the landed listing pages into the article snapshot.
+    """Build the article snapshot from the raw listing pages.
 
-    Each crawl counts from page 1 to page 20 or its first empty page. A broken page is skipped, or
-    fails the job if ``strict``. Returns the snapshot as stored.
+    A crawl counts up to page 20 or its first empty page, and an article that is listed twice is
+    stored twice. A broken page is skipped, or fails the job if ``strict``.
+
+    Columns: id, title, tags, reactions, comments, published_at, url.
     """
     return collect_source(spark, folder, "articles", output, strict=strict).snapshot.read()
 
 
 def collect_stories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Look up each story of the top, new and best feeds once and store the story snapshot."""
+    """Build the story snapshot from the feeds and the item responses.
+
+    Every id that the top, new or best feed has listed is looked up once. Ids whose item is missing
+    or is no JSON object are left out.
+
+    Columns: id, title, score, comments, time, url.
+    """
     return collect_source(spark, folder, "stories", output).snapshot.read()
 
 
@@ -49,15 +57,23 @@ def collect_stars(
     as_of: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Store the star events of the three whole days before ``as_of`` as the star snapshot.
+    """Build the star snapshot from three days of the event archive.
 
-    ``as_of`` defaults to the archive's latest date, which is usually still incomplete.
+    The days are those before ``as_of``, going by file name. It defaults to the archive's latest
+    date, which is usually still incomplete.
+
+    Columns: type, repo, created_at.
     """
     return collect_source(spark, folder, "stars", output, as_of, strict).snapshot.read()
 
 
 def merge_story_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """List every story of the three feeds once, with where and when it was listed."""
+    """Summarize each story's appearances in the three feeds.
+
+    This shows how long a story stayed listed and how high it climbed on the top list.
+
+    Columns: id, top_polls, new_polls, best_polls, top_position, first_seen, last_seen.
+    """
     return feed_history(read_table(spark, folder, "feed_polls"))
 
 

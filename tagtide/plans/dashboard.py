@@ -16,9 +16,12 @@ REPORT_FILE = "report.json"
 def export_dashboard_report(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Learn tag vectors and replace the report of trend, categories and recommendations.
+    """Train vectors and replace ``report.json``, the one file that the dashboard needs.
 
-    Returns what the report says about each popular tag.
+    It holds the trend, the categories and the recommendations. The result says the same, with a row
+    per popular tag.
+
+    Columns: tag, rank, count, cluster, neighbors, similarities.
     """
     model = TagModel.learn(read_corpus(spark, folder))
     report = model.report()
@@ -31,7 +34,12 @@ def export_dashboard_report(
 
 
 def read_dashboard_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write a report from existing vectors and unnest it into the dashboard's three tables."""
+    """Make a report from the imported vectors and read it back as the dashboard would.
+
+    ``position`` is the place in a list, and 0 where there is no order or the list is empty.
+
+    Columns: section, tag, position, count, cluster, neighbor, similarity.
+    """
     path = f"{output_folder(spark, output)}/{REPORT_FILE}"
     write_report(read_model(spark, folder).report(), path)
     position = F.coalesce("rank", F.lit(0)).alias("position")
@@ -40,5 +48,10 @@ def read_dashboard_report(spark: SparkSession, folder: str, output: str | None =
 
 
 def recommendation_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Serve the dashboard's picker: the sorted tags that have an entry, each with its list."""
+    """Lay out the recommendations from the imported vectors as an alphabetical menu.
+
+    A tag whose list is empty keeps its place in the menu.
+
+    Columns: tag, menu_position, neighbors, best_similarity.
+    """
     return picker(read_model(spark, folder).recommendations())

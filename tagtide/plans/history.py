@@ -21,10 +21,13 @@ _STAR_HISTORY = StructType(list(STAR)).add("origin", "string").add("day", "date"
 
 
 def upsert_articles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge the latest crawled version of each article into ``article_history``.
+    """Bring ``article_history`` up to date with the crawled pages.
 
-    Listed objects without an id go to ``articles_without_id``. Returns the stored rows, each with
-    the ``change`` that this run made to it.
+    An article's most recently fetched version takes the place of all its stored rows, and articles
+    that have left the listing stay. Objects without an id go to ``articles_without_id``. ``change``
+    says whether this run kept, replaced or inserted a row.
+
+    Columns: id, title, tags, reactions, comments, published_at, url, change.
     """
     output = output_folder(spark, output)
     pages = counted_pages(read_table(spark, folder, "article_pages"))
@@ -35,19 +38,25 @@ def upsert_articles(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def upsert_stories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Update, add and delete the rows of ``story_history`` from newer item responses.
+    """Bring ``story_history`` up to date with the item responses.
+
+    An item replaces its story's rows, or removes them if it is marked deleted. Empty and broken
+    items change nothing. ``change`` says whether this run kept, replaced or inserted a row.
 
-    Returns the stored rows, each with the ``change`` that this run made to it.
+    Columns: id, title, score, comments, time, url, change.
     """
     updates = materialize(story_updates(read_table(spark, folder, "story_items")))
     return _merge(updates, folder, "stories", f"{output_folder(spark, output)}/story_history")
 
 
 def refresh_star_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace the days of ``star_history`` for which the archive has stars, and leave the others.
+    """Bring ``star_history`` up to date with the archive, a whole day at a time.
+
+    Stars have no id to merge on, so each day for which the archive has stars is swapped and the
+    other days are left alone. Stars without a name or a real time are set aside in the parts
+    ``skipped-stored`` and ``skipped-archive``.
 
-    Stars without a name or a real time are set aside in the parts ``skipped-stored`` and
-    ``skipped-archive``. Returns the stars per day and repository, with their ``origin``.
+    Columns: day, repo, stars, origin.
     """
     history = DividedTable(spark, f"{output_folder(spark, output)}/star_history", _STAR_HISTORY)
 

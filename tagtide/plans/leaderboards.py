@@ -32,24 +32,46 @@ BOARDS = {
 
 
 def top_tags(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the 20 most used tags of the article snapshot, uncleaned."""
+    """Rank the tags exactly as authors wrote them, and keep 20.
+
+    Unlike the trend, this counts stop tags and articles with a single tag. It reads the snapshot
+    through an external table, as a SQL user would.
+
+    Columns: tag, cnt.
+    """
     return most_used_tags(_stored_table(spark, folder, "articles", output)).drop("rank")
 
 
 def top_stories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the 20 highest-scoring stories of the story snapshot."""
+    """Rank the stored stories by score, and keep 20.
+
+    Reposts and repeated rows are not merged. It reads the snapshot through an external table.
+
+    Columns: title, score.
+    """
     return highest_scoring_stories(_stored_table(spark, folder, "stories", output)).drop("rank")
 
 
 def top_repos(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the 20 most starred repositories of the star snapshot."""
+    """Rank the repositories by their rows in the star snapshot, and keep 20.
+
+    Someone who stars twice counts twice. It reads the snapshot through an external table.
+
+    Columns: repo, stars.
+    """
     return most_starred_repos(_stored_table(spark, folder, "stars", output)).drop("rank")
 
 
 def source_leaderboards(
     spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Collect, store and register all three sources and return their top lists as one table."""
+    """Make the top lists of tags, stories and repositories straight from the raw responses.
+
+    The three snapshots are replaced and registered on the way, and the lists come from those
+    tables.
+
+    Columns: source, rank, label, value.
+    """
 
     def board(source: str) -> DataFrame:
         snapshot = collect_source(spark, folder, source, output, as_of).snapshot
@@ -62,12 +84,23 @@ def source_leaderboards(
 
 
 def story_site_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """List the 20 sites whose links earn the most story points."""
+    """Rank web sites by the summed score of the stories that link to them, and keep 20.
+
+    A site is a host name without case, port or a leading ``www.``.
+
+    Columns: site, rank, stories, points, comments.
+    """
     return best_scoring_sites(read_table(spark, folder, "stories"))
 
 
 def approx_story_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each day's typical and exceptional story scores, to tell what counts as a hit."""
+    """Give the median, 90th and 99th percentile of story scores per day.
+
+    They show what score stood out on a given day. Each is a real score whose rank is off by 0.05%
+    at most.
+
+    Columns: day, stories, p50, p90, p99.
+    """
     return score_quantiles(read_table(spark, folder, "stories"))
 
 

@@ -24,7 +24,12 @@ from tagtide.streaming.replay import replay_with_restart
 def stream_publish_new_stories(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Publish one JSON message for each story the first time the new feed lists it."""
+    """Turn first sightings in the new feed into messages on the story topic.
+
+    Only the 30 newest ids of a poll are looked at, and none is sent twice.
+
+    Columns: polled_id, id, title, score, time, value.
+    """
     output = output_folder(spark, output)
     polls = stream_table(spark, folder, "feed_polls")
     items = partial(read_table, spark, folder, "story_items")
@@ -35,7 +40,12 @@ def stream_publish_new_stories(
 def stream_land_story_messages(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append every story message, decoded, to JSON Lines files."""
+    """Archive the story topic as JSON Lines, one row per message.
+
+    Nothing is filtered or merged, so an unreadable message becomes a row of nulls.
+
+    Columns: id, title, score, time.
+    """
     messages = stream_messages(spark, folder)
     return stories.land_messages(messages, output_folder(spark, output), every).wait().read()
 
@@ -43,9 +53,11 @@ def stream_land_story_messages(
 def stream_stories_end_to_end(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Run the whole live path, from polls through messages to landed files.
+    """Run publisher, topic and archive together, from feed polls to landed stories.
 
     Unless it is to keep running, it replays the recorded polls with a stop and restart midway.
+
+    Columns: id, title, score, time.
     """
     output = output_folder(spark, output)
     job = partial(
@@ -64,7 +76,9 @@ def broker_topic_delivery(spark: SparkSession, folder: str, output: str | None =
     """Send the recorded messages through the story topic, restarting both sides midway.
 
     The topic is on the broker that ``spark.tagtide.kafka.servers`` names. Without that setting a
-    folder stands in for it. Returns each message that the subscriber got, with its size in bytes.
+    folder stands in for it. The result is what the subscriber received.
+
+    Columns: id, title, score, time, n_bytes.
     """
     output = output_folder(spark, output)
     topic = story_topic(spark, output)
@@ -77,7 +91,12 @@ def broker_topic_delivery(spark: SparkSession, folder: str, output: str | None =
 def stream_distinct_stories(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Land each story once although senders repeat it, and keep unreadable messages apart."""
+    """Archive one message per story, however often it is sent.
+
+    Messages without an id go to ``quarantine`` with their bytes, partition and offset.
+
+    Columns: id, title, score, time.
+    """
     messages = stream_messages(spark, folder)
     return stories.land_distinct(messages, output_folder(spark, output), every).wait().read()
 
@@ -85,7 +104,12 @@ def stream_distinct_stories(
 def stream_story_upsert(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a table of each story's latest state up to date from the messages."""
+    """Maintain ``latest_stories``, with the newest known state of every story.
+
+    Newest goes by the broker's time, so a straggler never undoes a later message.
+
+    Columns: id, title, score, time, appended_at, messages.
+    """
     messages = stream_messages(spark, folder)
     return stories.latest_stories(messages, output_folder(spark, output), every).wait().read()
 
@@ -93,7 +117,12 @@ def stream_story_upsert(
 def stream_hourly_story_stats(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Monitor story volume and top score per hour of posting time."""
+    """Maintain ``hourly_stats``: messages, distinct stories and best score per hour.
+
+    The hour is the one in which the story was posted, in epoch seconds.
+
+    Columns: hour_start, messages, stories, max_score.
+    """
     messages = stream_messages(spark, folder)
     return stories.hourly_stats(messages, output_folder(spark, output), every).wait().read()
 
@@ -101,7 +130,12 @@ def stream_hourly_story_stats(
 def stream_tag_mentions(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track mentions of popular technologies in story titles over a sliding day."""
+    """Maintain ``tag_mentions``: how often story titles name each popular technology.
+
+    Windows last a day and start every six hours, in epoch seconds.
+
+    Columns: window_start, tag, mentions.
+    """
     messages, popular = stream_messages(spark, folder), read_popular(spark, folder)
     job = stories.tag_mentions(messages, popular, output_folder(spark, output), every)
     return job.wait().read()
@@ -110,7 +144,12 @@ def stream_tag_mentions(
 def stream_tag_trend(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the technology counts current as pages land, taking back the tags of edited articles."""
+    """Maintain ``tag_counts`` from listing pages as they land.
+
+    Only an article's latest version counts, so an edit takes back the tags that it removed.
+
+    Columns: tag, count.
+    """
     pages = stream_table(spark, folder, "article_pages")
     stop_tags = read_table(spark, folder, "stop_tags")
     return tags.tag_counts(pages, stop_tags, output_folder(spark, output), every).wait().read()
@@ -119,7 +158,12 @@ def stream_tag_trend(
 def stream_repo_stars(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily star counts per repository current, counting a redelivered event once."""
+    """Maintain ``repo_stars``, the stars per day and repository, as archive files land.
+
+    The archive repeats events across files, so they are counted by id.
+
+    Columns: day, repo, stars.
+    """
     events = stream_events(spark, folder, STAR_EVENT)
     return stars.daily_repo_stars(events, output_folder(spark, output), every).wait().read()
 
@@ -127,7 +171,12 @@ def stream_repo_stars(
 def stream_star_waves(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Detect unbroken waves of five or more stars per repository."""
+    """Maintain ``star_waves``: a repository's runs of stars with no pause over an hour.
+
+    Waves of five stars or more are returned, with their times in epoch seconds.
+
+    Columns: repo, first_star, last_star, stars.
+    """
     arriving = stream_table(spark, folder, "stars")
     return stars.star_waves(arriving, output_folder(spark, output), every).wait().read()
 
@@ -135,6 +184,11 @@ def stream_star_waves(
 def stream_new_to_top(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match the new and top feeds to see which stories reach the top list within a day."""
+    """Maintain ``new_to_top``: when each story was new, and when it made the top list.
+
+    ``first_top`` is null unless that happened within 24 hours.
+
+    Columns: id, first_new, first_top.
+    """
     polls = stream_table(spark, folder, "feed_polls")
     return feeds.new_to_top(polls, output_folder(spark, output), every).wait().read()

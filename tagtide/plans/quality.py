@@ -18,10 +18,12 @@ from tagtide.sources.tables import read_table, read_tables
 
 
 def validate_snapshots(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Check the three snapshots and count the rows that break each rule.
+    """Split each snapshot into sound rows and a quarantine, and count the failures per rule.
 
     One write per source sends each row to ``verdict=passed`` or, with the rules that it breaks, to
     ``verdict=quarantined`` below ``validated/SOURCE``.
+
+    Columns: source, rule, checked, failed.
     """
     output = output_folder(spark, output)
 
@@ -35,7 +37,13 @@ def validate_snapshots(spark: SparkSession, folder: str, output: str | None = No
 
 
 def ingest_audit(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
-    """Account for every page, listed story and archive event as kept or dropped, and say why."""
+    """Count what the collecting jobs keep and what they drop, by reason.
+
+    The units are listing pages, listed story ids and archive events. Each has exactly one outcome,
+    so a snapshot that looks too small can be explained.
+
+    Columns: source, outcome, n.
+    """
     pages, polls, items, events = read_tables(
         spark, folder, "article_pages", "feed_polls", "story_items", "archive_events"
     )
@@ -47,36 +55,75 @@ def ingest_audit(spark: SparkSession, folder: str, as_of: date | None = None) ->
 
 
 def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which archive hours are missing or hold stray events."""
+    """Describe the event archive hour by hour, gaps included.
+
+    Collecting stars passes over a missing file without a word. This finds such hours, and events
+    whose time is unreadable or belongs to another hour.
+
+    Columns: day, hour, present, events, stars, bad_times, off_hour.
+    """
     return audits.hour_coverage(read_table(spark, folder, "archive_events"))
 
 
 def crawl_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which crawls have missing or broken pages, which the article job skips silently."""
+    """Count each crawl's missing and broken pages.
+
+    Collecting articles passes over both without a word. ``ended`` says whether the crawl reached an
+    empty page.
+
+    Columns: crawl_id, ended, expected_pages, missing_pages, broken_pages, articles.
+    """
     return audits.crawl_coverage(read_table(spark, folder, "article_pages"))
 
 
 def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """List the stray spellings that split a tag's count, each with the usual spelling."""
+    """List the stray spellings that split a tag's count, each with the usual spelling.
+
+    Trends and models compare tags exactly, so this shows how much case and padding cost them.
+
+    Columns: variant, count, usual, usual_count.
+    """
     return spelling_variants(read_table(spark, folder, "articles"))
 
 
 def article_tag_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Count how often authors add each tag to a published article, or take it off."""
+    """Count how often authors add each tag to a published article, or take it off.
+
+    The first and the last crawled version of each article are compared.
+
+    Columns: tag, added, removed.
+    """
     return tag_edits(article_versions(read_table(spark, folder, "article_pages")))
 
 
 def item_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Infer the keys of the raw item responses, with their optional and conflicting types."""
+    """Count the top-level keys of the item responses by JSON type.
+
+    A ``share`` below 1 marks an optional key, and several rows for one key mark a type conflict.
+    Run it before changing the declared schema.
+
+    Columns: field, json_type, n, share.
+    """
     return audits.schema_profile(read_table(spark, folder, "story_items"))
 
 
 def message_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile the story topic with the new feed: what was delivered, repeated or missed."""
+    """Say for each story what became of it between the new feed and the topic.
+
+    It is delivered, repeated or unlisted if it was sent. If not, it stayed below the publisher's
+    cut (below_cut), had no usable item (no_item) or is lost.
+
+    Columns: id, messages, best_position, status.
+    """
     tables = read_tables(spark, folder, "feed_polls", "story_items", "story_messages")
     return audits.message_coverage(*tables)
 
 
 def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far story messages arrive out of order, to choose how long to wait for them."""
+    """Count the messages that a watermark of no time, a minute, an hour or a day would drop.
+
+    A message's lag is how far its story's time trails the latest one before it in its partition.
+
+    Columns: msg_partition, allowance_s, messages, late, max_lag_s.
+    """
     return audits.message_lateness(read_table(spark, folder, "story_messages"))

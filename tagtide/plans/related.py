@@ -14,34 +14,68 @@ from tagtide.plans.inputs import read_corpus, read_model, read_vectors
 
 
 def similar_tags(spark: SparkSession, folder: str, tags: Sequence[str] = STARTER_TAGS) -> DataFrame:
-    """List the eight closest technologies to each chosen tag."""
+    """Look up the eight nearest tags to each chosen one in the imported vectors.
+
+    The search is exact and covers the whole vocabulary. A chosen tag without a vector gives no
+    rows.
+
+    Columns: tag, neighbor, similarity, rank.
+    """
     return neighbors_of(read_vectors(spark, folder), tags)
 
 
 def all_tag_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute the exact eight nearest technologies of every tag, and mark mutual neighbors."""
+    """Search the imported vectors for every tag's exact eight nearest.
+
+    ``mutual`` marks the pairs that choose each other. The arithmetic grows with the square of the
+    vocabulary; see ``approx_tag_neighbors`` for millions of tags.
+
+    Columns: tag, rank, neighbor, similarity, mutual.
+    """
     vectors = read_vectors(spark, folder)
     neighbors = with_mutual(nearest_in_tiles(vectors, vectors))
     return neighbors.select("tag", "rank", "neighbor", "similarity", "mutual")
 
 
 def approx_tag_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """Find eight near technologies for every tag without comparing all pairs."""
+    """Search the imported vectors for eight near tags each, missing a few of the nearest.
+
+    About 97% of the true neighbors are found, and every similarity is the true cosine.
+
+    Columns: tag, rank, neighbor, similarity.
+    """
     return near(read_vectors(spark, folder)).select("tag", "rank", "neighbor", "similarity")
 
 
 def recommend_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommend up to six popular technologies to study with each of the 40 most frequent."""
+    """Say what to study with each of the 40 most frequent technologies, by the imported vectors.
+
+    A list holds the first six popular tags among the 20 nearest, so it may be short. An empty one
+    is a row of nulls.
+
+    Columns: tag, neighbor, similarity, rank.
+    """
     return read_model(spark, folder).recommendations()
 
 
 def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the recommendations against real articles, next to suggesting the most popular tags."""
+    """Count how often a tag's articles also carry one of its recommendations.
+
+    ``baseline_hits`` is the same count for just the six most frequent tags, which a useful model
+    should beat.
+
+    Columns: tag, recommended, articles, hits, hit_rate, baseline_hits.
+    """
     corpus = read_corpus(spark, folder)
     return hit_rates(corpus, read_model(spark, folder, corpus))
 
 
 def suggest_article_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest for every article the closest popular technology that it does not mention."""
+    """Propose one more popular tag for each article.
+
+    It is the one nearest to the mean of the imported vectors of the article's own tags.
+
+    Columns: id, known_tags, suggestion, similarity.
+    """
     corpus = read_corpus(spark, folder)
     return suggest_tags(corpus, read_model(spark, folder, corpus))

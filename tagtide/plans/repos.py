@@ -10,35 +10,74 @@ from tagtide.sources.tables import read_table, read_tables
 
 
 def daily_top_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """List each day's 20 most starred repositories and where they stood the day before."""
+    """Rank repositories by stars within each UTC day, and keep 20 per day.
+
+    ``previous_rank`` is null for one that was not on the list the day before.
+
+    Columns: day, repo, stars, rank, previous_rank.
+    """
     return daily_leaders(read_table(spark, folder, "stars"))
 
 
 def repo_star_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot repositories that suddenly take off, which the always popular ones would hide."""
+    """Find the days on which a repository got three times its usual stars.
+
+    Usual is its mean over the seven days before, and a burst needs five stars. This brings up
+    newcomers that no total would show.
+
+    Columns: repo, day, stars, prior_stars.
+    """
     return star_bursts(read_table(spark, folder, "stars"))
 
 
 def repo_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each repository's star events against distinct people and overall activity."""
+    """Count each repository's events, people, stars and stargazers exactly.
+
+    Far more ``star_rows`` than ``stargazers`` means that repeats inflate its place in
+    ``top_repos``.
+
+    Columns: repo, events, actors, star_rows, stargazers.
+    """
     return activity_profile(read_table(spark, folder, "archive_events"))
 
 
 def co_starred_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommend repositories to study together, from the people who starred both."""
+    """Give each repository the six whose stargazers overlap most with its own.
+
+    Two shared stargazers are needed, and the overlap is Jaccard's, so that a famous repository is
+    not everybody's neighbor.
+
+    Columns: repo, rank, neighbor, together, jaccard.
+    """
     return co_starred(read_table(spark, folder, "archive_events"))
 
 
 def story_repo_star_lift(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how a repository's stars change in the day after a story links to it."""
+    """Count a repository's stars in the 24 hours before and after each story that links to it.
+
+    ``lift``, the difference, hints at what the story brought in.
+
+    Columns: id, repo, time, stars_before, stars_after, lift.
+    """
     return star_lift(*read_tables(spark, folder, "stories", "stars"))
 
 
 def approx_heavy_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the repositories with half a percent of all stars, without counting every one."""
+    """Sketch which repositories hold about half a percent of the archive's stars or more.
+
+    All with 0.5% are reported and none below 0.4%. Memory does not grow with the number of
+    repositories.
+
+    Columns: repo, stars, total.
+    """
     return heavy_repos(read_table(spark, folder, "archive_events"))
 
 
 def approx_daily_star_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the people and repositories that take part in starring, per day and three days."""
+    """Sketch the distinct stargazers and starred repositories of each day.
+
+    The ``_3d`` columns cover that day and the two before. Estimates are typically within 1%.
+
+    Columns: day, stars, repos, stargazers, repos_3d, stargazers_3d.
+    """
     return star_reach(read_table(spark, folder, "archive_events"))

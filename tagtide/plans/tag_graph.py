@@ -16,34 +16,68 @@ from tagtide.sources.tables import read_tables
 
 
 def tag_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    """Count how often two technologies share an article, and how far that exceeds chance."""
+    """Measure the bond between every two technologies that share an article.
+
+    ``jaccard`` is the shared articles over those with either tag. ``lift`` is the shared articles
+    over what chance would give.
+
+    Columns: tag_a, tag_b, together, jaccard, lift.
+    """
     return cooccurrence.pair_strengths(read_corpus(spark, folder))
 
 
 def cooccurrence_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Recommend popular technologies for every tag, including those too rare for a vector."""
+    """Give every tag the six popular technologies that it overlaps with most.
+
+    It needs no model, so it also serves the rare tags that have no vector.
+
+    Columns: tag, rank, neighbor, together, jaccard.
+    """
     corpus = read_corpus(spark, folder)
     return cooccurrence.popular_companions(corpus, popular_tags(tag_frequency(corpus)))
 
 
 def stop_tag_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how indiscriminately each tag mixes with others, as non-technology tags do."""
+    """Point out tags that may belong on the stop list.
+
+    A tag that names a genre goes with every topic, so its partners have a high ``entropy``. Tags
+    are lower-cased here and need five articles.
+
+    Columns: tag, articles, partners, entropy, is_stop.
+    """
     return cooccurrence.mixing_entropy(*read_tables(spark, folder, "articles", "stop_tags"))
 
 
 def frequent_tag_stacks(spark: SparkSession, folder: str) -> DataFrame:
-    """Mine the stacks of two to four technologies that at least five articles use together."""
+    """Find the sets of two to four technologies that five or more articles hold.
+
+    ``confidence`` says how surely the rest of a stack brings along its most dependent member.
+
+    Columns: tags, size, articles, confidence.
+    """
     return frequent_stacks(read_corpus(spark, folder))
 
 
 def tag_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the foundation technologies that the rest of the tag graph leads back to."""
+    """Score technologies by PageRank over shared articles.
+
+    A high score marks a tag that many others, and important ones, are used with. Scores add up to 1
+    and are accurate to 0.1%.
+
+    Columns: tag, degree, score.
+    """
     graph = cooccurrence.tag_graph(read_corpus(spark, folder))
     return pagerank(graph).withColumnRenamed("node", "tag")
 
 
 def tag_families(spark: SparkSession, folder: str) -> DataFrame:
-    """Group all tags into families joined by chains of strong co-use."""
+    """Split all tags into the connected groups of strongly linked ones.
+
+    A link is strong if it has two shared articles and a Jaccard overlap of a tenth. A family is
+    named after its first tag, and there is no count to choose.
+
+    Columns: tag, family, size.
+    """
     corpus = read_corpus(spark, folder)
     linked = connected_components(cooccurrence.strong_tag_graph(corpus))
     tags = occurrences(corpus).toDF("node").distinct()
@@ -52,7 +86,13 @@ def tag_families(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Discover categories directly in the tag graph, as a cross-check on the vector clusters."""
+    """Divide the tag graph into connected communities of high modularity.
+
+    No vectors are involved, so agreement with the k-means categories speaks for both. A community
+    is named after its first tag.
+
+    Columns: tag, strength, community, size.
+    """
     graph = cooccurrence.tag_graph(read_corpus(spark, folder))
     communities = name_groups(modularity_communities(graph))
     members = graph.nodes().select("node", "strength").join(communities, "node")
@@ -62,7 +102,12 @@ def tag_communities(spark: SparkSession, folder: str) -> DataFrame:
 def study_path_distances(
     spark: SparkSession, folder: str, tags: Sequence[str] = STARTER_TAGS
 ) -> DataFrame:
-    """Show the shortest path from each starting technology to every other, through shared use."""
+    """Count the hops through shared articles from each chosen technology to every other.
+
+    Following ``via`` back from a tag gives an order in which to learn one's way there.
+
+    Columns: start, tag, hops, via.
+    """
     corpus = read_corpus(spark, folder)
     present = occurrences(corpus).where(F.col("tag").isin(list(tags))).distinct()
     paths = shortest_paths(cooccurrence.tag_graph(corpus), [row.tag for row in present.collect()])

@@ -26,34 +26,58 @@ from tagtide.sources.tables import read_tables
 
 
 def train_tag_embeddings(spark: SparkSession, folder: str, reproducible: bool = True) -> DataFrame:
-    """Learn a vector for every tag that occurs five times, by default the same on every run."""
+    """Train 50-value skip-gram vectors on the corpus, for tags that occur five times.
+
+    Tags that are used in the same company end up close together.
+
+    Columns: tag, count, vector.
+    """
     model = TagModel.learn(read_corpus(spark, folder), reproducible)
     return model.frequency.join(model.vectors, "tag")
 
 
 def analyze_tags(spark: SparkSession, folder: str, tags: Sequence[str] = STARTER_TAGS) -> DataFrame:
-    """Learn tag vectors, then list the trend, the categories and the chosen tags' neighbors."""
+    """Train one model and answer the three main questions from it.
+
+    The section trend holds the 20 most frequent tags, cluster the categories of the popular ones,
+    and neighbor the eight nearest to each chosen tag.
+
+    Columns: section, tag, rank, count, cluster, neighbor, similarity.
+    """
     return TagModel.learn(read_corpus(spark, folder)).analysis(tags)
 
 
 def evaluate_embeddings_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Train without the last four weeks and test the recommendations on those weeks' articles."""
+    """Test freshly trained vectors on four weeks of articles that they have not seen.
+
+    For each of the 40 most frequent tags, a hit is a held-out article that holds it together with
+    one of its six nearest popular tags.
+
+    Columns: tag, neighbors, test_articles, hits.
+    """
     training, test = split_by_time(read_corpus(spark, folder))
     return holdout_hits(TagModel.learn(training), test)
 
 
 def embedding_neighbor_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain the vectors and show whose closest technologies differ from the existing model's."""
+    """Compare each popular tag's neighbors under the imported and under fresh vectors.
+
+    A small ``overlap`` means that replacing the model would change that tag's recommendations.
+
+    Columns: tag, old_neighbors, new_neighbors, overlap.
+    """
     new = TagModel.learn(read_corpus(spark, folder))
     return neighbor_drift(TagModel(new.frequency, read_vectors(spark, folder)), new)
 
 
 def refresh_tag_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Update the existing vectors and categories with the crawled articles, adding new tags.
+    """Carry the imported vectors and their categories forward to the crawled articles.
+
+    New tags are placed among the tags that they occur with, and known ones move a little. The
+    categories start from the centres that the last run left in ``category_centres``, or else from
+    the imported model's, and so keep their numbers. The vectors are stored as ``tag_vectors``.
 
-    The categories start from the centres that the last run left in ``category_centres``, or else
-    from those of the existing model, and so keep their numbers. The vectors are stored as
-    ``tag_vectors``. Returns every tag with its vector and its category before and after.
+    Columns: tag, count, change, shift, previous_cluster, cluster, vector.
     """
     output = output_folder(spark, output)
     existing = read_model(spark, folder)

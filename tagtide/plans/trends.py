@@ -13,52 +13,108 @@ from tagtide.sources.tables import read_table, read_tables
 
 
 def tag_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the articles' tag lists into the corpus that feeds both the trend and the model."""
+    """Show the cleaned tag lists on which all trends and models rest.
+
+    Nulls and stop tags are removed, and an article needs two remaining tags to stay.
+
+    Columns: id, clean_tags.
+    """
     return read_corpus(spark, folder).select("id", "clean_tags")
 
 
 def tag_counts_raw_and_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Count every tag before and after cleaning, to show why leaderboard and trend differ."""
+    """Put each tag's count in all articles next to its count in the corpus.
+
+    The gap explains why a tag ranks differently in ``top_tags`` and in ``tag_trend``.
+
+    Columns: tag, raw_count, clean_count, is_stop.
+    """
     return raw_and_clean_counts(*read_tables(spark, folder, "articles", "stop_tags"))
 
 
 def tag_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer which technologies are mentioned most: the top 30 tags after cleaning."""
+    """Rank technologies by their occurrences in the corpus, and keep 30.
+
+    This is the dashboard's headline chart. It ignores dates and reactions.
+
+    Columns: tag, count, rank.
+    """
     return rank_tags(tag_frequency(read_corpus(spark, folder)))
 
 
 def weekly_tag_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the top 30 technologies week by week, with their share and the week before."""
+    """Rank technologies within each week, and keep 30 per week.
+
+    Weeks start on Monday, UTC. ``share`` is of all the week's occurrences, and ``previous_count``
+    is from the calendar week before, ranked or not.
+
+    Columns: week, tag, count, rank, share, previous_count.
+    """
     return trends.weekly_leaders(read_corpus(spark, folder))
 
 
 def rising_tags(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
-    """Find rising and fading technologies: the last four weeks against the four before."""
+    """Compare each technology's last 28 days with the 28 days before.
+
+    A ``growth`` above 1 means rising; both counts get 1 added so that new tags have a finite one.
+    Tags with fewer than five occurrences in both periods together are left out.
+
+    Columns: tag, recent, earlier, growth, first_day.
+    """
     return trends.tag_growth(read_corpus(spark, folder), as_of)
 
 
 def tag_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how much response each technology's articles draw."""
+    """Add up the reactions and comments on each technology's articles.
+
+    A much used tag need not be a much read one. The median is there because a few hits dominate the
+    mean.
+
+    Columns: tag, articles, reactions, comments, mean_reactions, median_reactions.
+    """
     return trends.engagement(read_corpus(spark, folder))
 
 
 def top_articles_per_tag(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every technology a reading list of its six best-received articles."""
+    """Pick the six articles with the most reactions for every technology.
+
+    They serve as a reading list, so an article appears only once per tag.
+
+    Columns: tag, rank, id, reactions.
+    """
     return trends.reading_lists(read_corpus(spark, folder))
 
 
 def cross_source_tag_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each popular technology's attention in articles, story titles and starred names."""
+    """Count each popular technology in all three communities.
+
+    Stories and stars have no tags, so the tag is looked for as a word in titles and repository
+    names. ``attention`` is the mean of its three shares.
+
+    Columns: tag, article_count, story_count, star_count, attention.
+    """
     return attention(read_popular(spark, folder), *read_tables(spark, folder, "stories", "stars"))
 
 
 def articles_shared_as_stories(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the articles that were also posted as stories, with their reception on both sides."""
+    """Match articles with the stories that link to them.
+
+    URLs are compared without query, fragment and trailing slashes. Reactions and best score then
+    show how one text did with two audiences.
+
+    Columns: article_id, stories, best_score, first_time, reactions.
+    """
     return shared_articles(*read_tables(spark, folder, "articles", "stories"))
 
 
 def tag_stories_from_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from tagged article titles to give each story title a popular technology."""
+    """Predict a popular technology for each distinct story title.
+
+    Stories have no tags of their own. The model is learned from the titles and tags of the
+    articles.
+
+    Columns: title, stories, tag, confidence.
+    """
     corpus = read_corpus(spark, folder)
     tagger = TitleTagger.learn(corpus, popular_tags(tag_frequency(corpus)))
     return tagger.predict(read_table(spark, folder, "stories"))

@@ -82,6 +82,13 @@ def test_communities_without_planted_groups(spark, shape):
     assert modularity(links, labels) >= 0.9 * louvain_modularity(links)
 
 
+@pytest.mark.parametrize("job", ["tag_communities", "study_path_distances"])
+def test_splitting_hubs_changes_nothing(spark, medium, monkeypatch, job):
+    whole = tuples(getattr(plans, job)(spark, medium))
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    assert tuples(getattr(plans, job)(spark, medium)) == whole
+
+
 @pytest.mark.parametrize("job", ["tag_pagerank", "tag_communities", "study_path_distances"])
 def test_no_articles_give_no_rows(spark, empty, job):
     assert not records(getattr(plans, job)(spark, empty))
