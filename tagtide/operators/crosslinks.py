@@ -90,11 +90,7 @@ def shared_articles(articles: DataFrame, stories: DataFrame) -> DataFrame:
     multiplied out. Only an article's lesser URLs are looked at story by story.
     """
     address = page_address(F.col("url")).alias("address")
-    posts = (
-        stories.where(F.col("id").isNotNull())
-        .groupBy(address, F.col("id").alias("story_id"))
-        .agg(F.max("score").alias("best_score"), F.min("time").alias("first_time"))
-    )
+    posts = _posts(stories)
     reception = [F.max("best_score").alias("best_score"), F.min("first_time").alias("first_time")]
     per_address = posts.groupBy("address").agg(F.count("*").alias("stories"), *reception)
     pages, counted = materialize_measured(
@@ -125,6 +121,33 @@ def shared_articles(articles: DataFrame, stories: DataFrame) -> DataFrame:
     return shared.select("article_id", "stories", "best_score", "first_time", "reactions")
 
 
+def reposts(stories: DataFrame) -> DataFrame:
+    """The URLs that several stories link to, with how the first post and the best one scored."""
+    posting_order = F.struct(F.col("first_time").isNull(), "first_time", "story_id")
+    return (
+        _posts(stories)
+        .groupBy("address")
+        .agg(
+            F.count("*").alias("posts"),
+            F.min("first_time").alias("first_time"),
+            F.max("first_time").alias("last_time"),
+            F.min_by("best_score", posting_order).alias("first_score"),
+            F.max("best_score").alias("best_score"),
+        )
+        .where(F.col("posts") > 1)
+    )
+
+
+def _posts(stories: DataFrame) -> DataFrame:
+    """``(address, story_id, best_score, first_time)``: each story once per page it links to."""
+    return (
+        stories.withColumn("address", once(page_address(F.col("url"))))
+        .dropna(subset=["address", "id"])
+        .groupBy("address", F.col("id").alias("story_id"))
+        .agg(F.max("score").alias("best_score"), F.min("time").alias("first_time"))
+    )
+
+
 def _further_stories(
     shared: DataFrame, pages: DataFrame, posts: DataFrame, hot: HotKeys | None
 ) -> DataFrame:

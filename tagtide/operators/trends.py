@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.cooccurrence import pair_counts
 from tagtide.operators.ranking import top_n_per_key
 from tagtide.operators.tags import TREND_SIZE, dated, holdings, occurrences
 from tagtide.sources.scratch import materialize_measured
@@ -50,12 +51,26 @@ def tag_growth(
             period(1).alias("earlier"),
             F.min("day").alias("first_day"),
         )
-        .where(F.col("recent") + F.col("earlier") >= min_count)
-        .withColumn("growth", (F.col("recent") + 1) / (F.col("earlier") + 1))
+        .transform(_with_growth, min_count)
         .select("tag", "recent", "earlier", "growth", "first_day")
     )
 
 
+def pair_growth(
+    corpus: DataFrame, as_of: date | None = None, days: int = 28, min_count: int = 5
+) -> DataFrame:
+    """:func:`tag_growth` for pairs of tags, counting the rows that hold both."""
+    rows = dated(corpus)
+    age = F.datediff(F.lit(as_of or rows.agg(F.max("day")).first()[0]), "day")
+
+    def period(back: int, name: str) -> DataFrame:
+        inside = rows.where(age.between(back * days, (back + 1) * days - 1))
+        return pair_counts(inside).withColumnRenamed("together", name)
+
+    both = period(0, "recent").join(period(1, "earlier"), ["tag_a", "tag_b"], "full").fillna(0)
+    return _with_growth(both.where(F.col("tag_a") != F.col("tag_b")), min_count)
+
+
 def engagement(corpus: DataFrame) -> DataFrame:
     """Per tag: its articles, their reactions and comments, and the mean and median reactions.
 
@@ -113,3 +128,9 @@ def weekly_category_shares(corpus: DataFrame, clustered: DataFrame) -> DataFrame
         .withColumn("share", F.col("articles") / F.col("total"))
         .drop("total")
     )
+
+
+def _with_growth(periods: DataFrame, min_count: int) -> DataFrame:
+    recent, earlier = F.col("recent"), F.col("earlier")
+    frequent = periods.where(recent + earlier >= min_count)
+    return frequent.withColumn("growth", (recent + 1) / (earlier + 1))

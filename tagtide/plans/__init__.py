@@ -28,6 +28,7 @@ from tagtide.plans.history import refresh_star_days, upsert_articles, upsert_sto
 from tagtide.plans.leaderboards import (
     approx_story_score_quantiles,
     source_leaderboards,
+    story_reposts,
     story_site_leaderboard,
     top_repos,
     top_stories,
@@ -95,6 +96,7 @@ from tagtide.plans.training import (
 from tagtide.plans.trends import (
     articles_shared_as_stories,
     cross_source_tag_trend,
+    rising_tag_pairs,
     rising_tags,
     tag_corpus,
     tag_counts_raw_and_clean,
@@ -146,11 +148,13 @@ __all__ = [
     "refresh_tag_model",
     "repo_activity_profile",
     "repo_star_bursts",
+    "rising_tag_pairs",
     "rising_tags",
     "similar_tags",
     "source_leaderboards",
     "stop_tag_candidates",
     "story_repo_star_lift",
+    "story_reposts",
     "story_site_leaderboard",
     "stream_distinct_stories",
     "stream_hourly_story_stats",

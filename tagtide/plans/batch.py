@@ -39,7 +39,7 @@ def full_batch_run(
     def collect_and_rank(source: str) -> list[tuple[str, int]]:
         snapshot, kept = collect_source(spark, folder, source, target, as_of, strict)
         subject, rank = BOARDS[source]
-        board = rank(as_table(snapshot, source, lasting=output is not None))
+        board = rank(as_table(spark, source, snapshot.location(), lasting=output is not None))
         return [(source, kept), (f"top_{subject}", deliver(f"top_{subject}", board))]
 
     sizes = [size for pair in side_by_side(spark, collect_and_rank, SOURCES) for size in pair]

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.operators.crosslinks import reposts
 from tagtide.operators.leaderboards import (
     best_scoring_sites,
     highest_scoring_stories,
@@ -17,9 +18,9 @@ from tagtide.operators.sketches import score_quantiles
 from tagtide.plans.collect import SOURCES, collect_source
 from tagtide.session import side_by_side
 from tagtide.sources.catalog import drop_table, register_table
+from tagtide.sources.schemas import TABLES
 from tagtide.sources.scratch import output_folder
-from tagtide.sources.stored import Snapshot
-from tagtide.sources.tables import json_snapshot, read_table
+from tagtide.sources.tables import json_snapshot, locate_table, read_table
 
 TABLE_PREFIX = "tagtide_"
 
@@ -76,7 +77,8 @@ def source_leaderboards(
     def board(source: str) -> DataFrame:
         snapshot = collect_source(spark, folder, source, output, as_of).snapshot
         subject, rank = BOARDS[source]
-        ranked = rank(as_table(snapshot, source, output is not None)).toDF("label", "value", "rank")
+        table = as_table(spark, source, snapshot.location(), lasting=output is not None)
+        ranked = rank(table).toDF("label", "value", "rank")
         value = F.col("value").cast("bigint")
         return ranked.select(F.lit(subject).alias("source"), "rank", "label", value)
 
@@ -93,6 +95,17 @@ def story_site_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return best_scoring_sites(read_table(spark, folder, "stories"))
 
 
+def story_reposts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the pages that were posted as more than one story.
+
+    ``top_stories`` ranks each post alone. A ``best_score`` above ``first_score`` shows a page that
+    was noticed only on a later try.
+
+    Columns: address, posts, first_time, last_time, first_score, best_score.
+    """
+    return reposts(read_table(spark, folder, "stories"))
+
+
 def approx_story_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Give the median, 90th and 99th percentile of story scores per day.
 
@@ -104,23 +117,24 @@ def approx_story_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return score_quantiles(read_table(spark, folder, "stories"))
 
 
-def as_table(snapshot: Snapshot, source: str, lasting: bool) -> DataFrame:
+def as_table(spark: SparkSession, source: str, location: str, lasting: bool) -> DataFrame:
     """Register a source's JSON Lines folder as an external table and read from that table.
 
     A lasting table is called ``tagtide_SOURCE``. A run with no output folder of its own must not
     point that name at its scratch files, so it uses a name of its own and gives it up at once.
     """
     name = TABLE_PREFIX + source + ("" if lasting else f"_{uuid.uuid4().hex}")
-    table = register_table(snapshot.spark, name, snapshot.schema, snapshot.location())
+    table = register_table(spark, name, TABLES[source], location)
     if not lasting:
-        drop_table(snapshot.spark, name)
+        drop_table(spark, name)
     return table
 
 
 def _stored_table(spark: SparkSession, folder: str, source: str, output: str | None) -> DataFrame:
-    """The table over a source's JSON Lines snapshot, which is exported first if there is none."""
-    snapshot = json_snapshot(spark, folder, source)
-    if not snapshot.exists():
+    """The table over a source's JSON Lines, to which it is exported first if it is Parquet."""
+    file_format, location = locate_table(spark, folder, source)
+    if file_format != "json":
         snapshot = json_snapshot(spark, output_folder(spark, output), source)
         snapshot.replace(read_table(spark, folder, source))
-    return as_table(snapshot, source, lasting=output is not None)
+        location = snapshot.location()
+    return as_table(spark, source, location, lasting=output is not None)

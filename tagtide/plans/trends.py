@@ -64,6 +64,17 @@ def rising_tags(spark: SparkSession, folder: str, as_of: date | None = None) ->
     return trends.tag_growth(read_corpus(spark, folder), as_of)
 
 
+def rising_tag_pairs(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """Compare the articles that two technologies share in the last 28 days and the 28 before.
+
+    A new combination can take off while neither of its tags does. ``growth`` and the minimum of
+    five are as in ``rising_tags``.
+
+    Columns: tag_a, tag_b, recent, earlier, growth.
+    """
+    return trends.pair_growth(read_corpus(spark, folder), as_of)
+
+
 def tag_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Add up the reactions and comments on each technology's articles.
 

@@ -42,22 +42,29 @@ def json_snapshot(spark: SparkSession, folder: str, name: str) -> Snapshot:
     return Snapshot(spark, f"{folder}/{name}", TABLES[name], "json")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, ``NAME.jsonl`` or the snapshot ``NAME``, whichever comes first.
-
-    Only ``stop_tags`` may be missing, in which case the default list stands in.
-    """
-    parquet, jsonl = f"{folder}/{name}.parquet", f"{folder}/{name}.jsonl"
-    if Location(spark, parquet).exists():
-        return spark.read.schema(TABLES[name]).parquet(parquet)
-    if Location(spark, jsonl).exists():
-        return read_jsonl(spark, jsonl, TABLES[name])
+def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Format and path of ``NAME.parquet``, else ``NAME.jsonl``, else the snapshot ``NAME``."""
+    for file_format, suffix in (("parquet", "parquet"), ("json", "jsonl")):
+        path = f"{folder}/{name}.{suffix}"
+        if Location(spark, path).exists():
+            return file_format, path
     snapshot = json_snapshot(spark, folder, name)
-    if snapshot.exists():
-        return snapshot.read()
-    if name == "stop_tags":
+    if not snapshot.exists():
+        raise FileNotFoundError(f"{folder} holds no table named {name}")
+    return "json", snapshot.location()
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table. Only ``stop_tags`` may be missing, in which case the default list stands in."""
+    try:
+        file_format, path = locate_table(spark, folder, name)
+    except FileNotFoundError:
+        if name != "stop_tags":
+            raise
         return literal_rows(spark, [(tag,) for tag in DEFAULT_STOP_TAGS], TABLES[name])
-    raise FileNotFoundError(f"{folder} holds no table named {name}")
+    if file_format == "json":
+        return read_jsonl(spark, path, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

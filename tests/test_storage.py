@@ -139,6 +139,13 @@ def test_registering_twice_is_harmless_and_dropping_keeps_the_files(spark, tmp_p
     assert records(read_jsonl(spark, str(tmp_path / "it's second"))) == [{"repo": "it's second"}]
 
 
+def test_json_lines_input_is_registered_where_it_lies(spark, tmp_path):
+    (tmp_path / "stars.jsonl").write_text('{"repo":"b"}\n{"repo":"a"}\n{}\n{"repo":"b"}')
+    ranked = plans.top_repos(spark, str(tmp_path), str(tmp_path / "out"))
+    assert ranked.collect() == [("b", 2), ("a", 1), (None, 1)]
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_managed_table_is_neither_repointed_nor_dropped(spark, tmp_path):
     literal_rows(spark, [], STAR).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):

@@ -12,7 +12,7 @@ from tagtide.operators.tags import popular_tags, tag_frequency
 from tagtide.operators.title_tagger import TitleTagger
 from tagtide.plans.inputs import read_corpus
 from tagtide.sources.schemas import TABLES
-from tests.brute_force import Corpus, closest, real_day, unit, unit_vectors
+from tests.brute_force import Corpus, closest, is_settled, real_day, unit, unit_vectors
 from tests.support import corpus_from, load, records, tuples, write_tables
 
 
@@ -122,6 +122,53 @@ def test_a_refresh_adds_tags_and_keeps_category_numbers(spark, medium, tmp_path)
     assert {r["tag"]: r["cluster"] for r in again} == {t: r["cluster"] for t, r in rows.items()}
 
 
+def test_answers_on_awkward_rows_follow_from_the_trained_vectors(spark, awkward):
+    corpus, old = Corpus.read(awkward), unit_vectors(awkward)
+    trained = tuples(plans.train_tag_embeddings(spark, awkward))
+    assert [row[:2] for row in trained] == sorted(c for c in corpus.counts.items() if c[1] >= 5)
+    vectors, popular = {tag: unit(vector) for tag, _, vector in trained}, corpus.ranking[:100]
+
+    analysis = plans.analyze_tags(spark, awkward, tags=["react", "", "unknown"])
+    clusters = dict(tuples(analysis.where("section = 'cluster'").select("tag", "cluster")))
+    assert set(clusters) == set(popular) & set(vectors) and is_settled(clusters, vectors)
+    assert tuples(analysis.where("section = 'neighbor'").select("tag", "rank", "neighbor")) == [
+        (tag, *ranked) for tag in ("", "react") for ranked in enumerate(closest(tag, vectors, 8), 1)
+    ]
+
+    for row in records(plans.export_dashboard_report(spark, awkward)):
+        assert row["cluster"] == clusters.get(row["tag"])
+        if row["rank"] <= 40:
+            nearest = closest(row["tag"], vectors, 20)
+            assert row["neighbors"] == [tag for tag in nearest if tag in popular][:6]
+
+    shared = sorted(set(clusters) & set(old))
+    assert [row[:3] for row in tuples(plans.embedding_neighbor_drift(spark, awkward))] == [
+        (tag, *(closest(tag, {t: model[t] for t in shared}, 8) for model in (old, vectors)))
+        for tag in shared
+    ]
+
+
+def test_held_out_rows_have_no_say_in_the_neighbors(spark, awkward, tmp_path):
+    tables = {name: load(awkward, name) for name in ("articles", "stop_tags")}
+    last = max(filter(None, (real_day(row["published_at"]) for row in Corpus.read(awkward).rows)))
+    late = {"id": 0, "tags": ["react", "brand new"], "published_at": f"{last}T00:00:00Z"}
+    tables["articles"] += [late] * 500
+    before, after = (
+        {row[0]: row[1:] for row in tuples(plans.evaluate_embeddings_holdout(spark, folder))}
+        for folder in (awkward, write_tables(tmp_path, **tables))
+    )
+    neighbors, articles, hits = before["react"]
+    assert after == before | {"react": (neighbors, articles + 500, hits)}
+
+
+def test_a_refresh_of_awkward_rows_gives_one_unit_vector_per_tag(spark, awkward):
+    rows = records(plans.refresh_tag_model(spark, awkward))
+    directed = {tag for tag, vector in unit_vectors(awkward).items() if vector.any()}
+    assert sorted(row["tag"] for row in rows if row["change"] != "added") == sorted(directed)
+    assert "aws" in {row["tag"] for row in rows if row["change"] == "added"}
+    assert [np.linalg.norm(row["vector"]) for row in rows] == pytest.approx([1] * len(rows))
+
+
 def words_of(title):
     return [word.lower() for word in re.findall(r"[^\W_]+", title or "")]
 
