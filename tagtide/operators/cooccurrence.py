@@ -26,7 +26,8 @@ def pair_counts(corpus: DataFrame) -> DataFrame:
     read and summed before the shuffle. Long lists first have their copies merged, and are then cut
     into tiles that are spread over the cluster.
     """
-    is_short = F.array_size("clean_tags") <= SHORT_LIST
+    # Going by the raw list, where there is one, lets each branch clean only its own rows.
+    is_short = F.array_size("tags" if "tags" in corpus.columns else "clean_tags") <= SHORT_LIST
     short = tag_sets(corpus.where(is_short)).select(
         F.col("tags").alias("left"), F.col("tags").alias("right"), F.lit(1).alias("count")
     )
@@ -106,7 +107,7 @@ def popular_companions(corpus: DataFrame, popular: DataFrame, n: int = 6) -> Dat
 def mixing_entropy(articles: DataFrame, stop_tags: DataFrame, min_articles: int = 5) -> DataFrame:
     """Per lower-cased tag: how evenly it spreads over its partners, as Shannon entropy in bits."""
     lowered = F.array_compact(F.transform("tags", lambda tag: F.lower(tag)))
-    pairs = pair_counts(articles.select(once(lowered).alias("clean_tags")))
+    pairs = pair_counts(articles.withColumn("clean_tags", once(lowered)))
     is_self = F.col("tag_a") == F.col("tag_b")
     ends = pairs.select(
         F.explode(F.array_distinct(F.array("tag_a", "tag_b"))).alias("tag"),

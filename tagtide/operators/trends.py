@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tagtide.operators.cooccurrence import pair_counts
 from tagtide.operators.ranking import top_n_per_key
 from tagtide.operators.tags import TREND_SIZE, dated, holdings, occurrences
-from tagtide.sources.scratch import materialize_measured
+from tagtide.sources.scratch import materialize, materialize_measured
 
 
 def weekly_leaders(corpus: DataFrame, n: int = TREND_SIZE) -> DataFrame:
     """Each week's ``n`` most frequent tags, with their share and their count the week before."""
     week = F.trunc("day", "week").alias("week")
-    counts = occurrences(dated(corpus), "day").groupBy(week, "tag").count()
+    counts = materialize(occurrences(dated(corpus), "day").groupBy(week, "tag").count())
     totals = counts.groupBy("week").agg(F.sum("count").alias("total"))
     by_week = Window.partitionBy("tag").orderBy("week")
     seen_week_before = F.lag("week").over(by_week) == F.date_sub("week", 7)
