@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.vectors import distance, unit, vector_sum
 from tagtide.operators.matrices import nearest_centres, to_lists, to_matrix, unit_rows
 from tagtide.session import side_by_side
-from tagtide.sources.scratch import literal_rows
+from tagtide.sources.scratch import cached, literal_rows
 
 CATEGORIES = 8
 SEED = 42
@@ -123,11 +123,8 @@ def anchored_categories(vectors: DataFrame, anchors: DataFrame, steps: int = 20)
     start = unit_rows(to_matrix(anchors.toArrow().sort_by("rank")["vector"]))
     if not len(start):
         return literal_rows(vectors.sparkSession, [], _ASSIGNED)
-    cached = vectors.select("vector").persist()
-    try:
-        return assign_to_centres(vectors, move_centres(cached, start, steps))
-    finally:
-        cached.unpersist()
+    with cached(vectors.select("vector")) as points:
+        return assign_to_centres(vectors, move_centres(points, start, steps))
 
 
 def _with_features(vectors: DataFrame) -> DataFrame:

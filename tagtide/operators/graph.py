@@ -22,7 +22,7 @@ from tagtide.operators.skew import (
     salted_join,
 )
 from tagtide.session import parallelism, shuffle_partitions
-from tagtide.sources.scratch import materialize_measured
+from tagtide.sources.scratch import cached, materialize_measured
 
 MIN_LINKS_PER_TASK = 50_000
 MAX_LINKS_PER_TASK = 5_000_000
@@ -82,7 +82,7 @@ class Graph:
             links, keys = deal_out(links, keys, self.hubs), ["src", SALT]
         worthwhile = min(parallelism(links.sparkSession), self.size // MIN_LINKS_PER_TASK + 2)
         tasks = max(worthwhile, self.size // MAX_LINKS_PER_TASK)
-        links = links.repartition(tasks, *keys).persist()
+        links = links.repartition(tasks, *keys)
 
         def send(values: DataFrame) -> DataFrame:
             senders = values.withColumnRenamed("node", "src")
@@ -90,11 +90,8 @@ class Graph:
                 senders = repeat(senders, ["src"], self.hubs)
             return links.join(senders.hint("shuffle_hash"), keys).drop(SALT)
 
-        try:
-            with shuffle_partitions(links.sparkSession, tasks):
-                yield send
-        finally:
-            links.unpersist()
+        with cached(links), shuffle_partitions(links.sparkSession, tasks):
+            yield send
 
     def iterate(
         self,

@@ -1,7 +1,8 @@
 """Intermediate results: large ones in the cluster's shared folder, small ones in the plan."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,6 +51,15 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def pin(rows: DataFrame, max_rows: int) -> DataFrame:
     """Compute a small result once and hold it in the plan. It is then safe to broadcast."""
     table = rows.limit(max_rows + 1).toArrow()

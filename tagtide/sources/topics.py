@@ -13,6 +13,7 @@ from tagtide.sources.tables import FILE_STREAM_OPTIONS, stream_table
 SERVERS_SETTING = "spark.tagtide.kafka.servers"
 TOPIC_SETTING = "spark.tagtide.kafka.topic"
 MESSAGES_PER_TASK = 1_000_000
+MESSAGES_PER_BATCH = 500_000_000
 
 
 class Topic(Protocol):
@@ -44,6 +45,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": MESSAGES_PER_TASK,
+            "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
         }
         return spark.readStream.load(format="kafka", **options).select(
             F.col("partition").cast("bigint").alias("msg_partition"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import HOUR
 from tagtide.operators.stars import dated_stars, join_waves, star_events, timed_stars, wave_pieces
-from tagtide.sources.scratch import materialize_measured
+from tagtide.sources.scratch import cached
 from tagtide.sources.stored import CounterTable
 from tagtide.streaming.jobs import INTERVAL, StreamJob, drop_repeats, start
 
@@ -39,14 +39,13 @@ def star_waves(
     table = CounterTable(stars.sparkSession, f"{folder}/star_waves", _WAVES, _WAVE_KEYS)
 
     def update(timed: DataFrame, batch_id: int) -> None:
-        pieces, reach = materialize_measured(
-            wave_pieces(timed, gap), start=F.min("first_star") - gap, end=F.max("last_star") + gap
-        )
-        in_reach = (F.col("last_star") >= reach["start"]) & (F.col("first_star") <= reach["end"])
-        before = table.matching(pieces.select("repo"), in_reach)
-        after = join_waves(pieces.unionByName(before), gap)
-        changes = after.unionByName(before.withColumn("stars", -F.col("stars")))
-        table.apply(changes.groupBy(_WAVE_KEYS).agg(F.sum("stars").alias("stars")), batch_id)
+        with cached(wave_pieces(timed, gap)) as pieces:
+            since, until = pieces.agg(F.min("first_star") - gap, F.max("last_star") + gap).first()
+            in_reach = (F.col("last_star") >= since) & (F.col("first_star") <= until)
+            before = table.matching(pieces.select("repo"), in_reach)
+            after = join_waves(pieces.unionByName(before), gap)
+            changes = after.unionByName(before.withColumn("stars", -F.col("stars")))
+            table.apply(changes.groupBy(_WAVE_KEYS).agg(F.sum("stars").alias("stars")), batch_id)
 
     query = start(timed_stars(stars).writeStream.foreachBatch(update), folder, "star_waves", every)
     return StreamJob([query], lambda: table.read().where(F.col("stars") >= min_stars))

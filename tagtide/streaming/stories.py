@@ -9,7 +9,7 @@ from tagtide.functions.times import DAY, HOUR, period_start
 from tagtide.operators.crosslinks import mentions
 from tagtide.operators.stories import decode_messages, encode_messages, newest_ids
 from tagtide.sources.schemas import MESSAGE
-from tagtide.sources.scratch import materialize_measured
+from tagtide.sources.scratch import cached
 from tagtide.sources.stored import KeyedTable
 from tagtide.sources.topics import Topic
 from tagtide.streaming.jobs import (
@@ -43,11 +43,11 @@ def publish_new_stories(
     """
     sent = KeyedTable(polls.sparkSession, f"{folder}/sent", _SENT, ["polled_id"])
 
-    def publish(ids: DataFrame, batch_id: int) -> None:
-        ids, span = materialize_measured(ids.select("id"), low=F.min("id"), high=F.max("id"))
-        items = read_items().where(F.col("id").between(span["low"], span["high"]))
-        messages = encode_messages(items.join(ids, "id", "left_semi"))
-        topic.publish(sent.apply(messages, batch_id), batch_id)
+    def publish(unseen: DataFrame, batch_id: int) -> None:
+        with cached(unseen.select("id")) as ids:
+            span = ids.agg(F.min("id"), F.max("id")).first()
+            items = read_items().where(F.col("id").between(*span)).join(ids, "id", "left_semi")
+            topic.publish(sent.apply(encode_messages(items), batch_id), batch_id)
 
     listed = newest_ids(polls.withWatermark("polled_at", remember) if remember else polls)
     writer = drop_repeats(listed, ["id"], bool(remember)).writeStream.foreachBatch(publish)

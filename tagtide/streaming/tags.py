@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.articles import article_versions, latest_versions
 from tagtide.operators.tags import MIN_TAGS, with_clean_tags
-from tagtide.sources.scratch import materialize
+from tagtide.sources.scratch import cached
 from tagtide.sources.stored import CounterTable, KeyedTable
 from tagtide.streaming.jobs import INTERVAL, StreamJob, start
 
@@ -30,22 +30,25 @@ def tag_counts(
     def update(versions: DataFrame, batch_id: int) -> None:
         tags = F.when(F.array_size("clean_tags") >= MIN_TAGS, F.col("clean_tags")).alias("tags")
         cleaned = with_clean_tags(latest_versions(versions), stop_tags)
-        arrived = materialize(cleaned.select("id", "seen", tags))
-        before = counted.matching(arrived.select("id")).toDF("id", "old_seen", "old_tags")
-        newer = arrived.join(before, "id", "left").where(
-            F.col("old_seen").isNull() | (F.col("seen") > F.col("old_seen"))
-        )
-        signed = F.create_map(F.lit(1), "tags", F.lit(-1), "old_tags")
-        changes = (
-            newer.select(F.explode(signed).alias("sign", "tags"))
-            .select("sign", F.explode("tags").alias("tag"))
-            .groupBy("tag")
-            .agg(F.sum("sign").alias("count"))
-        )
-        # The counts go first: a replay can work them out again only from the earlier versions.
-        counts.apply(changes, batch_id)
-        counted.apply(newer, batch_id)
+        with cached(cleaned.select("id", "seen", tags)) as arrived:
+            before = counted.matching(arrived.select("id")).toDF("id", "old_seen", "old_tags")
+            newer = arrived.join(before, "id", "left").where(
+                F.col("old_seen").isNull() | (F.col("seen") > F.col("old_seen"))
+            )
+            # The counts go first: a replay can work them out again only from the earlier versions.
+            counts.apply(_count_changes(newer), batch_id)
+            counted.apply(newer, batch_id)
 
     versions = article_versions(pages).select("id", "seen", "tags")
     query = start(versions.writeStream.foreachBatch(update), folder, "tag_counts", every)
     return StreamJob([query], counts.read)
+
+
+def _count_changes(newer: DataFrame) -> DataFrame:
+    signed = F.create_map(F.lit(1), "tags", F.lit(-1), "old_tags")
+    return (
+        newer.select(F.explode(signed).alias("sign", "tags"))
+        .select("sign", F.explode("tags").alias("tag"))
+        .groupBy("tag")
+        .agg(F.sum("sign").alias("count"))
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from tagtide import plans
+from tagtide.sources import scratch, stored
 from tagtide.sources.schemas import MESSAGE, TABLES
 from tagtide.sources.stored import KeyedTable
-from tagtide.sources.tables import read_table, stream_table
+from tagtide.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
 from tagtide.sources.topics import SERVERS_SETTING, FolderTopic, story_topic
 from tagtide.streaming.stories import publish_and_land, publish_new_stories
 from tests.support import (
@@ -68,6 +69,21 @@ def test_order_restarts_and_replays_do_not_matter(spark, awkward, tmp_path, job)
     assert_same_rows(found, expected(awkward, job))
 
 
+@pytest.mark.parametrize("job", ["stream_star_waves", "stream_tag_trend", "stream_story_upsert"])
+def test_a_long_run_merges_its_output_and_leaves_no_scratch(
+    spark, awkward, tmp_path, monkeypatch, job
+):
+    monkeypatch.setattr(stored, "BATCHES_PER_MERGE", 2)
+    monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    folder = write_tables(tmp_path / "data", stop_tags=load(awkward, "stop_tags"))
+    for piece in range(6):
+        land(folder, FOLLOWS[job], load(awkward, FOLLOWS[job])[piece::6])
+    with patch.object(scratch, "shared_folder", side_effect=AssertionError):
+        found = records(getattr(plans, job)(spark, folder, str(tmp_path / "out")))
+    assert_same_rows(found, expected(awkward, job))
+    assert list(tmp_path.glob("out/*/v00000000-00000003-*"))
+
+
 def test_each_new_story_is_published_once(spark, awkward, tmp_path):
     sent = run_in_pieces(spark, "stream_publish_new_stories", "feed_polls", awkward, tmp_path)
     fields = [{name: row[name] for name in MESSAGE.names} for row in sent]
@@ -166,4 +182,5 @@ def test_a_named_broker_gets_keyless_messages_and_is_read_from_its_start(spark):
         "subscribe": "stories",
         "startingOffsets": "earliest",
         "maxRecordsPerPartition": 1_000_000,
+        "maxOffsetsPerTrigger": 500_000_000,
     }
