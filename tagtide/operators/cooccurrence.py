@@ -34,6 +34,7 @@ def pair_counts(corpus: DataFrame) -> DataFrame:
     length, step = F.array_size("tags"), F.lit(SHORT_LIST)
     tiles = (
         tag_sets(corpus.where(~is_short))
+        .where(length > 0)
         .groupBy("tags")
         .count()
         .withColumn("a", F.explode(F.sequence(F.lit(1), length, step)))

@@ -156,7 +156,7 @@ def _further_stories(
     lesser = salted_join(pages, mains, ["article_id"], hot=hot).where(
         F.col("address") != F.col("main_address")
     )
-    reached = salted_join(lesser, posts, ["address"], hot=hot)
+    reached = salted_join(posts, lesser, ["address"])
     reached = reached.select("article_id", "main_address", "story_id").distinct()
     keys = ["main_address", "story_id"]
     further = salted_join(reached, posts.toDF(*keys), keys, "left_anti", hot)

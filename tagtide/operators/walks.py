@@ -22,6 +22,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     even_share = 1 / max(measured["count"], 1)
     jumps = (1 - damping) * even_share
     inflow = damping * F.sum(F.col("weight") * F.col("level")) + jumps
+    # "averaged" is the plain next level. The two levels before it come back through the loop.
     heard = [
         (F.count("*") - 1).alias("degree"),
         inflow.alias("score"),
@@ -30,6 +31,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
         F.max(F.when(is_loop(), F.col("before"))).alias("older"),
         F.max("next_stretch").alias("stretch"),
     ]
+    # The factor is a column, not a constant per step, so that all steps share their compiled code.
     stretch = F.col("stretch")
     extrapolated = {
         "level": stretch * F.col("averaged") + (1 - stretch) * F.col("older"),

@@ -59,6 +59,7 @@ REPOS = ["o/react"] * 6 + ["o/go", "O/GO", "react/x", "a/b/docker", "python", ""
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"id":1}]', '{"id":1', "{'id':1}"]
 NOT_OBJECTS += ['{"id":1} trailing', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]']
 NOT_INTEGERS = [None, "7", "many", 1.5, True, [1], {"score": 3}, 2**70]
+HOLLOW_ARTICLES = [(900, "long but hollow", [tag] * 40) for tag in (None, "news", "alone")]
 NOT_UTF8 = [b"\x80\x81", b'{"id":1,"title":"\xff"}']
 NOT_TEXT = [None, 5, False, ["a"], {"a": 1}]
 
@@ -66,7 +67,7 @@ NOT_TEXT = [None, 5, False, ["a"], {"a": 1}]
 def awkward_tables(seed=1):
     draw = random.Random(seed)
     return {
-        "articles": _repeated(draw, [_article(draw) for _ in range(500)]),
+        "articles": _repeated(draw, [_article(draw) for _ in range(500)]) + HOLLOW_ARTICLES,
         "article_pages": _pages(draw),
         "stories": _repeated(draw, [_story(draw) for _ in range(200)]),
         "story_items": [(story, _payload(draw, story)) for story in range(150) if story % 11],
