@@ -1,6 +1,6 @@
 """Connected components, and naming the groups that a labelling of nodes forms."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.graph import Graph
 from tagtide.operators.skew import known_cool, salted_join
-from tagtide.sources.scratch import materialize, materialize_measured
+from tagtide.sources.scratch import materialize, materialize_counted, release
 
 MAX_REMAINING_LINKS = 100_000
 
@@ -26,10 +26,14 @@ def connected_components(graph: Graph) -> DataFrame:
         lowest = F.min(F.least(src, dst))["node"].alias("label")
         labels = materialize(graph.links.groupBy(F.col("src").alias("node")).agg(lowest))
         merges.append((labels, graph.size))
-        graph = graph.contract(labels, keep_loops=False)
-    remainder = graph.links.where(F.col("src") < F.col("dst")).groupBy()
-    joined_up = remainder.applyInArrow(_union_find, "node STRING, label STRING")
-    return final_labels([*merges, (joined_up, graph.size)])
+        graph, before = graph.contract(labels, keep_loops=False), graph
+        if len(merges) > 1:
+            release(before.links)
+    remainder = graph.links.where(F.col("src") < F.col("dst")).select("src", "dst")
+    joined_up = remainder.groupBy().applyInArrow(_union_find, labels.schema)
+    components = materialize(final_labels([*merges, (joined_up, graph.size)]))
+    release(graph.links, *(labels for labels, _ in merges))
+    return components
 
 
 def final_labels(merges: Sequence[tuple[DataFrame, int]]) -> DataFrame:
@@ -48,9 +52,9 @@ def final_labels(merges: Sequence[tuple[DataFrame, int]]) -> DataFrame:
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """Replace each node's ``label`` by its group's ``name``, the first member, and ``size``."""
-    labels, measured = materialize_measured(labels, nodes=F.count("*"))
+    labels, nodes = materialize_counted(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return salted_join(labels, groups, ["label"], hot=known_cool(measured["nodes"])).drop("label")
+    return salted_join(labels, groups, ["label"], hot=known_cool(nodes)).drop("label")
 
 
 def _with_hash(node: str, seed: int) -> Column:
@@ -58,9 +62,9 @@ def _with_hash(node: str, seed: int) -> Column:
 
 
 def _union_find(links: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]

@@ -21,12 +21,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None)
 
     A key that is left out holds either few rows or less than one 4096th of them.
     """
-    min_rows = min_rows or HOT_ROWS
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > min_rows)
-    return {
-        key: min(4 ** (ceil(log(count / min_rows, 4)) + 1), MAX_SALTS)
-        for key, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    }
+    return _hottest(rows.groupBy(F.xxhash64(*keys)).count(), min_rows or HOT_ROWS)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """:func:`hot_keys` from a table that already holds the ``count`` of each key's rows."""
+    return _hottest(counts.select(F.xxhash64(*keys), F.col(count).alias("count")), HOT_ROWS)
 
 
 def known_cool(max_rows: int) -> HotKeys | None:
@@ -55,8 +55,9 @@ def salted_join(
 
 def deal_out(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add a salt that varies over the rows of each hot key and is 0 for all others."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition number separates exact copies, and is the same when a task is retried.
-    scatter = F.hash(F.spark_partition_id(), *rows.columns)
+    scatter = F.hash(F.spark_partition_id(), *hashable)
     return rows.withColumn(SALT, F.pmod(scatter, _salts(keys, hot)))
 
 
@@ -90,6 +91,11 @@ def highest_before(rows: DataFrame, key: str, position: str, value: str, span: i
     )
 
 
+def _hottest(counts: DataFrame, min_rows: int) -> HotKeys:
+    hot = counts.where(F.col("count") > min_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key: min(4 ** (ceil(log(count / min_rows, 4)) + 1), MAX_SALTS) for key, count in hot}
+
+
 def _salts(keys: Sequence[str], hot: HotKeys) -> Column:
     """Numbers of salts are powers of four, so a few set lookups find that of a row's key."""
     salts = F.lit(1)

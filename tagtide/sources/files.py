@@ -61,6 +61,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

@@ -3,9 +3,11 @@
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,8 @@ from tagtide.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -20,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
     return context.getCheckpointDir()
@@ -35,13 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a temporary table in the shared folder and continue from that table.
 
     This cuts the lineage, survives the loss of executors and, unlike a checkpoint, tells the
-    optimizer the true size of the rows. The table is removed when the application ends.
+    optimizer the true size of the rows. The table is removed by :func:`release`, or else when the
+    application ends.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "tagtide-step")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _STEP_FOLDERS[stored] = folder
+    return stored
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also counting the rows."""
+    stored, measured = materialize_measured(rows, rows=F.count("*"))
+    return stored, measured["rows"]
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -51,6 +64,16 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if table in _STEP_FOLDERS:
+            _STEP_FOLDERS.pop(table).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are computed again."""
