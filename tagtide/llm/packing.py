@@ -132,7 +132,7 @@ def fill_sequences(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarra
     Each dimension is measured in shares of its capacity and weighs as much as it is in demand, so
     the limit that binds has the most say.
     """
-    if (demands > capacity[:, None]).any() or (demands < 0).any():
+    if not ((demands >= 0) & (demands <= capacity[:, None])).all():
         raise ValueError("A piece does not fit the limits of a sequence")
     weights = demands.sum(axis=1) / capacity**3
     sequences, offsets = np.zeros((2, demands.shape[1]), np.int64)

@@ -70,7 +70,7 @@ def nearest_neighbors(
                 held.append(part)
             elif held:
                 if forest is None:
-                    forest = _Forest(pa.Table.from_batches(held), trees, seed)
+                    forest = Forest(pa.Table.from_batches(held), trees, seed)
                     wanted = forest.candidates_for(recall, k, probes)
                 yield forest.search(part, k, wanted)
 
@@ -80,7 +80,7 @@ def nearest_neighbors(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-class _Forest:
+class Forest:
     """The trees over one segment's ``(id, vector)`` rows, which are sorted by id."""
 
     def __init__(self, members: pa.Table, trees: int, seed: int) -> None:

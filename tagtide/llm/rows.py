@@ -27,12 +27,14 @@ def field(name: str) -> Column:
 
 def unwrap(wrapped: DataFrame, *names: str, **columns: Column) -> DataFrame:
     """The input columns again, with the result columns replacing or following them."""
-    results = {name: F.col(name) for name in names} | columns
+    # Results are computed apart from the input columns, whose names could shadow those they read.
+    computed = wrapped.select(ROW, *names, *(value.alias(name) for name, value in columns.items()))
+    results = {name: F.col(name) for name in (*names, *columns)}
     inputs = [
         results.pop(name.lower(), field(name)).alias(name)
         for name in wrapped.schema[ROW].dataType.names
     ]
-    return wrapped.select(*inputs, *(column.alias(name) for name, column in results.items()))
+    return computed.select(*inputs, *results.values())
 
 
 def wrap_documents(documents: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from tagtide.operators.skew import hot_among, salted_join
 from tagtide.sources.scratch import materialize, materialize_measured, release
 
 # A sentence runs up to a line break, or a full stop that is followed by white space or needs none.
-# It takes the white space after it along, so the sentences add up to the text.
 _SENTENCE = re.compile(
     r"""(?=.)(?:[^.!?。！？\n]++|[.!?](?!["'”’)\]]*+\s))*+(?:[.!?]["'”’)\]]*+|[。！？]++)?\s*+""",
     re.DOTALL,
@@ -58,6 +57,11 @@ class SpanSize:
                 yield start, stop
 
 
+def split_sentences(text: str) -> list[str]:
+    """The sentences, each with the white space after it, so that they add up to the text."""
+    return _SENTENCE.findall(text)
+
+
 def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Cut from ``text`` every sentence in a span that occurred before, here or in a lower id.
 
@@ -99,7 +103,7 @@ def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
         digests, places = [], []
         for row, text in enumerate(batch["text"]):
-            words = [part.lower().split() for part in _SENTENCE.findall(text.as_py() or "")]
+            words = [part.lower().split() for part in split_sentences(text.as_py() or "")]
             sentences, seen = [" ".join(part) for part in words], set()
             for start, stop in size.spans([len(part) for part in words]):
                 digest = xxhash.xxh3_128_digest(" ".join(sentences[start:stop]).encode())
@@ -128,7 +132,7 @@ def _cut(text: str | None, spans: list[list[int]] | None) -> tuple:
             merged[-1][1] = max(merged[-1][1], stop)
         else:
             merged.append([start, stop])
-    offsets = [0, *accumulate(map(len, _SENTENCE.findall(text)))]
+    offsets = [0, *accumulate(map(len, split_sentences(text)))]
     ranges = [(offsets[start], offsets[stop]) for start, stop in merged]
     edges = [0, *(edge for pair in ranges for edge in pair), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
