@@ -45,13 +45,21 @@ def json_object(text: Column, schema: StructType) -> Column:
 def json_objects(text: Column, schema: StructType) -> Column:
     """The records of the objects in a JSON array, or null unless ``text`` is one complete array."""
     only_objects = _document(text, ArrayType(_untyped(schema)))
-    mixed = F.transform(
-        _document(text, ArrayType(VariantType())),
-        lambda element: json_object(F.to_json(element), schema),
+    # Among other values, each object is parsed from its own text. A string may look just like one.
+    elements = ArrayType(StringType())
+    mixed = F.zip_with(
+        _document(text, elements),
+        _document(_marked(text), elements),
+        lambda element, marked: F.when(marked.startswith("{"), json_object(element, schema)),
     )
     return F.array_compact(F.coalesce(only_objects, mixed))
 
 
+def field_text(text: Column, name: str) -> Column:
+    """A top-level field of any type: a string's content, or any other value's JSON text."""
+    return F.from_json(text, StructType().add(name, StringType()), _STANDARD_JSON)[name]
+
+
 def typed_fields(
     record: Column, schema: StructType, defaults: Mapping[str, object] | None = None
 ) -> list[Column]:
@@ -81,11 +89,9 @@ def is_empty_object(text: Column) -> Column:
 def key_types(text: Column) -> Column:
     """``(field, json_type)`` per top-level key, or null unless ``text`` is one complete object.
 
-    The last value of a repeated key counts. Every string literal is first given a leading ``s``,
-    so that the first character of a value read as text tells its type.
+    The last value of a repeated key counts.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    entries = bind(_document(marked, MapType(StringType(), StringType())), _last_entries)
+    entries = bind(_document(_marked(text), MapType(StringType(), StringType())), _last_entries)
     return F.transform(
         entries,
         lambda entry: F.struct(
@@ -111,12 +117,43 @@ def _typed(raw: Column, declared: DataType) -> Column:
 
 
 def _document(text: Column, data_type: DataType) -> Column:
-    """Parse ``text`` as the first of two array elements, which makes trailing content an error."""
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    return bind(
-        F.from_json(wrapped, ArrayType(data_type), _STANDARD_JSON),
-        lambda values: F.when(F.array_size(values) == 2, values[0]),
-    )
+    """Parse ``text`` as the first of two array elements, which makes trailing content an error.
+
+    The second holds the hash of ``text``. No text can supply that itself to close the array early.
+    """
+
+    def parse(bound: Column) -> Column:
+        seal, (opening, closing) = F.xxhash64(bound).cast("string"), _around_seal(data_type)
+        wrapped = F.concat(F.lit("["), bound, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+        return bind(
+            F.from_json(wrapped, ArrayType(data_type), _STANDARD_JSON),
+            lambda values: F.when(_seal_in(F.get(values, 1), data_type) == seal, F.get(values, 0)),
+        )
+
+    return bind(text, parse)
+
+
+def _around_seal(data_type: DataType) -> tuple[str, str]:
+    """The JSON that turns a number into a value of this type."""
+    if isinstance(data_type, ArrayType):
+        opening, closing = _around_seal(data_type.elementType)
+        return f"[{opening}", f"{closing}]"
+    if isinstance(data_type, StructType):
+        return f'{{"{data_type.names[0]}":', "}"
+    return ('{"seal":', "}") if isinstance(data_type, MapType) else ("", "")
+
+
+def _seal_in(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        return _seal_in(F.get(value, 0), data_type.elementType)
+    if isinstance(data_type, StructType):
+        return value[data_type.names[0]].cast("string")
+    return value["seal"] if isinstance(data_type, MapType) else value
+
+
+def _marked(text: Column) -> Column:
+    """Give every string literal a leading ``s``, so that a value read as text tells its type."""
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
 
 
 def _last_entries(members: Column) -> Column:
