@@ -1,14 +1,16 @@
 """Communities of high modularity, by a parallel form of the Louvain method."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.components import connected_components, final_labels
 from tagtide.operators.graph import Graph, Send, is_loop
 from tagtide.operators.skew import known_cool, salted_join
-from tagtide.sources.scratch import materialize, materialize_measured
+from tagtide.sources.scratch import materialize, materialize_measured, release
 
-MAX_SWEEPS = 24
+PATIENCE = 4
 GATHERING_SWEEPS = 2
 MOVING_PERCENT = 60
 
@@ -22,22 +24,30 @@ def modularity_communities(graph: Graph, tolerance: float = 0.03) -> DataFrame:
     """
     if not graph.size:
         return connected_components(graph)
-    merges, level, reached = [], graph, -1.0
+    merges, level, reached, contracted = [], graph, -1.0, []
     while True:
         labels, quality = _settle(level, None, tolerance)
         merges.append((labels, level.size))
         if quality - reached <= tolerance * abs(quality) + 1e-9:
             break
         level, reached = level.contract(labels, keep_loops=True), quality
-    labels = materialize(final_labels(merges))
+        release(*contracted)
+        contracted = [level.links]
+    merged = labels = materialize(final_labels(merges))
+    release(*contracted, *(table for table, _ in merges))
     if len(merges) > 2:
         # After large merges, single nodes may be better off elsewhere again.
-        labels, _ = _settle(graph, labels, tolerance)
-    return _connected_parts(graph, labels)
+        labels, _ = _settle(graph, merged, tolerance)
+    communities = _connected_parts(graph, labels)
+    release(merged, labels)
+    return communities
 
 
 def _settle(graph: Graph, labels: DataFrame | None, tolerance: float) -> tuple[DataFrame, float]:
-    """Sweep from ``labels``, or from single nodes, and return the best division and its quality."""
+    """Sweep from ``labels``, or from single nodes, and return the best division and its quality.
+
+    The sweeps go on while they promise a gain and keep finding better divisions.
+    """
     nodes = materialize(graph.nodes())
     if labels is None:
         first_sweep = 0
@@ -45,21 +55,26 @@ def _settle(graph: Graph, labels: DataFrame | None, tolerance: float) -> tuple[D
     else:
         first_sweep = GATHERING_SWEEPS
         members = _with_volumes(nodes.join(labels, "node"), graph)
-    best = None
+    best, best_quality, best_sweep, tables = None, -2.0, 0, []
     with graph.sender(nodes) as send:
-        for sweep in range(first_sweep, MAX_SWEEPS):
+        for sweep in count(first_sweep):
             options = salted_join(_options(send, members), nodes, ["node"], hot=graph.hubs)
             swept, measured = materialize_measured(
                 _choose(options, graph.total_weight, sweep),
                 quality=F.sum("quality") / graph.total_weight,
                 promise=F.sum("promise") / graph.total_weight,
             )
-            if best is None or measured["quality"] > best[1]:
-                best = swept.select("node", "label"), measured["quality"]
-            if sweep and measured["promise"] <= tolerance * max(measured["quality"], 0):
+            if measured["quality"] > best_quality + 1e-9:
+                best, best_quality, best_sweep = swept, measured["quality"], sweep
+            release(*(table for table in tables if table is not best))
+            tables = [best, swept]
+            promising = not sweep or measured["promise"] > tolerance * max(measured["quality"], 0)
+            if not promising or sweep - best_sweep >= PATIENCE:
                 break
             members = _with_volumes(swept.withColumn("label", F.col("next_label")), graph)
-    return best
+    division = materialize(best.select("node", "label"))
+    release(nodes, *tables)
+    return division, best_quality
 
 
 def _with_volumes(members: DataFrame, graph: Graph) -> DataFrame:
@@ -123,6 +138,9 @@ def _moves(sweep: int) -> Column:
 def _connected_parts(graph: Graph, labels: DataFrame) -> DataFrame:
     """Split any community that has fallen apart, which can only raise modularity."""
     inside = graph.labelled(labels).where(F.col("src_label") == F.col("dst_label"))
-    parts = connected_components(Graph.from_links(inside.select("src", "dst", "weight")))
+    inner = Graph.from_links(inside.select("src", "dst", "weight"))
+    parts = connected_components(inner)
     everyone = labels.select("node").join(parts, "node", "left")
-    return everyone.select("node", F.coalesce("label", "node").alias("label"))
+    split = materialize(everyone.select("node", F.coalesce("label", "node").alias("label")))
+    release(inner.links, parts)
+    return split

@@ -21,10 +21,10 @@ from tagtide.operators.skew import (
     repeat,
     salted_join,
 )
-from tagtide.session import parallelism, shuffle_partitions
-from tagtide.sources.scratch import cached, materialize_measured
+from tagtide.session import shuffle_partitions
+from tagtide.sources.scratch import cached, materialize_measured, release
 
-MIN_LINKS_PER_TASK = 50_000
+MIN_LINKS_PER_TASK = 2_000
 MAX_LINKS_PER_TASK = 5_000_000
 
 Send = Callable[[DataFrame], DataFrame]
@@ -74,13 +74,13 @@ class Graph:
     def sender(self, nodes: DataFrame) -> Iterator[Send]:
         """A :meth:`send` for repeated use: the links are partitioned once and only values move.
 
-        Each of ``nodes`` gets a weightless loop, through which it hears its own value too. Within
-        the block, the session's shuffles have as many partitions as the links.
+        Each of ``nodes`` gets a weightless loop, through which it hears its own value too.
         """
         links, keys = self.links.union(nodes.select("node", "node", F.lit(0))), ["src"]
         if self.hubs:
             links, keys = deal_out(links, keys, self.hubs), ["src", SALT]
-        worthwhile = min(parallelism(links.sparkSession), self.size // MIN_LINKS_PER_TASK + 2)
+        usual = shuffle_partitions(links.sparkSession)
+        worthwhile = min(usual, self.size // MIN_LINKS_PER_TASK + 2)
         tasks = max(worthwhile, self.size // MAX_LINKS_PER_TASK)
         links = links.repartition(tasks, *keys)
 
@@ -88,9 +88,12 @@ class Graph:
             senders = values.withColumnRenamed("node", "src")
             if self.hubs:
                 senders = repeat(senders, ["src"], self.hubs)
+            # Values that come out of an aggregation by node have the usual partitions already.
+            if tasks != usual:
+                senders = senders.repartition(tasks, *keys)
             return links.join(senders.hint("shuffle_hash"), keys).drop(SALT)
 
-        with cached(links), shuffle_partitions(links.sparkSession, tasks):
+        with cached(links):
             yield send
 
     def iterate(
@@ -98,17 +101,22 @@ class Graph:
         state: DataFrame,
         step: Callable[[DataFrame, int], DataFrame],
         unfinished: Column,
-        steps_per_check: int,
+        first_check: int,
+        steps_per_check: int = 2,
     ) -> DataFrame:
         """Update a row per ``node`` until the aggregate ``unfinished`` no longer holds.
 
         ``step`` makes the next state from the links with their senders' state, and its number.
+        A check writes the state, so the early steps, which are surely needed, go without one.
         """
+        stored = []
         with self.sender(state) as send:
             for number in count(1):
                 state = step(send(state), number)
-                if number % steps_per_check == 0:
+                if number >= first_check and (number - first_check) % steps_per_check == 0:
                     state, measured = materialize_measured(state, unfinished=unfinished)
+                    release(*stored)
+                    stored = [state]
                     if not measured["unfinished"]:
                         return state
 

@@ -47,7 +47,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     harmless = tolerance / 2 * jumps * F.col("averaged") / F.col("score")
     change = F.max(F.abs(F.col("averaged") - F.col("before")) - harmless)
     unfinished = change * damping / (1 - damping) > tolerance / 2 * F.min("averaged")
-    settled = graph.iterate(start, step, unfinished, steps_per_check=8)
+    settled = graph.iterate(start, step, unfinished, first_check=8, steps_per_check=3)
     return settled.select("node", "degree", "score")
 
 
@@ -71,7 +71,7 @@ def shortest_paths(graph: Graph, starts: Sequence[str]) -> DataFrame:
 
     at_start = {hops: F.when(F.col("node") == start, 0) for hops, start in zip(searches, starts)}
     state = graph.nodes().withColumns(at_start | {"just_reached": F.col("node").isin(*starts)})
-    state = graph.iterate(state, step, F.bool_or("just_reached"), steps_per_check=4)
+    state = graph.iterate(state, step, F.bool_or("just_reached"), first_check=4)
     further = (
         graph.labelled(state.select("node", all_hops))
         .select("*", F.posexplode("dst_label").alias("search", "hops"))

@@ -1,8 +1,7 @@
 """The Spark session that the command line uses, and helpers for running jobs in any session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,8 +10,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,20 +33,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tagtide").config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a step should use when its work is out of proportion to its input bytes."""
-    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
-    """Give the session's shuffles ``number`` partitions for the length of a block."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, number)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(

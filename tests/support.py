@@ -1,6 +1,9 @@
 """Building small data folders and comparing results."""
 
+import json
 import math
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -76,6 +79,28 @@ def tuples(frame):
     return sorted((tuple(row.values()) for row in records(frame)), key=_order)
 
 
+@contextmanager
+def measured_stages(spark):
+    """After the block, the rows that its tasks have ``read`` from files and ``shuffled``."""
+
+    def settle():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    settle()
+    start, totals = log.stat().st_size, Counter()
+    yield totals
+    settle()
+    with log.open("rb") as events:
+        events.seek(start)
+        for event in events:
+            if event.startswith(b'{"Event":"SparkListenerTaskEnd"'):
+                if metrics := json.loads(event).get("Task Metrics"):
+                    totals["read"] += metrics["Input Metrics"]["Records Read"]
+                    shuffle = metrics["Shuffle Write Metrics"]
+                    totals["shuffled"] += shuffle["Shuffle Records Written"]
+
+
 def assert_same_rows(actual, wanted):
     """Compare lists of dicts as multisets, allowing for floating-point error."""
     assert len(actual) == len(wanted)

@@ -1,5 +1,7 @@
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +11,7 @@ from tagtide.operators.communities import modularity_communities
 from tagtide.operators.components import connected_components, name_groups
 from tagtide.operators.graph import Graph
 from tagtide.operators.walks import pagerank
-from tagtide.sources.scratch import literal_rows
+from tagtide.sources.scratch import literal_rows, shared_folder
 from tests.brute_force import Corpus, exact_pagerank, hops_from, louvain_modularity, modularity
 from tests.support import records, tuples
 
@@ -92,3 +94,11 @@ def test_splitting_hubs_changes_nothing(spark, medium, monkeypatch, job):
 @pytest.mark.parametrize("job", ["tag_pagerank", "tag_communities", "study_path_distances"])
 def test_no_articles_give_no_rows(spark, empty, job):
     assert not records(getattr(plans, job)(spark, empty))
+
+
+@pytest.mark.parametrize("job", ["tag_pagerank", "tag_communities", "study_path_distances"])
+def test_loops_release_their_tables_and_leave_the_session_alone(spark, medium, job):
+    before = set(Path(shared_folder(spark)).iterdir())
+    with patch.object(type(spark.conf), "set", side_effect=AssertionError):
+        assert records(getattr(plans, job)(spark, medium))
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) <= 3
