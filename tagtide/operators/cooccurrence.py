@@ -14,13 +14,13 @@ from tagtide.sources.scratch import materialize_measured
 SHORT_LIST = 32
 
 
-def tag_sets(corpus: DataFrame) -> DataFrame:
-    """Each row's distinct ``tags`` in code point order."""
-    return corpus.select(once(F.sort_array(F.array_distinct("clean_tags"))).alias("tags"))
+def tag_sets(corpus: DataFrame, *carried: str) -> DataFrame:
+    """Each row's distinct ``tags`` in code point order, with the named columns."""
+    return corpus.select(*carried, once(F.sort_array(F.array_distinct("clean_tags"))).alias("tags"))
 
 
-def pair_counts(corpus: DataFrame) -> DataFrame:
-    """``(tag_a, tag_b, together)``: the rows that hold both tags, for ``tag_a <= tag_b``.
+def pair_counts(corpus: DataFrame, *by: str) -> DataFrame:
+    """``(*by, tag_a, tag_b, together)``: the rows that hold both tags, for ``tag_a <= tag_b``.
 
     A tag paired with itself counts the rows that hold it. Short lists are paired where they are
     read and summed before the shuffle. Long lists first have their copies merged, and are then cut
@@ -28,27 +28,27 @@ def pair_counts(corpus: DataFrame) -> DataFrame:
     """
     # Going by the raw list, where there is one, lets each branch clean only its own rows.
     is_short = F.array_size("tags" if "tags" in corpus.columns else "clean_tags") <= SHORT_LIST
-    short = tag_sets(corpus.where(is_short)).select(
-        F.col("tags").alias("left"), F.col("tags").alias("right"), F.lit(1).alias("count")
+    short = tag_sets(corpus.where(is_short), *by).select(
+        *by, F.col("tags").alias("left"), F.col("tags").alias("right"), F.lit(1).alias("count")
     )
     length, step = F.array_size("tags"), F.lit(SHORT_LIST)
     tiles = (
-        tag_sets(corpus.where(~is_short))
+        tag_sets(corpus.where(~is_short), *by)
         .where(length > 0)
-        .groupBy("tags")
+        .groupBy(*by, "tags")
         .count()
         .withColumn("a", F.explode(F.sequence(F.lit(1), length, step)))
         .withColumn("b", F.explode(F.sequence("a", length, step)))
-        .select(F.slice("tags", "a", step), F.slice("tags", "b", step), "count")
-        .toDF("left", "right", "count")
+        .select(*by, F.slice("tags", "a", step), F.slice("tags", "b", step), "count")
+        .toDF(*by, "left", "right", "count")
         .repartition(parallelism(corpus.sparkSession), "left", "right")
     )
     return (
         short.unionByName(tiles)
-        .select(F.explode("left").alias("tag_a"), "right", "count")
-        .select("tag_a", F.explode("right").alias("tag_b"), "count")
+        .select(*by, F.explode("left").alias("tag_a"), "right", "count")
+        .select(*by, "tag_a", F.explode("right").alias("tag_b"), "count")
         .where(F.col("tag_a") <= F.col("tag_b"))
-        .groupBy("tag_a", "tag_b")
+        .groupBy(*by, "tag_a", "tag_b")
         .agg(F.sum("count").alias("together"))
     )
 

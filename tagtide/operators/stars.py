@@ -67,17 +67,20 @@ def star_bursts(stars: DataFrame, days: int = 7, factor: int = 3, min_stars: int
 
 def activity_profile(events: DataFrame) -> DataFrame:
     """Per repository: distinct events and people overall, against star rows and stargazers."""
-    # Spark removes repeats by (repository, value) first, which spreads a hot repository.
-    return (
-        events.where(F.col("repo.name").isNotNull())
-        .groupBy(F.col("repo.name").alias("repo"))
+    # Both counts remove repeats by (repository, value) first, which spreads a hot repository.
+    named = events.withColumn("repo", F.col("repo.name")).where(F.col("repo").isNotNull())
+    people = (
+        named.groupBy("repo", "actor_id")
+        .agg(F.count_if(is_star()).alias("stars"))
+        .groupBy("repo")
         .agg(
-            F.count_distinct("event_id").alias("events"),
-            F.count_distinct("actor_id").alias("actors"),
-            F.count_if(is_star()).alias("star_rows"),
-            F.count_distinct(F.when(is_star(), F.col("actor_id"))).alias("stargazers"),
+            F.count("actor_id").alias("actors"),
+            F.sum("stars").alias("star_rows"),
+            F.count(F.when(F.col("stars") > 0, F.col("actor_id"))).alias("stargazers"),
         )
     )
+    distinct = named.groupBy("repo").agg(F.count_distinct("event_id").alias("events"))
+    return distinct.join(people, "repo")
 
 
 def wave_pieces(timed: DataFrame, gap: int = HOUR) -> DataFrame:

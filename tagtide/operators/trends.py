@@ -62,13 +62,16 @@ def pair_growth(
     """:func:`tag_growth` for pairs of tags, counting the rows that hold both."""
     rows = dated(corpus)
     age = F.datediff(F.lit(as_of or rows.agg(F.max("day")).first()[0]), "day")
-
-    def period(back: int, name: str) -> DataFrame:
-        inside = rows.where(age.between(back * days, (back + 1) * days - 1))
-        return pair_counts(inside).withColumnRenamed("together", name)
-
-    both = period(0, "recent").join(period(1, "earlier"), ["tag_a", "tag_b"], "full").fillna(0)
-    return _with_growth(both.where(F.col("tag_a") != F.col("tag_b")), min_count)
+    inside = rows.where(age.between(0, 2 * days - 1))
+    lists = materialize(inside.select("clean_tags", (age < days).alias("is_recent")))
+    recent = F.sum(F.when(F.col("is_recent"), F.col("together")).otherwise(0))
+    return (
+        pair_counts(lists, "is_recent")
+        .where(F.col("tag_a") != F.col("tag_b"))
+        .groupBy("tag_a", "tag_b")
+        .agg(recent.alias("recent"), (F.sum("together") - recent).alias("earlier"))
+        .transform(_with_growth, min_count)
+    )
 
 
 def engagement(corpus: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.text import is_repo_name
 from tagtide.functions.times import utc_day
-from tagtide.operators.skew import salted_join
+from tagtide.operators.skew import hot_among, salted_join
 from tagtide.operators.stars import is_star
+from tagtide.sources.scratch import materialize
 
 
 def rules(source: str) -> dict[str, Column]:
@@ -41,7 +42,9 @@ def with_broken_rules(rows: DataFrame, source: str) -> DataFrame:
     checks, columns = rules(source), rows.columns
     if "repeated_id" in checks:
         ids = rows.groupBy("id").agg(F.count("*").alias("rows_with_id"))
-        rows = salted_join(rows, ids.where(F.col("rows_with_id") > 1), ["id"], "left")
+        repeated = materialize(ids.where(F.col("rows_with_id") > 1))
+        hot = hot_among(repeated, ["id"], "rows_with_id")
+        rows = salted_join(rows, repeated, ["id"], "left", hot)
     broken = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in checks.items()]))
     verdict = F.when(F.array_size("broken_rules") == 0, "passed").otherwise("quarantined")
     return rows.select(*columns, broken.alias("broken_rules")).withColumn("verdict", verdict)
