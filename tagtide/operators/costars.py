@@ -1,91 +1,98 @@
 """Repositories that the same people star."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.ranking import top_n, top_n_per_key
-from tagtide.operators.skew import hot_keys, known_cool, salted_join
+from tagtide.operators.overlaps import best_in_tiles, best_of, jaccard
+from tagtide.operators.ranking import top_n_per_key
+from tagtide.operators.skew import known_cool, salted_join
 from tagtide.operators.stars import star_events
 from tagtide.session import parallelism
-from tagtide.sources.scratch import materialize, materialize_measured, pin
+from tagtide.sources.scratch import materialize, materialize_counted, release
 
-PROLIFIC_STARS = 512
-MASK_BITS = 63
+PROLIFIC_STARS = 128
 
 
 def co_starred(events: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
-    """Per repository, the exact ``n`` others with the highest Jaccard overlap of stargazers.
+    """Per repository, the exact ``n`` others with the highest Jaccard overlap of stargazers."""
+    return best_of(candidate_pairs(events, n, min_shared), n).withColumnRenamed("owner", "repo")
 
-    Pairing up everything that a prolific account starred would take quadratic work. The most
-    prolific accounts therefore become bits of a mask per repository, and their part in an overlap
-    is a bit count. Of the repositories that share nobody else, those with equal masks differ only
-    in size, so just the ``n + 1`` smallest of each mask can reach a list and need to be compared.
+
+def candidate_pairs(events: DataFrame, n: int, min_shared: int) -> DataFrame:
+    """The ``(owner, neighbor, together, jaccard)`` rows among which each list's entries are.
+
+    What an ordinary account starred is paired up, which gives a bounded number of rows per star.
+    Prolific accounts, however many, never become pairs. Their part in an overlap is looked up for
+    the pairs that ordinary accounts gave. Any other pair has only them in common, so it can reach
+    a list only if it is among the best ``n`` by prolific accounts alone, and those come from tiles.
     """
-    starred, prolific = _stars_with_masks(events, min_shared)
-    candidates = _pairs(starred.where(F.col("bit") == 0))
-    if prolific >= min_shared:
-        candidates = candidates.unionByName(_prolific_pairs(starred, n, min_shared))
-    by_mask = F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-    either = F.col("a.stargazers") + F.col("b.stargazers") - F.col("together")
-    both_ways = [
-        F.struct(F.col(f"{x}.repo").alias("repo"), F.col(f"{y}.repo").alias("neighbor"))
-        for x, y in ("ab", "ba")
-    ]
-    scored = (
-        candidates.groupBy("a", "b")
-        .agg(F.sum("shared").alias("shared"))
-        .withColumn("together", F.col("shared") + by_mask)
-        .where(F.col("together") >= min_shared)
-        .withColumn("jaccard", F.col("together") / either)
-        .select(F.inline(F.array(*both_ways)), "together", "jaccard")
+    stars = star_events(events, "actor_id").select("repo", "actor_id").dropna().distinct()
+    stars, n_stars = materialize_counted(stars)
+    accounts = stars.groupBy("actor_id").count()
+    prolific, n_prolific = materialize_counted(accounts.where(F.col("count") > PROLIFIC_STARS))
+    marked = salted_join(stars, prolific, ["actor_id"], "left", known_cool(n_stars))
+    is_prolific = F.col("count").isNotNull()
+    repos = marked.groupBy(F.col("repo").alias("owner")).agg(
+        F.count("*").alias("size"),
+        F.collect_list(F.when(is_prolific, F.col("actor_id"))).alias("elements"),
     )
-    best = top_n_per_key(scored, "repo", [F.desc("jaccard"), "neighbor"], n)
-    return best.select("repo", "rank", "neighbor", "together", "jaccard")
+    repos = materialize(repos.where(F.col("size") >= min_shared))
+    ordinary = marked.where(~is_prolific).select("actor_id", F.col("repo").alias("owner"))
+    ordinary = salted_join(ordinary, _summed_up(repos), ["owner"], hot=known_cool(n_stars))
+    pairs = _ordinary_pairs(ordinary)
+    if not n_prolific:
+        return _both_ways(pairs, min_shared)
 
+    pairs = materialize(pairs)
+    release(stars, prolific)
+    asking = repos.where(F.size("elements") >= min_shared)
+    # Repositories with the same prolific stargazers differ only in size, so the smallest will do.
+    alike = asking.withColumn("elements", F.sort_array("elements"))
+    offered = materialize(top_n_per_key(alike, "elements", ["size", "owner"], n + 1))
+    by_prolific = best_in_tiles(asking, offered, n, min_shared)
+    return _both_ways(_with_prolific(pairs, repos), min_shared).unionByName(by_prolific)
 
-def _stars_with_masks(events: DataFrame, min_shared: int) -> tuple[DataFrame, int]:
-    """Distinct stars as ``(actor_id, bit, starred)``, and the number of prolific accounts."""
-    stars, measured = materialize_measured(
-        star_events(events, "actor_id").select("repo", "actor_id").dropna().distinct(),
-        rows=F.count("*"),
-    )
-    busy = stars.groupBy("actor_id").count().where(F.col("count") > PROLIFIC_STARS)
-    ranked = top_n(busy, [F.desc("count"), "actor_id"], MASK_BITS)
-    bits = pin(ranked.select("actor_id", F.expr("shiftleft(1L, rank - 1) AS bit")), MASK_BITS)
-    stars = stars.join(F.broadcast(bits), "actor_id", "left").fillna({"bit": 0})
-    repos = stars.groupBy("repo").agg(
-        F.count("*").alias("stargazers"), F.bit_or("bit").alias("mask")
-    )
-    eligible = repos.where(F.col("stargazers") >= min_shared)
-    starred = salted_join(stars, eligible, ["repo"], hot=known_cool(measured["rows"])).select(
-        "actor_id", "bit", F.struct("repo", "stargazers", "mask").alias("starred")
-    )
-    return materialize(starred), len(bits.collect())
 
+def _summed_up(repos: DataFrame) -> DataFrame:
+    """What travels with a pair. Repositories whose masks share no bit share no prolific account."""
+
+    def with_bit(mask: Column, account: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(account)))
 
-def _pairs(stars: DataFrame) -> DataFrame:
-    """One row for each ordinary account that two repositories share."""
-    met = _meet(stars, stars).where(F.col("a.repo") < F.col("b.repo"))
-    return met.select("a", "b", F.lit(1).alias("shared"))
+    mask = F.aggregate("elements", F.lit(0).cast("long"), with_bit)
+    return repos.select("owner", F.struct("owner", "size", mask.alias("mask")).alias("starred"))
 
 
-def _prolific_pairs(starred: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """The pairs that may reach a list through prolific accounts alone."""
-    stars = starred.where((F.col("bit") != 0) & (F.bit_count("starred.mask") >= min_shared))
-    repos = stars.select("starred.*").distinct()
-    smallest = top_n_per_key(repos, "mask", ["stargazers", "repo"], n + 1)
-    front = stars.join(smallest, F.col("starred.repo") == F.col("repo"), "left_semi")
-    met = _meet(stars, front).where(F.col("a.repo") != F.col("b.repo"))
-    return met.select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.lit(0).alias("shared")
+def _ordinary_pairs(stars: DataFrame) -> DataFrame:
+    """``(a, b, together)``, from the stars of ordinary accounts, whose lists are short."""
+    return (
+        stars.repartition(parallelism(stars.sparkSession), "actor_id")
+        .groupBy("actor_id")
+        .agg(F.collect_list("starred").alias("starred"))
+        .select(F.explode("starred").alias("a"), "starred")
+        .select("a", F.explode("starred").alias("b"))
+        .where(F.col("a.owner") < F.col("b.owner"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("together"))
     )
 
 
-def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two sets of stars by account, spreading any account that still has many."""
-    tasks = parallelism(left.sparkSession)
-    hot = hot_keys(left, ["actor_id"], PROLIFIC_STARS)
-    left = left.select("actor_id", F.col("starred").alias("a"))
-    left = left.repartition(tasks, "actor_id", "a") if hot else left.repartition(tasks, "actor_id")
-    right = right.select("actor_id", F.col("starred").alias("b"))
-    return salted_join(left, right, ["actor_id"], hot=hot)
+def _with_prolific(pairs: DataFrame, repos: DataFrame) -> DataFrame:
+    may_share = F.col("a.mask").bitwiseAND(F.col("b.mask")) != 0
+    looked_up = pairs.where(may_share)
+    for end in "ab":
+        accounts = repos.select("owner", F.col("elements").alias(f"of_{end}"))
+        keyed = looked_up.withColumn("owner", F.col(f"{end}.owner"))
+        looked_up = salted_join(keyed, accounts, ["owner"])
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return pairs.where(~may_share).union(looked_up.select("a", "b", F.col("together") + shared))
+
+
+def _both_ways(pairs: DataFrame, min_shared: int) -> DataFrame:
+    ends = [
+        F.struct(F.col(f"{x}.owner").alias("owner"), F.col(f"{y}.owner").alias("neighbor"))
+        for x, y in ("ab", "ba")
+    ]
+    score = jaccard(F.col("together"), F.col("a.size"), F.col("b.size")).alias("jaccard")
+    enough = pairs.where(F.col("together") >= min_shared)
+    return enough.select(F.inline(F.array(*ends)), "together", score)
