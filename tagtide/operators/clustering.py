@@ -18,7 +18,7 @@ from tagtide.sources.scratch import cached, literal_rows
 
 CATEGORIES = 8
 SEED = 42
-MAX_STEPS = 300
+MAX_STEPS = 1000
 MAX_COLLECTED_SUMS = 100_000
 
 CENTRES = "cluster INT, centre ARRAY<DOUBLE>"
@@ -29,7 +29,10 @@ def fit_categories(vectors: DataFrame, k: int = CATEGORIES, seed: int = SEED) ->
     """Fit k-means until no centre moves, so that every tag is nearest its own cluster's mean."""
     # Unlike the block solver, the row solver copes with fewer than k distinct vectors.
     kmeans = KMeans(k=k, seed=seed, tol=0.0, maxIter=MAX_STEPS, solver="row")
-    return kmeans.setPredictionCol("cluster").fit(_with_features(vectors))
+    model = kmeans.setPredictionCol("cluster").fit(_with_features(vectors))
+    if model.summary.numIter >= MAX_STEPS:
+        raise RuntimeError(f"k-means has not settled after {MAX_STEPS} steps")
+    return model
 
 
 def categorize(vectors: DataFrame, k: int = CATEGORIES, seed: int = SEED) -> DataFrame:
@@ -84,15 +87,15 @@ def score_category_counts(
     return reduce(DataFrame.union, tables, literal_rows(vectors.sparkSession, [], schema))
 
 
-def move_centres(vectors: DataFrame, centres: np.ndarray, max_steps: int = MAX_STEPS) -> np.ndarray:
+def move_centres(vectors: DataFrame, centres: np.ndarray, steps: int | None = None) -> np.ndarray:
     """Run k-means from given centres, which MLlib's estimator cannot; they keep their numbers.
 
-    Each step is one scan in which every task sums its vectors per cluster. A centre without
-    members stays where it is.
+    It runs for so many ``steps``, or else until no centre moves. Each step is one scan in which
+    every task sums its vectors per cluster. A centre without members stays where it is.
     """
     vectors = vectors.select("vector")
     few_sums = vectors.rdd.getNumPartitions() * len(centres) <= MAX_COLLECTED_SUMS
-    for _ in range(max_steps):
+    for _ in range(steps or MAX_STEPS):
         sums = _cluster_sums(vectors, centres)
         sums = (sums if few_sums else _added_up(sums, centres.shape[1] + 1)).toArrow()
         totals = np.zeros((len(centres), centres.shape[1] + 1))
@@ -100,8 +103,10 @@ def move_centres(vectors: DataFrame, centres: np.ndarray, max_steps: int = MAX_S
         members = totals[:, -1:]
         moved = np.where(members > 0, totals[:, :-1] / np.maximum(members, 1), centres)
         if np.allclose(moved, centres, rtol=0, atol=1e-15):
-            break
+            return centres
         centres = moved
+    if not steps:
+        raise RuntimeError(f"k-means has not settled after {MAX_STEPS} steps")
     return centres
 
 

@@ -45,7 +45,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS) -> DataF
         for batch in batches:
             yield from _best_pairs(few, pa.Table.from_batches([batch]), k).to_batches()
 
-    return _merge(vectors.select("tag", "vector").mapInArrow(search, _PAIRS), k)
+    return closest(vectors.select("tag", "vector").mapInArrow(search, _PAIRS), k)
 
 
 def nearest_in_tiles(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -54,17 +54,17 @@ def nearest_in_tiles(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS)
     members = vectors.count()
     asking = members if queries is vectors else queries.count()
     layout = {
-        "cell": F.lit(0),
+        "region": F.lit(0),
         "query_blocks": F.lit(max(fewest, ceil(asking / BLOCK_ROWS))),
         "member_blocks": F.lit(max(fewest, ceil(members / BLOCK_ROWS))),
     }
-    return nearest_in_cells(queries.withColumns(layout), vectors.withColumns(layout), k)
+    return nearest_in_regions(queries.withColumns(layout), vectors.withColumns(layout), k)
 
 
-def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each query's nearest among the members of the cells for which it has a row.
+def nearest_in_regions(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each query's nearest among the members of the regions for which it has a row.
 
-    Both sides carry ``cell`` and that cell's ``query_blocks`` and ``member_blocks``.
+    Both sides carry ``region`` and that region's ``query_blocks`` and ``member_blocks``.
     """
 
     def own(blocks: str) -> Column:
@@ -74,8 +74,8 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int) -> DataFram
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
     def tiled(rows: DataFrame, row: Column, column: Column) -> GroupedData:
-        tile = ["cell", "row", "column"]
-        placed = rows.select("cell", row, column, "tag", "vector")
+        tile = ["region", "row", "column"]
+        placed = rows.select("region", row, column, "tag", "vector")
         return placed.toDF(*tile, "tag", "vector").groupBy(*tile)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -83,7 +83,13 @@ def nearest_in_cells(queries: DataFrame, members: DataFrame, k: int) -> DataFram
 
     across = tiled(queries, own("query_blocks"), every("member_blocks"))
     down = tiled(members, every("query_blocks"), own("member_blocks"))
-    return _merge(across.cogroup(down).applyInArrow(search, _PAIRS), k)
+    return closest(across.cogroup(down).applyInArrow(search, _PAIRS), k)
+
+
+def closest(pairs: DataFrame, k: int) -> DataFrame:
+    """Each tag's ``k`` best of the ``(tag, neighbor, similarity)`` rows, with their ``rank``."""
+    closeness = F.rint(F.col("similarity") * 10.0**COSINE_DECIMALS)
+    return top_n_per_key(pairs, "tag", [closeness.desc(), "neighbor"], k)
 
 
 def with_mutual(neighbors: DataFrame) -> DataFrame:
@@ -103,8 +109,3 @@ def _best_pairs(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     neighbors = members["tag"].take(rows.ravel())
     pairs = pa.table({"tag": tags, "neighbor": neighbors, "similarity": cosines.ravel()})
     return pairs.filter(pc.not_equal(tags, neighbors))
-
-
-def _merge(pairs: DataFrame, k: int) -> DataFrame:
-    closeness = F.rint(F.col("similarity") * 10.0**COSINE_DECIMALS)
-    return top_n_per_key(pairs, "tag", [closeness.desc(), "neighbor"], k)

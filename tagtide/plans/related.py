@@ -1,12 +1,13 @@
-"""Jobs that find related technologies from existing vectors."""
+"""Jobs that find related technologies from existing vectors, and related articles."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators.approx_neighbors import near
-from tagtide.operators.neighbors import nearest_in_tiles, with_mutual
+from tagtide.operators.cells import near, nearest_for_all
+from tagtide.operators.neighbors import with_mutual
 from tagtide.operators.recommendations import hit_rates
+from tagtide.operators.related_articles import related
 from tagtide.operators.suggestions import suggest_tags
 from tagtide.operators.tag_model import neighbors_of
 from tagtide.operators.tags import STARTER_TAGS
@@ -27,20 +28,19 @@ def similar_tags(spark: SparkSession, folder: str, tags: Sequence[str] = STARTER
 def all_tag_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Search the imported vectors for every tag's exact eight nearest.
 
-    ``mutual`` marks the pairs that choose each other. The arithmetic grows with the square of the
-    vocabulary; see ``approx_tag_neighbors`` for millions of tags.
+    ``mutual`` marks the pairs that choose each other. Parts of the vocabulary that are provably too
+    far away are skipped. If none are, the arithmetic grows with the square of the vocabulary.
 
     Columns: tag, rank, neighbor, similarity, mutual.
     """
-    vectors = read_vectors(spark, folder)
-    neighbors = with_mutual(nearest_in_tiles(vectors, vectors))
+    neighbors = with_mutual(nearest_for_all(read_vectors(spark, folder)))
     return neighbors.select("tag", "rank", "neighbor", "similarity", "mutual")
 
 
 def approx_tag_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Search the imported vectors for eight near tags each, missing a few of the nearest.
 
-    About 97% of the true neighbors are found, and every similarity is the true cosine.
+    At least about 95% of the true neighbors are found, and every similarity is the true cosine.
 
     Columns: tag, rank, neighbor, similarity.
     """
@@ -79,3 +79,14 @@ def suggest_article_tags(spark: SparkSession, folder: str) -> DataFrame:
     """
     corpus = read_corpus(spark, folder)
     return suggest_tags(corpus, read_model(spark, folder, corpus))
+
+
+def related_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each article the six whose technologies overlap most with its own, to read next.
+
+    An article's tags are those of all its corpus rows. Two shared tags are needed, the overlap is
+    Jaccard's, and ties go to the lower id.
+
+    Columns: id, rank, neighbor, together, jaccard.
+    """
+    return related(read_corpus(spark, folder))

@@ -6,6 +6,7 @@ import pytest
 
 from tagtide import plans
 from tagtide.operators import clustering
+from tagtide.plans.inputs import read_vectors
 from tests.brute_force import (
     Corpus,
     cluster_distances,
@@ -107,3 +108,12 @@ def test_fewer_distinct_vectors_give_fewer_clusters(spark, distinct):
 )
 def test_no_vectors_give_no_rows(spark, empty, job):
     assert not records(getattr(plans, job)(spark, empty))
+
+
+def test_k_means_that_has_not_settled_is_an_error(spark, medium, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_STEPS", 1)
+    vectors = read_vectors(spark, medium)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        clustering.fit_categories(vectors)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        clustering.move_centres(vectors, np.eye(50)[:8])

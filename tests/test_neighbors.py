@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tagtide import plans
-from tagtide.operators import approx_neighbors, neighbors
+from tagtide.operators import cells, neighbors
 from tagtide.operators.recommendations import recommendations_for
 from tagtide.operators.suggestions import suggest_tags
 from tagtide.operators.tag_model import TagModel
@@ -36,18 +36,18 @@ def test_approximate_neighbors_find_most_true_ones(spark, folder):
 
 @pytest.mark.parametrize("copies", [0, 700])
 def test_approximate_neighbors_hold_up_without_groups_and_with_copies(spark, monkeypatch, copies):
-    monkeypatch.setattr(approx_neighbors, "BLOCK_ROWS", 400)
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 400)
     points = np.random.default_rng(0).normal(size=(2000, 50))
     points[:copies] = points[0]
     vectors = {f"t{number}": unit(point) for number, point in enumerate(points)}
-    found = approx_neighbors.near(table(spark, "pretrained_vectors", vectors.items()))
+    found = cells.near(table(spark, "pretrained_vectors", vectors.items()))
     assert recall(records(found), vectors) >= 0.93
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_a_tiny_vocabulary_gives_all_pairs(spark, count):
     rows = [(f"t{n}", np.eye(50)[n].tolist()) for n in range(count)]
-    found = approx_neighbors.near(table(spark, "pretrained_vectors", rows))
+    found = cells.near(table(spark, "pretrained_vectors", rows))
     assert len(records(found)) == count * (count - 1)
 
 
@@ -58,6 +58,30 @@ def test_many_queries_give_the_same_result_through_tiles(spark, awkward, monkeyp
     assert_same_rows(found, expected(awkward, "recommend_tags"))
 
 
+def test_small_regions_give_the_same_exact_neighbors(spark, folder, monkeypatch):
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 12)
+    found = records(plans.all_tag_neighbors(spark, folder))
+    assert_same_rows(found, expected(folder, "all_tag_neighbors"))
+
+
+@pytest.mark.parametrize("search, least_recall", [(cells.nearest_for_all, 1), (cells.near, 0.93)])
+def test_grouped_vectors_visit_few_of_many_regions(spark, monkeypatch, search, least_recall):
+    draw, visits, search_regions = np.random.default_rng(0), [], cells.nearest_in_regions
+    points = draw.normal(size=(20, 50))[draw.integers(20, size=4000)]
+    points += 0.2 * draw.normal(size=points.shape)
+
+    def counting(queries, members, k):
+        visits.append(queries.count())
+        return search_regions(queries, members, k)
+
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(cells, "nearest_in_regions", counting)
+    vectors = {f"t{number}": unit(point) for number, point in enumerate(points)}
+    found = search(table(spark, "pretrained_vectors", vectors.items()))
+    assert recall(records(found), vectors) >= least_recall
+    assert sum(visits) < 5 * 4000
+
+
 def test_extreme_scales_change_nothing(spark):
     rows = [("a", [3e200, 4e200]), ("b", [4e-200, 3e-200]), ("c", [0.0, 0.0])]
     vectors = table(spark, "pretrained_vectors", rows)
