@@ -22,7 +22,7 @@ _OPTIONS = {
     "strict": ("--strict", {"action": "store_true", "help": "fail on broken input"}),
     "every": ("--every", {"nargs": "?", "const": INTERVAL, "help": "keep running (10 seconds)"}),
     "tags": ("--tags", {"nargs": "+", "help": "the technologies to start from"}),
-    "reproducible": ("--reproducible", {"action": argparse.BooleanOptionalAction}),
+    "passes": ("--passes", {"type": int, "help": "passes over the counts of tag pairs"}),
     "report": ("--report", {"required": True, "help": "path of the report document"}),
     "tag": ("--tag", {"required": True, "help": "the technology to look up"}),
 }

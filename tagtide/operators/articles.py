@@ -7,6 +7,7 @@ from tagtide.functions.json_fields import is_empty_array, json_objects, typed_fi
 from tagtide.sources.schemas import ARTICLE, LISTED_ARTICLE
 
 MAX_PAGES = 20
+SEEN = "STRUCT<fetched_at: TIMESTAMP, crawl_id: BIGINT, page: BIGINT, position: INT>"
 
 # What the stored article calls the listing's fields.
 _STORED_NAMES = {

@@ -5,11 +5,30 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.vectors import distance, unit, vector_sum
 from tagtide.operators.cooccurrence import tag_graph
-from tagtide.operators.embeddings import MIN_COUNT
+from tagtide.operators.skew import salted_join
+from tagtide.operators.skipgram import MIN_COUNT
 from tagtide.operators.tags import occurrences
 from tagtide.sources.scratch import materialize
 
 
+def merge_versions(applied: DataFrame, crawled: DataFrame) -> DataFrame:
+    """Per ``id``, the later of two ``(id, seen, tags)`` rows; ``is_new`` if that is crawled."""
+    is_new = F.col("applied_seen").isNull() | (F.col("seen") > F.col("applied_seen"))
+    both = crawled.join(applied.toDF("id", "applied_seen", "applied_tags"), "id", "full")
+    later = {
+        name: F.when(is_new, F.col(name)).otherwise(F.col(f"applied_{name}"))
+        for name in ("seen", "tags")
+    }
+    marked = both.withColumn("is_new", F.coalesce(is_new, F.lit(False)))
+    return marked.withColumns(later).select("id", "seen", "tags", "is_new")
+
+
+def current_articles(articles: DataFrame, versions: DataFrame) -> DataFrame:
+    """``(tags, is_new)`` of the crawled ``versions`` and of the stored articles that have none."""
+    stored = salted_join(articles.select("id", "tags"), versions.select("id"), ["id"], "left_anti")
+    return versions.select("tags", "is_new").union(stored.select("tags", F.lit(False)))
+
+
 def refreshed_vectors(
     vectors: DataFrame, corpus: DataFrame, rate: float = 0.25, min_count: int = MIN_COUNT
 ) -> DataFrame:

@@ -1,61 +1,92 @@
-"""Skip-gram with negative sampling, trained in shards from counts of tag pairs.
+"""Tag vectors by skip-gram with negative sampling, trained in blocks from counts of tag pairs.
 
 The objective depends on the corpus only through how often each tag has each other tag in its
 window (Levy and Goldberg, 2014). So the corpus is read once, and all passes work on those counts.
 As in alternating least squares, a pass holds one of the two vectors of every tag fixed and improves
-the other. A task owns one block of pairs and receives only the vectors that these mention. Chance
-comes from hashes and sums run in sorted order, so every run gives the same vectors.
+the other. First, blocks of pairs return their part of each tag's gradient. Then blocks of tags add
+these parts up, and step against negative samples that are drawn anew for each block and pass.
+
+A task receives only the vectors that it needs. Chance comes from hashes and sums run in sorted
+order, so every run gives the same vectors, however the corpus is ordered or partitioned.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.vectors import VECTOR_SIZE
 from tagtide.operators.matrices import to_lists, to_matrix, unit_rows
 from tagtide.operators.skew import hot_keys, known_cool, salted_join
-from tagtide.sources.scratch import materialize, materialize_measured
+from tagtide.sources.scratch import materialize, materialize_counted, release
 
+MIN_COUNT = 5
 PASSES = 4
-STEP_LENGTHS = (0.5, 0.25, 0.17, 0.12, 0.1)
 NEGATIVES = 5
-NOISE_TAGS = 512
 DECAY = 0.01
 MIN_BLOCKS = 8
+TAGS_PER_BLOCK = 10_000
 PAIRS_PER_BLOCK = 200_000
 PAIRS_PER_SHARD = 100_000
-
-_REPLICAS = "tag STRING, shard INT, weight DOUBLE, fixed ARRAY<FLOAT>, free ARRAY<FLOAT>"
-
-
-def train_on_pair_counts(
-    corpus: DataFrame, vocabulary: DataFrame, corpus_tags: int, size: int, window: int, seed: int
+PASSES_PER_TABLE = 4
+
+_STATE = "tag BIGINT, count BIGINT, fixed ARRAY<FLOAT>, free ARRAY<FLOAT>"
+_GRADIENT = f"{_STATE}, is_first BOOLEAN, sums ARRAY<DOUBLE>"
+
+
+def learn_vectors(
+    corpus: DataFrame,
+    frequency: DataFrame,
+    *,
+    size: int = VECTOR_SIZE,
+    min_count: int = MIN_COUNT,
+    window: int = 5,
+    passes: int = PASSES,
+    step_lengths: Sequence[float] = (0.5, 0.25, 0.17, 0.12, 0.1),
+    noise_samples: int = 512,
+    seed: int = 42,
 ) -> DataFrame:
-    """``(tag, vector)`` for each ``(tag, count)`` of ``vocabulary``.
+    """``(tag, vector)`` for the tags that occur ``min_count`` times in ``frequency``.
 
-    ``corpus_tags`` is the number of different tags in the corpus, including the rare ones.
+    Each of the ``passes`` moves every tag by one step of each of the ``step_lengths``. In a pass,
+    the tags of a block share about ``noise_samples`` negative samples, drawn by frequency from the
+    whole vocabulary.
     """
-    sharded = corpus_tags > PAIRS_PER_SHARD
-    counted = _known_pairs(corpus, vocabulary, window, corpus_tags)
-    pairs, measured = materialize_measured(
-        _with_shards(counted) if sharded else counted.withColumn("shard", F.lit(0)),
-        pairs=F.count("*"),
+    established = F.col("count") >= min_count
+    corpus_tags, tags, occurrences = frequency.agg(
+        F.count("*"), F.count_if(established), F.sum(F.when(established, F.col("count")))
+    ).first()
+    if not tags:
+        raise ValueError(f"Cannot learn tag vectors: no tag occurs {min_count} times in the corpus")
+    vocabulary = frequency.where(established).select(
+        F.col("tag").alias("name"), F.xxhash64("tag").alias("tag"), "count"
     )
-    blocks = max(MIN_BLOCKS, ceil(measured["pairs"] / PAIRS_PER_BLOCK))
-    pairs = pairs.withColumn("block", F.pmod(F.xxhash64("tag", "shard"), F.lit(blocks)))
-    routes = _routes(pairs, vocabulary, blocks, seed)
-    state = vocabulary.select("tag", _random_vector(size, seed).alias("fixed"))
-    state = state.withColumn("free", F.col("fixed"))
-    for _ in range(PASSES):
-        delivered = routes.join(state, "tag").toDF("name", "to", "noise", "fixed", "free")
-        by_block = pairs.groupBy("block").cogroup(delivered.groupBy("to"))
-        replicas = by_block.applyInArrow(_improve_block, _REPLICAS)
-        state = _merge_replicas(replicas) if sharded else replicas.drop("shard", "weight")
-    vector = F.zip_with("fixed", "free", lambda x, y: x.cast("double") + y)
-    return materialize(state.select("tag", vector.alias("vector")))
+    counted, n_pairs = materialize_counted(_known_pairs(corpus, vocabulary, window, corpus_tags))
+    pairs = counted.withColumn("block", _block(n_pairs / PAIRS_PER_BLOCK, "tag", "shard"))
+    mentioned = pairs.select(F.explode(F.array("tag", "context")).alias("tag"), "block")
+    routes = materialize(mentioned.distinct().withColumnRenamed("block", "to"))
+
+    def improve(rows: pa.Table) -> pa.Table:
+        return _improve_block(rows, step_lengths)
+
+    state = vocabulary.select("tag", "count", _random_vector(size, seed).alias("fixed"))
+    state, stored = state.withColumn("free", F.col("fixed")), []
+    chance = F.least(F.col("count") * (noise_samples / occurrences), F.lit(1.0))
+    for number in range(passes):
+        if number and number % PASSES_PER_TABLE == 0:
+            stored.append(state := materialize(state))
+        by_block = pairs.groupBy("block").cogroup(routes.join(state, "tag").groupBy("to"))
+        parts = by_block.applyInArrow(_gradient_parts, _GRADIENT)
+        dealt = _with_negatives(parts, tags, chance, F.xxhash64(F.lit(f"{seed}/{number}"), "tag"))
+        state = dealt.groupBy("block").applyInArrow(improve, _STATE)
+    vector = F.zip_with("fixed", "free", lambda x, y: x.cast("double") + y).alias("vector")
+    named = state.join(vocabulary.select("tag", "name"), "tag").select("name", vector)
+    vectors = materialize(named.toDF("tag", "vector"))
+    release(counted, routes, *stored)
+    return vectors
 
 
 def window_pairs(corpus: DataFrame, window: int) -> DataFrame:
@@ -77,10 +108,14 @@ def window_pairs(corpus: DataFrame, window: int) -> DataFrame:
 def _known_pairs(
     corpus: DataFrame, vocabulary: DataFrame, window: int, corpus_tags: int
 ) -> DataFrame:
-    """The summed weight of each pair of vocabulary tags."""
+    """The summed weight of each pair of vocabulary tags, which go by their hashes from here on.
+
+    ``shard`` splits the pairs of a tag that is frequent enough to have very many contexts.
+    """
     # A weightless pair with itself keeps a tag in training even if all its contexts are rare.
     pairs = (
         window_pairs(corpus, window)
+        .withColumns({end: F.xxhash64(end) for end in ("tag", "context")})
         .union(vocabulary.select("tag", "tag", F.lit(0)))
         .groupBy("tag", "context")
         .agg(F.sum("weight").alias("weight"))
@@ -89,26 +124,36 @@ def _known_pairs(
     if hot is None:
         pairs = materialize(pairs)
         hot = hot_keys(pairs, ["tag"])
-    for end in ("tag", "context"):
-        pairs = salted_join(pairs, vocabulary.select("tag").toDF(end), [end], "left_semi", hot)
-    return pairs
+    contexts = vocabulary.select(F.col("tag").alias("context"))
+    pairs = salted_join(pairs, contexts, ["context"], "left_semi", hot)
+    shards = F.ceil(F.least(2 * window * F.col("count"), F.lit(corpus_tags)) / PAIRS_PER_SHARD)
+    return salted_join(pairs, vocabulary.select("tag", "count"), ["tag"], hot=hot).select(
+        "tag", "context", "weight", F.pmod("context", shards).alias("shard")
+    )
 
 
-def _with_shards(pairs: DataFrame) -> DataFrame:
-    """Split the pairs of each tag that has very many contexts; each shard trains its own copy."""
-    shards = pairs.groupBy("tag").agg(F.ceil(F.count("*") / PAIRS_PER_SHARD).alias("shards"))
-    shard = F.pmod(F.hash("context"), "shards").cast("int")
-    return salted_join(pairs, shards, ["tag"]).withColumn("shard", shard).drop("shards")
+def _with_negatives(parts: DataFrame, tags: int, chance: Column, draw: Column) -> DataFrame:
+    """Send each part to its tag's ``block``, and each tag to a share ``chance`` of all blocks.
 
+    Such a negative sample has a ``noise`` weight, which makes up for the blocks that it misses.
+    """
+    blocks = max(MIN_BLOCKS, ceil(tags / TAGS_PER_BLOCK))
+    copies = F.when(F.col("is_first"), F.floor(chance * blocks + _uniform(draw))).otherwise(0)
+    is_part, own_block = F.col("copy") == 0, _block(blocks, "tag")
+    return parts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies))).select(
+        "tag",
+        "count",
+        "fixed",
+        *(F.when(is_part, F.col(name)).alias(name) for name in ("free", "sums")),
+        F.when(~is_part, F.col("count") / chance).alias("noise"),
+        F.when(is_part, own_block)
+        .otherwise((F.pmod(draw, F.lit(blocks)) + F.col("copy")) % blocks)
+        .alias("block"),
+    )
 
-def _routes(pairs: DataFrame, vocabulary: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """``(tag, block, noise)``: where each vector is needed, and its weight as a negative sample."""
-    mentioned = pairs.select(F.explode(F.array("tag", "context")).alias("tag"), "block")
-    luck = _uniform(F.lit(seed), F.col("tag")) / F.col("count")
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    noise = vocabulary.orderBy(luck, "tag").limit(NOISE_TAGS).select("tag", everywhere, "count")
-    routes = mentioned.withColumn("count", F.lit(0)).unionByName(noise)
-    return materialize(routes.groupBy("tag", "block").agg(F.max("count").alias("noise")))
+
+def _block(wanted: float, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(max(MIN_BLOCKS, ceil(wanted))))
 
 
 def _uniform(*sources: Column) -> Column:
@@ -118,67 +163,57 @@ def _uniform(*sources: Column) -> Column:
 def _random_vector(size: int, seed: int) -> Column:
     return F.transform(
         F.sequence(F.lit(1), F.lit(size)),
-        lambda position: ((_uniform(F.lit(seed), F.col("tag"), position) - 0.5) / 3).cast("float"),
-    )
-
-
-def _merge_replicas(replicas: DataFrame) -> DataFrame:
-    """Average the copies that a tag's shards have trained, by weight."""
-    gathered = replicas.groupBy("tag").agg(
-        F.sort_array(F.collect_list(F.struct("shard", "weight", "fixed"))).alias("shards"),
-        F.sum("weight").alias("weight"),
-        F.first("free").alias("free"),
-    )
-    first = F.col("shards")[0]["fixed"]
-    mean = F.aggregate(
-        "shards",
-        F.array_repeat(F.lit(0.0), F.array_size(first)),
-        lambda total, shard: F.zip_with(
-            total, shard["fixed"], lambda x, y: x + y * shard["weight"] / F.col("weight")
-        ),
+        lambda position: ((_uniform(F.lit(seed), F.col("name"), position) - 0.5) / 3).cast("float"),
     )
-    fixed = F.when(F.array_size("shards") == 1, first).otherwise(mean.cast("array<float>"))
-    return gathered.select("tag", fixed.alias("fixed"), "free")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _improve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+def _pull(free: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Row by row, the gradient that one context gives a vector."""
+    return _sigmoid(-np.einsum("ij,ij->i", free, contexts))[:, None] * contexts
+
+
+def _gradient_parts(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+    """Per tag in a block of pairs: its state, and ``sums`` of weight, contexts and their pull.
+
+    ``is_first`` marks exactly one part of each tag.
+    """
+    pairs = pairs.sort_by([("tag", "ascending"), ("context", "ascending")])
+    vectors = vectors.sort_by("tag")
+    tag, context = (np.searchsorted(vectors["tag"], pairs[end]) for end in ("tag", "context"))
+    owners, starts = np.unique(tag, return_index=True)
+    weight, contexts = pairs["weight"].to_numpy()[:, None], to_matrix(vectors["fixed"])[context]
+    terms = (1.0, contexts, _pull(to_matrix(vectors["free"])[tag], contexts))
+    sums = np.hstack([np.add.reduceat(weight * term, starts) for term in terms])
+    state = vectors.select(["tag", "count", "fixed", "free"]).take(owners)
+    is_first = np.logical_or.reduceat(tag == context, starts)
+    return state.append_column("is_first", [is_first]).append_column("sums", to_lists(sums))
+
+
+def _improve_block(rows: pa.Table, step_lengths: Sequence[float]) -> pa.Table:
     """Improve the free vectors of one block's tags, which then trade roles with the fixed ones."""
-    if not pairs.num_rows:
+    rows = rows.sort_by("tag")
+    parts, samples = rows.filter(rows["noise"].is_null()), rows.filter(rows["noise"].is_valid())
+    if not parts.num_rows:
         return pa.table({})
-    vectors = vectors.sort_by("name")
-    fixed = to_matrix(vectors["fixed"])
-    tag = pc.index_in(pairs["tag"], vectors["name"]).to_numpy()
-    context = pc.index_in(pairs["context"], vectors["name"]).to_numpy()
-    shard = pairs["shard"].to_numpy()
-    order = np.lexsort((context, shard, tag))
-    replica_keys = tag[order].astype(np.int64) << 32 | shard[order]
-    _, starts, replica = np.unique(replica_keys, return_index=True, return_inverse=True)
-    owners = tag[order][starts]
-
-    weight = pairs["weight"].to_numpy()[order]
-    totals = np.maximum(np.bincount(replica, weight), 1.0)
-    share = (weight / totals[replica]).astype(np.float32)
-    contexts = fixed[context[order]]
-    noise_counts = vectors["noise"].to_numpy()
-    noise = fixed[noise_counts > 0]
-    noise_share = (noise_counts[noise_counts > 0] / noise_counts.sum()).astype(np.float32)
-
-    free = to_matrix(vectors["free"])[owners]
-    for length in STEP_LENGTHS:
-        missed = share * _sigmoid(-np.einsum("ij,ij->i", free[replica], contexts))
-        attraction = np.add.reduceat(missed[:, None] * contexts, starts)
+    sums, tags = to_matrix(parts["sums"]), parts["tag"].to_numpy()
+    _, starts = np.unique(tags, return_index=True)
+    sums = np.add.reduceat(sums[np.lexsort((sums[:, 1], tags))], starts)
+    centre, pull = np.hsplit((sums[:, 1:] / np.maximum(sums[:, :1], 1)).astype(np.float32), 2)
+    owners = parts.take(starts)
+    free = to_matrix(owners["free"]).copy()
+    noise = to_matrix(samples["fixed"]).reshape(-1, free.shape[1])
+    noise_share = samples["noise"].to_numpy().astype(np.float32)
+    noise_share /= noise_share.sum()
+
+    # The pull is exact where the pass starts. From there it changes as that of the mean context.
+    correction = pull - _pull(free, centre)
+    for length in step_lengths:
         repulsion = (_sigmoid(free @ noise.T) * noise_share) @ noise
+        attraction = _pull(free, centre) + correction
         free += length * unit_rows(attraction - NEGATIVES * repulsion - DECAY * free)
-    return pa.table(
-        {
-            "tag": vectors["name"].take(owners),
-            "shard": shard[order][starts],
-            "weight": totals,
-            "fixed": to_lists(free),
-            "free": to_lists(fixed[owners]),
-        }
-    )
+    moved = {"fixed": to_lists(free), "free": owners["fixed"]}
+    return pa.table({"tag": owners["tag"], "count": owners["count"], **moved})

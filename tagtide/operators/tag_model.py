@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.clustering import CATEGORIES, categorize
-from tagtide.operators.embeddings import learn_vectors
 from tagtide.operators.neighbors import NEIGHBORS, nearest
 from tagtide.operators.ranking import top_n_per_key
+from tagtide.operators.skipgram import learn_vectors
 from tagtide.operators.tags import (
     POPULAR_SIZE,
     STARTER_TAGS,
@@ -39,10 +39,10 @@ class TagModel:
     categories: int = CATEGORIES
 
     @classmethod
-    def learn(cls, corpus: DataFrame, reproducible: bool = True) -> "TagModel":
-        """Train vectors on ``corpus``."""
+    def learn(cls, corpus: DataFrame, **training) -> "TagModel":
+        """Train vectors on ``corpus``; ``training`` holds options of :func:`learn_vectors`."""
         frequency = materialize(tag_frequency(corpus))
-        return cls(frequency, learn_vectors(corpus, frequency, reproducible=reproducible))
+        return cls(frequency, learn_vectors(corpus, frequency, **training))
 
     @cached_property
     def popular(self) -> DataFrame:

@@ -6,33 +6,48 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.operators.articles import article_versions, counted_pages, latest_versions
+from tagtide.operators.articles import SEEN, article_versions, counted_pages, latest_versions
 from tagtide.operators.clustering import (
-    CENTRES,
     assign_to_centres,
     centre_table,
     fit_categories,
     move_centres,
 )
-from tagtide.operators.merge import upsert
-from tagtide.operators.model_refresh import refreshed_vectors
+from tagtide.operators.model_refresh import current_articles, merge_versions, refreshed_vectors
 from tagtide.operators.recommendations import holdout_hits, neighbor_drift, split_by_time
-from tagtide.operators.tag_model import TagModel
+from tagtide.operators.skipgram import PASSES
+from tagtide.operators.tag_model import TagModel, as_sections
 from tagtide.operators.tags import STARTER_TAGS, corpus_of
 from tagtide.plans.inputs import read_corpus, read_model, read_vectors
-from tagtide.sources.scratch import materialize, output_folder
+from tagtide.sources.scratch import (
+    literal_rows,
+    materialize,
+    materialize_measured,
+    output_folder,
+    release,
+)
 from tagtide.sources.stored import Snapshot
-from tagtide.sources.tables import read_tables
+from tagtide.sources.tables import read_table, read_tables
+
+_STORED_MODEL = f"""
+    tag STRING, count BIGINT, change STRING, shift DOUBLE, previous_cluster INT, cluster INT,
+    vector ARRAY<DOUBLE>, id BIGINT, seen {SEEN}, tags ARRAY<STRING>, section STRING
+"""
+_SECTIONS = {
+    "tag": ["tag", "count", "change", "shift", "previous_cluster", "cluster", "vector"],
+    "centre": ["cluster", "vector"],
+    "article": ["id", "seen", "tags"],
+}
 
 
-def train_tag_embeddings(spark: SparkSession, folder: str, reproducible: bool = True) -> DataFrame:
+def train_tag_embeddings(spark: SparkSession, folder: str, passes: int = PASSES) -> DataFrame:
     """Train 50-value skip-gram vectors on the corpus, for tags that occur five times.
 
-    Tags that are used in the same company end up close together.
+    Tags that are used in the same company end up close together. Every run gives the same vectors.
 
     Columns: tag, count, vector.
     """
-    model = TagModel.learn(read_corpus(spark, folder), reproducible)
+    model = TagModel.learn(read_corpus(spark, folder), passes=passes)
     return model.frequency.join(model.vectors, "tag")
 
 
@@ -71,48 +86,60 @@ def embedding_neighbor_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_tag_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Carry the imported vectors and their categories forward to the crawled articles.
+    """Carry the tag vectors and their categories forward to the newly crawled articles.
 
-    New tags are placed among the tags that they occur with, and known ones move a little. The
-    categories start from the centres that the last run left in ``category_centres``, or else from
-    the imported model's, and so keep their numbers. The vectors are stored as ``tag_vectors``.
+    The first run starts from the imported vectors, and each later one from what the run before it
+    stored in ``tag_model``. New tags are placed among the tags that they occur with, and known ones
+    move a little. The categories start from their earlier centres, and so keep their numbers.
+
+    Vectors, centres and the article versions that they reflect are stored in one write. A run that
+    finds no newer version changes nothing and returns the same rows again.
 
     Columns: tag, count, change, shift, previous_cluster, cluster, vector.
     """
-    output = output_folder(spark, output)
-    existing = read_model(spark, folder)
-    stored_centres = Snapshot(spark, f"{output}/category_centres", CENTRES)
-    earlier = _earlier_centres(stored_centres, existing)
-
-    refreshed = refreshed_vectors(existing.vectors, _corpus_with_crawl(spark, folder))
-    stored_vectors = Snapshot(spark, f"{output}/tag_vectors", refreshed.schema)
-    stored_vectors.replace(refreshed)
-    tags = stored_vectors.read()
+    stored = Snapshot(spark, f"{output_folder(spark, output)}/tag_model", _STORED_MODEL)
+    resumed = stored.exists()
+    applied = _section(stored, "article")
+    pages = counted_pages(read_table(spark, folder, "article_pages"))
+    crawled = latest_versions(article_versions(pages).select(applied.columns))
+    versions, measured = materialize_measured(
+        merge_versions(applied, crawled), new=F.count_if("is_new")
+    )
+    if resumed and not measured["new"]:
+        return _section(stored, "tag")
+
+    if resumed:
+        vectors = _section(stored, "tag").select("tag", "vector")
+        earlier = np.array([row.vector for row in sorted(_section(stored, "centre").collect())])
+    else:
+        vectors, earlier = _imported_model(spark, folder)
+    articles, stop_tags = read_tables(spark, folder, "articles", "stop_tags")
+    corpus = corpus_of(current_articles(articles, versions), stop_tags)
+    corpus = materialize(corpus.select("clean_tags", "is_new"))
+    tags = materialize(refreshed_vectors(vectors, corpus))
     model = TagModel(tags.select("tag", "count").where("count > 0"), tags.select("tag", "vector"))
     centres = move_centres(model.popular_vectors, earlier)
-    stored_centres.replace(centre_table(spark, centres))
 
-    before = assign_to_centres(existing.vectors, earlier).select("tag", "cluster")
+    before = assign_to_centres(vectors, earlier).selectExpr("tag", "cluster AS previous_cluster")
     after = assign_to_centres(model.vectors, centres).select("tag", "cluster")
-    return (
-        tags.join(before.toDF("tag", "previous_cluster"), "tag", "left")
-        .join(after, "tag")
-        .select("tag", "count", "change", "shift", "previous_cluster", "cluster", "vector")
-    )
+    sections = {
+        "tag": tags.join(before, "tag", "left").join(after, "tag"),
+        "centre": centre_table(spark, centres).toDF("cluster", "vector"),
+        "article": versions.drop("is_new"),
+    }
+    stored.replace(as_sections(sections), partition_by=["section"])
+    release(versions, corpus, tags)
+    return _section(stored, "tag")
 
 
-def _earlier_centres(stored: Snapshot, existing: TagModel) -> np.ndarray:
-    if stored.exists():
-        return np.array([row.centre for row in sorted(stored.read().collect())])
-    if existing.popular_vectors.isEmpty():
-        raise ValueError("There is no model to refresh: no popular tag has a vector")
-    return np.array(fit_categories(existing.popular_vectors).clusterCenters())
+def _section(model: Snapshot, name: str) -> DataFrame:
+    rows = model.read() if model.exists() else literal_rows(model.spark, [], model.schema)
+    return rows.where(F.col("section") == name).select(_SECTIONS[name])
 
 
-def _corpus_with_crawl(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus after merging in the crawled articles, which are marked in ``is_new``."""
-    articles, pages, stops = read_tables(spark, folder, "articles", "article_pages", "stop_tags")
-    versions = article_versions(counted_pages(pages)).select("id", "seen", "tags")
-    merged = upsert(articles.select("id", "tags"), materialize(latest_versions(versions)))
-    is_new = (F.col("change") != "kept").alias("is_new")
-    return materialize(corpus_of(merged, stops).select("clean_tags", is_new))
+def _imported_model(spark: SparkSession, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """The imported vectors and the centres of their categories."""
+    model = read_model(spark, folder)
+    if model.popular_vectors.isEmpty():
+        raise ValueError("There is no model to refresh: no popular tag has a vector")
+    return model.vectors, np.array(fit_categories(model.popular_vectors).clusterCenters())

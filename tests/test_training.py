@@ -1,19 +1,21 @@
+import json
 import re
 from collections import Counter, defaultdict
 from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import plans
-from tagtide.operators import embeddings, skipgram
+from tagtide.operators import skipgram
 from tagtide.operators.tag_model import TagModel
 from tagtide.operators.tags import popular_tags, tag_frequency
 from tagtide.operators.title_tagger import TitleTagger
 from tagtide.plans.inputs import read_corpus
 from tagtide.sources.schemas import TABLES
 from tests.brute_force import Corpus, closest, is_settled, real_day, unit, unit_vectors
-from tests.support import corpus_from, load, records, tuples, write_tables
+from tests.support import at, corpus_from, load, records, tuples, write_tables
 
 
 @pytest.fixture(scope="module", params=["even", "lopsided"])
@@ -32,29 +34,48 @@ def share_associated_with_nearest(corpus, vectors):
     return np.mean([corpus.associated(tag, closest(tag, popular, 1)[0]) for tag in popular])
 
 
-@pytest.mark.parametrize("reproducible", [False, True])
-def test_vectors_cover_the_vocabulary_and_reflect_shared_use(spark, medium, reproducible):
+def test_vectors_cover_the_vocabulary_and_reflect_shared_use(spark, medium):
     corpus = Corpus.read(medium)
-    rows = tuples(plans.train_tag_embeddings(spark, medium, reproducible))
+    rows = tuples(plans.train_tag_embeddings(spark, medium))
     assert [row[:2] for row in rows] == sorted(c for c in corpus.counts.items() if c[1] >= 5)
     vectors = {tag: np.array(vector) for tag, _, vector in rows}
     assert all(v.shape == (50,) and np.isfinite(v).all() and v.any() for v in vectors.values())
     assert share_associated_with_nearest(corpus, vectors) >= 0.75
 
 
-def test_a_large_vocabulary_trains_in_shards_and_repeats_exactly(spark, medium, monkeypatch):
-    monkeypatch.setattr(embeddings, "MAX_MLLIB_TAGS", 10)
-    monkeypatch.setattr(skipgram, "PAIRS_PER_SHARD", 40)
+def test_training_repeats_exactly_and_shards_change_only_the_rounding(spark, medium, monkeypatch):
     corpus = read_corpus(spark, medium)
-    first = tuples(TagModel.learn(corpus, reproducible=False).vectors)
-    assert tuples(TagModel.learn(corpus.repartition(5, "title")).vectors) == first
-    assert share_associated_with_nearest(Corpus.read(medium), dict(first)) >= 0.75
+    whole = dict(tuples(TagModel.learn(corpus).vectors))
+    monkeypatch.setattr(skipgram, "PAIRS_PER_SHARD", 40)
+    monkeypatch.setattr(skipgram, "PAIRS_PER_BLOCK", 500)
+    sharded = dict(tuples(TagModel.learn(corpus).vectors))
+    assert dict(tuples(TagModel.learn(corpus.repartition(5, "title")).vectors)) == sharded
+    assert all(sharded[tag] == pytest.approx(whole[tag], abs=1e-5) for tag in whole)
+    assert share_associated_with_nearest(Corpus.read(medium), sharded) >= 0.75
+
+
+def test_any_tag_can_be_a_negative_sample(spark):
+    columns = ["id tag", "5 count", "true is_first", "0 fixed", "0 free", "0 sums"]
+    parts, drawn = spark.range(2000).selectExpr(*columns), []
+    for number in range(2):
+        dealt = skipgram._with_negatives(parts, 2000, F.lit(0.2), F.xxhash64(F.lit(number), "tag"))
+        drawn.append(set(tuples(dealt.where("noise > 0").select("block", "tag"))))
+    assert len({tag for _, tag in drawn[0]}) == 2000
+    assert all(330 < size < 470 for size in Counter(block for block, _ in drawn[0]).values())
+    assert len(drawn[0] & drawn[1]) < 0.3 * len(drawn[0])
+
+
+def test_many_planted_topics_are_told_apart(spark):
+    draw = np.random.default_rng(0)
+    lists = [[f"{n % 200}/{t}" for t in draw.choice(10, 4, replace=False)] for n in range(10_000)]
+    tags, vectors = zip(*tuples(TagModel.learn(corpus_from(spark, lists), passes=5).vectors))
+    units, topics = np.array([unit(v) for v in vectors]), np.array([t.split("/")[0] for t in tags])
+    assert np.mean(topics[np.argsort(-units @ units.T)[:, 1]] == topics) >= 0.98
 
 
-@pytest.mark.parametrize("reproducible", [False, True])
-def test_a_tag_that_meets_only_rare_tags_still_gets_a_vector(spark, reproducible):
+def test_a_tag_that_meets_only_rare_tags_still_gets_a_vector(spark):
     corpus = corpus_from(spark, [["go", f"rare{n}"] for n in range(5)])
-    ((tag, vector),) = tuples(TagModel.learn(corpus, reproducible).vectors)
+    ((tag, vector),) = tuples(TagModel.learn(corpus).vectors)
     assert tag == "go" and np.isfinite(vector).all() and any(vector)
 
 
@@ -119,7 +140,26 @@ def test_a_refresh_adds_tags_and_keeps_category_numbers(spark, medium, tmp_path)
         moved = np.linalg.norm(vectors[row["tag"]] - old[row["tag"]])
         assert row["shift"] == pytest.approx(moved, abs=1e-9) and moved < 0.5
     again = records(plans.refresh_tag_model(spark, medium, str(tmp_path)))
-    assert {r["tag"]: r["cluster"] for r in again} == {t: r["cluster"] for t, r in rows.items()}
+    assert {row["tag"]: row for row in again} == rows
+
+
+def test_each_refresh_builds_on_the_one_before(spark, small, tmp_path):
+    tables = {name: load(small, name) for name in ("articles", "stop_tags", "pretrained_vectors")}
+
+    def refresh(name, crawl, tag):
+        body = json.dumps([{"id": 10 * crawl + n, "tag_list": ["react", tag]} for n in range(5)])
+        pages = [(crawl, 1, at(crawl), body)]
+        folder = write_tables(tmp_path / name, article_pages=pages, **tables)
+        rows = records(plans.refresh_tag_model(spark, folder, str(tmp_path)))
+        return {row["tag"]: row for row in rows}
+
+    monday, tuesday = refresh("monday", 1, "first"), refresh("tuesday", 2, "second")
+    changes = [tuesday[tag]["change"] for tag in ("first", "second", "react")]
+    assert changes == ["kept", "added", "moved"]
+    assert tuesday["first"]["vector"] == pytest.approx(monday["first"]["vector"])
+    assert tuesday["first"]["count"] == 5
+    assert all(tuesday[tag]["previous_cluster"] == row["cluster"] for tag, row in monday.items())
+    assert refresh("monday again", 1, "first") == tuesday
 
 
 def test_answers_on_awkward_rows_follow_from_the_trained_vectors(spark, awkward):
