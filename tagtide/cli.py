@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import plans
 from tagtide.operators.recommendations import recommendations_for
+from tagtide.plans.history import articles_at
 from tagtide.session import build_session
 from tagtide.sources.report import read_report
 from tagtide.streaming.jobs import INTERVAL
@@ -23,6 +24,8 @@ _OPTIONS = {
     "every": ("--every", {"nargs": "?", "const": INTERVAL, "help": "keep running (10 seconds)"}),
     "tags": ("--tags", {"nargs": "+", "help": "the technologies to start from"}),
     "passes": ("--passes", {"type": int, "help": "passes over the counts of tag pairs"}),
+    "at": ("--at", {"type": datetime.fromisoformat, "required": True, "help": "ISO time, UTC"}),
+    "history": ("--history", {"required": True, "help": "output folder of the history job"}),
     "report": ("--report", {"required": True, "help": "path of the report document"}),
     "tag": ("--tag", {"required": True, "help": "the technology to look up"}),
 }
@@ -50,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagtide", description="Technology trends on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in [*(getattr(plans, name) for name in plans.__all__), look_up]:
+    for job in [*(getattr(plans, name) for name in plans.__all__), look_up, articles_at]:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

@@ -1,20 +1,38 @@
-"""Merging newer rows into a stored table."""
+"""Merging newer rows into a stored table, and telling how two states of a table differ."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.skew import salted_join
+from tagtide.operators.skew import hot_among, salted_join
+from tagtide.sources.scratch import materialize
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
     """The rows of ``stored`` after the merge, each marked kept, replaced or inserted in ``change``.
 
     ``updates`` has one row per key, which takes the place of all stored rows of that key. If it
-    has a ``deleted`` column, a true value there removes them instead.
+    has a ``deleted`` column, a true value there marks that row deleted instead. ``stored`` is read
+    once whole and once for its keys.
     """
-    kept = salted_join(stored, updates.select(key), [key], "left_anti")
-    if "deleted" in updates.columns:
-        updates = updates.where(~F.col("deleted").eqNullSafe(True))
-    known = stored.select(key).distinct().withColumn("change", F.lit("replaced"))
-    changed = updates.select(stored.columns).join(known, key, "left").fillna({"change": "inserted"})
+    known = materialize(stored.groupBy(key).agg(F.count("*").alias("stored_rows")))
+    hot = hot_among(known, [key], "stored_rows")
+    kept = salted_join(stored, updates.select(key), [key], "left_anti", hot)
+    deleted = F.col("deleted") if "deleted" in updates.columns else F.lit(False)
+    is_new = F.col("stored_rows").isNull()
+    change = F.when(deleted, "deleted").when(is_new, "inserted").otherwise("replaced")
+    changed = updates.join(known, key, "left").select(*stored.columns, change.alias("change"))
     return kept.withColumn("change", F.lit("kept")).unionByName(changed)
+
+
+def row_census(rows: DataFrame) -> DataFrame:
+    """``(digest, copies)`` for each distinct row."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+    return rows.select(digest).groupBy("digest").agg(F.count("*").alias("copies"))
+
+
+def census_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row of ``(rows_before, rows_after, unchanged, removed, added)`` from two censuses."""
+    both = before.toDF("digest", "old").join(after.toDF("digest", "new"), "digest", "full")
+    old, new, unchanged = F.sum("old"), F.sum("new"), F.sum(F.least("old", "new"))
+    totals = both.fillna(0).agg(old, new, unchanged, old - unchanged, new - unchanged)
+    return totals.toDF("rows_before", "rows_after", "unchanged", "removed", "added").fillna(0)

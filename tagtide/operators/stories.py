@@ -51,10 +51,14 @@ def feed_history(polls: DataFrame) -> DataFrame:
     )
 
 
+def newest_polls(polls: DataFrame, n: int = NEWEST_PER_POLL) -> DataFrame:
+    """The polls of the new feed, each with only its first ``n`` elements."""
+    return polls.where(F.col("feed") == "new").withColumn("ids", F.slice("ids", 1, n))
+
+
 def newest_ids(polls: DataFrame, n: int = NEWEST_PER_POLL) -> DataFrame:
     """``(id, polled_at)`` for the first ``n`` elements of each poll of the new feed."""
-    newest = polls.withColumn("ids", F.slice("ids", 1, n))
-    return feed_entries(newest, "new").select("id", "polled_at")
+    return feed_entries(newest_polls(polls, n), "new").select("id", "polled_at")
 
 
 def item_soundness(items: DataFrame) -> DataFrame:

@@ -17,14 +17,21 @@ from tagtide.plans.collect import (
     collect_articles,
     collect_stars,
     collect_stories,
+    load_hourly_archive,
     merge_story_feeds,
+    publish_snapshots,
 )
 from tagtide.plans.dashboard import (
     export_dashboard_report,
     read_dashboard_report,
     recommendation_lookup,
 )
-from tagtide.plans.history import refresh_star_days, upsert_articles, upsert_stories
+from tagtide.plans.history import (
+    article_version_history,
+    refresh_star_days,
+    upsert_articles,
+    upsert_stories,
+)
 from tagtide.plans.leaderboards import (
     approx_story_score_quantiles,
     source_leaderboards,
@@ -37,6 +44,7 @@ from tagtide.plans.leaderboards import (
 from tagtide.plans.live import (
     broker_topic_delivery,
     stream_distinct_stories,
+    stream_established_tags,
     stream_hourly_story_stats,
     stream_land_story_messages,
     stream_new_to_top,
@@ -64,6 +72,7 @@ from tagtide.plans.related import (
     approx_tag_neighbors,
     recommend_tags,
     recommendation_hit_rate,
+    related_articles,
     similar_tags,
     suggest_article_tags,
 )
@@ -96,6 +105,7 @@ from tagtide.plans.training import (
 from tagtide.plans.trends import (
     articles_shared_as_stories,
     cross_source_tag_trend,
+    forecast_tag_trend,
     rising_tag_pairs,
     rising_tags,
     tag_corpus,
@@ -116,6 +126,7 @@ __all__ = [
     "approx_tag_neighbors",
     "archive_hour_coverage",
     "article_tag_edits",
+    "article_version_history",
     "articles_shared_as_stories",
     "broker_topic_delivery",
     "category_summary",
@@ -132,20 +143,24 @@ __all__ = [
     "embedding_neighbor_drift",
     "evaluate_embeddings_holdout",
     "export_dashboard_report",
+    "forecast_tag_trend",
     "frequent_tag_stacks",
     "full_batch_run",
     "ingest_audit",
     "item_schema_profile",
     "late_message_audit",
+    "load_hourly_archive",
     "merge_story_feeds",
     "message_coverage_audit",
     "popular_unit_vectors",
+    "publish_snapshots",
     "read_dashboard_report",
     "recommend_tags",
     "recommendation_hit_rate",
     "recommendation_lookup",
     "refresh_star_days",
     "refresh_tag_model",
+    "related_articles",
     "repo_activity_profile",
     "repo_star_bursts",
     "rising_tag_pairs",
@@ -157,6 +172,7 @@ __all__ = [
     "story_reposts",
     "story_site_leaderboard",
     "stream_distinct_stories",
+    "stream_established_tags",
     "stream_hourly_story_stats",
     "stream_land_story_messages",
     "stream_new_to_top",

@@ -10,9 +10,9 @@ from tagtide.plans.collect import SOURCES, collect_source
 from tagtide.plans.dashboard import REPORT_FILE
 from tagtide.plans.leaderboards import BOARDS, as_table
 from tagtide.session import side_by_side
+from tagtide.sources.published import PublishedTable
 from tagtide.sources.report import write_report
 from tagtide.sources.scratch import literal_rows, materialize, output_folder
-from tagtide.sources.stored import Snapshot
 from tagtide.sources.tables import json_snapshot, read_table
 
 
@@ -34,7 +34,7 @@ def full_batch_run(
     target = output_folder(spark, output)
 
     def deliver(name: str, rows: DataFrame) -> int:
-        return Snapshot(spark, f"{target}/{name}", rows.schema, "json").replace(rows)
+        return PublishedTable(spark, target, name, rows.schema).replace(rows)
 
     def collect_and_rank(source: str) -> list[tuple[str, int]]:
         snapshot, kept = collect_source(spark, folder, source, target, as_of, strict)

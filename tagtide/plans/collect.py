@@ -2,15 +2,21 @@
 
 import logging
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.operators.articles import crawled_articles
+from tagtide.operators.events import distinct_events, with_problems
+from tagtide.operators.merge import census_changes, row_census
 from tagtide.operators.stars import STAR_EVENT, star_events
 from tagtide.operators.stories import feed_history, listed_stories
-from tagtide.sources.archive import read_recent_events
-from tagtide.sources.scratch import output_folder
+from tagtide.session import side_by_side
+from tagtide.sources.archive import read_lines, read_recent_events
+from tagtide.sources.published import PublishedTable
+from tagtide.sources.scratch import materialize, output_folder, pin, release
 from tagtide.sources.stored import Snapshot
 from tagtide.sources.tables import json_snapshot, read_table, read_tables
 
@@ -22,7 +28,7 @@ log = logging.getLogger(__name__)
 class Collected(NamedTuple):
     """A freshly written snapshot and its number of rows."""
 
-    snapshot: Snapshot
+    snapshot: PublishedTable
     rows: int
 
 
@@ -67,6 +73,47 @@ def collect_stars(
     return collect_source(spark, folder, "stars", output, as_of, strict).snapshot.read()
 
 
+def publish_snapshots(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Publish the three stored snapshots, replace them by freshly collected ones, and compare.
+
+    Each source has one fixed folder of JSON Lines in ``output``, which is read before and after.
+    Rows compare on all columns, and repeated rows count as often as they occur.
+
+    Columns: source, rows_before, rows_after, unchanged, removed, added.
+    """
+    target = output_folder(spark, output)
+
+    def publish(source: str) -> DataFrame:
+        snapshot = json_snapshot(spark, target, source)
+        snapshot.replace(read_table(spark, folder, source))
+        before = materialize(row_census(snapshot.read()))
+        after = row_census(collect_source(spark, folder, source, target, as_of).snapshot.read())
+        changes = pin(census_changes(before, after), 1)
+        release(before)
+        return changes.select(F.lit(source).alias("source"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, publish, SOURCES))
+
+
+def load_hourly_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load all validly named archive files into ``events``, with each event once.
+
+    Lines that agree in every value are one event, however far apart they were delivered. Lines that
+    are broken or lack an id or a real time go to ``quarantined_lines`` with their file names.
+
+    Columns: event_id, type, actor_id, repo, payload, created_at, copies, first_file.
+    """
+    output = output_folder(spark, output)
+    lines, is_sound = with_problems(read_lines(spark, folder)), F.col("problem").isNull()
+    Snapshot(spark, f"{output}/quarantined_lines", lines.schema).replace(lines.where(~is_sound))
+    events = distinct_events(lines.where(is_sound))
+    table = Snapshot(spark, f"{output}/events", events.schema)
+    table.replace(events)
+    return table.read()
+
+
 def merge_story_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize each story's appearances in the three feeds.
 

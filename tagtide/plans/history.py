@@ -3,20 +3,34 @@
 Each keeps its table in ``output``. The first run starts it from the snapshot in the data folder.
 """
 
+from collections.abc import Collection
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.functions.times import utc_day
+from tagtide.operators.article_history import (
+    SIGHTINGS,
+    VERSIONS,
+    sightings_on,
+    valid_at,
+    versions_of,
+)
 from tagtide.operators.articles import article_versions, counted_pages, latest_versions
 from tagtide.operators.merge import upsert
-from tagtide.operators.stars import star_events
+from tagtide.operators.stars import STAR_EVENT, star_events
 from tagtide.operators.stories import story_updates
+from tagtide.sources.archive import read_events
+from tagtide.sources.id_parts import id_part, parts_of
 from tagtide.sources.schemas import STAR, TABLES
-from tagtide.sources.scratch import materialize, output_folder
+from tagtide.sources.scratch import materialize, output_folder, release
 from tagtide.sources.stored import DividedTable, Snapshot
 from tagtide.sources.tables import read_table
 
+_HISTORIES = {"articles": "article_history", "stories": "story_history"}
 _STAR_HISTORY = StructType(list(STAR)).add("origin", "string").add("day", "date")
 
 
@@ -34,7 +48,7 @@ def upsert_articles(spark: SparkSession, folder: str, output: str | None = None)
     versions = materialize(article_versions(pages))
     without_id = versions.where(F.col("id").isNull())
     Snapshot(spark, f"{output}/articles_without_id", without_id.schema).replace(without_id)
-    return _merge(latest_versions(versions), folder, "articles", f"{output}/article_history")
+    return _merge(latest_versions(versions), folder, "articles", output)
 
 
 def upsert_stories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -46,7 +60,37 @@ def upsert_stories(spark: SparkSession, folder: str, output: str | None = None)
     Columns: id, title, score, comments, time, url, change.
     """
     updates = materialize(story_updates(read_table(spark, folder, "story_items")))
-    return _merge(updates, folder, "stories", f"{output_folder(spark, output)}/story_history")
+    return _merge(updates, folder, "stories", output_folder(spark, output))
+
+
+def article_version_history(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Bring ``article_versions`` up to date: each crawled state of an article and when it held.
+
+    A state is title, tags, reactions and comments. Every sighting is kept in ``article_sightings``,
+    because an older crawl that arrives late may split a version. Only the ranges of ids that the
+    pages name are worked out again, and loading the same pages twice changes nothing.
+
+    Columns: id, version, title, tags, reactions, comments, sightings, valid_from, valid_to.
+    """
+    output = output_folder(spark, output)
+    sightings = DividedTable(spark, f"{output}/article_sightings", SIGHTINGS)
+    versions = DividedTable(spark, f"{output}/article_versions", VERSIONS)
+    arrived = materialize(sightings_on(read_table(spark, folder, "article_pages")))
+    part = id_part(sightings, arrived)
+    touched = parts_of(arrived, part)
+    known = sightings.read(touched).union(arrived).dropDuplicates(["id", "seen"])
+    sightings.replace_parts(known, part)
+    versions.replace_parts(versions_of(sightings.read(touched)), part)
+    release(arrived)
+    return versions.read()
+
+
+def articles_at(spark: SparkSession, history: str, at: datetime) -> DataFrame:
+    """Show the articles as they stood at a chosen time, from the stored ``article_versions``."""
+    versions = DividedTable(spark, f"{history}/article_versions", VERSIONS).read()
+    return valid_at(versions, at if at.tzinfo else at.replace(tzinfo=timezone.utc))
 
 
 def refresh_star_days(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,15 +111,44 @@ def refresh_star_days(spark: SparkSession, folder: str, output: str | None = Non
 
     if not history.exists():
         take_in(read_table(spark, folder, "stars"), "stored")
-    take_in(star_events(read_table(spark, folder, "archive_events")), "archive")
-    counts = history.read("????-??-??").groupBy("day", "repo", "origin").count()
+    take_in(star_events(read_events(spark, folder, STAR_EVENT)), "archive")
+    counts = history.read(history.parts("????-??-??")).groupBy("day", "repo", "origin").count()
     return counts.select("day", "repo", F.col("count").alias("stars"), "origin")
 
 
-def _merge(updates: DataFrame, folder: str, source: str, path: str) -> DataFrame:
-    spark, schema = updates.sparkSession, TABLES[source]
-    table = Snapshot(spark, path, schema)
-    stored = table.read() if table.exists() else read_table(spark, folder, source)
-    # The change describes the run, so it names folders and is no value in the table's files.
-    table.replace(upsert(stored, updates), partition_by=["change"])
-    return table.read("change")
+def read_history(spark: SparkSession, output: str, source: str) -> DataFrame:
+    """The ``articles`` or ``stories`` that the merging jobs have stored in ``output``."""
+    table = _history(spark, output, source)
+    return _with_changes(table, table.parts()).drop("change")
+
+
+def _history(spark: SparkSession, output: str, source: str) -> DividedTable:
+    return DividedTable(spark, f"{output}/{_HISTORIES[source]}", TABLES[source])
+
+
+def _merge(updates: DataFrame, folder: str, source: str, output: str) -> DataFrame:
+    """Read and rewrite just the ranges of ids that ``updates`` touches."""
+    spark = updates.sparkSession
+    table = _history(spark, output, source)
+    if table.exists():
+        part = id_part(table, updates)
+        touched = parts_of(updates, part)
+        stored = _with_changes(table, touched).drop("change")
+        untouched = set(table.parts()) - touched
+    else:
+        stored, untouched = read_table(spark, folder, source), set()
+        part = id_part(table, stored.select("id").union(updates.select("id")))
+    # The change describes the run, so it names folders and is no value in the table's files. Nobody
+    # reads the folder of deleted rows, but it replaces a part that has nothing else left.
+    table.replace_parts(upsert(stored, updates), part, "change")
+    kept = _with_changes(table, untouched).withColumn("change", F.lit("kept"))
+    return kept.union(_with_changes(table, set(table.parts()) - untouched))
+
+
+def _with_changes(table: DividedTable, parts: Collection[str]) -> DataFrame:
+    """The rows of these parts, each with the ``change`` of the run that last wrote its part."""
+    rows = [
+        table.read(parts, f"change={change}").withColumn("change", F.lit(change))
+        for change in ("kept", "replaced", "inserted")
+    ]
+    return reduce(DataFrame.union, rows)

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.stars import STAR_EVENT
-from tagtide.operators.stories import decode_messages
-from tagtide.plans.inputs import read_popular
+from tagtide.operators.stories import decode_messages, newest_polls
+from tagtide.plans.inputs import read_popular, read_vectors
 from tagtide.sources.archive import stream_events
 from tagtide.sources.schemas import MESSAGE
 from tagtide.sources.scratch import output_folder
 from tagtide.sources.tables import read_table, stream_table
-from tagtide.sources.topics import story_topic, stream_messages
+from tagtide.sources.topics import SERVERS_SETTING, broker_topic, story_topic, stream_messages
 from tagtide.streaming import feeds, stars, stories, tags
-from tagtide.streaming.replay import replay_with_restart
+from tagtide.streaming.replay import run_with_restart
 
 
 def stream_publish_new_stories(
@@ -55,7 +55,7 @@ def stream_stories_end_to_end(
 ) -> DataFrame:
     """Run publisher, topic and archive together, from feed polls to landed stories.
 
-    Unless it is to keep running, it replays the recorded polls with a stop and restart midway.
+    Unless it is to keep running, it works off the new polls with a stop and restart midway.
 
     Columns: id, title, score, time.
     """
@@ -67,24 +67,27 @@ def stream_stories_end_to_end(
         folder=output,
         every=every,
     )
+    polls = stream_table(spark, folder, "feed_polls")
     if every:
-        return job(stream_table(spark, folder, "feed_polls")).wait().read()
-    return replay_with_restart(read_table(spark, folder, "feed_polls"), "polled_at", output, job)
+        return job(polls).wait().read()
+    return run_with_restart(newest_polls(polls), "polled_at", output, job)
 
 
 def broker_topic_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Send the recorded messages through the story topic, restarting both sides midway.
+    """Send the recorded messages through a Kafka topic, restarting both sides midway.
 
-    The topic is on the broker that ``spark.tagtide.kafka.servers`` names. Without that setting a
-    folder stands in for it. The result is what the subscriber received.
+    It needs Spark's Kafka connector and the broker that ``spark.tagtide.kafka.servers`` names. The
+    result is what the subscriber received.
 
     Columns: id, title, score, time, n_bytes.
     """
+    topic = broker_topic(spark)
+    if topic is None:
+        raise RuntimeError(f"This job needs a Kafka broker; name it in {SERVERS_SETTING}")
     output = output_folder(spark, output)
-    topic = story_topic(spark, output)
     job = partial(stories.forward_messages, topic=topic, folder=output, every=None)
-    recorded = read_table(spark, folder, "story_messages")
-    received = decode_messages(replay_with_restart(recorded, "appended_at", output, job))
+    recorded = stream_table(spark, folder, "story_messages")
+    received = decode_messages(run_with_restart(recorded, "appended_at", output, job))
     return received.select(*MESSAGE.names, F.length("value").alias("n_bytes"))
 
 
@@ -155,6 +158,23 @@ def stream_tag_trend(
     return tags.tag_counts(pages, stop_tags, output_folder(spark, output), every).wait().read()
 
 
+def stream_established_tags(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Maintain ``tag_beginnings`` from article files as they land.
+
+    A technology is established, and can be learned, from its fifth occurrence by time of
+    publication. Those without ``has_vector`` show that the model is due for an update.
+
+    Columns: tag, count, first_seen, established_at, has_vector.
+    """
+    articles = stream_table(spark, folder, "articles")
+    stop_tags = read_table(spark, folder, "stop_tags")
+    job = tags.established_tags(articles, stop_tags, output_folder(spark, output), every).wait()
+    known = read_vectors(spark, folder).select("tag", F.lit(True).alias("has_vector"))
+    return job.read().join(known, "tag", "left").fillna({"has_vector": False})
+
+
 def stream_repo_stars(
     spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tagtide.operators.tag_upkeep import spelling_variants, tag_edits
 from tagtide.operators.validation import rule_counts, with_broken_rules
 from tagtide.plans.collect import SOURCES
 from tagtide.session import side_by_side
-from tagtide.sources.archive import recent_file_names
+from tagtide.sources.archive import read_events, recent_file_names
 from tagtide.sources.scratch import output_folder
 from tagtide.sources.stored import Snapshot
 from tagtide.sources.tables import read_table, read_tables
@@ -44,13 +44,12 @@ def ingest_audit(spark: SparkSession, folder: str, as_of: date | None = None) ->
 
     Columns: source, outcome, n.
     """
-    pages, polls, items, events = read_tables(
-        spark, folder, "article_pages", "feed_polls", "story_items", "archive_events"
-    )
+    pages, polls, items = read_tables(spark, folder, "article_pages", "feed_polls", "story_items")
+    events = read_events(spark, folder)
     return (
         audits.page_outcomes(pages)
         .union(audits.story_outcomes(polls, items))
-        .union(audits.event_outcomes(events, recent_file_names(events, as_of)))
+        .union(audits.event_outcomes(events, recent_file_names(spark, folder, as_of)))
     )
 
 
@@ -62,7 +61,7 @@ def archive_hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: day, hour, present, events, stars, bad_times, off_hour.
     """
-    return audits.hour_coverage(read_table(spark, folder, "archive_events"))
+    return audits.hour_coverage(read_events(spark, folder))
 
 
 def crawl_page_coverage(spark: SparkSession, folder: str) -> DataFrame:

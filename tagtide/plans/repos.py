@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.operators.costars import co_starred
 from tagtide.operators.crosslinks import star_lift
 from tagtide.operators.sketches import heavy_repos, star_reach
-from tagtide.operators.stars import activity_profile, daily_leaders, star_bursts
+from tagtide.operators.stars import STAR_EVENT, activity_profile, daily_leaders, star_bursts
+from tagtide.sources.archive import read_events
 from tagtide.sources.tables import read_table, read_tables
 
 
@@ -38,7 +39,7 @@ def repo_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: repo, events, actors, star_rows, stargazers.
     """
-    return activity_profile(read_table(spark, folder, "archive_events"))
+    return activity_profile(read_events(spark, folder))
 
 
 def co_starred_repos(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +50,7 @@ def co_starred_repos(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: repo, rank, neighbor, together, jaccard.
     """
-    return co_starred(read_table(spark, folder, "archive_events"))
+    return co_starred(read_events(spark, folder, STAR_EVENT))
 
 
 def story_repo_star_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def approx_heavy_repos(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: repo, stars, total.
     """
-    return heavy_repos(read_table(spark, folder, "archive_events"))
+    return heavy_repos(read_events(spark, folder, STAR_EVENT))
 
 
 def approx_daily_star_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,4 +81,4 @@ def approx_daily_star_reach(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: day, stars, repos, stargazers, repos_3d, stargazers_3d.
     """
-    return star_reach(read_table(spark, folder, "archive_events"))
+    return star_reach(read_events(spark, folder, STAR_EVENT))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import trends
 from tagtide.operators.crosslinks import attention, shared_articles
+from tagtide.operators.forecast import weekly_forecast
 from tagtide.operators.tags import popular_tags, rank_tags, raw_and_clean_counts, tag_frequency
 from tagtide.operators.title_tagger import TitleTagger
 from tagtide.plans.inputs import read_corpus, read_popular
@@ -53,6 +54,17 @@ def weekly_tag_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_leaders(read_corpus(spark, folder))
 
 
+def forecast_tag_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast four weeks of mentions for the 30 most frequent technologies, and test the method.
+
+    The forecast starts with the latest week, which is still incomplete. As a test, the four weeks
+    before it are forecast as if unknown, next to what happened and to repeating the last count.
+
+    Columns: tag, week, actual, forecast, baseline.
+    """
+    return weekly_forecast(read_corpus(spark, folder))
+
+
 def rising_tags(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Compare each technology's last 28 days with the 28 days before.
 

@@ -1,11 +1,15 @@
-"""The hourly event archive, as a folder of gzip JSON Lines files or as a table of their lines."""
+"""The hourly event archive, as a folder of gzip JSON Lines files or as a table of their lines.
+
+Every reader here takes the ``YYYY-MM-DD-H.json.gz`` files in ``folder/archive_events`` if that
+exists, else the table, and gives the table's columns either way.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.json_fields import json_object, typed_fields
+from tagtide.functions.json_fields import field_text, json_object, typed_fields
 from tagtide.functions.reuse import once
 from tagtide.functions.times import archive_hour, epoch_day
 from tagtide.sources.files import Location
@@ -16,18 +20,39 @@ from tagtide.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
 ARCHIVE = "archive_events"
 RECENT_DAYS = 3
 
-_HOURLY_FILES = "*.json.gz"
+_HOURLY_FILES = {"pathGlobFilter": "*.json.gz", "lineSep": "\n"}
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the archive. One that is no JSON object has its text in ``broken_line``."""
+    root = Location(spark, f"{folder}/{ARCHIVE}")
+    if root.exists():
+        return _parse(spark.read.options(**_HOURLY_FILES).text(root.path))
+    return read_table(spark, folder, ARCHIVE).withColumn("broken_line", F.lit(None).cast("string"))
+
+
+def read_events(spark: SparkSession, folder: str, event_type: str | None = None) -> DataFrame:
+    """The events of all files, or only those of one type. Broken lines are skipped."""
+    root = Location(spark, f"{folder}/{ARCHIVE}")
+    if root.exists():
+        return _events(spark.read.options(**_HOURLY_FILES).text(root.path), event_type)
+    return _of_type(read_table(spark, folder, ARCHIVE), event_type)
 
 
 def recent_file_names(
-    files: DataFrame, as_of: date | None = None, days: int = RECENT_DAYS
+    spark: SparkSession, folder: str, as_of: date | None = None, days: int = RECENT_DAYS
 ) -> list[str]:
-    """The names of the hourly files of the whole days before ``as_of``.
+    """The names of the hourly files of the whole days before ``as_of``, landed or not.
 
-    ``as_of`` defaults to the latest date among the valid names in ``files.file_name``.
+    ``as_of`` defaults to the latest date among the archive's valid names.
     """
     if as_of is None:
-        names = files.select("file_name").distinct()
+        root = Location(spark, f"{folder}/{ARCHIVE}")
+        if root.exists():
+            listing = spark.read.options(**_HOURLY_FILES).load(root.path, "binaryFile")
+            names = listing.select("_metadata.file_name")
+        else:
+            names = read_table(spark, folder, ARCHIVE).select("file_name").distinct()
         as_of = names.agg(epoch_day(F.max(archive_hour(F.col("file_name"))))).first()[0]
     if as_of is None:
         return []
@@ -45,46 +70,53 @@ def read_recent_events(
 ) -> DataFrame:
     """The events of one type in the files named for the ``days`` before ``as_of``.
 
-    They come from the ``YYYY-MM-DD-H.json.gz`` files in ``folder/archive_events`` if that exists,
-    else from the table. Only files in range are opened, and missing hours are skipped. So is a
-    broken line, unless ``strict`` makes it an error.
+    Only files in range are opened, and missing hours are skipped. So is a broken line, unless
+    ``strict`` makes it an error.
     """
     root = Location(spark, f"{folder}/{ARCHIVE}")
+    names = recent_file_names(spark, folder, as_of, days)
     if not root.exists():
-        events = read_table(spark, folder, ARCHIVE)
-        in_range = F.col("file_name").isin(recent_file_names(events, as_of, days))
-        return events.where(in_range & (F.col("type") == event_type))
-    landed = set(root.find(_HOURLY_FILES))
-    listing = literal_rows(spark, [(name,) for name in landed], "file_name STRING")
-    names = landed.intersection(recent_file_names(listing, as_of, days))
-    if not names:
+        return read_events(spark, folder, event_type).where(F.col("file_name").isin(names))
+    landed = root.find("{" + ",".join(names) + "}") if names else []
+    if not landed:
         return literal_rows(spark, [], TABLES[ARCHIVE])
-    lines = spark.read.text([f"{root.path}/{name}" for name in sorted(names)])
-    return _parse_lines(lines, event_type, strict)
+    lines = spark.read.options(**_HOURLY_FILES).text([f"{root.path}/{name}" for name in landed])
+    return _events(lines, event_type, strict)
 
 
 def stream_events(spark: SparkSession, folder: str, event_type: str) -> DataFrame:
-    """Follow the events of one type in the hourly files if there are such, else in the table."""
+    """Follow the events of one type as files land."""
     root = Location(spark, f"{folder}/{ARCHIVE}")
     if not root.exists():
-        return stream_table(spark, folder, ARCHIVE).where(F.col("type") == event_type)
-    reader = spark.readStream.options(pathGlobFilter=_HOURLY_FILES, **FILE_STREAM_OPTIONS)
-    return _parse_lines(reader.text(root.path), event_type, strict=False)
+        return _of_type(stream_table(spark, folder, ARCHIVE), event_type)
+    reader = spark.readStream.options(**_HOURLY_FILES, **FILE_STREAM_OPTIONS)
+    return _events(reader.text(root.path), event_type)
 
 
-def _parse_lines(lines: DataFrame, event_type: str, strict: bool) -> DataFrame:
-    """Spark's JSON reader would not notice a broken line that the type filter rules out."""
+def _events(lines: DataFrame, event_type: str | None, strict: bool = False) -> DataFrame:
+    line = F.col("value")
+    if event_type and not strict:
+        # Most lines can be ruled out unparsed: they neither name the type nor could escape it.
+        lines = lines.where(line.contains(event_type) | line.contains("\\u"))
+    events = _parse(lines, strict).where(F.col("broken_line").isNull()).drop("broken_line")
+    return _of_type(events, event_type)
+
+
+def _of_type(events: DataFrame, event_type: str | None) -> DataFrame:
+    return events.where(F.col("type") == event_type) if event_type else events
+
+
+def _parse(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Spark's JSON reader would not notice a broken line that a later filter rules out."""
     line, file_name = F.col("value"), F.col("_metadata.file_name")
     event = json_object(line, EVENT)
     if strict:
-        event = F.coalesce(event, F.raise_error(F.concat(F.lit("Broken line in "), file_name)))
-        lines = lines.where(F.trim(line) != "")
-    else:
-        # Most lines can be ruled out unparsed: they neither name the type nor could escape it.
-        lines = lines.where(line.contains(event_type) | line.contains("\\u"))
-    return (
-        lines.select(file_name, once(event).alias("event"))
-        .select("file_name", *typed_fields(F.col("event"), EVENT))
-        .where(F.col("type") == event_type)
-        .select(TABLES[ARCHIVE].names)
+        problem = F.raise_error(F.concat(F.lit("Broken line in "), file_name))
+        event = F.coalesce(event, F.when(line.rlike(r"\S"), problem))
+    parsed = lines.select(line, file_name, once(event).alias("event")).select(
+        "file_name",
+        *typed_fields(F.col("event"), EVENT),
+        field_text(line, "payload").alias("payload"),
+        F.when(F.col("event").isNull(), line).alias("broken_line"),
     )
+    return parsed.select(*TABLES[ARCHIVE].names, "broken_line")

@@ -1,5 +1,7 @@
 """JSON Lines folders as typed external tables, for use from SQL."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,14 @@ def register_table(spark: SparkSession, name: str, schema: StructType, folder: s
     return spark.table(name)
 
 
+def refresh_tables_at(spark: SparkSession, folder: str) -> None:
+    """Make the current database's tables on ``folder`` forget the files that they have listed."""
+    place = f"\nLocation: {Location(spark, folder).absolute()}\n"
+    for table in spark.sql("SHOW TABLE EXTENDED LIKE '*'").collect():
+        if place in unquote(table.information).replace(":///", ":/"):
+            spark.catalog.refreshTable(f"`{table.tableName}`")
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Forget an external table, if it exists. Its files stay."""
     if spark.catalog.tableExists(name):

@@ -43,21 +43,22 @@ class Location:
         uri, settings = self._files.getUri(), self._files.getConf()
         self._hadoop("FileContext").getFileContext(uri, settings).rename(draft, self._path, options)
 
+    def move_to(self, target: "Location") -> None:
+        """Give the folder another name, which must be free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 class OwnFolder(Location):
-    """A uniquely named folder of this run: the only kind that the library moves or removes."""
+    """A uniquely named folder of this run: the only kind that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
-    def move_to(self, target: Location) -> None:
-        """Give the folder its final name, which must be free."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self.path} to {target.path}")
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)

@@ -76,6 +76,7 @@ TABLES = {
         actor_id=_LONG,
         repo=_record(name=_TEXT),
         created_at=_TEXT,
+        payload=_TEXT,
     ),
     "pretrained_vectors": _record(tag=_TEXT, vector=ArrayType(DoubleType())),
     "stop_tags": _record(tag=_TEXT),

@@ -5,19 +5,22 @@ marked it complete. Nothing is overwritten in place, so a stop midway leaves the
 readable, and a job may read the very table that it is replacing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tagtide.functions.json_fields import WRITE_NULLS
 from tagtide.sources.files import Location, OwnFolder
+from tagtide.sources.ranges import covering_ranges, touches
 from tagtide.sources.scratch import literal_rows
 
 BATCHES_PER_MERGE = 8
 
+# A lookup by key reads whole Parquet pages.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class Version(NamedTuple):
     """One complete folder, which stands for the writes numbered ``first`` to ``last``."""
@@ -30,13 +33,10 @@ class Version(NamedTuple):
 class StoredTable:
     """The numbered folders of one output."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
-        self._format = file_format
         self._written: dict[str, OwnFolder] = {}
 
     def versions(self) -> list[Version]:
@@ -62,14 +62,14 @@ class StoredTable:
     def _commit(self, writer: DataFrameWriter, first: int, last: int) -> str:
         folder = OwnFolder(self.spark, self._root.path, f"v{first:08d}-{last:08d}")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.format(self._format).options(**WRITE_NULLS).save(folder.path)
+        writer.parquet(folder.path)
         self._written[folder.path] = folder
         return folder.path
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.format(self._format).schema(schema).load(list(paths))
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Snapshot(StoredTable):
@@ -89,37 +89,46 @@ class Snapshot(StoredTable):
             raise FileNotFoundError(f"No complete snapshot in {self._root.path}")
         return versions[-1].path
 
-    def read(self, *partitions: str) -> DataFrame:
-        """The current content, with the named text columns by which it was partitioned."""
-        schema = StructType([*self.schema, *(StructField(p, StringType()) for p in partitions)])
-        return self._scan([self.location()], schema).select(schema.names)
+    def read(self) -> DataFrame:
+        """The current content."""
+        return self._scan([self.location()], self.schema).select(self.schema.names)
 
 
 class DividedTable(StoredTable):
     """A table divided into named parts, such as days, of which each write replaces only its own."""
 
-    def replace_parts(self, rows: DataFrame, part: Column) -> None:
+    def replace_parts(self, rows: DataFrame, part: Column, *subdivided_by: str) -> None:
         """Replace every part that occurs in ``rows``; the files of other parts are not touched."""
         number = self._next_number()
         by_part = rows.withColumn("part", part).hint("rebalance", "part")
-        self._commit(by_part.write.partitionBy("part"), number, number)
+        self._commit(by_part.write.partitionBy("part", *subdivided_by), number, number)
 
-    def read(self, pattern: str = "*") -> DataFrame:
-        """The parts whose names match a glob pattern, each as it was last written."""
+    def parts(self, pattern: str = "*") -> dict[str, str]:
+        """The parts whose names match a glob pattern, each with the folder last written for it."""
         complete = {version.path for version in self.versions()}
         newest = {}
         for found in sorted(self._root.find(f"v*/part={pattern}")):
-            name, part = found.split("/")
-            if f"{self._root.path}/{name}" in complete:
+            version, part = found.split("/part=")
+            if f"{self._root.path}/{version}" in complete:
                 newest[part] = f"{self._root.path}/{found}"
-        return self._scan(list(newest.values()), self.schema)
+        return newest
+
+    def read(self, names: Iterable[str] | None = None, subfolder: str | None = None) -> DataFrame:
+        """The named parts, as far as they exist, or all; of subdivided ones, one ``subfolder``."""
+        parts = self.parts()
+        paths = [parts[name] for name in (parts if names is None else names) if name in parts]
+        if subfolder:
+            present = {f"{self._root.path}/{at}" for at in self._root.find(f"v*/*/{subfolder}")}
+            paths = sorted(present.intersection(f"{path}/{subfolder}" for path in paths))
+        return self._scan(paths, self.schema)
 
 
 class KeyedTable(StoredTable):
     """A table that a stream updates by key. A batch writes only the rows that it changes.
 
     Reading keeps each key's newest row. Folders of equal age are merged from time to time, so
-    their number grows with the logarithm of the number of batches.
+    their number grows with the logarithm of the number of batches. Files are sorted by key, which
+    lets Parquet's own statistics lead a lookup to the few pages that it needs.
     """
 
     def __init__(
@@ -145,7 +154,8 @@ class KeyedTable(StoredTable):
         else:
             self._merge_folders(versions)
             numbered = changes.to(self.schema).withColumn("batch", F.lit(batch_id).cast("long"))
-            path = self._commit(numbered.write, batch_id, batch_id)
+            ordered = numbered.sortWithinPartitions(*self._keys)
+            path = self._commit(ordered.write.options(**_SMALL_PAGES), batch_id, batch_id)
         return self._scan([path], self.schema)
 
     def read(self) -> DataFrame:
@@ -156,14 +166,14 @@ class KeyedTable(StoredTable):
     def matching(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows whose value in one key column occurs in ``wanted``, which holds just it.
 
-        Files outside the range of wanted values are skipped. ``within`` names another condition on
-        key columns to use for that.
+        Only pages near the wanted values are read, which must be integers of the first key column.
+        For any other, ``within`` must be a condition on key columns that narrows the search.
         """
         (key,), versions = wanted.columns, self.versions()
         if not versions:
             return self.read()
         if within is None:
-            within = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+            within = touches(covering_ranges(wanted), key)
         changes = self._changes(versions).where(within).join(wanted, key, "left_semi")
         return self._current(changes, versions)
 
@@ -183,8 +193,8 @@ class KeyedTable(StoredTable):
             for path in set(self._written) - {version.path for version in versions}:
                 self._written.pop(path).remove()
         while group := _mergeable(versions):
-            merged = self._combine(self._changes(group)).sortWithinPartitions(*self._keys)
-            self._commit(merged.write, group[0].first, group[-1].last)
+            merged = self._combine(self._changes(group)).orderBy(*self._keys)
+            self._commit(merged.write.options(**_SMALL_PAGES), group[0].first, group[-1].last)
             versions = self.versions()
 
 

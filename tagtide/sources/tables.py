@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
+from tagtide.sources.published import PublishedTable
 from tagtide.sources.schemas import TABLES
 from tagtide.sources.scratch import literal_rows
-from tagtide.sources.stored import Snapshot
 
 # Tags that name a genre or an audience instead of a technology.
 DEFAULT_STOP_TAGS = (
@@ -37,21 +37,18 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.json(path, schema=schema)
 
 
-def json_snapshot(spark: SparkSession, folder: str, name: str) -> Snapshot:
+def json_snapshot(spark: SparkSession, folder: str, name: str) -> PublishedTable:
     """The JSON Lines snapshot of the named table in ``folder``."""
-    return Snapshot(spark, f"{folder}/{name}", TABLES[name], "json")
+    return PublishedTable(spark, folder, name, TABLES[name])
 
 
 def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """Format and path of ``NAME.parquet``, else ``NAME.jsonl``, else the snapshot ``NAME``."""
-    for file_format, suffix in (("parquet", "parquet"), ("json", "jsonl")):
-        path = f"{folder}/{name}.{suffix}"
+    """Format and path of ``NAME.parquet``, else of the JSON Lines in ``NAME.jsonl`` or ``NAME``."""
+    for file_format, suffix in (("parquet", ".parquet"), ("json", ".jsonl"), ("json", "")):
+        path = f"{folder}/{name}{suffix}"
         if Location(spark, path).exists():
             return file_format, path
-    snapshot = json_snapshot(spark, folder, name)
-    if not snapshot.exists():
-        raise FileNotFoundError(f"{folder} holds no table named {name}")
-    return "json", snapshot.location()
+    raise FileNotFoundError(f"{folder} holds no table named {name}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,7 +70,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow ``NAME.parquet`` as a stream, picking up each of its files once as it lands."""
+    """Follow a table as a stream, picking up each of its files once as it lands."""
+    file_format, path = locate_table(spark, folder, name)
     reader = spark.readStream.schema(TABLES[name]).options(**FILE_STREAM_OPTIONS)
     # Written as a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.load(f"{folder}/{{{path.rpartition('/')[2]}}}", file_format)

@@ -1,4 +1,4 @@
-"""Topics of keyless messages: on a Kafka broker, or in a folder that stands for one."""
+"""Topics of keyless messages: on a Kafka broker, or passed through a folder."""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -23,7 +23,7 @@ class Topic(Protocol):
         """Append the binary ``value`` column of one batch of a stream."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """Stream ``(msg_partition, msg_offset, appended_at, value)`` from the earliest message."""
+        """Stream the binary ``value`` of each message, from the earliest one."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder with one publisher. Each batch appears whole and once; each file is a partition."""
+    """A folder with one publisher. Each batch appears whole and once."""
 
     path: str
 
@@ -67,12 +67,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """Follow the published batches."""
-        return follow_batches(spark, self.path, "value BINARY").select(
-            F.xxhash64("_metadata.file_name").alias("msg_partition"),
-            F.col("_metadata.row_index").alias("msg_offset"),
-            F.col("_metadata.file_modification_time").alias("appended_at"),
-            "value",
-        )
+        return follow_batches(spark, self.path, "value BINARY")
 
 
 def broker_topic(spark: SparkSession) -> KafkaTopic | None:

@@ -1,17 +1,17 @@
 """What all streaming jobs share: starting, stopping, sinks and removing repeats."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide.functions.json_fields import WRITE_NULLS
 from tagtide.sources.stored import KeyedTable
 
 INTERVAL = "10 seconds"
-REPEAT_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -67,15 +67,23 @@ def update_table(
     return StreamJob([start(writer, folder, name, every)], table.read)
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str], forgetful: bool = False) -> DataFrame:
+def drop_repeats(
+    rows: DataFrame, keys: Sequence[str], watermark: tuple[str, str] | None = None
+) -> DataFrame:
     """Let one row per key through over the whole life of a stream, restarts included.
 
-    If ``forgetful``, a key is remembered only as long as the watermark of ``rows`` demands.
-    Streaming deduplication does not combine rows before its shuffle, so a first, salted step deals
-    the copies of a hot key out over many tasks and passes on only one per salt.
+    The state is one row per key. Given a ``watermark``, a time column and a delay, a key is
+    remembered only that long. Streaming deduplication does not combine rows before its shuffle, so
+    each task first thins out the copies of a hot key, which takes no state.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % REPEAT_SALTS)
-    for step_keys in ([*keys, "_salt"], [*keys]):
-        drop = salted.dropDuplicatesWithinWatermark if forgetful else salted.dropDuplicates
-        salted = drop(step_keys)
-    return salted.drop("_salt")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    if watermark:
+        return thinned.withWatermark(*watermark).dropDuplicatesWithinWatermark(list(keys))
+    return thinned.dropDuplicates(list(keys))

@@ -1,27 +1,37 @@
-"""Replaying a recorded table through a streaming job, with a stop and a restart on the way."""
+"""Working off a backlog through a streaming job, with a stop and a restart on the way."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.sources.scratch import cached
 from tagtide.sources.topics import deliver_batch, follow_batches
-from tagtide.streaming.jobs import StreamJob
+from tagtide.streaming.jobs import StreamJob, start
 
 
-def replay_with_restart(
-    recorded: DataFrame, clock: str, folder: str, job: Callable[[DataFrame], StreamJob]
+def run_with_restart(
+    arriving: DataFrame, clock: str, folder: str, job: Callable[[DataFrame], StreamJob]
 ) -> DataFrame:
-    """Deliver all recorded rows to ``job`` in two parts and return what it has stored.
+    """Hand ``job`` what a stream has received since the last call, and return all that it stored.
 
     The job gets the first half of the time span in the ``clock`` column and stops. It is then
-    started again, from its checkpoint in ``folder``, for the rest.
+    started again, from its checkpoint in ``folder``, for the rest. The halves pass through an inbox
+    under numbers that follow from the stream's own checkpoint, so each row is handed over once.
     """
-    spark, instant = recorded.sparkSession, F.unix_micros(clock)
-    midway = recorded.agg((F.min(instant) + F.max(instant)) / 2).first()[0]
-    is_early = F.coalesce(instant <= midway, F.lit(False))
     inbox = f"{folder}/inbox"
-    for number, part in enumerate((is_early, ~is_early)):
-        deliver_batch(recorded.where(part), inbox, number)
-        finished = job(follow_batches(spark, inbox, recorded.schema)).wait()
-    return finished.read()
+
+    def work_off() -> StreamJob:
+        return job(follow_batches(arriving.sparkSession, inbox, arriving.schema)).wait()
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            instant = F.unix_micros(clock)
+            midway = rows.agg((F.min(instant) + F.max(instant)) / 2).first()[0]
+            is_early = F.coalesce(instant <= midway, F.lit(False))
+            deliver_batch(rows.where(is_early), inbox, 2 * batch_id)
+            work_off()
+            deliver_batch(rows.where(~is_early), inbox, 2 * batch_id + 1)
+
+    start(arriving.writeStream.foreachBatch(hand_over), folder, "inbox", None).awaitTermination()
+    return work_off().read()

@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import HOUR
 from tagtide.operators.stars import dated_stars, join_waves, star_events, timed_stars, wave_pieces
+from tagtide.sources.ranges import covering_ranges, touches
 from tagtide.sources.scratch import cached
 from tagtide.sources.stored import CounterTable
-from tagtide.streaming.jobs import INTERVAL, StreamJob, drop_repeats, start
+from tagtide.streaming.jobs import INTERVAL, StreamJob, append_json, drop_repeats, start
 
 _DAILY = "day DATE, repo STRING, stars BIGINT"
 _WAVES = "repo STRING, first_star BIGINT, last_star BIGINT, stars BIGINT"
-_WAVE_KEYS = ["repo", "first_star", "last_star"]
+_WAVE_KEYS = ["last_star", "first_star", "repo"]
 
 
 def daily_repo_stars(events: DataFrame, folder: str, every: str | None = INTERVAL) -> StreamJob:
-    """Keep each repository's stars per UTC day, counting a redelivered event once."""
+    """Keep each repository's stars per UTC day, counting a redelivered event once.
+
+    A star without an id cannot be told from its copies, so it goes to ``quarantine`` uncounted.
+    """
     table = CounterTable(events.sparkSession, f"{folder}/repo_stars", _DAILY, ["day", "repo"])
 
     def update(stars: DataFrame, batch_id: int) -> None:
         table.apply(stars.groupBy("day", "repo").agg(F.count("*").alias("stars")), batch_id)
 
-    keys = ["day", "repo", "event_id"]
-    unseen = drop_repeats(dated_stars(star_events(events, "event_id")).select(keys), keys)
+    keys, has_id = ["day", "repo", "event_id"], F.col("event_id").isNotNull()
+    stars = star_events(events, "event_id", "file_name")
+    quarantine = append_json(stars.where(~has_id), folder, "quarantine", every)
+    unseen = drop_repeats(dated_stars(stars.where(has_id)).select(keys), keys)
     query = start(unseen.writeStream.foreachBatch(update), folder, "repo_stars", every)
-    return StreamJob([query], table.read)
+    return StreamJob([query], table.read).alongside(quarantine)
 
 
 def star_waves(
@@ -40,8 +46,9 @@ def star_waves(
 
     def update(timed: DataFrame, batch_id: int) -> None:
         with cached(wave_pieces(timed, gap)) as pieces:
-            since, until = pieces.agg(F.min("first_star") - gap, F.max("last_star") + gap).first()
-            in_reach = (F.col("last_star") >= since) & (F.col("first_star") <= until)
+            times = covering_ranges(pieces.select(F.explode(F.array("first_star", "last_star"))))
+            periods = [(since - gap, until + gap) for since, until in times]
+            in_reach = touches(periods, "first_star", "last_star")
             before = table.matching(pieces.select("repo"), in_reach)
             after = join_waves(pieces.unionByName(before), gap)
             changes = after.unionByName(before.withColumn("stars", -F.col("stars")))

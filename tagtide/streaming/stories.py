@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import DAY, HOUR, period_start
 from tagtide.operators.crosslinks import mentions
 from tagtide.operators.stories import decode_messages, encode_messages, newest_ids
+from tagtide.sources.ranges import covering_ranges, touches
 from tagtide.sources.schemas import MESSAGE
 from tagtide.sources.scratch import cached
 from tagtide.sources.stored import KeyedTable
@@ -45,12 +46,12 @@ def publish_new_stories(
 
     def publish(unseen: DataFrame, batch_id: int) -> None:
         with cached(unseen.select("id")) as ids:
-            span = ids.agg(F.min("id"), F.max("id")).first()
-            items = read_items().where(F.col("id").between(*span)).join(ids, "id", "left_semi")
+            nearby = read_items().where(touches(covering_ranges(ids), "id"))
+            items = nearby.join(ids, "id", "left_semi")
             topic.publish(sent.apply(encode_messages(items), batch_id), batch_id)
 
-    listed = newest_ids(polls.withWatermark("polled_at", remember) if remember else polls)
-    writer = drop_repeats(listed, ["id"], bool(remember)).writeStream.foreachBatch(publish)
+    watermark = ("polled_at", remember) if remember else None
+    writer = drop_repeats(newest_ids(polls), ["id"], watermark).writeStream.foreachBatch(publish)
     return StreamJob([start(writer, folder, "publish", every)], sent.read)
 
 

@@ -1,19 +1,19 @@
-"""Tag counts that follow the crawl, including edits to articles seen before."""
+"""Tag counts that stay current as articles arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.articles import article_versions, latest_versions
-from tagtide.operators.tags import MIN_TAGS, with_clean_tags
+from tagtide.functions.times import utc_seconds
+from tagtide.operators.articles import SEEN, article_versions, latest_versions
+from tagtide.operators.ranking import ranked_list, top_n_per_key
+from tagtide.operators.skipgram import MIN_COUNT
+from tagtide.operators.tags import MIN_TAGS, corpus_of, occurrences, with_clean_tags
 from tagtide.sources.scratch import cached
 from tagtide.sources.stored import CounterTable, KeyedTable
 from tagtide.streaming.jobs import INTERVAL, StreamJob, start
 
-_COUNTED_VERSIONS = """
-    id BIGINT,
-    seen STRUCT<fetched_at: TIMESTAMP, crawl_id: BIGINT, page: BIGINT, position: INT>,
-    tags ARRAY<STRING>
-"""
+_BEGINNINGS = "tag STRING, count BIGINT, earliest ARRAY<BIGINT>"
+_COUNTED_VERSIONS = f"id BIGINT, seen {SEEN}, tags ARRAY<STRING>"
 
 
 def tag_counts(
@@ -44,6 +44,46 @@ def tag_counts(
     return StreamJob([query], counts.read)
 
 
+def established_tags(
+    articles: DataFrame, stop_tags: DataFrame, folder: str, every: str | None = INTERVAL
+) -> StreamJob:
+    """Keep when each tag was first seen, and when it had occurred often enough to get a vector.
+
+    A batch stores only its own counts and earliest times per tag. Those of any number of batches
+    combine in any order, so it reads no earlier state and an old article may arrive at any time.
+    """
+    table = _Beginnings(articles.sparkSession, f"{folder}/tag_beginnings", _BEGINNINGS, ["tag"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.select("tags", utc_seconds(F.col("published_at")).alias("second")).dropna()
+        with cached(occurrences(corpus_of(timed, stop_tags), "second")) as seen:
+            first_few = top_n_per_key(seen, "tag", ["second"], MIN_COUNT)
+            earliest = first_few.groupBy("tag").agg(ranked_list("second").alias("earliest"))
+            table.apply(seen.groupBy("tag").count().join(earliest, "tag"), batch_id)
+
+    def read() -> DataFrame:
+        first, last = (F.timestamp_seconds(F.get("earliest", at)) for at in (0, MIN_COUNT - 1))
+        established = table.read().where(F.col("count") >= MIN_COUNT)
+        return established.select(
+            "tag", "count", first.alias("first_seen"), last.alias("established_at")
+        )
+
+    writer = articles.select("tags", "published_at").writeStream.foreachBatch(update)
+    return StreamJob([start(writer, folder, "tag_beginnings", every)], read)
+
+
+class _Beginnings(KeyedTable):
+    """Counts add up over the batches, and of their times the earliest few remain."""
+
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        times = F.sort_array(F.flatten(F.collect_list("earliest")))
+        return changes.groupBy("tag").agg(
+            F.sum("count").alias("count"),
+            F.slice(times, 1, MIN_COUNT).alias("earliest"),
+            F.max("batch").alias("batch"),
+        )
+
+
 def _count_changes(newer: DataFrame) -> DataFrame:
     signed = F.create_map(F.lit(1), "tags", F.lit(-1), "old_tags")
     return (

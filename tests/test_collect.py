@@ -10,7 +10,7 @@ import pytest
 from tagtide import plans
 from tagtide.operators.articles import crawled_articles
 from tagtide.operators.audits import schema_profile
-from tagtide.operators.stories import listed_stories
+from tagtide.operators.stories import decode_messages, listed_stories
 from tagtide.operators.tags import corpus_of
 from tests.support import at, iso, table, tuples, write_tables
 
@@ -52,6 +52,24 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(spark):
     ]
 
 
+def test_objects_are_read_alike_whatever_else_their_array_holds(spark):
+    ids = {
+        '[{"id":1},5,{"id":2,"user":{"a":1,"a":2}}]': [1, 2],
+        '[{"id":7.0}]': [None],
+        '[{"id":7.0},5,{"id":7e0},{"id":8,"id":9}]': [None, None, 9],
+        '["{\\"id\\":3}",[{"id":4}],null,true,{"id":5}]': [5],
+        '[{"id":1}],[{"id":2}]]': [],
+    }
+    for body, wanted in ids.items():
+        assert tuples(crawled_articles(pages(spark, body)).select("id")) == [(n,) for n in wanted]
+
+
+def test_a_message_must_be_one_object_and_nothing_more(spark):
+    texts = ['{"id":1},{"id":2}]', '{"id":1},null]', '{"id":1}]', '{"id":1},{"id":2}', '{"id":1} x']
+    messages = table(spark, "story_messages", [(0, 0, at(0), text.encode()) for text in texts])
+    assert tuples(decode_messages(messages).select("id")) == [(None,)] * 5
+
+
 def test_defaults_apply_to_absent_keys_and_not_to_nulls(spark):
     payloads = ['{"id":1}', '{"id":2,"score":null,"url":null}', "null", "{}", '{"id":0,"id":5}']
     items = table(spark, "story_items", enumerate(payloads))
@@ -87,7 +105,7 @@ def test_a_snapshot_is_utf8_json_lines_with_nulls_and_survives_a_rerun(spark, tm
     with caplog.at_level(logging.INFO, "tagtide"):
         plans.collect_articles(spark, folder, str(tmp_path))
     assert "Kept 1 articles" in caplog.text
-    (file,) = tmp_path.glob("articles/*/part-*.json")
+    (file,) = tmp_path.glob("articles/part-*.json")
     assert file.read_text(encoding="utf-8") == (
         '{"id":null,"title":"é😀","tags":null,"reactions":null,"comments":null,'
         '"published_at":null,"url":null}\n'

@@ -67,7 +67,7 @@ def test_the_batch_runs_again_from_the_command_line(spark, small, tmp_path, caps
     sizes = {row["output"]: row["n_rows"] for row in manifest}
     for source in ("articles", "stories", "stars"):
         assert spark.table(f"tagtide_{source}").count() == sizes[source]
-    delivered = spark.read.json(str(max(output.glob("top_tags/v*")))).select("tag", "cnt")
+    delivered = spark.read.json(str(output / "top_tags")).select("tag", "cnt")
     assert tuples(delivered) == tuples(plans.top_tags(spark, str(output)))
     document = json.loads((output / "report.json").read_text())
     assert all(len(entries) == sizes[section] for section, entries in document.items())

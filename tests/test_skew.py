@@ -7,9 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide import plans
-from tagtide.operators import cooccurrence, costars, skew, stacks, tags
+from tagtide.operators import cooccurrence, costars, overlaps, related_articles, skew, stacks, tags
 from tagtide.sources.scratch import literal_rows
-from tests.support import assert_same_rows, corpus_from, expected, records, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    corpus_from,
+    expected,
+    measured_stages,
+    records,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -19,6 +27,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "SHORT_LIST", 3)
     monkeypatch.setattr(stacks, "MAX_DIRECT_LENGTH", 3)
     monkeypatch.setattr(costars, "PROLIFIC_STARS", 3)
+    monkeypatch.setattr(overlaps, "SETS_PER_BLOCK", 70)
+    monkeypatch.setattr(related_articles, "MAX_SHORT_TAGS", 3)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -41,6 +51,7 @@ def as_if_large(spark, monkeypatch):
         "frequent_tag_stacks",
         "tag_families",
         "co_starred_repos",
+        "related_articles",
         "story_repo_star_lift",
         "articles_shared_as_stories",
         "late_message_audit",
@@ -75,12 +86,11 @@ def test_highest_before_carries_over_many_levels_of_blocks(spark, monkeypatch):
     assert tuples(found) == list(zip(positions, [None, *accumulate(values, max)]))
 
 
-@pytest.mark.parametrize("mask_bits", [1, 2, 63])
-def test_co_stars_stay_exact_with_bots(spark, tmp_path, as_if_large, monkeypatch, mask_bits):
+@pytest.mark.parametrize("bots", [1, 4, 110])
+def test_co_stars_stay_exact_with_bots(spark, tmp_path, as_if_large, monkeypatch, bots):
     monkeypatch.setattr(costars, "PROLIFIC_STARS", 50)
-    monkeypatch.setattr(costars, "MASK_BITS", mask_bits)
     draw = random.Random(4)
-    stars = [(bot, repo) for bot in (-1, -2, -3, -4) for repo in draw.sample(range(300), 200)]
+    stars = [(~bot, repo) for bot in range(bots) for repo in draw.sample(range(300), 200)]
     stars += [(draw.randrange(60), draw.randrange(300)) for _ in range(400)]
     events = [(1, "file", "WatchEvent", actor, {"name": f"r{repo}"}) for actor, repo in stars]
     folder = write_tables(tmp_path, archive_events=events)
@@ -88,6 +98,26 @@ def test_co_stars_stay_exact_with_bots(spark, tmp_path, as_if_large, monkeypatch
     assert_same_rows(found, expected(folder, "co_starred_repos"))
 
 
+def test_many_prolific_accounts_are_never_paired_up(spark):
+    events = spark.range(120 * 1200).where("hash(id) % 2 = 0").selectExpr(
+        "'WatchEvent' AS type",
+        "id % 120 AS actor_id",
+        "struct(string(id DIV 120) AS name) AS repo",
+        "'' AS created_at",
+    )
+    with measured_stages(spark) as totals:
+        assert len(records(costars.co_starred(events))) == 6 * 1200
+    # Pairing up these 72,000 stars would give 21 million rows.
+    assert totals["shuffled"] < 5 * 72_000
+
+
+def test_a_tag_list_on_most_articles_takes_linear_work(spark):
+    corpus = spark.range(30_000).selectExpr("id", "array('a', 'b', string(id DIV 2)) AS clean_tags")
+    with measured_stages(spark) as totals:
+        found = related_articles.related(corpus).toArrow()
+    assert found.num_rows == 6 * 30_000 and totals["shuffled"] < 40 * 30_000
+
+
 def test_two_accounts_that_star_everything_take_linear_work(spark):
     events = spark.range(100_000).selectExpr(
         "'WatchEvent' AS type",

@@ -5,14 +5,16 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tagtide import plans
-from tagtide.sources import stored
+from tagtide.plans.history import read_history
+from tagtide.sources import ranges, stored
 from tagtide.sources.catalog import drop_table, register_table
-from tagtide.sources.schemas import ARTICLE, STAR, STORY
-from tagtide.sources.scratch import literal_rows, materialize, pin, shared_folder
+from tagtide.sources.schemas import STAR, STORY
+from tagtide.sources.scratch import literal_rows, materialize, pin, release, shared_folder
 from tagtide.sources.stored import CounterTable, DividedTable, KeyedTable, Snapshot
-from tagtide.sources.tables import read_jsonl, read_table
+from tagtide.sources.tables import json_snapshot, read_jsonl, read_table
 from tests.support import assert_same_rows, iso, land, records, tuples, write_tables
 
 COUNTS = "key STRING, n BIGINT"
@@ -24,7 +26,7 @@ def files_in(folder):
 
 def test_a_failed_write_leaves_the_earlier_snapshot_and_foreign_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    snapshot = Snapshot(spark, str(tmp_path), "id BIGINT", "json")
+    snapshot = Snapshot(spark, str(tmp_path), "id BIGINT")
     assert snapshot.replace(spark.range(3)) == 3
     with pytest.raises(SparkRuntimeException, match="stop here"):
         snapshot.replace(spark.range(99).selectExpr("IF(id < 98, id, raise_error('stop here')) id"))
@@ -54,7 +56,8 @@ def test_keyed_tables_merge_their_folders_and_ignore_replays(
         table.apply(changes(batch), batch)
     assert tuples(table.apply(changes(0), 9)) == tuples(changes(9))
     assert tuples(table.read()) == wanted
-    assert tuples(table.matching(literal_rows(spark, [("a",)], "key STRING"))) == wanted[:1]
+    only_a = literal_rows(spark, [("a",)], "key STRING")
+    assert tuples(table.matching(only_a, within=F.col("key") < "c")) == wanted[:1]
     assert [version[:2] for version in table.versions()] == [(0, 7), (8, 8), (9, 9)]
     assert not list(tmp_path.glob("v00000002-*"))
     assert of_an_earlier_run.items() <= files_in(tmp_path).items()
@@ -71,19 +74,73 @@ def test_changes_may_be_computed_from_the_folders_that_get_merged(spark, tmp_pat
     assert tuples(table.read()) == [("a", 512)]
 
 
-@pytest.mark.parametrize(
-    ("job", "name", "schema"),
-    [("upsert_articles", "article_history", ARTICLE), ("upsert_stories", "story_history", STORY)],
-)
-def test_merging_again_alters_no_stored_value(spark, awkward, tmp_path, job, name, schema):
-    history = Snapshot(spark, f"{tmp_path}/{name}", schema)
-    first = tuples(getattr(plans, job)(spark, awkward, str(tmp_path)).drop("change"))
-    assert tuples(history.read()) == first
-    second = getattr(plans, job)(spark, awkward, str(tmp_path))
-    assert tuples(history.read()) == first
+@pytest.mark.parametrize("source", ["articles", "stories"])
+def test_merging_again_alters_no_stored_value(spark, awkward, tmp_path, source):
+    merge, output = getattr(plans, f"upsert_{source}"), str(tmp_path)
+    first = tuples(merge(spark, awkward, output).drop("change"))
+    assert tuples(read_history(spark, output, source)) == first
+    second = merge(spark, awkward, output)
+    assert tuples(read_history(spark, output, source)) == first
     assert {row["change"] for row in records(second)} == {"kept", "replaced"}
 
 
+def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, tmp_path):
+    def merge(name, *items):
+        stories = [(n, "old") for n in [*range(0, 50_000, 10), 10**6, None]]
+        folder = write_tables(tmp_path / name, stories=stories, story_items=items)
+        return plans.upsert_stories(spark, folder, str(tmp_path / "out"))
+
+    merge("monday", (40_000, '{"title":"monday"}'))
+    before = files_in(tmp_path / "out")
+    items = {20: '{"title":"new"}', 21: '{"url":""}', 10**6: '{"deleted":true}'}
+    merged = merge("tuesday", *items.items())
+    after = files_in(tmp_path / "out")
+    assert before.items() <= after.items()
+    assert len({path.parts[-3] for path in after.keys() - before if path.suffix == ".parquet"}) == 2
+    assert merged.count() == 5002
+    changed = merged.where("NOT title <=> 'old' OR change != 'kept'").select("id", "change")
+    assert tuples(changed) == [(20, "replaced"), (21, "inserted"), (40_000, "kept")]
+
+
+def test_a_published_folder_holds_exactly_the_current_snapshot(spark, small, tmp_path):
+    output = tmp_path / "an output"
+    json_snapshot(spark, str(output), "stars").replace(literal_rows(spark, [("old",)], STAR))
+    spark.sql(f"CREATE TABLE my_stars (type STRING) USING json LOCATION '{output}/stars'")
+    assert tuples(spark.table("my_stars")) == [("old",)]
+    first, second = (tuples(plans.publish_snapshots(spark, small, str(output))) for _ in range(2))
+    assert first == second
+    for source, _, rows_after, *_ in first:
+        assert spark.read.json(str(output / source)).count() == rows_after
+        files = (output / source).glob("*.json")
+        assert sum(file.read_bytes().count(b"\n") for file in files) == rows_after
+    assert tuples(spark.table("my_stars").groupBy("type").count()) == [("WatchEvent", first[1][2])]
+
+
+def test_publishing_survives_a_failure_and_spares_a_foreign_folder(spark, tmp_path):
+    snapshot = json_snapshot(spark, str(tmp_path), "stars")
+    snapshot.replace(literal_rows(spark, [("old",)], STAR))
+    with pytest.raises(SparkRuntimeException, match="stop here"):
+        snapshot.replace(snapshot.read().withColumn("repo", F.raise_error("stop here")))
+    assert snapshot.replace(snapshot.read().union(snapshot.read())) == 2
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_retired", "stars"]
+    (tmp_path / "stories").mkdir()
+    (tmp_path / "stories" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="no published table"):
+        json_snapshot(spark, str(tmp_path), "stories").replace(literal_rows(spark, [], STORY))
+    assert (tmp_path / "stories" / "notes.txt").read_text() == "keep me"
+
+
+def test_ranges_cover_all_values_and_skip_the_widest_gaps(spark, monkeypatch):
+    def covering(values):
+        return ranges.covering_ranges(literal_rows(spark, [(v,) for v in values], "id BIGINT"))
+
+    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
+    monkeypatch.setattr(ranges, "MAX_CELLS", 50)
+    assert covering([]) == covering([None]) == []
+    values = [-(2**63), *range(0, 10**6, 1000), 2**63 - 1]
+    assert covering(values) == [(-(2**63),) * 2, (0, 999_000), (2**63 - 1,) * 2]
+
+
 def test_article_history_grows_and_objects_without_id_are_set_aside(spark, tmp_path):
     def crawl(name, *articles):
         pages = [(1, 1, 0, json.dumps(articles))]
@@ -109,7 +166,7 @@ def test_a_refresh_replaces_only_the_delivered_days(spark, tmp_path):
             (date(2024, 6, 25), "new", 1, "archive"),
         ]
     assert before.items() <= files_in(output).items()
-    skipped = DividedTable(spark, f"{output}/star_history", STAR).read("skipped-*")
+    skipped = DividedTable(spark, f"{output}/star_history", STAR).read(["skipped-stored"])
     assert tuples(skipped) == [("WatchEvent", "x", None)]
 
 
@@ -158,6 +215,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(9)).inputFiles())
 
 
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine, before = spark.read.parquet(str(tmp_path / "mine")), files_in(shared_folder(spark))
+    release(mine, materialize(mine))
+    assert mine.count() == 3 and files_in(shared_folder(spark)).keys() <= before.keys()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

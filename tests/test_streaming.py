@@ -16,6 +16,7 @@ from tagtide.sources.schemas import MESSAGE, TABLES
 from tagtide.sources.stored import KeyedTable
 from tagtide.sources.tables import FILE_STREAM_OPTIONS, read_table, stream_table
 from tagtide.sources.topics import SERVERS_SETTING, FolderTopic, story_topic
+from tagtide.streaming.stars import daily_repo_stars
 from tagtide.streaming.stories import publish_and_land, publish_new_stories
 from tests.support import (
     assert_same_rows,
@@ -24,6 +25,7 @@ from tests.support import (
     iso,
     land,
     load,
+    measured_stages,
     records,
     tuples,
     write_tables,
@@ -39,6 +41,8 @@ FOLLOWS = {
     "stream_repo_stars": "archive_events",
     "stream_star_waves": "stars",
     "stream_new_to_top": "feed_polls",
+    "stream_stories_end_to_end": "feed_polls",
+    "stream_established_tags": "articles",
 }
 
 
@@ -69,13 +73,17 @@ def test_order_restarts_and_replays_do_not_matter(spark, awkward, tmp_path, job)
     assert_same_rows(found, expected(awkward, job))
 
 
-@pytest.mark.parametrize("job", ["stream_star_waves", "stream_tag_trend", "stream_story_upsert"])
+@pytest.mark.parametrize(
+    "job",
+    ["stream_star_waves", "stream_tag_trend", "stream_story_upsert", "stream_established_tags"],
+)
 def test_a_long_run_merges_its_output_and_leaves_no_scratch(
     spark, awkward, tmp_path, monkeypatch, job
 ):
     monkeypatch.setattr(stored, "BATCHES_PER_MERGE", 2)
     monkeypatch.setitem(FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
-    folder = write_tables(tmp_path / "data", stop_tags=load(awkward, "stop_tags"))
+    fixed = {name: load(awkward, name) for name in ("stop_tags", "pretrained_vectors")}
+    folder = write_tables(tmp_path / "data", **fixed)
     for piece in range(6):
         land(folder, FOLLOWS[job], load(awkward, FOLLOWS[job])[piece::6])
     with patch.object(scratch, "shared_folder", side_effect=AssertionError):
@@ -160,6 +168,78 @@ def test_the_running_path_finds_items_that_land_after_its_start(spark, tmp_path)
     assert tuples(job.read()) == [(1, None, 0, None), (2, None, 0, None)]
 
 
+def test_the_whole_path_stops_midway_and_takes_up_later_polls(spark, tmp_path):
+    items = [(story, json.dumps({"id": story})) for story in range(5)]
+    folder, output = write_tables(tmp_path / "data", story_items=items), tmp_path / "out"
+    for polls, landed in (([1, 2], 2), ([3, 4], 4), ([], 4)):
+        land(folder, "feed_polls", [(story, "new", at(story), [story, 1]) for story in polls])
+        result = plans.stream_stories_end_to_end(spark, folder, str(output))
+        assert tuples(result.select("id")) == [(story,) for story in range(1, landed + 1)]
+    batches = sorted(output.glob("topic/batch-*"))[:4]
+    assert [spark.read.parquet(str(batch)).count() for batch in batches] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("name", ["articles", "articles.jsonl"])
+def test_streams_follow_json_lines(spark, awkward, tmp_path, name):
+    for other in ("stop_tags", "pretrained_vectors"):
+        land(tmp_path, other, load(awkward, other))
+    (tmp_path / name).mkdir()
+    for piece in range(2):
+        lines = map(json.dumps, load(awkward, "articles")[piece::2])
+        (tmp_path / name / f"{piece}.jsonl").write_text("\n".join(lines))
+        result = plans.stream_established_tags(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(records(result), expected(awkward, "stream_established_tags"))
+
+
+def test_each_event_is_remembered_once(spark, tmp_path):
+    folder = write_tables(tmp_path / "data")
+    events = [(n % 100, "file", "WatchEvent", 1, {"name": "o/r"}, iso(0)) for n in range(20_000)]
+    for _ in range(3):
+        land(folder, "archive_events", events)
+    with measured_stages(spark) as totals:
+        job = daily_repo_stars(stream_table(spark, folder, "archive_events"), str(tmp_path), None)
+        job.wait()
+    states = [state for query in job.queries for state in query.lastProgress["stateOperators"]]
+    assert [state["numRowsTotal"] for state in states] == [100]
+    assert totals["shuffled"] < 1000
+
+
+def polls_of(keys, turn):
+    return [(turn, "new", at(turn), list(keys))]
+
+
+def pages_of(keys, turn):
+    entries = [{"id": key, "tag_list": ["a", str(turn)]} for key in keys]
+    return [(turn, n, at(turn), json.dumps(entries[n::100])) for n in range(100)]
+
+
+def stars_of(keys, turn):
+    return [("WatchEvent", f"o/{key % 50}", iso(key * 100 + turn)) for key in keys]
+
+
+@pytest.mark.parametrize(
+    "job, rows_of",
+    [
+        ("stream_new_to_top", polls_of),
+        ("stream_tag_trend", pages_of),
+        ("stream_star_waves", stars_of),
+    ],
+)
+def test_one_old_and_one_new_key_do_not_read_the_history_between(spark, tmp_path, job, rows_of):
+    folder = write_tables(tmp_path / "data", **{FOLLOWS[job]: rows_of(range(400_000), 0)})
+    run = partial(getattr(plans, job), spark, folder, str(tmp_path))
+    run()
+    land(folder, FOLLOWS[job], rows_of([5, 500_000], 1))
+    with measured_stages(spark) as totals:
+        run()
+    assert 0 < totals["read"] < 100_000
+
+
+def test_delivery_through_a_broker_needs_a_broker(spark, small):
+    with pytest.raises(RuntimeError, match=SERVERS_SETTING):
+        plans.broker_topic_delivery(spark, small)
+
+
 def test_a_named_broker_gets_keyless_messages_and_is_read_from_its_start(spark):
     """Only the calls into Spark's connector are checked; no broker takes part."""
     spark.conf.set(SERVERS_SETTING, "broker.example:9092")
