@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from tagtide.session import build_session
 from tagtide.sources.report import read_report
 from tagtide.streaming.jobs import INTERVAL
 
+Job = Callable[..., DataFrame]
+
 # How each parameter of a job appears on the command line.
 _OPTIONS = {
     "folder": ("--input", {"required": True, "help": "folder of the input tables"}),
@@ -37,8 +39,18 @@ def look_up(spark: SparkSession, report: str, tag: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the trend jobs."""
+    jobs = [*(getattr(plans, name) for name in plans.__all__), look_up, articles_at]
+    run_one_of(jobs, "tagtide", "Technology trends on Spark.", arguments)
+
+
+def run_one_of(
+    jobs: Sequence[Job], program: str, about: str, arguments: Sequence[str] | None = None
+) -> None:
     """Run the job that the arguments name, then show its result or save it."""
-    options = vars(_parser().parse_args(arguments))
+    parser = argparse.ArgumentParser(prog=program, description=about)
+    _add_commands(parser, jobs)
+    options = vars(parser.parse_args(arguments))
     job, save_to, shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tagtide").setLevel(logging.INFO)
@@ -50,10 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=80)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tagtide", description="Technology trends on Spark.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: Sequence[Job]) -> None:
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in [*(getattr(plans, name) for name in plans.__all__), look_up, articles_at]:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -63,4 +74,3 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], help="Spark's KEY=VALUE")
         command.add_argument("--save", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", type=int, default=40, help="rows to print otherwise")
-    return parser
