@@ -1,89 +1,121 @@
-"""Repositories that the same people star."""
+"""Repositories that the same people star.
+
+What an ordinary account starred is paired up, which gives a bounded number of rows per star. The
+stars of prolific accounts, however many, are listed per repository instead. Their part in an
+overlap is looked up for the pairs that ordinary accounts gave. Any other pair has only them in
+common, so it can reach a list only if it is among the best by prolific accounts alone, and those
+come from tiles. A famous repository's list would be too long, so it is paired through any account.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.overlaps import best_in_tiles, best_of, jaccard
 from tagtide.operators.ranking import top_n_per_key
-from tagtide.operators.skew import known_cool, salted_join
+from tagtide.operators.skew import hot_among, hot_keys, known_cool, salted_join
 from tagtide.operators.stars import star_events
 from tagtide.session import parallelism
-from tagtide.sources.scratch import materialize, materialize_counted, release
+from tagtide.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 PROLIFIC_STARS = 128
+MAX_LISTED_ACCOUNTS = 10_000
 
 
 def co_starred(events: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
     """Per repository, the exact ``n`` others with the highest Jaccard overlap of stargazers."""
-    return best_of(candidate_pairs(events, n, min_shared), n).withColumnRenamed("owner", "repo")
-
-
-def candidate_pairs(events: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """The ``(owner, neighbor, together, jaccard)`` rows among which each list's entries are.
-
-    What an ordinary account starred is paired up, which gives a bounded number of rows per star.
-    Prolific accounts, however many, never become pairs. Their part in an overlap is looked up for
-    the pairs that ordinary accounts gave. Any other pair has only them in common, so it can reach
-    a list only if it is among the best ``n`` by prolific accounts alone, and those come from tiles.
+    stars, counts = _described_stars(events, min_shared)
+    met = _met_through_ordinary(stars)
+    if counts["famous"]:
+        met = met.union(_met_with_famous(stars))
+    pairs = met.groupBy("a", "b").agg(F.count("*").alias("together"))
+    if counts["listed"]:
+        lists = materialize(_prolific_lists(stars))
+        asking = lists.where(F.size("elements") >= min_shared)
+        # Repositories with equal lists differ only in size, so the smallest few will do.
+        offered = materialize(top_n_per_key(asking, "elements", ["size", "owner"], n + 1))
+        by_prolific = best_in_tiles(asking, offered, n, min_shared)
+        candidates = _both_ways(_with_listed(pairs, lists), min_shared).unionByName(by_prolific)
+    else:
+        candidates = _both_ways(pairs, min_shared)
+    return best_of(candidates, n).withColumnRenamed("owner", "repo")
+
+
+def _described_stars(events: DataFrame, min_shared: int) -> tuple[DataFrame, dict]:
+    """Distinct stars as ``(actor_id, is_prolific, is_famous, starred)``, and how many of those by
+    prolific accounts are ``listed`` and ``famous``.
+
+    ``starred`` is what travels with a pair. Repositories whose masks share no bit share no listed
+    account, and the one with the shorter list sorts first.
     """
-    stars = star_events(events, "actor_id").select("repo", "actor_id").dropna().distinct()
-    stars, n_stars = materialize_counted(stars)
+    distinct = star_events(events, "actor_id").select("repo", "actor_id").dropna().distinct()
+    stars, n_stars = materialize_counted(distinct.withColumnRenamed("repo", "owner"))
     accounts = stars.groupBy("actor_id").count()
-    prolific, n_prolific = materialize_counted(accounts.where(F.col("count") > PROLIFIC_STARS))
-    marked = salted_join(stars, prolific, ["actor_id"], "left", known_cool(n_stars))
-    is_prolific = F.col("count").isNotNull()
-    repos = marked.groupBy(F.col("repo").alias("owner")).agg(
+    prolific = materialize(accounts.where(F.col("count") > PROLIFIC_STARS))
+    hot = hot_among(prolific, ["actor_id"], "count")
+    marked = salted_join(stars, prolific, ["actor_id"], "left", hot)
+    marked = marked.withColumn("is_prolific", F.col("count").isNotNull())
+
+    bit = F.call_function("shiftleft", F.col("is_prolific").cast("long"), F.hash("actor_id"))
+    is_famous = F.count_if("is_prolific") > MAX_LISTED_ACCOUNTS
+    starred = F.struct(
+        F.count_if("is_prolific").alias("listed"),
+        "owner",
         F.count("*").alias("size"),
-        F.collect_list(F.when(is_prolific, F.col("actor_id"))).alias("elements"),
+        F.when(is_famous, 0).otherwise(F.bit_or(bit)).alias("mask"),
+    )
+    repos = marked.groupBy("owner").agg(is_famous.alias("is_famous"), starred.alias("starred"))
+    eligible = repos.where(F.col("starred.size") >= min_shared)
+    joined = salted_join(marked, eligible, ["owner"], hot=known_cool(n_stars))
+    described = materialize_measured(
+        joined.select("actor_id", "is_prolific", "is_famous", "starred"),
+        listed=F.count_if(_is_listed()),
+        famous=F.count_if(F.col("is_prolific") & F.col("is_famous")),
     )
-    repos = materialize(repos.where(F.col("size") >= min_shared))
-    ordinary = marked.where(~is_prolific).select("actor_id", F.col("repo").alias("owner"))
-    ordinary = salted_join(ordinary, _summed_up(repos), ["owner"], hot=known_cool(n_stars))
-    pairs = _ordinary_pairs(ordinary)
-    if not n_prolific:
-        return _both_ways(pairs, min_shared)
-
-    pairs = materialize(pairs)
     release(stars, prolific)
-    asking = repos.where(F.size("elements") >= min_shared)
-    # Repositories with the same prolific stargazers differ only in size, so the smallest will do.
-    alike = asking.withColumn("elements", F.sort_array("elements"))
-    offered = materialize(top_n_per_key(alike, "elements", ["size", "owner"], n + 1))
-    by_prolific = best_in_tiles(asking, offered, n, min_shared)
-    return _both_ways(_with_prolific(pairs, repos), min_shared).unionByName(by_prolific)
-
+    return described
 
-def _summed_up(repos: DataFrame) -> DataFrame:
-    """What travels with a pair. Repositories whose masks share no bit share no prolific account."""
 
-    def with_bit(mask: Column, account: Column) -> Column:
-        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(account)))
+def _is_listed() -> Column:
+    return F.col("is_prolific") & ~F.col("is_famous")
 
-    mask = F.aggregate("elements", F.lit(0).cast("long"), with_bit)
-    return repos.select("owner", F.struct("owner", "size", mask.alias("mask")).alias("starred"))
 
-
-def _ordinary_pairs(stars: DataFrame) -> DataFrame:
-    """``(a, b, together)``, from the stars of ordinary accounts, whose lists are short."""
+def _met_through_ordinary(stars: DataFrame) -> DataFrame:
+    """``(a, b)`` once for each ordinary account that starred both."""
     return (
-        stars.repartition(parallelism(stars.sparkSession), "actor_id")
+        stars.where(~F.col("is_prolific"))
+        .repartition(parallelism(stars.sparkSession), "actor_id")
         .groupBy("actor_id")
         .agg(F.collect_list("starred").alias("starred"))
         .select(F.explode("starred").alias("a"), "starred")
         .select("a", F.explode("starred").alias("b"))
-        .where(F.col("a.owner") < F.col("b.owner"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("together"))
+        .where(F.col("a") < F.col("b"))
     )
 
 
-def _with_prolific(pairs: DataFrame, repos: DataFrame) -> DataFrame:
+def _met_with_famous(stars: DataFrame) -> DataFrame:
+    """``(a, b)`` once for each prolific account that starred both, if either is famous."""
+    everything = stars.where("is_prolific").select("actor_id", "is_famous", "starred")
+    famous = everything.where("is_famous").select("actor_id", F.col("starred").alias("famous"))
+    hot = hot_keys(everything, ["actor_id"], MAX_LISTED_ACCOUNTS)
+    met = salted_join(everything, famous, ["actor_id"], hot=hot)
+    once_only = met.where(~F.col("is_famous") | (F.col("starred") < F.col("famous")))
+    return once_only.select(F.least("starred", "famous"), F.greatest("starred", "famous"))
+
+
+def _prolific_lists(stars: DataFrame) -> DataFrame:
+    by_repo = stars.where(_is_listed()).groupBy("starred.owner", "starred.size")
+    return by_repo.agg(F.sort_array(F.collect_list("actor_id")).alias("elements"))
+
+
+def _with_listed(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add shared listed accounts to ``together``. Only the shorter list is shuffled with a pair."""
+    pairs, n_pairs = materialize_counted(pairs)
     may_share = F.col("a.mask").bitwiseAND(F.col("b.mask")) != 0
     looked_up = pairs.where(may_share)
     for end in "ab":
-        accounts = repos.select("owner", F.col("elements").alias(f"of_{end}"))
+        accounts = lists.select("owner", F.col("elements").alias(f"of_{end}"))
         keyed = looked_up.withColumn("owner", F.col(f"{end}.owner"))
-        looked_up = salted_join(keyed, accounts, ["owner"])
+        looked_up = salted_join(keyed, accounts, ["owner"], hot=known_cool(n_pairs))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.where(~may_share).union(looked_up.select("a", "b", F.col("together") + shared))
 

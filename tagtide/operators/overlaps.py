@@ -92,5 +92,6 @@ def _best_rows(sets: pa.Table, others: pa.Table, n: int, min_shared: int) -> Ite
         found = np.flatnonzero(counts >= min_shared)
         found = found[found != own_rows[row]]
         scores = counts[found] / (sizes[row] + other_sizes[found] - counts[found])
-        best = np.argsort(-scores, kind="stable")[:n]
+        best = np.flatnonzero(scores >= (np.partition(scores, -n)[-n] if len(scores) > n else 0))
+        best = best[np.argsort(-scores[best], kind="stable")[:n]]
         yield np.full(len(best), row), found[best], counts[found[best]], scores[best]

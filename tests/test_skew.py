@@ -86,8 +86,9 @@ def test_highest_before_carries_over_many_levels_of_blocks(spark, monkeypatch):
     assert tuples(found) == list(zip(positions, [None, *accumulate(values, max)]))
 
 
-@pytest.mark.parametrize("bots", [1, 4, 110])
-def test_co_stars_stay_exact_with_bots(spark, tmp_path, as_if_large, monkeypatch, bots):
+@pytest.mark.parametrize("bots, listed", [(1, 99), (4, 99), (4, 2), (110, 80)])
+def test_co_stars_stay_exact_with_bots(spark, tmp_path, as_if_large, monkeypatch, bots, listed):
+    monkeypatch.setattr(costars, "MAX_LISTED_ACCOUNTS", listed)
     monkeypatch.setattr(costars, "PROLIFIC_STARS", 50)
     draw = random.Random(4)
     stars = [(~bot, repo) for bot in range(bots) for repo in draw.sample(range(300), 200)]
@@ -108,14 +109,14 @@ def test_many_prolific_accounts_are_never_paired_up(spark):
     with measured_stages(spark) as totals:
         assert len(records(costars.co_starred(events))) == 6 * 1200
     # Pairing up these 72,000 stars would give 21 million rows.
-    assert totals["shuffled"] < 5 * 72_000
+    assert 0 < totals["shuffled"] < 5 * 72_000
 
 
 def test_a_tag_list_on_most_articles_takes_linear_work(spark):
     corpus = spark.range(30_000).selectExpr("id", "array('a', 'b', string(id DIV 2)) AS clean_tags")
     with measured_stages(spark) as totals:
         found = related_articles.related(corpus).toArrow()
-    assert found.num_rows == 6 * 30_000 and totals["shuffled"] < 40 * 30_000
+    assert found.num_rows == 6 * 30_000 and 0 < totals["shuffled"] < 40 * 30_000
 
 
 def test_two_accounts_that_star_everything_take_linear_work(spark):

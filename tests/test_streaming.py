@@ -201,7 +201,7 @@ def test_each_event_is_remembered_once(spark, tmp_path):
         job.wait()
     states = [state for query in job.queries for state in query.lastProgress["stateOperators"]]
     assert [state["numRowsTotal"] for state in states] == [100]
-    assert totals["shuffled"] < 1000
+    assert 0 < totals["shuffled"] < 1000
 
 
 def polls_of(keys, turn):
