@@ -1,5 +1,6 @@
 """JSON Lines folders as typed external tables, for use from SQL."""
 
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from tagtide.sources.files import Location
 
+# Listing the tables fails if a job that runs alongside drops one meanwhile.
+_LISTING = Lock()
+
 
 def register_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> DataFrame:
     """Expose a JSON Lines folder as an external table and return that table.
@@ -29,7 +33,9 @@ def register_table(spark: SparkSession, name: str, schema: StructType, folder: s
 def refresh_tables_at(spark: SparkSession, folder: str) -> None:
     """Make the current database's tables on ``folder`` forget the files that they have listed."""
     place = f"\nLocation: {Location(spark, folder).absolute()}\n"
-    for table in spark.sql("SHOW TABLE EXTENDED LIKE '*'").collect():
+    with _LISTING:
+        tables = spark.sql("SHOW TABLE EXTENDED LIKE '*'").collect()
+    for table in tables:
         if place in unquote(table.information).replace(":///", ":/"):
             spark.catalog.refreshTable(f"`{table.tableName}`")
 
@@ -38,7 +44,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
     """Forget an external table, if it exists. Its files stay."""
     if spark.catalog.tableExists(name):
         _require_external(spark, name)
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        with _LISTING:
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
 
 def _require_external(spark: SparkSession, name: str) -> None:
