@@ -5,7 +5,7 @@ cut into blocks, and two blocks that both lie in its largest component are never
 group of near copies costs in proportion to its size once it is linked up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import sqrt
 
 import numpy as np
@@ -19,12 +19,16 @@ from tagtide.operators.ranking import top_n_per_key
 from tagtide.operators.skew import hot_among, salted_join
 from tagtide.sources.scratch import materialize, materialize_measured, release
 
+# At the least reach, blocks meet only themselves. As every leaf cuts a large group differently,
+# that already links up most of it.
+REACH_PER_BLOCK = 2
+
 # Two similar sets agree in so many standard deviations too few tokens less than once in a million.
 _DEVIATIONS = 6
 
 
 def unsettled_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """The ``(leaf, set, label)`` rows of leaves with several labels, and a leaf's most blocks.
+    """The ``(leaf, set, label)`` rows of leaves with several labels, and the reach they need.
 
     Each row gets a ``block`` among its leaf's ``blocks``. The first ``mixed`` of these hold the
     members outside the leaf's largest component.
@@ -47,22 +51,22 @@ def unsettled_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, in
     joined = salted_join(members, leaves, ["leaf"], hot=hot_among(leaves, ["leaf"], "size"))
     placed = materialize(joined.select("leaf", "set", "label", block.alias("block"), mixed, blocks))
     release(leaves)
-    return placed, measured["blocks"] or 0
+    return placed, REACH_PER_BLOCK * (measured["blocks"] or 0)
 
 
 def propose_pairs(blocks: DataFrame, sets: DataFrame, threshold: float, reach: int) -> DataFrame:
     """``(set, partner, label, partner_label, rank)``: each set's likeliest partners of lower label.
 
-    A set gets up to ``reach`` partners, and a mixed block meets itself and the following blocks up
-    to ``reach`` in all. If neither limit is touched, no pair that may be similar is left out.
+    A set gets up to ``reach`` partners. A mixed block meets itself and those that follow it closely
+    enough for that reach. If neither limit is touched, no pair that may be similar is left out.
     """
 
-    def tiles(low: Column, high: Column, tile) -> Column:
+    def tiles(low: Column, high: Column, tile: Callable[[Column], Column]) -> Column:
         return F.when(low <= high, F.transform(F.sequence(low, high), tile)).otherwise(F.array())
 
-    block, mixed = F.col("block"), F.col("mixed")
-    last_guest = F.when(block < mixed, F.least("blocks", block + reach) - 1)
-    first_host, last_host = F.greatest(block - reach + 1, F.lit(0)), F.least(block, mixed) - 1
+    block, mixed, window = F.col("block"), F.col("mixed"), reach // REACH_PER_BLOCK
+    last_guest = F.when(block < mixed, F.least("blocks", block + window) - 1)
+    first_host, last_host = F.greatest(block - window + 1, F.lit(0)), F.least(block, mixed) - 1
     as_host = tiles(block, last_guest, lambda guest: F.array(block, guest))
     as_guest = tiles(first_host, last_host, lambda host: F.array(host, block))
     member = F.struct("set", "label", "block", "size", "signature", "parity")
@@ -99,7 +103,8 @@ def _likeliest(tiles: pa.ListArray, threshold: float, reach: int) -> pa.RecordBa
         tile = np.arange(stop, stop := stop + length)
         one_block = blocks[tile].min() == blocks[tile].max()
         for row in tile:
-            others = tile[(labels[tile] < labels[row]) & ((blocks[tile] != blocks[row]) | one_block)]
+            across = (blocks[tile] != blocks[row]) | one_block
+            others = tile[across & (labels[tile] < labels[row])]
             others = others[(signatures[others] == signatures[row]).sum(axis=1) >= min_agreement]
             if not len(others):
                 continue

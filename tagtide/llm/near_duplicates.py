@@ -125,10 +125,10 @@ def _link_up(
     members, stored = leaves.withColumn("label", F.col("set")), [leaves]
     merges, checks, reach = [], [], FIRST_REACH
     while True:
-        blocks, most_blocks = unsettled_blocks(members, leaf_size)
+        blocks, full_reach = unsettled_blocks(members, leaf_size)
         release(*stored)
         members, stored = blocks.select("leaf", "set", "label"), [blocks]
-        if not most_blocks:
+        if not full_reach:
             break
         proposed, measured = materialize_measured(
             propose_pairs(blocks, sets, threshold, reach), pairs=F.count("*"), rank=F.max("rank")
@@ -145,7 +145,7 @@ def _link_up(
                 merges.append(connected_components(graph))
                 members = _relabel(members, merges[-1], n_sets)
                 stored.append(graph.links)
-        if most_blocks <= reach and (measured["rank"] or 0) < reach:
+        if full_reach <= reach and (measured["rank"] or 0) < reach:
             break
         reach *= REACH_GROWTH
     release(*stored, *checks)
