@@ -16,9 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.llm.rows import beside_texts
 from tagtide.llm.shingles import MINWISE_TOKENS, TOKEN_BYTES
 from tagtide.operators.skew import hot_among, salted_join
-from tagtide.sources.scratch import materialize, materialize_measured, release
+from tagtide.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 USUAL_DEPTH = 4
 
@@ -86,6 +87,14 @@ def chosen_path_leaves(
     return leaves
 
 
+def only_members(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """A stored copy of just the ``sets`` that occur in ``members``, for later steps to shuffle."""
+    wanted, n_wanted = materialize_counted(members.select("set").distinct())
+    chosen = materialize(sets.join(beside_texts(wanted, n_wanted), "set", "left_semi"))
+    release(wanted)
+    return chosen
+
+
 def _grow(
     sets: DataFrame, n_sets: int, branching: Branching, trees: range, leaf_size: int
 ) -> list[DataFrame]:
@@ -112,5 +121,9 @@ def _grow(
         levels.append(level)
         release(nodes)
         if not measured["open"]:
+            release(signatures)
             return levels
-        members = level.where(F.col("leaf").isNull()).join(signatures, "set")
+        going_on = level.where(F.col("leaf").isNull())
+        signatures, before = only_members(signatures, going_on), signatures
+        members = going_on.join(signatures, "set")
+        release(before)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.chosen_path import chosen_path_leaves
+from tagtide.llm.chosen_path import chosen_path_leaves, only_members
 from tagtide.llm.leaf_pairs import propose_pairs, unsettled_blocks
 from tagtide.llm.rows import DOCUMENT, LOWEST_ID, beside_texts, field, unwrap, wrap_documents
 from tagtide.llm.shingles import are_similar, sketch_of
@@ -122,6 +122,7 @@ def _link_up(
     threshold, leaf_size = likeness.threshold, likeness.leaf_size
     similar = are_similar(F.col("texts")[0], F.col("texts")[1], likeness.shingle_words, threshold)
     leaves = chosen_path_leaves(sets, n_sets, threshold, likeness.recall, leaf_size)
+    sets = only_members(sets, leaves)
     members, stored = leaves.withColumn("label", F.col("set")), [leaves]
     merges, checks, reach = [], [], FIRST_REACH
     while True:
@@ -148,7 +149,7 @@ def _link_up(
         if full_reach <= reach and (measured["rank"] or 0) < reach:
             break
         reach *= REACH_GROWTH
-    release(*stored, *checks)
+    release(sets, *stored, *checks)
     return merges
 
 
