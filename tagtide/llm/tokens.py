@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -73,22 +74,33 @@ class Encoder:
         ]
 
     def _ids(self, *texts: str) -> np.ndarray:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        # Only the batch call can skip offsets, and a batch of one keeps it to this task's core.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = (encode([text])[0] for text in texts)
         return np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word with a space before it."""
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
-        known, coded = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, new = coded.dictionary, coded.dictionary[known:]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        coded, known = words.dictionary_encode(), len(self._words)
+        # Searching the batch for the known words, not the reverse, keeps the hash table small.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        self._learn(coded.dictionary.filter(places < 0))
+        places[places < 0] = np.arange(known, len(self._words))
+        return self._word_ids.take(places[coded.indices])
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words many at a time, and tell their ids apart by the bytes that they cover."""
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
         ids = self._ids(*(" " + " ".join(call.to_pylist()) for call in calls))
-        word_ends = np.cumsum(pc.binary_length(new).to_numpy() + 1)
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
         added = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        self._words = pa.concat_arrays([self._words, words])
         self._word_ids = pa.concat_arrays([self._word_ids, added])
-        return self._word_ids.take(coded.indices[known:])
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
