@@ -7,10 +7,23 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.reuse import bind
 from tagtide.llm.line_index import LineIndex
-from tagtide.llm.rows import DOCUMENT, LOWEST_ID, beside_texts, field, unwrap, wrap_documents
-from tagtide.operators.skew import salted_join
+from tagtide.llm.rows import (
+    DOCUMENT,
+    LOWEST_ID,
+    beside_texts,
+    field,
+    look_up,
+    unwrap,
+    wrap_documents,
+)
 from tagtide.sources.files import OwnFolder
-from tagtide.sources.scratch import materialize, materialize_measured, release, shared_folder
+from tagtide.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+    shared_folder,
+)
 
 
 def dedup_lines(
@@ -62,11 +75,13 @@ def drop_lines(documents: DataFrame, lines: DataFrame, index: LineIndex) -> Data
     null or empty text is one empty line and stays as it is; a text that loses every line becomes
     empty. Rows that share a ``doc_id`` count as one document and all stay.
     """
-    frequent = salted_join(lines, index.frequent_lines(), ["hash"])
-    unwanted = frequent.where(F.col("id") != F.col("keeper")).groupBy(*DOCUMENT)
+    frequent, n_frequent = materialize_counted(index.frequent_lines())
+    shared = look_up(lines, frequent, n_frequent, ["hash"])
+    unwanted = shared.where(F.col("id") != F.col("keeper")).groupBy(*DOCUMENT)
     drops, measured = materialize_measured(
         unwanted.agg(F.collect_set("line").alias("dropped")), entries=F.sum(F.size("dropped"))
     )
+    release(frequent)
 
     def remainder(parts: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "dropped")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtide.operators.skew import salted_join
 from tagtide.session import parallelism
 
 ROW = "row"
@@ -51,6 +52,13 @@ def beside_texts(findings: DataFrame, entries: int) -> DataFrame:
     return findings.hint("broadcast" if entries <= MAX_BROADCAST_ENTRIES else "shuffle_hash")
 
 
+def look_up(rows: DataFrame, table: DataFrame, entries: int, keys: Sequence[str]) -> DataFrame:
+    """Join skewed ``rows`` with a narrow table: by broadcast if that is small, else salted."""
+    if entries <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(table), list(keys))
+    return salted_join(rows, table, keys)
+
+
 def total_before(rows: DataFrame, keys: Sequence[str], draw: str, value: Column) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the rows of the same keys with a lower ``draw``.
 
