@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.rows import beside_texts, total_before, unwrap, wrap
-from tagtide.sources.scratch import materialize, materialize_counted, pin, release
+from tagtide.llm.rows import total_before, unwrap, wrap
+from tagtide.sources.scratch import materialize, pin, release
 
 MAX_SOURCES = 100_000
 
@@ -94,9 +94,9 @@ def mix_sources(
     totals = sizes.groupBy("origin").agg(
         F.sum("tokens").alias("source_tokens"), F.ceil(F.count("*") / block_size).alias("blocks")
     )
-    uses, n_uses = materialize_counted(_spend_budgets(sizes, plan_mix(totals, target), seed))
+    uses = materialize(_spend_budgets(sizes, plan_mix(totals, target), seed))
     release(sizes)
-    used = wrapped.join(beside_texts(uses, n_uses), ["origin", "draw"])
+    used = wrapped.join(uses.hint("shuffle_hash"), ["origin", "draw"])
     return unwrap(used, "weight", "epoch", "progress")
 
 
