@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by a chosen-path similarity join on their word shingles.
 
 Documents with equal sets are represented by one. Chosen-path trees bring similar sets together,
-their sketches propose pairs, and only pairs that are confirmed on the full sets become links. Texts
-are fetched for those pairs alone.
+their sketches propose pairs, and only pairs that are confirmed on the full sets become links. The
+trees and the proposals work on sketches alone, without the texts.
 """
 
 from dataclasses import dataclass
@@ -123,6 +123,7 @@ def _link_up(
     similar = are_similar(F.col("texts")[0], F.col("texts")[1], likeness.shingle_words, threshold)
     leaves = chosen_path_leaves(sets, n_sets, threshold, likeness.recall, leaf_size)
     sets = only_members(sets, leaves)
+    texts = _one_text_per_set(sets, wrapped)
     members, stored = leaves.withColumn("label", F.col("set")), [leaves]
     merges, checks, reach = [], [], FIRST_REACH
     while True:
@@ -136,8 +137,8 @@ def _link_up(
         )
         stored.append(proposed)
         if measured["pairs"]:
-            texts = _texts_of_pairs(_unchecked(proposed, checks), measured["pairs"], sets, wrapped)
-            verdicts = texts.withColumn("similar", similar).drop("texts")
+            pairs = _texts_of_pairs(_unchecked(proposed, checks), measured["pairs"], texts)
+            verdicts = pairs.withColumn("similar", similar).drop("texts")
             checked, confirmed = materialize_measured(verdicts, links=F.count_if("similar"))
             checks.append(checked)
             if confirmed["links"]:
@@ -149,7 +150,7 @@ def _link_up(
         if full_reach <= reach and (measured["rank"] or 0) < reach:
             break
         reach *= REACH_GROWTH
-    release(sets, *stored, *checks)
+    release(sets, texts, *stored, *checks)
     return merges
 
 
@@ -159,16 +160,18 @@ def _unchecked(proposed: DataFrame, checks: list[DataFrame]) -> DataFrame:
     return pairs.join(reduce(DataFrame.union, checks), _PAIR, "left_anti") if checks else pairs
 
 
-def _texts_of_pairs(
-    pairs: DataFrame, n_pairs: int, sets: DataFrame, wrapped: DataFrame
-) -> DataFrame:
+def _one_text_per_set(sets: DataFrame, wrapped: DataFrame) -> DataFrame:
+    """Store ``(set, text)``, so that the corpus is joined once however many passes follow."""
+    wanted = beside_texts(sets.select("set", *DOCUMENT), sets.count())
+    found = wrapped.join(wanted, DOCUMENT).select("set", field("text").alias("text"))
+    return materialize(found.dropDuplicates(["set"]))
+
+
+def _texts_of_pairs(pairs: DataFrame, n_pairs: int, texts: DataFrame) -> DataFrame:
     """Add ``texts``: one text for each of a pair's two sets."""
-    ends = pairs.withColumn("set", F.explode(F.array(*_PAIR)))
-    wanted = salted_join(ends, sets.select("set", *DOCUMENT), ["set"], hot=known_cool(n_pairs))
-    texts = wrapped.select(*DOCUMENT, field("text").alias("text"))
-    wanted = beside_texts(wanted, 2 * n_pairs)
-    fetched = salted_join(wanted, texts, DOCUMENT, hot=known_cool(n_pairs))
-    return fetched.groupBy(*pairs.columns).agg(F.collect_set("text").alias("texts"))
+    ends = beside_texts(pairs.withColumn("set", F.explode(F.array(*_PAIR))), 2 * n_pairs)
+    fetched = salted_join(ends, texts, ["set"], hot=known_cool(n_pairs))
+    return fetched.groupBy(*pairs.columns).agg(F.collect_list("text").alias("texts"))
 
 
 def _relabel(rows: DataFrame, merge: DataFrame, n_sets: int) -> DataFrame:
