@@ -41,7 +41,7 @@ def unwrap(wrapped: DataFrame, *names: str, **columns: Column) -> DataFrame:
 def wrap_documents(documents: DataFrame) -> DataFrame:
     """:func:`wrap` with the never-null key ``(id, version)``. A null id counts as the lowest."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID))
-    return wrap(documents, id=doc_id, version=F.hash("text"))
+    return wrap(documents, id=doc_id, version=F.xxhash64("text"))
 
 
 def beside_texts(findings: DataFrame, entries: int) -> DataFrame:

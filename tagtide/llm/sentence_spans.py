@@ -118,7 +118,7 @@ def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
 
     return texts.mapInArrow(
         lambda batches: map(hashed, small_batches(batches)),
-        "id BIGINT, version INT, hash BIGINT, check INT, start INT, stop INT, again BOOLEAN",
+        "id BIGINT, version BIGINT, hash BIGINT, check INT, start INT, stop INT, again BOOLEAN",
     )
 
 
