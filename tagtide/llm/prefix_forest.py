@@ -11,7 +11,7 @@ merged. The vectors are shuffled once and each query once per segment.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,9 @@ def nearest_neighbors(
     non-finite value. Only vectors of equal length are compared. An id that occurs several times
     counts once, with its nearest vector.
     """
-    segments = max(ceil(vectors.count() / segment_size), 1)
+    count = vectors.count()
+    # Even a table that would fit one segment is spread over a few tasks.
+    segments = ceil(max(count / segment_size, sqrt(count) / 16, 1))
     own_segment = F.pmod(F.xxhash64("id", "vector"), F.lit(segments))
     every_segment = F.explode(F.sequence(F.lit(0), F.lit(segments - 1)))
     members = _usable(vectors).select("*", own_segment.alias("segment"), F.lit(False).alias("asks"))
@@ -170,7 +172,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     usable = F.forall(vector, finite) & F.exists(vector, lambda value: value != 0)
     chosen = vectors.where(F.col("vec_id").isNotNull() & usable)
-    return chosen.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")).distinct()
+    return chosen.select(F.col("vec_id").cast("long"), vector).toDF("id", "vector").distinct()
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
