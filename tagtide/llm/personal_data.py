@@ -114,18 +114,22 @@ def _surest(claims: DataFrame) -> DataFrame:
 
 
 def _patterns() -> Column:
-    """The two words before a mention, one on each side, and the two after, where they exist."""
+    """The two tokens before a mention, one on each side, and the two after, where they exist.
 
-    def words(context: str) -> Column:
+    A token is a word or a run of punctuation, so ``tel : <>`` is a pattern; one needs a word.
+    """
+
+    def tokens(context: str) -> Column:
         plain = F.regexp_replace(F.lower(context), "[0-9]+", "0")
-        return F.regexp_extract_all(plain, F.lit(r"[\p{L}0]+"), 0)
+        closed_up = F.regexp_replace(plain, r"(?<=[^\p{L}0])\s+", "")
+        return F.regexp_extract_all(closed_up, F.lit(r"[\p{L}0]+|[^\p{L}0\s]+"), 0)
 
-    before, after, slot = words("before"), words("after"), F.lit("<>")
+    before, after, slot = tokens("before"), tokens("after"), F.lit("<>")
     line = [F.try_element_at(before, F.lit(place)) for place in (-2, -1)]
     line += [slot, *(F.try_element_at(after, F.lit(place)) for place in (1, 2))]
     space = F.lit(" ")
     triples = [F.concat(a, space, b, space, c) for a, b, c in zip(line, line[1:], line[2:])]
-    return F.array_compact(F.array(*triples))
+    return F.filter(F.array(*triples), lambda pattern: pattern.rlike(r"\p{L}"))
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
@@ -143,8 +147,8 @@ def _redacted() -> Column:
 
     def rebuilt(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            length = F.greatest(end - start, F.lit(0))
-            return F.array_join(F.slice(characters, (start + 1).cast("int"), length.cast("int")), "")
+            length = F.greatest(end - start, F.lit(0)).cast("int")
+            return F.array_join(F.slice(characters, (start + 1).cast("int"), length), "")
 
         def up_to_end(span: Column) -> Column:
             overlaps = span["start"] < span["clear_from"]

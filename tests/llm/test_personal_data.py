@@ -46,8 +46,9 @@ def learned(result):
 def test_formats_match_their_plain_patterns(spark):
     chance = random.Random(0)
     parts = [*"@@..+- _(é🙂\n", "ab", "0", "255", "256", "a@b.c", "1.2.", "4111 1111 ", "11111111"]
-    texts = [None, "", "a@b.c_d@e.f", "1.2.3.999.4.5.6.7", "0000000000255.0.0.1", "9" * 30 + ".1.1.1"]
-    texts += ["+30569309025904", "4111111111111111@x.org", "🙂 +1 (555) 010-9999. 10.0.0.1@a.b"]
+    texts = [None, "", "a@b.c_d@e.f", "1.2.3.999.4.5.6.7", "0000000000255.0.0.1"]
+    texts += ["9" * 30 + ".1.1.1", "+30569309025904", "4111111111111111@x.org"]
+    texts += ["🙂 +1 (555) 010-9999. 10.0.0.1@a.b"]
     texts += ["".join(chance.choices(parts, k=25)) for _ in range(1500)]
     found = by_id(find_personal_data(documents(spark, texts)))
     for number, text in enumerate(texts):
@@ -98,8 +99,10 @@ def test_wording_leads_from_seeds_to_unseen_formats_in_several_steps(spark, any_
 
 def test_given_seeds_teach_a_new_kind(spark):
     numbers = [f"C-{n:05d}" for n in range(20)]
-    seeds = literal_rows(spark, [("customer", n) for n in numbers[:16]], "kind STRING, value STRING")
-    texts = [f"Customer number {number}" for number in numbers] + ["Part number P-00001"]
+    known = [("customer", number) for number in numbers[:16]]
+    seeds = literal_rows(spark, known, "kind STRING, value STRING")
+    texts = [f'{prose(number, 3)} client = "{number}"' for number in numbers]
+    texts += ['part = "P-00001"', "our client K-00001"]
     found = learned(find_personal_data(documents(spark, texts), seeds))
     assert found == dict.fromkeys(numbers, "customer")
 
