@@ -161,6 +161,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+JOBS = (
+    document_shards,
+    source_mix,
+    url_verdicts,
+    near_duplicate_groups,
+    packed_pieces,
+    quality_verdicts,
+    repeated_passages,
+    embedding_neighbors,
+    shared_lines,
+    personal_data_spans,
+)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder).select("doc_id", "text")
 

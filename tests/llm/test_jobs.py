@@ -5,25 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tagtide.cli import run_one_of
 from tagtide.llm import jobs, sql
 from tagtide.sources.scratch import materialize
 from tests.llm.corpora import documents, edited, keeps_working_names, prose, with_working_names
 from tests.support import assert_same_rows, load, records
 
-JOBS = [
-    jobs.document_shards,
-    jobs.source_mix,
-    jobs.url_verdicts,
-    jobs.near_duplicate_groups,
-    jobs.packed_pieces,
-    jobs.quality_verdicts,
-    jobs.repeated_passages,
-    jobs.embedding_neighbors,
-    jobs.shared_lines,
-    jobs.personal_data_spans,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def empty_corpus(small, tmp_path_factory):
@@ -33,14 +20,17 @@ def empty_corpus(small, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
 @pytest.mark.parametrize(
     "job, statement",
-    [(jobs.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS), (jobs.shared_lines, sql.SHARED_LINES)],
+    [
+        (jobs.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+        (jobs.shared_lines, sql.SHARED_LINES),
+    ],
     ids=["near_duplicate_groups", "shared_lines"],
 )
 def test_exact_jobs_match_their_sql(spark, medium, job, statement):
@@ -73,7 +63,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert [row.doc_id for row in after["near_dedup"] if footer in row.text] == [105]
     assert all(row.n_chars == len(row.text) and row.kept == row.epoch for row in after["mixing"])
     assert 45 < sum(number < 80 for number in ids["mixing"]) < 64
-    assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, "").collect()} == {*ids["mixing"]}
+    pieces = corpus_pipeline.pack(spark, docs, "").collect()
+    assert {piece.doc_id for piece in pieces} == set(ids["mixing"])
 
 
 def test_the_pipeline_packs_whole_good_documents(spark, medium):
@@ -82,3 +73,9 @@ def test_the_pipeline_packs_whole_good_documents(spark, medium):
     assert sum(len(piece.ids) for piece in pieces) == 4 * sum(packed.values())
     assert len(packed) > 0.4 * len(load(medium, "documents"))
     assert not any(row["doc_id"] in packed for row in load(medium, "labels") if not row["quality"])
+
+
+def test_a_job_runs_from_the_command_line(spark, small, tmp_path):
+    command = ["document_shards", "--input", small, "--save", str(tmp_path / "shards")]
+    run_one_of(jobs.JOBS, "tagtide.llm", "", command)
+    assert pq.read_table(tmp_path / "shards").num_rows == len(load(small, "documents"))
