@@ -58,7 +58,7 @@ FORMATS = (
     ),
 )
 
-# Anything that could be an identifier: a token with a digit, "@" or "_", or spaced groups of digits.
+# What could be an identifier: a token with a digit, "@" or "_", or spaced groups of digits.
 _TOKEN = r"[\p{L}0-9_@./+-]"
 _CANDIDATE = Format(
     CANDIDATE,

@@ -105,8 +105,8 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         parts = [self._read(run) for run in runs] or [literal_rows(self._spark, [], _ENTRY)]
-        # The filter drops nothing. Without it, Spark 4.1 unites the bare scans batch by batch, which
-        # loses their buckets, and then still aggregates as if it had kept them.
+        # The filter drops nothing. Without it, Spark 4.1 unites the bare scans batch by batch,
+        # which loses their buckets, and then still aggregates as if it had kept them.
         entries = reduce(DataFrame.union, [part.where(F.col("documents") > 0) for part in parts])
         return entries.groupBy("hash").agg(
             F.sum("documents").alias("documents"),

@@ -93,7 +93,7 @@ class Encoder:
         return self._word_ids.take(places[coded.indices])
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words many at a time, and tell their ids apart by the bytes that they cover."""
+        """Encode new words many at a time, and tell their ids apart by the bytes they cover."""
         calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
         ids = self._ids(*(" " + " ".join(call.to_pylist()) for call in calls))
         word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)

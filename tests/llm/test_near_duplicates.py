@@ -61,8 +61,8 @@ def test_pairs_right_at_the_threshold_are_found_as_often_as_asked(spark, recall)
 
 
 def test_deeper_trees_and_higher_recall_take_more_trees():
-    branching = Branching.for_threshold(0.85)
-    assert branching.trees_for(0.9, 2) < branching.trees_for(0.999, 2) < branching.trees_for(0.999, 9)
+    trees_for = Branching.for_threshold(0.85).trees_for
+    assert trees_for(0.9, 2) < trees_for(0.999, 2) < trees_for(0.999, 9)
     assert Branching.for_threshold(1.0).trees_for(0.999, 9) == 1
 
 
@@ -93,8 +93,8 @@ def test_repeated_rows_and_null_ids_have_a_result(spark):
 
 def test_dropping_leaves_one_row_of_each_group(spark, any_size):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (9, edited(text, 2, 2)), (7, "a"), (7, "a")]
-    rows = with_working_names(documents(spark, [*rows, (1, None), (2, None)]))
+    rows = [(5, text), (5, text), (5, edited(text, 1, 1)), (9, edited(text, 2, 2))]
+    rows = with_working_names(documents(spark, [*rows, (7, "a"), (7, "a"), (1, None), (2, None)]))
     kept = drop_near_duplicates(rows)
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 5, 7]
     assert kept.columns == rows.columns and keeps_working_names(kept)

@@ -102,7 +102,7 @@ def test_instruction_data_keeps_all_three_limits(spark, ids_of):
 
 
 def test_the_next_piece_is_the_one_that_suits_the_room_left():
-    # After the first piece, tokens are scarce and loss is not, so the third beats the longer second.
+    # After the first piece, tokens are scarce and loss is not, so the third beats the second.
     demands = np.array([[70, 30, 28], [1, 1, 1], [10, 1, 28]])
     sequences, offsets = fill_sequences(demands, np.array([100.0, 10, 60]))
     assert (sequences.tolist(), offsets.tolist()) == ([0, 1, 0], [0, 0, 70])

@@ -51,7 +51,8 @@ def test_counts_of_odd_texts(spark):
 def test_the_base_rules_at_their_edges(spark, any_size):
     half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     over = f"{prose(1, 25)} {prose(2, 49)} {prose(1, 25)}"
-    rows = [(1, prose(3, 49)), (2, prose(3, 50)), (3, half), (4, over), (None, None), (2, prose(3, 50))]
+    rows = [(1, prose(3, 49)), (2, prose(3, 50)), (3, half), (4, over)]
+    rows += [(None, None), rows[1]]
     result = judged(with_working_names(documents(spark, rows)).withColumn("kept", F.lit("old")))
     assert tuples(result.select("doc_id", "base_failed", "kept")) == [
         (None, True, False),

@@ -11,7 +11,7 @@ from tests.support import load
 
 # Made-up URLs with their host, path, rule and verdict.
 RULED = [
-    ("https://WWW.Example.COM/en/1?x=/y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    ("http://WWW.Example.COM/en/1?/y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/#top", "m.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
@@ -64,7 +64,8 @@ def test_evidence_is_shared_within_a_domain(spark, any_size):
     hosts |= {f"h{n}.farm.org": (30, n % 3, 0) for n in range(6)}
     hosts |= {"unlucky.good0.org": (2, 0, 0), "new.farm.org": (0, 0, 1), "new.other.org": (0, 0, 1)}
     labelled = pages(spark, hosts)
-    rules = [Rule("allow", "h0.farm.org"), Rule("allow", "h1.good1.org"), Rule("block", "h1.good1.org")]
+    rules = [Rule("allow", "h0.farm.org"), Rule("allow", "h1.good1.org")]
+    rules.append(Rule("block", "h1.good1.org"))
     judged = judge_urls(labelled, host_reputation(labelled, F.col("bad")), rules).collect()
     assert len(judged) == sum(map(sum, hosts.values()))
     blocked = {row.host for row in judged if row.verdict == "block"}
