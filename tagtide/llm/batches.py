@@ -1,13 +1,46 @@
 """Helpers for the Arrow batches that Spark hands to a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
+from functools import wraps
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 MAX_BATCH_BYTES = 4 * 2**20
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task over batches give the memory that it freed back to the system when it ends.
+
+    Python workers live on between tasks, and would otherwise keep their peak while the executor
+    needs that room for its own sorts and joins.
+    """
+
+    @wraps(task)
+    def tidy(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return tidy
+
+
+def per_text(function: Callable[[bytes], object], result: pa.DataType, text: Column) -> Column:
+    """Apply ``function`` to the UTF-8 bytes of each text, of which a null one has none."""
+
+    @F.arrow_udf(from_arrow_type(result))
+    @returning_memory
+    def applied(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([function(text.as_py() or b"") for text in texts], result)
+
+    return applied(text.cast("binary"))
+
+
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes, or of one row that is larger than that."""
     for batch in batches:

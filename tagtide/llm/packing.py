@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.llm.batches import small_batches
+from tagtide.llm.batches import returning_memory, small_batches
 from tagtide.llm.rows import ROW, unwrap, wrap
 from tagtide.llm.tokens import Encoder, read_tokenizer
 from tagtide.operators.skew import SALT, deal_out, hot_keys
@@ -63,6 +63,7 @@ def cut_pieces(
     wrapped = wrap(examples, text=F.make_valid_utf8(text), prompt=F.make_valid_utf8(prompts))
     wrapped = wrapped.withColumn(ROW, F.col(ROW).dropFields(text, prompt or text))
 
+    @returning_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(definition), np.array([end_id], _ID)
         for batch in small_batches(batches):

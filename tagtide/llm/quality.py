@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.reuse import once
 from tagtide.llm import quantile_sketch
+from tagtide.llm.batches import per_text
 from tagtide.llm.rows import field, unwrap, wrap
 from tagtide.operators.skew import known_cool, salted_join
 from tagtide.sources.scratch import materialize, materialize_counted, release
@@ -62,13 +63,8 @@ SIGNALS = (
 
 def measure(documents: DataFrame) -> DataFrame:
     """Add the :class:`Counts` of each whole ``text``; all are 0 for a null or empty one."""
-
-    @F.arrow_udf(", ".join(f"{name} BIGINT" for name in Counts._fields))
-    def counted(texts: pa.Array) -> pa.Array:
-        counts = [_count(text.as_py() or b"") for text in texts]
-        return pa.array(counts, pa.struct([(name, pa.int64()) for name in Counts._fields]))
-
-    wrapped = wrap(documents).withColumn("counts", once(counted(field("text").cast("binary"))))
+    counts = pa.struct([(name, pa.int64()) for name in Counts._fields])
+    wrapped = wrap(documents).withColumn("counts", once(per_text(_count, counts, field("text"))))
     return unwrap(wrapped, **{name: F.col("counts")[name] for name in Counts._fields})
 
 

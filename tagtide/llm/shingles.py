@@ -11,7 +11,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from tagtide.llm.batches import per_text
 
 MINWISE_TOKENS = 128
 TOKEN_BYTES = 2
@@ -51,11 +52,7 @@ def sketch_of(text: Column, width: int, seed: int) -> Column:
         fingerprint = xxhash.xxh3_128_digest(hashes.tobytes())
         return len(hashes), fingerprint, lowest.astype(np.uint16).tobytes(), parity.tobytes()
 
-    @F.arrow_udf(from_arrow_type(_SKETCH))
-    def sketches(texts: pa.Array) -> pa.Array:
-        return pa.array([sketch(text.as_py() or b"") for text in texts], _SKETCH)
-
-    return sketches(text.cast("binary"))
+    return per_text(sketch, _SKETCH, text)
 
 
 def are_similar(first: Column, second: Column, width: int, threshold: float) -> Column:
