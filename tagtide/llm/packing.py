@@ -95,7 +95,7 @@ def place_pieces(
     wrapped, n_pieces = materialize_counted(wrap(pieces, draw=draw))
     pools = max(ceil(n_pieces / pool_size), 1)
     hot = hot_keys(wrapped, ["draw"], pool_size) if pools > 1 else {}
-    pool = F.pmod(F.xxhash64("draw", SALT), F.lit(pools))
+    pool = F.pmod(F.xxhash64("draw", SALT), F.lit(pools)).cast("int")
     pooled = deal_out(wrapped, ["draw"], hot).select(ROW, "draw", pool.alias("pool"))
 
     def place(pool: pa.Table) -> pa.Table:
@@ -107,7 +107,8 @@ def place_pieces(
         return pa.table({ROW: rows, "sequence_id": sequences, "offset": offsets})
 
     schema = _extended(pooled.select(ROW), "sequence_id", "offset")
-    pooled = pooled.repartition(min(pools, parallelism(pieces.sparkSession)), "pool")
+    # By number, not by hash, which would give some tasks several pools and others none.
+    pooled = pooled.repartitionById(min(pools, parallelism(pieces.sparkSession)), "pool")
     return unwrap(pooled.groupBy("pool").applyInArrow(place, schema), "sequence_id", "offset")
 
 
