@@ -54,8 +54,8 @@ class LineIndex:
         self._spark, self._folder = spark, Location(spark, folder)
         self._frequent = F.col("documents") >= min_documents
         self._fan_in = fan_in
-        self._buckets = buckets or max((run.buckets for run in self.runs()), default=0)
-        self._buckets = self._buckets or parallelism(spark)
+        so_far = [run.buckets for run in self.runs()]
+        self._buckets = buckets or max(so_far, default=parallelism(spark))
         self._written: dict[str, OwnFolder] = {}
 
     def runs(self) -> list[Run]:

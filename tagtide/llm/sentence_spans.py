@@ -69,8 +69,8 @@ def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) ->
     the ``(start, end)`` code points of what was cut from the original text. Null, empty and
     untouched texts stay as they are. Rows that share a ``doc_id`` do not count against each other.
     """
-    wrapped = wrap_documents(documents)
-    spans = materialize(_hash_spans(wrapped.select(*DOCUMENT, field("text").alias("text")), size))
+    wrapped, text = wrap_documents(documents), F.make_valid_utf8(field("text"))
+    spans = materialize(_hash_spans(wrapped.select(*DOCUMENT, text.alias("text")), size))
     seen = spans.groupBy(*_HASH).agg(F.min("id").alias("first_id"), F.count("*").alias("count"))
     repeated = materialize(seen.where(F.col("count") > 1))
     later = salted_join(spans, repeated, _HASH, hot=hot_among(repeated, _HASH, "count")).where(
@@ -88,7 +88,7 @@ def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) ->
 
     joined = wrapped.join(beside_texts(cuts, measured["entries"] or 0), DOCUMENT, "left")
     # Only texts that change are sent to Python.
-    changing = F.when(F.col("cuts").isNotNull(), field("text"))
+    changing = F.when(F.col("cuts").isNotNull(), text)
     return unwrap(
         joined.withColumn("cut", once(cut(changing, "cuts"))),
         text=F.coalesce("cut.text", field("text")),

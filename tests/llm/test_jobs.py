@@ -11,6 +11,8 @@ from tagtide.sources.scratch import materialize
 from tests.llm.corpora import documents, edited, keeps_working_names, prose, with_working_names
 from tests.support import assert_same_rows, load, records
 
+NOT_ON_DOCUMENTS = (jobs.url_verdicts, jobs.embedding_neighbors)
+
 
 @pytest.fixture(scope="module")
 def empty_corpus(small, tmp_path_factory):
@@ -25,6 +27,15 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize("job", [job for job in jobs.JOBS if job not in NOT_ON_DOCUMENTS])
+def test_bytes_that_are_no_utf8_crash_nothing(spark, tmp_path, job):
+    # A made-up text, corrupted on purpose.
+    text = F.lit(prose(1, 60, sentence=10).encode() + b" \xff\xc3 1@a.b").cast("string")
+    rows = documents(spark, ["", ""]).withColumn("text", text)
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    assert len(job(spark, str(tmp_path)).collect()) == 2
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [
