@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.chosen_path import chosen_path_leaves, only_members
-from tagtide.llm.leaf_pairs import propose_pairs, unsettled_blocks
+from tagtide.llm.leaf_pairs import propose_pairs, unfinished, unsettled_blocks
 from tagtide.llm.rows import DOCUMENT, LOWEST_ID, beside_texts, field, unwrap, wrap_documents
 from tagtide.llm.shingles import are_similar, sketch_of
 from tagtide.operators.components import connected_components
@@ -124,17 +124,18 @@ def _link_up(
     leaves = chosen_path_leaves(sets, n_sets, threshold, likeness.recall, leaf_size)
     sets = only_members(sets, leaves)
     texts = _one_text_per_set(sets, wrapped)
-    members, stored = leaves.withColumn("label", F.col("set")), [leaves]
+    members, stored = leaves.withColumns({"label": F.col("set"), "open": F.lit(True)}), [leaves]
     merges, checks, reach = [], [], FIRST_REACH
     while True:
         blocks, full_reach = unsettled_blocks(members, leaf_size)
         release(*stored)
-        members, stored = blocks.select("leaf", "set", "label"), [blocks]
+        stored = [blocks]
         if not full_reach:
             break
         proposed, measured = materialize_measured(
             propose_pairs(blocks, sets, threshold, reach), pairs=F.count("*"), rank=F.max("rank")
         )
+        members = unfinished(blocks, proposed, reach)
         stored.append(proposed)
         if measured["pairs"]:
             pairs = _texts_of_pairs(_unchecked(proposed, checks), measured["pairs"], texts)
@@ -142,11 +143,8 @@ def _link_up(
             checked, confirmed = materialize_measured(verdicts, links=F.count_if("similar"))
             checks.append(checked)
             if confirmed["links"]:
-                links = checked.where("similar").select("label", "partner_label", F.lit(1))
-                graph = Graph.from_edges(links)
-                merges.append(connected_components(graph))
+                merges.append(_merged_labels(checked.where("similar")))
                 members = _relabel(members, merges[-1], n_sets)
-                stored.append(graph.links)
         if full_reach <= reach and (measured["rank"] or 0) < reach:
             break
         reach *= REACH_GROWTH
@@ -154,6 +152,13 @@ def _link_up(
     return merges
 
 
+def _merged_labels(links: DataFrame) -> DataFrame:
+    graph = Graph.from_edges(links.select("label", "partner_label", F.lit(1)))
+    components = connected_components(graph)
+    release(graph.links)
+    return components
+
+
 def _unchecked(proposed: DataFrame, checks: list[DataFrame]) -> DataFrame:
     low, high = F.least("set", "partner"), F.greatest("set", "partner")
     pairs = proposed.select(low.alias("low"), high.alias("high"), "label", "partner_label")
