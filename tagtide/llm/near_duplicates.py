@@ -21,6 +21,7 @@ from tagtide.operators.skew import hot_among, known_cool, salted_join
 from tagtide.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 FIRST_REACH, REACH_GROWTH = 2, 8
+LEAVES_PER_BLOCK = 4
 
 _PAIR = ["low", "high"]
 
@@ -127,7 +128,9 @@ def _link_up(
     members, stored = leaves.withColumns({"label": F.col("set"), "open": F.lit(True)}), [leaves]
     merges, checks, reach = [], [], FIRST_REACH
     while True:
-        blocks, full_reach = unsettled_blocks(members, leaf_size)
+        # Small blocks link a group up cheaply. Later, blocks meet in pairs and are better few.
+        block_size = leaf_size if reach == FIRST_REACH else LEAVES_PER_BLOCK * leaf_size
+        blocks, full_reach = unsettled_blocks(members, block_size)
         release(*stored)
         stored = [blocks]
         if not full_reach:
