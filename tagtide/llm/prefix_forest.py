@@ -23,6 +23,7 @@ from tagtide.operators.ranking import top_n_per_key
 from tagtide.session import parallelism
 
 HASH_BITS = 64
+MIN_CANDIDATES = 160
 
 _QUERIES_AT_ONCE = 128
 _VECTORS_AT_ONCE = 1024
@@ -37,7 +38,7 @@ def nearest_neighbors(
     *,
     recall: float = 0.97,
     trees: int = 64,
-    probes: int = 64,
+    probes: int = 128,
     segment_size: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
@@ -46,7 +47,7 @@ def nearest_neighbors(
     Both tables hold ``vec_id`` and ``embedding``. ``score`` is the distance in double precision,
     and ties go to the smaller id. A query is not its own neighbor. How many candidates are enough
     is fitted in each segment: it tries ``probes`` of its vectors against brute force until they
-    reach ``recall``.
+    reach ``recall`` on the segment's share of the ``k`` neighbors.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite value. Only vectors of equal length are compared. An id that occurs several times
@@ -73,8 +74,8 @@ def nearest_neighbors(
             elif held:
                 if forest is None:
                     forest = Forest(pa.Table.from_batches(held), trees, seed)
-                    wanted = forest.candidates_for(recall, k, probes)
-                yield forest.search(part, k, wanted)
+                    wanted = forest.candidates_for(recall, ceil(k / segments), probes)
+                yield forest.search(part, k, max(wanted, 2 * k))
 
     found = ordered.mapInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
@@ -102,12 +103,12 @@ class Forest:
         rows = np.unique(np.linspace(0, len(self.ids) - 1, probes).astype(int))
         ids, vectors, everyone = self.ids[rows], self.vectors[rows], np.arange(len(self.ids))
         truths = [self._nearest(*probe, everyone, k)[0] for probe in zip(ids, vectors)]
-        ranges, wanted = self._descend(vectors), 16 * k
+        ranges, wanted = self._descend(vectors), max(MIN_CANDIDATES, 2 * k)
         while wanted < len(self.ids):
             found = sum(self._ascend(at, wanted)[truth].sum() for at, truth in zip(ranges, truths))
             if found >= recall * sum(map(len, truths)):
                 break
-            wanted += wanted // 2
+            wanted += wanted // 3
         return wanted
 
     def search(self, queries: pa.RecordBatch, k: int, wanted: int) -> pa.RecordBatch:
