@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.rows import beside_texts
 from tagtide.llm.shingles import MINWISE_TOKENS, TOKEN_BYTES
 from tagtide.operators.skew import hot_among, salted_join
-from tagtide.sources.scratch import materialize, materialize_counted, materialize_measured, release
+from tagtide.sources.scratch import materialize, materialize_measured, release
 
 USUAL_DEPTH = 4
 
@@ -87,43 +87,41 @@ def chosen_path_leaves(
     return leaves
 
 
-def only_members(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """A stored copy of just the ``sets`` that occur in ``members``, for later steps to shuffle."""
-    wanted, n_wanted = materialize_counted(members.select("set").distinct())
-    chosen = materialize(sets.join(beside_texts(wanted, n_wanted), "set", "left_semi"))
-    release(wanted)
-    return chosen
-
-
 def _grow(
     sets: DataFrame, n_sets: int, branching: Branching, trees: range, leaf_size: int
 ) -> list[DataFrame]:
     """Grow trees side by side. Each level is a table of ``(node, set, size, leaf)``.
 
     A node that goes on branching has at most half of its parent's members, so the depth is
-    logarithmic. Signatures are fetched only for the members of such nodes.
+    logarithmic. Only the members of such nodes take their signatures along to the next level.
     """
-    signatures, levels = sets.select("set", "signature"), []
-    roots = F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1])))
-    members = signatures.withColumn("node", roots).withColumn("size", F.lit(n_sets))
+    roots = F.array(*(_place(F.lit(tree), F.lit(n_sets)) for tree in trees))
+    walking, levels = sets.select("set", "signature", roots.alias("places")), []
     size = F.count("*")
     final = (size <= leaf_size) | (2 * size > F.max("parent_size"))
     leaf = F.when(final, F.bit_xor(F.xxhash64("set")))
     while True:
+        members = walking.select("set", "signature", F.inline("places"))
         child = F.explode(branching.children(F.col("node"), F.col("signature")))
         children = members.select(child.alias("node"), "set", F.col("size").alias("parent_size"))
         nodes = children.groupBy("node").agg(size.alias("size"), leaf.alias("leaf"))
         nodes, measured = materialize_measured(
-            nodes.where(F.col("size") > 1), open=F.count_if(F.col("leaf").isNull())
+            nodes.where(F.col("size") > 1),
+            going_on=F.sum(F.when(F.col("leaf").isNull(), F.col("size"))),
         )
         hot = hot_among(nodes, ["node"], "size")
         level = materialize(salted_join(children.drop("parent_size"), nodes, ["node"], hot=hot))
         levels.append(level)
         release(nodes)
-        if not measured["open"]:
-            release(signatures)
+        if not measured["going_on"]:
+            release(walking)
             return levels
-        going_on = level.where(F.col("leaf").isNull())
-        signatures, before = only_members(signatures, going_on), signatures
-        members = going_on.join(signatures, "set")
+        places = F.collect_list(_place(F.col("node"), F.col("size"))).alias("places")
+        going_on = level.where(F.col("leaf").isNull()).groupBy("set").agg(places)
+        still = walking.drop("places").join(beside_texts(going_on, measured["going_on"]), "set")
+        walking, before = materialize(still), walking
         release(before)
+
+
+def _place(node: Column, size: Column) -> Column:
+    return F.struct(node.alias("node"), size.alias("size"))

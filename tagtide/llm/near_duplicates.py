@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.chosen_path import chosen_path_leaves, only_members
+from tagtide.llm.chosen_path import chosen_path_leaves
 from tagtide.llm.leaf_pairs import propose_pairs, unfinished, unsettled_blocks
 from tagtide.llm.rows import DOCUMENT, LOWEST_ID, beside_texts, field, unwrap, wrap_documents
 from tagtide.llm.shingles import are_similar, sketch_of
@@ -123,7 +123,7 @@ def _link_up(
     threshold, leaf_size = likeness.threshold, likeness.leaf_size
     similar = are_similar(F.col("texts")[0], F.col("texts")[1], likeness.shingle_words, threshold)
     leaves = chosen_path_leaves(sets, n_sets, threshold, likeness.recall, leaf_size)
-    sets = only_members(sets, leaves)
+    sets = _only_members(sets, leaves)
     texts = _one_text_per_set(sets, wrapped)
     members, stored = leaves.withColumns({"label": F.col("set"), "open": F.lit(True)}), [leaves]
     merges, checks, reach = [], [], FIRST_REACH
@@ -168,6 +168,14 @@ def _unchecked(proposed: DataFrame, checks: list[DataFrame]) -> DataFrame:
     return pairs.join(reduce(DataFrame.union, checks), _PAIR, "left_anti") if checks else pairs
 
 
+def _only_members(sets: DataFrame, leaves: DataFrame) -> DataFrame:
+    """A stored copy of just the sets that share a leaf with another, for the passes to shuffle."""
+    wanted, n_wanted = materialize_counted(leaves.select("set").distinct())
+    chosen = materialize(sets.join(beside_texts(wanted, n_wanted), "set", "left_semi"))
+    release(wanted)
+    return chosen
+
+
 def _one_text_per_set(sets: DataFrame, wrapped: DataFrame) -> DataFrame:
     """Store ``(set, text)``, so that the corpus is joined once however many passes follow."""
     wanted = beside_texts(sets.select("set", *DOCUMENT), sets.count())
