@@ -27,15 +27,15 @@ REACH_PER_BLOCK = 2
 _DEVIATIONS = 6
 
 
-def unsettled_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """The members of leaves that need comparing, and the reach that takes in all their blocks.
+def unsettled_blocks(
+    members: DataFrame, block_size: int, among: DataFrame | None
+) -> tuple[DataFrame, int]:
+    """The ``(leaf, set, label)`` rows of leaves with several labels, and the reach they need.
 
-    Members are ``(leaf, set, label, open)``; such a leaf has several labels and an open member.
-    Each row gets a ``block`` among its leaf's ``blocks``. The first ``mixed`` of these hold the
-    members outside the leaf's largest component.
+    ``among`` may name the only leaves to look at. Each row gets a ``block`` among its leaf's
+    ``blocks``. The first ``mixed`` of these hold the members outside the leaf's largest component.
     """
-    is_open = F.bool_or("open").alias("open")
-    shares = members.groupBy("leaf", "label").agg(F.count("*").alias("count"), is_open)
+    shares = members.groupBy("leaf", "label").count()
     inside, outside = F.max("count"), F.sum("count") - F.max("count")
     mixed = F.ceil(outside / block_size)
     pure = F.when(F.sum("count") > block_size, F.ceil(inside / block_size)).otherwise(0)
@@ -44,11 +44,10 @@ def unsettled_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, in
         F.max_by("label", "count").alias("largest"),
         mixed.alias("mixed"),
         (mixed + pure).alias("blocks"),
-        is_open,
     )
     mixed, blocks = F.col("mixed"), F.col("blocks")
-    unsettled = leaves.where(F.col("open") & (mixed > 0))
-    leaves, measured = materialize_measured(unsettled, blocks=F.max(blocks))
+    leaves = leaves if among is None else leaves.join(among, "leaf", "left_semi")
+    leaves, measured = materialize_measured(leaves.where(mixed > 0), blocks=F.max(blocks))
     draw = F.xxhash64("leaf", "set")
     is_inside = (F.col("label") == F.col("largest")) & (blocks > mixed)
     block = F.when(is_inside, mixed + F.pmod(draw, blocks - mixed)).otherwise(F.pmod(draw, mixed))
@@ -90,12 +89,11 @@ def propose_pairs(blocks: DataFrame, sets: DataFrame, threshold: float, reach: i
     return top_n_per_key(pairs, "set", ["distance", "partner"], reach).drop("distance")
 
 
-def unfinished(blocks: DataFrame, proposed: DataFrame, reach: int) -> DataFrame:
-    """The members again, marked ``open`` if that reach may have left out a pair of theirs."""
-    at_limit = proposed.where(F.col("rank") == reach).select("set", "rank")
-    is_open = F.col("rank").isNotNull() | (F.col("blocks") > reach // REACH_PER_BLOCK)
-    marked = blocks.join(at_limit, "set", "left")
-    return marked.select("leaf", "set", "label", is_open.alias("open"))
+def unfinished_leaves(blocks: DataFrame, proposed: DataFrame, reach: int) -> DataFrame:
+    """The leaves of which :func:`propose_pairs` may have left out a pair at that reach."""
+    at_limit = blocks.join(proposed.where(F.col("rank") == reach), "set", "left_semi")
+    too_wide = blocks.where(F.col("blocks") > reach // REACH_PER_BLOCK)
+    return at_limit.select("leaf").union(too_wide.select("leaf")).distinct()
 
 
 def _likeliest(tiles: pa.ListArray, threshold: float, reach: int) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm.chosen_path import chosen_path_leaves
-from tagtide.llm.leaf_pairs import propose_pairs, unfinished, unsettled_blocks
+from tagtide.llm.leaf_pairs import propose_pairs, unfinished_leaves, unsettled_blocks
 from tagtide.llm.rows import DOCUMENT, LOWEST_ID, beside_texts, field, unwrap, wrap_documents
 from tagtide.llm.shingles import are_similar, sketch_of
 from tagtide.operators.components import connected_components
@@ -125,20 +125,20 @@ def _link_up(
     leaves = chosen_path_leaves(sets, n_sets, threshold, likeness.recall, leaf_size)
     sets = _only_members(sets, leaves)
     texts = _one_text_per_set(sets, wrapped)
-    members, stored = leaves.withColumns({"label": F.col("set"), "open": F.lit(True)}), [leaves]
-    merges, checks, reach = [], [], FIRST_REACH
+    members, stored = leaves.withColumn("label", F.col("set")), [leaves]
+    merges, checks, reach, unfinished = [], [], FIRST_REACH, None
     while True:
         # Small blocks link a group up cheaply. Later, blocks meet in pairs and are better few.
         block_size = leaf_size if reach == FIRST_REACH else LEAVES_PER_BLOCK * leaf_size
-        blocks, full_reach = unsettled_blocks(members, block_size)
+        blocks, full_reach = unsettled_blocks(members, block_size, unfinished)
         release(*stored)
-        stored = [blocks]
+        members, stored = blocks.select("leaf", "set", "label"), [blocks]
         if not full_reach:
             break
         proposed, measured = materialize_measured(
             propose_pairs(blocks, sets, threshold, reach), pairs=F.count("*"), rank=F.max("rank")
         )
-        members = unfinished(blocks, proposed, reach)
+        unfinished = unfinished_leaves(blocks, proposed, reach)
         stored.append(proposed)
         if measured["pairs"]:
             pairs = _texts_of_pairs(_unchecked(proposed, checks), measured["pairs"], texts)
