@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.session import parallelism
 from tagtide.sources.files import Location, OwnFolder
-from tagtide.sources.scratch import literal_rows
 
 # ``keeper`` is the largest id that holds the line in ``batch``, the first batch that had it.
 _ENTRY = "hash BINARY, documents BIGINT, keeper BIGINT, batch BIGINT"
@@ -104,10 +104,12 @@ class LineIndex:
                     self._written.pop(run.name).remove()
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        parts = [self._read(run) for run in runs] or [literal_rows(self._spark, [], _ENTRY)]
+        if not runs:
+            return self._spark.range(0).to(StructType.fromDDL(_ENTRY))
         # The filter drops nothing. Without it, Spark 4.1 unites the bare scans batch by batch,
         # which loses their buckets, and then still aggregates as if it had kept them.
-        entries = reduce(DataFrame.union, [part.where(F.col("documents") > 0) for part in parts])
+        parts = [self._read(run).where(F.col("documents") > 0) for run in runs]
+        entries = reduce(DataFrame.union, parts)
         return entries.groupBy("hash").agg(
             F.sum("documents").alias("documents"),
             F.min_by("keeper", "batch").alias("keeper"),

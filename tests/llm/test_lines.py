@@ -83,6 +83,7 @@ def test_an_index_cleans_one_crawl_after_another_and_survives_reopening(spark, t
 
 def test_runs_are_merged_without_a_shuffle(spark, tmp_path, capsys):
     index = LineIndex(spark, str(tmp_path), min_documents=2)
+    assert index.frequent_lines().collect() == []
     for batch in range(2):
         index.add(hash_lines(documents(spark, [(batch, NOTICE)])), batch)
     assert [row.keeper for row in index.frequent_lines().collect()] == [0]
