@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given. Run it as a script to store the result:
+All but the last return the columns that they were given, whatever those are called. Null and empty
+texts fail the first stage, and the later ones let any through that they are given. Repeated rows
+stay until near-dedup keeps one. No documents give no rows.
+
+Run it as a script to store the result:
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
