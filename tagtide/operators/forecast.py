@@ -57,7 +57,8 @@ def extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
     """The next values of a series of counts, never below 0.
 
     Each model follows the series with a level and a fading slope. Their forecasts are averaged, the
-    more heavily the better a model has lately predicted one step ahead.
+    more heavily the better a model has lately predicted one step ahead. The result is met halfway
+    with the last count, which costs a little on average and much reduces the worst misses.
     """
     if not len(history):
         return np.zeros(horizon)
@@ -71,4 +72,5 @@ def extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
         error = ERROR_MEMORY * error + abs(surprise)
     trust = ((error.min() + 1e-9) / (error + 1e-9)) ** SHARPNESS
     ahead = np.cumsum(DAMPING ** np.arange(1, horizon + 1))
-    return np.maximum((level + ahead[:, None] * slope) @ trust / trust.sum(), 0)
+    learned = (level + ahead[:, None] * slope) @ trust / trust.sum()
+    return np.maximum((learned + history[-1]) / 2, 0)
