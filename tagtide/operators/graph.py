@@ -100,25 +100,24 @@ class Graph:
         self,
         state: DataFrame,
         step: Callable[[DataFrame, int], DataFrame],
-        unfinished: Column,
-        first_check: int,
-        steps_per_check: int = 2,
+        steps_left: Column,
+        steps_per_check: int,
     ) -> DataFrame:
-        """Update a row per ``node`` until the aggregate ``unfinished`` no longer holds.
+        """Update a row per ``node`` until the aggregate ``steps_left`` is no longer positive.
 
-        ``step`` makes the next state from the links with their senders' state, and its number.
-        A check writes the state, so the early steps, which are surely needed, go without one.
+        ``step`` makes the next state from the links with their senders' state, and its number. The
+        state is written and checked after ``steps_per_check`` steps, or sooner if fewer are left.
         """
-        stored = []
+        stored, next_check = [], steps_per_check
         with self.sender(state) as send:
             for number in count(1):
                 state = step(send(state), number)
-                if number >= first_check and (number - first_check) % steps_per_check == 0:
-                    state, measured = materialize_measured(state, unfinished=unfinished)
+                if number == next_check:
+                    state, measured = materialize_measured(state, left=steps_left)
                     release(*stored)
-                    stored = [state]
-                    if not measured["unfinished"]:
+                    if (measured["left"] or 0) <= 0:
                         return state
+                    stored, next_check = [state], number + min(measured["left"], steps_per_check)
 
     def labelled(self, labels: DataFrame) -> DataFrame:
         """Each link with ``src_label`` and ``dst_label``, from a table of node and label."""

@@ -1,6 +1,7 @@
 """Walks through a graph: where a random one spends its time, and which ones are shortest."""
 
 from collections.abc import Sequence
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,9 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     # A change within half the tolerance of a node's own jumps adds at most that share to any score.
     harmless = tolerance / 2 * jumps * F.col("averaged") / F.col("score")
     change = F.max(F.abs(F.col("averaged") - F.col("before")) - harmless)
-    unfinished = change * damping / (1 - damping) > tolerance / 2 * F.min("averaged")
-    settled = graph.iterate(start, step, unfinished, first_check=8, steps_per_check=3)
+    excess = change * damping / (1 - damping) / (tolerance / 2 * F.min("averaged"))
+    gain_per_step = (1 + sqrt(1 - damping**2)) / damping
+    settled = graph.iterate(start, step, F.ceil(F.log(gain_per_step, excess)), steps_per_check=8)
     return settled.select("node", "degree", "score")
 
 
@@ -71,7 +73,7 @@ def shortest_paths(graph: Graph, starts: Sequence[str]) -> DataFrame:
 
     at_start = {hops: F.when(F.col("node") == start, 0) for hops, start in zip(searches, starts)}
     state = graph.nodes().withColumns(at_start | {"just_reached": F.col("node").isin(*starts)})
-    state = graph.iterate(state, step, F.bool_or("just_reached"), first_check=4)
+    state = graph.iterate(state, step, F.when(F.bool_or("just_reached"), 2), steps_per_check=4)
     further = (
         graph.labelled(state.select("node", all_hops))
         .select("*", F.posexplode("dst_label").alias("search", "hops"))
