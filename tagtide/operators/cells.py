@@ -1,7 +1,7 @@
 """Nearest neighbors for every tag, searched in only those parts of the vocabulary that matter.
 
 k-means divides the unit vectors into about ``sqrt(n)`` cells, and neighboring cells are packed into
-regions of one block each. A tag travels once to each region in which it needs any cell, so it is
+regions of up to one block. A tag travels once to each region in which it needs any cell, so it is
 never shuffled much more often than in a plain comparison of all blocks, and usually far less.
 """
 
@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.clustering import move_centres
 from tagtide.operators.matrices import SCORES_AT_ONCE, nearest_rows, to_lists, to_matrix, unit_rows
-from tagtide.operators.neighbors import BLOCK_ROWS, NEIGHBORS, closest, nearest, nearest_in_regions
+from tagtide.operators.neighbors import (
+    BLOCK_ROWS,
+    NEIGHBORS,
+    closest,
+    nearest,
+    nearest_in_regions,
+    nearest_in_tiles,
+)
 from tagtide.operators.ranking import top_n_per_key
 from tagtide.sources.scratch import literal_rows, materialize, pin
 
+MIN_REGIONS = 8
+
 # Wider than the rounding of cosines and angles, so that no tie is ruled out.
 _SLACK = 1e-6
 
@@ -32,8 +41,9 @@ def nearest_for_all(vectors: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     any groups nothing can be ruled out, and the arithmetic stays quadratic.
     """
     count = vectors.count()
-    if count < 2:
-        return nearest(vectors, vectors, k)
+    if count <= BLOCK_ROWS:
+        # The same rows, without the cost of cells that so few vectors would not repay.
+        return nearest_in_tiles(vectors, vectors, k)
     cells = _Cells.build(vectors.select("tag", "vector"), count, k)
     at_home = materialize(cells.search(cells.placed, k))
 
@@ -139,7 +149,7 @@ class _Cells:
 
 def _halves(cells: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Halve a group of cells across its widest extent until each part fits a block."""
-    if len(cells) == 1 or sizes[cells].sum() <= BLOCK_ROWS:
+    if len(cells) == 1 or sizes[cells].sum() <= min(BLOCK_ROWS, sizes.sum() / MIN_REGIONS):
         yield cells
         return
     spread = centres[cells] - centres[cells].mean(axis=0)
