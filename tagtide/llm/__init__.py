@@ -2,6 +2,6 @@
 
 Document operators read the columns ``doc_id`` (an integer) and ``text``. Most return their input
 rows with result columns added; an input column that has the name of a result column is replaced,
-and all others pass through untouched. Texts are processed whole, however long they are, and an empty
-table gives an empty result.
+and all others pass through untouched. Texts are processed whole, however long they are, and an
+empty table gives an empty result.
 """

@@ -24,6 +24,8 @@ URL_RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
+# Access keys have no one format. Their commonest teaches the wording that gives away the others.
+SEED_SHAPES = {"key": "[0-9a-f]{32,}"}
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -134,16 +136,16 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each document's personal data, by format and by learned wording.
+    """Find each document's personal data and access keys, by format and by learned wording.
 
     Gives ``doc_id``; ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` and ``base_sha256`` for what
-    the formats find; and ``spans``, which adds the rest under the kind ``learned``. Spans are
+    the formats find; and ``spans``, which adds the rest under the kind ``identifier``. Spans are
     written ``kind:start:end`` and joined by commas.
     """
 
     def listed(spans: Column) -> Column:
         def written(span: Column) -> Column:
-            kind = F.when(span["learned"], "learned").otherwise(span["kind"])
+            kind = F.when(span["formatted"], span["kind"]).otherwise("identifier")
             return F.concat_ws(":", kind, span["start"], span["end"])
 
         return F.array_join(F.transform(spans, written), ",")
@@ -152,8 +154,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         of_kind = F.filter(base, lambda span: span["kind"] == kind)
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
-    base = F.filter("spans", lambda span: ~span["learned"])
-    return find_personal_data(_texts(spark, folder)).select(
+    base = F.filter("spans", lambda span: span["formatted"])
+    return find_personal_data(_texts(spark, folder), seed_shapes=SEED_SHAPES).select(
         "doc_id",
         *map(count_of, ("email", "ip", "card", "phone")),
         F.sha2(listed(base), 256).alias("base_sha256"),

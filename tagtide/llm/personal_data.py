@@ -7,6 +7,7 @@ kind, and its other values are then taken for that kind too, a little less surel
 further patterns in turn. Everything runs in DataFrame functions.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,13 +40,17 @@ class Trust:
 
 
 def find_personal_data(
-    documents: DataFrame, seeds: DataFrame | None = None, trust: Trust = Trust()
+    documents: DataFrame,
+    seeds: DataFrame | None = None,
+    seed_shapes: Mapping[str, str] | None = None,
+    trust: Trust = Trust(),
 ) -> DataFrame:
     """Add ``spans``, and ``redacted``: the text with ``[kind]`` in place of each span.
 
-    A span is ``(kind, start, end, confidence, learned)``, in code points with the end exclusive.
+    A span is ``(kind, start, end, confidence, formatted)``, in code points with the end exclusive.
     Spans are ordered by start, then by kind as in ``FORMATS``; only formatted ones can overlap.
-    ``seeds`` may hold further known ``(kind, value)`` rows, such as customer numbers.
+    Further kinds, such as customer numbers, can be started from the ``(kind, value)`` rows of
+    ``seeds``, or from ``seed_shapes``, which maps a kind to a pattern that whole values match.
 
     Null and empty texts have no spans and stay as they are. Repeated rows get the same spans, and
     a repeated value counts once for a pattern. In a tie between kinds, the later name wins.
@@ -56,19 +61,22 @@ def find_personal_data(
     known = formatted.select("kind", "value")
     if seeds is not None:
         known = known.union(seeds.select("kind", "value").dropna())
+    for kind, shape in (seed_shapes or {}).items():
+        shaped = mentions.where(candidate & F.col("value").rlike(rf"\A(?:{shape})\z"))
+        known = known.union(shaped.select(F.lit(kind), "value"))
     known = bootstrap(mentions, known, trust)
 
     place = [*DOCUMENT, "start", "end"]
     candidates = mentions.where(candidate).select(*place, "value")
     learned = salted_join(candidates, known, ["value"], hot=known_cool(n_mentions))
-    found = learned.select(*place, "kind", "confidence", F.lit(True).alias("learned")).union(
-        formatted.select(*place, "kind", F.lit(1.0), F.lit(False))
+    found = learned.select(*place, "kind", "confidence", F.lit(False).alias("formatted")).union(
+        formatted.select(*place, "kind", F.lit(1.0), F.lit(True))
     )
     spans, measured = materialize_measured(_per_document(found), entries=F.sum(F.size("found")))
     release(mentions, known)
 
     def public(span: Column) -> Column:
-        names = ("kind", "start", "end", "confidence", "learned")
+        names = ("kind", "start", "end", "confidence", "formatted")
         return F.struct(*(span[name].alias(name) for name in names))
 
     return unwrap(
@@ -138,7 +146,7 @@ def _per_document(spans: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*DOCUMENT).orderBy("start", order)
     clear_from = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumns({"order": order, "clear_from": F.coalesce(clear_from, F.lit(0))})
-    span = F.struct("start", "order", "end", "kind", "confidence", "learned", "clear_from")
+    span = F.struct("start", "order", "end", "kind", "confidence", "formatted", "clear_from")
     return spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("found"))
 
 

@@ -39,8 +39,8 @@ def plain_spans(text):
 
 
 def learned(result):
-    spans = [(row.text, span) for row in result.collect() for span in row.spans if span.learned]
-    return {text[span.start : span.end]: span.kind for text, span in spans}
+    spans = [(row.text, span) for row in result.collect() for span in row.spans]
+    return {text[span.start : span.end]: span.kind for text, span in spans if not span.formatted}
 
 
 def test_formats_match_their_plain_patterns(spark):
@@ -52,7 +52,7 @@ def test_formats_match_their_plain_patterns(spark):
     texts += ["".join(chance.choices(parts, k=25)) for _ in range(1500)]
     found = by_id(find_personal_data(documents(spark, texts)))
     for number, text in enumerate(texts):
-        spans = [span[:3] for span in found[number].spans if not span.learned]
+        spans = [span[:3] for span in found[number].spans if span.formatted]
         assert spans == plain_spans(text), text
 
 
@@ -107,11 +107,18 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert found == dict.fromkeys(numbers, "customer")
 
 
+def test_keys_of_one_shape_give_away_those_of_others(spark):
+    keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(12)] + ["made_up_Key_01"]
+    texts = [f"{prose(key, 3)} secret: {key}" for key in keys] + ["see table_01"]
+    result = find_personal_data(documents(spark, texts), seed_shapes=jobs.SEED_SHAPES)
+    assert learned(result) == dict.fromkeys(keys, "key")
+
+
 def test_the_job_digests_the_spans(spark, medium):
     found = by_id(jobs.personal_data_spans(spark, medium))
     for document in load(medium, "documents"):
         row, spans = found[document["doc_id"]], plain_spans(document["text"])
         written = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
-        assert [span for span in row.spans.split(",") if span and "learned" not in span] == written
+        assert [s for s in row.spans.split(",") if s and "identifier" not in s] == written
         assert all(row[f"n_{kind}"] == [s[0] for s in spans].count(kind) for kind in PLAIN_FORMATS)
