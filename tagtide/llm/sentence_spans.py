@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tagtide.functions.reuse import once
-from tagtide.llm.batches import small_batches
+from tagtide.llm.batches import returning_memory, small_batches
 from tagtide.llm.rows import DOCUMENT, beside_texts, field, unwrap, wrap_documents
 from tagtide.operators.skew import hot_among, salted_join
 from tagtide.sources.scratch import materialize, materialize_measured, release
@@ -117,7 +117,7 @@ def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
         return pa.record_batch(columns | {"start": starts, "stop": stops, "again": again > 0})
 
     return texts.mapInArrow(
-        lambda batches: map(hashed, small_batches(batches)),
+        returning_memory(lambda batches: map(hashed, small_batches(batches))),
         "id BIGINT, version BIGINT, hash BIGINT, check INT, start INT, stop INT, again BOOLEAN",
     )
 
