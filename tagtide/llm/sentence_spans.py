@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tagtide.functions.reuse import once
 from tagtide.llm.batches import returning_memory, small_batches
-from tagtide.llm.rows import DOCUMENT, beside_texts, field, unwrap, wrap_documents
+from tagtide.llm.rows import DOCUMENT, field, unwrap, wrap_documents
 from tagtide.operators.skew import hot_among, salted_join
-from tagtide.sources.scratch import materialize, materialize_measured, release
+from tagtide.sources.scratch import materialize, release
 
 # A sentence runs up to a line break, or a full stop that is followed by white space or needs none.
 _SENTENCE = re.compile(
@@ -76,17 +76,15 @@ def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) ->
     later = salted_join(spans, repeated, _HASH, hot=hot_among(repeated, _HASH, "count")).where(
         F.col("again") | (F.col("id") != F.col("first_id"))
     )
-    cuts, measured = materialize_measured(
-        later.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "stop")).alias("cuts")),
-        entries=F.sum(F.size("cuts")),
-    )
+    covered = F.collect_set(F.array("start", "stop")).alias("cuts")
+    cuts = materialize(later.groupBy(*DOCUMENT).agg(covered))
     release(spans, repeated)
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([_cut(text.as_py(), of.as_py()) for text, of in zip(texts, spans)], _CUT)
 
-    joined = wrapped.join(beside_texts(cuts, measured["entries"] or 0), DOCUMENT, "left")
+    joined = wrapped.join(cuts.hint("shuffle_hash"), DOCUMENT, "left")
     # Only texts that change are sent to Python.
     changing = F.when(F.col("cuts").isNotNull(), text)
     return unwrap(
