@@ -10,21 +10,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-MAX_BATCH_BYTES = 4 * 2**20
+MAX_BATCH_BYTES = 2 * 2**20
 
 
-def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """Let a task over batches give the memory that it freed back to the system when it ends.
+def return_memory() -> None:
+    """Give the memory that this process has freed back to the system.
 
     Python workers live on between tasks, and would otherwise keep their peak while the executor
     needs that room for its own sorts and joins.
     """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task over batches :func:`return_memory` after each result and when it ends."""
 
     @wraps(task)
     def tidy(batches: Iterator) -> Iterator:
-        yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        for result in task(batches):
+            yield result
+            return_memory()
+        return_memory()
 
     return tidy
 

@@ -14,11 +14,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.llm.batches import returning_memory, small_batches
+from tagtide.llm.batches import return_memory, returning_memory, small_batches
 from tagtide.llm.rows import ROW, unwrap, wrap
 from tagtide.llm.tokens import Encoder, read_tokenizer
 from tagtide.operators.skew import SALT, deal_out, hot_keys
@@ -99,10 +100,13 @@ def place_pieces(
     pooled = deal_out(wrapped, ["draw"], hot).select(ROW, "draw", pool.alias("pool"))
 
     def place(pool: pa.Table) -> pa.Table:
-        rows = pool.sort_by("draw")[ROW].combine_chunks()
-        lengths, loss_tokens = (rows.field(name).to_numpy() for name in ("length", "loss_tokens"))
-        demands = np.array([lengths, np.ones(len(rows)), loss_tokens])
-        sequences, offsets = fill_sequences(demands, np.array(astuple(limits), float))
+        return_memory()
+        order, rows = pool["draw"].to_numpy().argsort(), pool[ROW]
+        lengths, loss_tokens = (pc.struct_field(rows, name) for name in ("length", "loss_tokens"))
+        demands = np.array([lengths.take(order), np.ones(len(order)), loss_tokens.take(order)])
+        places = fill_sequences(demands, np.array(astuple(limits), float))
+        # The places go back into the pool's own order, which spares copying its token ids.
+        sequences, offsets = np.array(places)[:, order.argsort()]
         sequences = sequences * pools + pool["pool"][0].as_py()
         return pa.table({ROW: rows, "sequence_id": sequences, "offset": offsets})
 
