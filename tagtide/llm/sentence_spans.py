@@ -2,13 +2,16 @@
 
 A span starts at every sentence. Only the spans' hashes and places are shuffled to find where each
 was first seen; then the sentences under any later occurrence are cut out of their texts.
+
+Transcripts, tables and run-on prose have sentences so long that a copied passage need not hold a
+whole span. There, and only there, further spans start at words that the passage itself decides.
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ _SENTENCE = re.compile(
     r"""(?=.)(?:[^.!?。！？\n]++|[.!?](?!["'”’)\]]*+\s))*+(?:[.!?]["'”’)\]]*+|[。！？]++)?\s*+""",
     re.DOTALL,
 )
+_WORD = re.compile(r"(?:\A\s*+)?\S+")
 # 96 bits, which keep apart the spans of any corpus.
 _HASH = ["hash", "check"]
 _DIGEST = np.dtype([("hash", "<i8"), ("check", "<i4"), ("unused", "<i4")])
@@ -40,12 +44,18 @@ class SpanSize:
     """A span is the shortest run with both ``sentences`` and ``words``, or with ``long_words``.
 
     The word counts keep short stock phrases from counting as passages, and let one or two very
-    long sentences count.
+    long sentences count. A copy of ``passage_words`` words is always caught, wherever in a sentence
+    it begins and ends.
     """
 
     sentences: int = 3
     words: int = 20
     long_words: int = 30
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if min(self.sentences, self.words) < 1 or not 0 < self.long_words <= self.passage_words:
+            raise ValueError("Sizes must be at least 1, and long_words at most passage_words")
 
     def spans(self, word_counts: list[int]) -> Iterator[tuple[int, int]]:
         """The sentence numbers ``(start, stop)`` of the span at each sentence that has a word."""
@@ -56,6 +66,31 @@ class SpanSize:
             if words and stop < len(before):
                 yield start, stop
 
+    def word_ranges(self, words: list[str], word_counts: list[int]) -> list[tuple[int, int]]:
+        """The word numbers ``(start, stop)`` of all spans, from a text's words and sentence sizes.
+
+        A passage with no sentence span inside it gets one of ``long_words``, from the word with the
+        lowest hash that leaves room for that. Every copy of the passage picks the same word, and so
+        do most passages that overlap it (Schleimer and others, "Winnowing", 2003).
+        """
+        before = [0, *accumulate(word_counts)]
+        ranges = [(before[start], before[stop]) for start, stop in self.spans(word_counts)]
+        choices, picked, first = self.passage_words - self.long_words + 1, set(), 0
+        for start, stop in [*ranges, (len(words), len(words))]:
+            # The passages from ``first`` to ``last`` end too early to enclose the next span.
+            last = min(start - 1, stop - self.passage_words)
+            if first <= last:
+                hashes = [word_hash(word) for word in words[first : last + choices]]
+                for at in range(last - first + 1):
+                    picked.add(first + hashes.index(min(hashes[at : at + choices]), at))
+            first = start
+        return sorted({*ranges, *((start, start + self.long_words) for start in picked)})
+
+
+def word_hash(word: str) -> int:
+    """A number for the word that is the same in every process."""
+    return xxhash.xxh32_intdigest(word.encode())
+
 
 def split_sentences(text: str) -> list[str]:
     """The sentences, each with the white space after it, so that they add up to the text."""
@@ -65,17 +100,19 @@ def split_sentences(text: str) -> list[str]:
 def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Cut from ``text`` every sentence in a span that occurred before, here or in a lower id.
 
-    Spans compare regardless of case and spacing. Adds ``n_removed`` (sentences) and ``removed``,
-    the ``(start, end)`` code points of what was cut from the original text. Null, empty and
-    untouched texts stay as they are. Rows that share a ``doc_id`` do not count against each other.
+    Spans compare regardless of case and spacing, and no word outside a repeated one is cut. Adds
+    ``n_removed``, the sentences cut whole or in part, and ``removed``, the ``(start, end)``
+    code points of the cuts in the original text. Null, empty and untouched texts stay as they are.
+    Rows that share a ``doc_id`` do not count against each other.
     """
     wrapped, text = wrap_documents(documents), F.make_valid_utf8(field("text"))
     spans = materialize(_hash_spans(wrapped.select(*DOCUMENT, text.alias("text")), size))
-    seen = spans.groupBy(*_HASH).agg(F.min("id").alias("first_id"), F.count("*").alias("count"))
+    fresh, place = spans.where(~F.col("again")), [*DOCUMENT, "start", "stop"]
+    seen = fresh.groupBy(*_HASH).agg(F.min("id").alias("first_id"), F.count("*").alias("count"))
     repeated = materialize(seen.where(F.col("count") > 1))
-    later = salted_join(spans, repeated, _HASH, hot=hot_among(repeated, _HASH, "count")).where(
-        F.col("again") | (F.col("id") != F.col("first_id"))
-    )
+    shared = salted_join(fresh, repeated, _HASH, hot=hot_among(repeated, _HASH, "count"))
+    copied = shared.where(F.col("id") != F.col("first_id"))
+    later = copied.select(*place).union(spans.where("again").select(*place))
     covered = F.collect_set(F.array("start", "stop")).alias("cuts")
     cuts = materialize(later.groupBy(*DOCUMENT).agg(covered))
     release(spans, repeated)
@@ -96,18 +133,18 @@ def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) ->
 
 
 def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
-    """A row per span; ``again`` marks one that its own text has had before."""
+    """A row per distinct span of a text, and one marked ``again`` per stretch that it repeats.
+
+    The latter have no hash, since they are cut whatever other texts hold.
+    """
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
         digests, places = [], []
         for row, text in enumerate(batch["text"]):
-            words = [part.lower().split() for part in split_sentences(text.as_py() or "")]
-            sentences, seen = [" ".join(part) for part in words], set()
-            for start, stop in size.spans([len(part) for part in words]):
-                digest = xxhash.xxh3_128_digest(" ".join(sentences[start:stop]).encode())
-                places += (row, start, stop, digest in seen)
-                digests.append(digest)
-                seen.add(digest)
+            firsts, repeats = _spans_of(text.as_py() or "", size)
+            digests += [*firsts, bytes(_DIGEST.itemsize * len(repeats))]
+            places += [(row, *place, False) for place in firsts.values()]
+            places += [(row, *place, True) for place in repeats]
         hashes = np.frombuffer(b"".join(digests), _DIGEST)
         rows, starts, stops, again = np.array(places, np.int32).reshape(-1, 4).T
         columns = {name: batch[name].take(rows) for name in DOCUMENT}
@@ -120,18 +157,43 @@ def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
     )
 
 
-def _cut(text: str | None, spans: list[list[int]] | None) -> tuple:
-    """The text without the sentences under ``spans``, their number, and where they were."""
-    if text is None:
-        return None, 0, []
+def _spans_of(text: str, size: SpanSize) -> tuple[dict[bytes, tuple[int, int]], list[list[int]]]:
+    """Where each span's digest first occurs in the text, and the stretches under later ones."""
+    sentences = [part.lower().split() for part in split_sentences(text)]
+    words, firsts, repeats = list(chain.from_iterable(sentences)), {}, []
+    for start, stop in size.word_ranges(words, [len(part) for part in sentences]):
+        digest = xxhash.xxh3_128_digest(" ".join(words[start:stop]).encode())
+        if digest in firsts:
+            repeats.append((start, stop))
+        else:
+            firsts[digest] = start, stop
+    return firsts, _merged(repeats)
+
+
+def _merged(ranges: Iterable[Sequence[int]]) -> list[list[int]]:
     merged: list[list[int]] = []
-    for start, stop in sorted(spans):
+    for start, stop in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], stop)
         else:
             merged.append([start, stop])
-    offsets = [0, *accumulate(map(len, split_sentences(text)))]
-    ranges = [(offsets[start], offsets[stop]) for start, stop in merged]
-    edges = [0, *(edge for pair in ranges for edge in pair), len(text)]
+    return merged
+
+
+def _cut(text: str | None, spans: list[list[int]] | None) -> tuple:
+    """The text without the words under ``spans``, the sentences they were in, and their places."""
+    if text is None:
+        return None, 0, []
+    offsets, first_words, at = [], [], 0
+    for sentence in split_sentences(text):
+        first_words.append(len(offsets))
+        offsets += [at + word.start() for word in _WORD.finditer(sentence)]
+        at += len(sentence)
+    offsets.append(len(text))
+    ranges, touched = [], set()
+    for start, stop in _merged(spans):
+        ranges.append((offsets[start], offsets[stop]))
+        touched.update(range(bisect_right(first_words, start) - 1, bisect_left(first_words, stop)))
+    edges = [0, *chain.from_iterable(ranges), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return rest, sum(stop - start for start, stop in merged), ranges
+    return rest, len(touched), ranges

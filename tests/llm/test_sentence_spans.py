@@ -1,28 +1,46 @@
 import random
+import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagtide.llm import jobs
-from tagtide.llm.sentence_spans import SpanSize, remove_repeated_spans, split_sentences
+from tagtide.llm.sentence_spans import SpanSize, remove_repeated_spans, split_sentences, word_hash
 from tests.llm.corpora import by_id, documents, keeps_working_names, prose, with_working_names
 from tests.support import load, tuples
 
 
+def spans_by_trying_all(sentences):
+    """The word ranges of the spans, from looking at every sentence and every 50 words."""
+    words, spans, start = [word for sentence in sentences for word in sentence], set(), 0
+    for first, sentence in enumerate(sentences):
+        stop = start
+        for last in range(first, len(sentences)):
+            stop += len(sentences[last])
+            if stop - start >= (20 if last - first >= 2 else 30):
+                spans.add((start, stop))
+                break
+        start += len(sentence)
+    enclosing = {at for start, stop in spans for at in range(stop - 49, start)}
+    for at in set(range(len(words) - 49)) - enclosing:
+        start = min(range(at, at + 21), key=lambda place: word_hash(words[place]))
+        spans.add((start, start + 30))
+    return sorted(spans)
+
+
 def cleaned_one_by_one(texts):
     """Go through the texts in order, remembering every span itself."""
     seen, cleaned = set(), []
     for text in texts:
-        sentences, covered = split_sentences(text), set()
-        for start in (at for at, sentence in enumerate(sentences) if sentence.split()):
-            words = ()
-            for last in range(start, len(sentences)):
-                words += tuple(sentences[last].lower().split())
-                if len(words) >= (20 if last - start >= 2 else 30):
-                    covered.update(range(start, last + 1) if words in seen else ())
-                    seen.add(words)
-                    break
-        cleaned.append("".join(part for at, part in enumerate(sentences) if at not in covered))
+        sentences, covered = [part for part in split_sentences(text) if part.strip()], set()
+        pieces = [piece for part in sentences for piece in re.findall(r"\s*\S+\s*", part)]
+        for start, stop in spans_by_trying_all([part.lower().split() for part in sentences]):
+            words = tuple(piece.strip().lower() for piece in pieces[start:stop])
+            covered.update(range(start, stop) if words in seen else ())
+            seen.add(words)
+        kept = [piece for at, piece in enumerate(pieces) if at not in covered]
+        cleaned.append(text.removesuffix("".join(pieces)) + "".join(kept))
     return cleaned
 
 
@@ -44,6 +62,34 @@ def test_a_span_grows_until_it_has_enough_words():
     ]
 
 
+def test_a_span_longer_than_a_passage_is_refused():
+    with pytest.raises(ValueError):
+        SpanSize(long_words=60)
+
+
+@pytest.mark.parametrize("sentence", [None, 7, 26, 45])
+def test_fifty_copied_words_are_caught_wherever_they_lie(spark, sentence):
+    source, chance = prose(0, 3000, sentence).split(), random.Random(1)
+    texts, own = [" ".join(source)], {}
+    for number in range(1, 101):
+        at = chance.randrange(len(source) - 50)
+        own[number] = [prose(f"{number}{side}", chance.randint(1, 80), sentence) for side in "ab"]
+        texts.append(" ".join([own[number][0], *source[at : at + 50], own[number][1]]))
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert found[0].text == texts[0]
+    for number, (head, tail) in own.items():
+        text = found[number].text
+        assert text.startswith(head) and text.endswith(tail) and found[number].n_removed
+        assert len(text.split()) <= len(texts[number].split()) - 20
+    assert [found[number].text for number in range(101)] == cleaned_one_by_one(texts)
+
+
+def test_a_loop_without_full_stops_is_cut_to_its_ends(spark):
+    (row,) = remove_repeated_spans(documents(spark, ["la " * 50_000])).collect()
+    # The first word, and the 20 that follow the span of the last passage.
+    assert (row.text, row.n_removed) == ("la " * 21, 1)
+
+
 def test_only_later_occurrences_go(spark, any_size):
     passage, own = prose(1, 60, sentence=10), [prose(n, 30, sentence=10) for n in range(2, 8)]
     rows = [
