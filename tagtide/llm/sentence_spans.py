@@ -9,13 +9,15 @@ whole span. There, and only there, further spans start at words that the passage
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -31,7 +33,9 @@ _SENTENCE = re.compile(
     r"""(?=.)(?:[^.!?。！？\n]++|[.!?](?!["'”’)\]]*+\s))*+(?:[.!?]["'”’)\]]*+|[。！？]++)?\s*+""",
     re.DOTALL,
 )
-_WORD = re.compile(r"(?:\A\s*+)?\S+")
+# A word's rank is the sum of these over its bytes and the space after it.
+_BYTE_RANKS = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
+_PASSAGES_AT_ONCE = 2**16
 # 96 bits, which keep apart the spans of any corpus.
 _HASH = ["hash", "check"]
 _DIGEST = np.dtype([("hash", "<i8"), ("check", "<i4"), ("unused", "<i4")])
@@ -57,39 +61,29 @@ class SpanSize:
         if min(self.sentences, self.words) < 1 or not 0 < self.long_words <= self.passage_words:
             raise ValueError("Sizes must be at least 1, and long_words at most passage_words")
 
-    def spans(self, word_counts: list[int]) -> Iterator[tuple[int, int]]:
+    def spans(self, word_counts: Sequence[int]) -> np.ndarray:
         """The sentence numbers ``(start, stop)`` of the span at each sentence that has a word."""
-        before = [0, *accumulate(word_counts)]
-        for start, words in enumerate(word_counts):
-            usual = max(start + self.sentences, bisect_left(before, before[start] + self.words))
-            stop = min(usual, bisect_left(before, before[start] + self.long_words))
-            if words and stop < len(before):
-                yield start, stop
-
-    def word_ranges(self, words: list[str], word_counts: list[int]) -> list[tuple[int, int]]:
-        """The word numbers ``(start, stop)`` of all spans, from a text's words and sentence sizes.
-
-        A passage with no sentence span inside it gets one of ``long_words``, from the word with the
-        lowest hash that leaves room for that. Every copy of the passage picks the same word, and so
-        do most passages that overlap it (Schleimer and others, "Winnowing", 2003).
+        before, starts = _edges(word_counts), np.flatnonzero(word_counts)
+        enough = before.searchsorted(before[starts] + self.words)
+        plenty = before.searchsorted(before[starts] + self.long_words)
+        stops = np.minimum(np.maximum(starts + self.sentences, enough), plenty)
+        return np.column_stack([starts, stops])[stops < len(before)]
+
+    def run_on_spans(self, spans: np.ndarray, ranks: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The word numbers ``(start, stop)`` of spans for passages that enclose none of ``spans``.
+
+        Each word has a rank and the end of its text. A passage gets a span of ``long_words`` from
+        its lowest-ranked word that leaves room for that. Every copy of it picks the same word, and
+        so do most passages that overlap it (Schleimer and others, "Winnowing", 2003).
         """
-        before = [0, *accumulate(word_counts)]
-        ranges = [(before[start], before[stop]) for start, stop in self.spans(word_counts)]
-        choices, picked, first = self.passage_words - self.long_words + 1, set(), 0
-        for start, stop in [*ranges, (len(words), len(words))]:
-            # The passages from ``first`` to ``last`` end too early to enclose the next span.
-            last = min(start - 1, stop - self.passage_words)
-            if first <= last:
-                hashes = [word_hash(word) for word in words[first : last + choices]]
-                for at in range(last - first + 1):
-                    picked.add(first + hashes.index(min(hashes[at : at + choices]), at))
-            first = start
-        return sorted({*ranges, *((start, start + self.long_words) for start in picked)})
-
-
-def word_hash(word: str) -> int:
-    """A number for the word that is the same in every process."""
-    return xxhash.xxh32_intdigest(word.encode())
+        count, choices = len(ranks), self.passage_words - self.long_words + 1
+        next_stop = np.append(spans[:, 1], count).repeat(np.diff(np.r_[0, spans[:, 0], count]))
+        bare = np.flatnonzero(np.arange(count) + self.passage_words <= np.minimum(next_stop, ends))
+        picked = np.zeros(count, bool)
+        for at in range(0, len(bare), _PASSAGES_AT_ONCE):
+            firsts = bare[at : at + _PASSAGES_AT_ONCE]
+            picked[firsts + sliding_window_view(ranks, choices)[firsts].argmin(axis=1)] = True
+        return np.flatnonzero(picked)[:, None] + [0, self.long_words]
 
 
 def split_sentences(text: str) -> list[str]:
@@ -110,7 +104,8 @@ def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) ->
     fresh, place = spans.where(~F.col("again")), [*DOCUMENT, "start", "stop"]
     seen = fresh.groupBy(*_HASH).agg(F.min("id").alias("first_id"), F.count("*").alias("count"))
     repeated = materialize(seen.where(F.col("count") > 1))
-    shared = salted_join(fresh, repeated, _HASH, hot=hot_among(repeated, _HASH, "count"))
+    hot = hot_among(repeated, _HASH, "count")
+    shared = salted_join(fresh, repeated.hint("shuffle_hash"), _HASH, hot=hot)
     copied = shared.where(F.col("id") != F.col("first_id"))
     later = copied.select(*place).union(spans.where("again").select(*place))
     covered = F.collect_set(F.array("start", "stop")).alias("cuts")
@@ -133,23 +128,22 @@ def remove_repeated_spans(documents: DataFrame, size: SpanSize = SpanSize()) ->
 
 
 def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
-    """A row per distinct span of a text, and one marked ``again`` per stretch that it repeats.
-
-    The latter have no hash, since they are cut whatever other texts hold.
-    """
+    """A row per distinct span of a text, and one marked ``again`` per stretch that it repeats."""
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        digests, places = [], []
-        for row, text in enumerate(batch["text"]):
-            firsts, repeats = _spans_of(text.as_py() or "", size)
-            digests += [*firsts, bytes(_DIGEST.itemsize * len(repeats))]
-            places += [(row, *place, False) for place in firsts.values()]
-            places += [(row, *place, True) for place in repeats]
-        hashes = np.frombuffer(b"".join(digests), _DIGEST)
-        rows, starts, stops, again = np.array(places, np.int32).reshape(-1, 4).T
-        columns = {name: batch[name].take(rows) for name in DOCUMENT}
-        columns |= {name: hashes[name] for name in _HASH}
-        return pa.record_batch(columns | {"start": starts, "stop": stops, "again": again > 0})
+        rows, places, hashes = _spans_of([text or "" for text in batch["text"].to_pylist()], size)
+        order = np.lexsort((hashes["check"], hashes["hash"], rows))
+        later, earlier, again = order[1:], order[:-1], np.zeros(len(rows), bool)
+        again[later] = (rows[later] == rows[earlier]) & (hashes[later] == hashes[earlier])
+        # A repeat that begins under the repeat before it only lengthens that one's row.
+        own_row = np.ones(len(rows), bool)
+        overlaps = (rows[1:] == rows[:-1]) & (places[1:, 0] <= places[:-1, 1])
+        own_row[1:] = ~(again[1:] & again[:-1] & overlaps)
+        stops = np.maximum.reduceat(places[:, 1], np.flatnonzero(own_row))
+        columns = {name: batch[name].take(rows[own_row]) for name in DOCUMENT}
+        columns |= {name: hashes[name][own_row] for name in _HASH}
+        columns |= {"start": places[own_row, 0], "stop": stops, "again": again[own_row]}
+        return pa.record_batch(columns)
 
     return texts.mapInArrow(
         returning_memory(lambda batches: map(hashed, small_batches(batches))),
@@ -157,43 +151,61 @@ def _hash_spans(texts: DataFrame, size: SpanSize) -> DataFrame:
     )
 
 
-def _spans_of(text: str, size: SpanSize) -> tuple[dict[bytes, tuple[int, int]], list[list[int]]]:
-    """Where each span's digest first occurs in the text, and the stretches under later ones."""
-    sentences = [part.lower().split() for part in split_sentences(text)]
-    words, firsts, repeats = list(chain.from_iterable(sentences)), {}, []
-    for start, stop in size.word_ranges(words, [len(part) for part in sentences]):
-        digest = xxhash.xxh3_128_digest(" ".join(words[start:stop]).encode())
-        if digest in firsts:
-            repeats.append((start, stop))
-        else:
-            firsts[digest] = start, stop
-    return firsts, _merged(repeats)
+def _spans_of(texts: list[str], size: SpanSize) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each span in order: the number of its text, its words there, and its digest."""
+    sentences, word_counts, owners = [], [], []
+    for row, text in enumerate(texts):
+        for words in filter(None, map(str.split, map(str.lower, split_sentences(text)))):
+            sentences.append(" ".join(words))
+            word_counts.append(len(words))
+            owners.append(row)
+    plain, owners = " ".join([*sentences, ""]).encode(), np.array(owners, int)
+    codes, before = np.frombuffer(plain, np.uint8), _edges(word_counts)
+    offsets = np.append(0, np.flatnonzero(codes == ord(" ")) + 1)
+    ranks = np.add.reduceat(_BYTE_RANKS[codes], offsets[:-1], dtype=np.uint32)
+    bounds = before[owners.searchsorted(np.arange(len(texts) + 1))]
 
+    whole = size.spans(word_counts)
+    whole = before[whole[owners[whole[:, 0]] == owners[whole[:, 1] - 1]]]
+    spans = np.vstack([whole, size.run_on_spans(whole, ranks, bounds[1:].repeat(np.diff(bounds)))])
+    spans = spans[np.unique(spans @ [len(offsets), 1], return_index=True)[1]]
+    digests = [xxhash.xxh3_128_digest(plain[a:b]) for a, b in zip(*offsets[spans].T.tolist())]
+    rows = bounds.searchsorted(spans[:, 0], side="right") - 1
+    places = (spans - bounds[rows, None]).astype(np.int32)
+    return rows, places, np.frombuffer(b"".join(digests), _DIGEST)
 
-def _merged(ranges: Iterable[Sequence[int]]) -> list[list[int]]:
+
+def _edges(counts: Sequence[int]) -> np.ndarray:
+    return np.append(0, np.cumsum(counts, dtype=int))
+
+
+def _cut(text: str | None, spans: list[list[int]] | None) -> tuple:
+    """The text without the words under ``spans``, the sentences they were in, and their places."""
+    if text is None:
+        return None, 0, []
     merged: list[list[int]] = []
-    for start, stop in sorted(ranges):
+    for start, stop in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], stop)
         else:
             merged.append([start, stop])
-    return merged
+    sentences = split_sentences(text)
+    offsets = [0, *accumulate(map(len, sentences))]
+    before = [0, *accumulate(map(len, map(str.split, sentences)))]
 
+    @cache
+    def word_offsets(sentence: int) -> list[int]:
+        return [word.start() for word in re.finditer(r"\S+", sentences[sentence])]
+
+    def offset_of(word: int) -> int:
+        sentence = bisect_right(before, word) - 1
+        within = word - before[sentence]
+        return offsets[sentence] + (word_offsets(sentence)[within] if within else 0)
 
-def _cut(text: str | None, spans: list[list[int]] | None) -> tuple:
-    """The text without the words under ``spans``, the sentences they were in, and their places."""
-    if text is None:
-        return None, 0, []
-    offsets, first_words, at = [], [], 0
-    for sentence in split_sentences(text):
-        first_words.append(len(offsets))
-        offsets += [at + word.start() for word in _WORD.finditer(sentence)]
-        at += len(sentence)
-    offsets.append(len(text))
     ranges, touched = [], set()
-    for start, stop in _merged(spans):
-        ranges.append((offsets[start], offsets[stop]))
-        touched.update(range(bisect_right(first_words, start) - 1, bisect_left(first_words, stop)))
+    for start, stop in merged:
+        ranges.append((offset_of(start), offset_of(stop)))
+        touched.update(range(bisect_right(before, start) - 1, bisect_left(before, stop)))
     edges = [0, *chain.from_iterable(ranges), len(text)]
     rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return rest, len(touched), ranges

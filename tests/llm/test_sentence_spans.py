@@ -1,16 +1,23 @@
 import random
 import re
+from functools import cache
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagtide.llm import jobs
-from tagtide.llm.sentence_spans import SpanSize, remove_repeated_spans, split_sentences, word_hash
+from tagtide.llm.sentence_spans import SpanSize, remove_repeated_spans, split_sentences
 from tests.llm.corpora import by_id, documents, keeps_working_names, prose, with_working_names
 from tests.support import load, tuples
 
 
+@cache
+def rank(word):
+    return sum(xxhash.xxh32_intdigest(bytes([byte])) for byte in f"{word} ".encode()) % 2**32
+
+
 def spans_by_trying_all(sentences):
     """The word ranges of the spans, from looking at every sentence and every 50 words."""
     words, spans, start = [word for sentence in sentences for word in sentence], set(), 0
@@ -24,7 +31,7 @@ def spans_by_trying_all(sentences):
         start += len(sentence)
     enclosing = {at for start, stop in spans for at in range(stop - 49, start)}
     for at in set(range(len(words) - 49)) - enclosing:
-        start = min(range(at, at + 21), key=lambda place: word_hash(words[place]))
+        start = min(range(at, at + 21), key=lambda place: rank(words[place]))
         spans.add((start, start + 30))
     return sorted(spans)
 
@@ -56,7 +63,7 @@ def test_sentences_add_up_to_the_text(text):
 
 
 def test_a_span_grows_until_it_has_enough_words():
-    assert list(SpanSize(3, 6, 9).spans([1, 1, 1, 3, 9, 0, 2, 2])) == [
+    assert list(map(tuple, SpanSize(3, 6, 9).spans([1, 1, 1, 3, 9, 0, 2, 2]))) == [
         *[(0, 4), (1, 5), (2, 5), (3, 5)],
         (4, 5),
     ]
@@ -90,6 +97,12 @@ def test_a_loop_without_full_stops_is_cut_to_its_ends(spark):
     assert (row.text, row.n_removed) == ("la " * 21, 1)
 
 
+def test_a_batch_without_words_stays_as_it_is(spark):
+    texts = [None, "", " \n "]
+    result = remove_repeated_spans(documents(spark, texts).coalesce(1)).select("doc_id", "text")
+    assert tuples(result) == list(enumerate(texts))
+
+
 def test_only_later_occurrences_go(spark, any_size):
     passage, own = prose(1, 60, sentence=10), [prose(n, 30, sentence=10) for n in range(2, 8)]
     rows = [
