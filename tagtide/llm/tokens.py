@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -11,13 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 _CROWDED_SPACE = r" [\pZ\p{Cc}]|[\pZ\p{Cc}] "
+# The zero byte, and how a byte-level vocabulary spells it.
+_BARRIER, _BARRIER_TOKEN = "\0", "Ā"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -35,15 +39,20 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, a batch at a time.
 
     A plain byte-level tokenizer never merges across a lone space. With such a one, each distinct
-    word is encoded once per task, which is several times faster than encoding whole texts.
+    word is encoded once per task, which is several times faster than encoding whole texts. Words
+    of letters alone, but for a last comma or full stop, also skip its costly splitting pattern: a
+    byte that merges with nothing keeps their parts apart instead.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
+        parsed, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._by_word = _splits_at_spaces(parsed)
+        self._barrier = vocabulary[_BARRIER_TOKEN] if _stops_at_barrier(parsed) else None
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
@@ -74,10 +83,14 @@ class Encoder:
         ]
 
     def _ids(self, *texts: str) -> np.ndarray:
-        # Only the batch call can skip offsets, and a batch of one keeps it to this task's core.
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        encodings = (encode([text])[0] for text in texts)
-        return np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
+        return _encode(self._tokenizer, *texts)
+
+    def _simple_ids(self, *texts: str) -> np.ndarray:
+        """:meth:`_ids` for texts that split only before their spaces, commas and full stops."""
+        for mark in " ,.":
+            texts = [text.replace(mark, _BARRIER + mark) for text in texts]
+        ids = _encode(self._unsplit, *texts)
+        return ids[ids != self._barrier]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word with a space before it."""
@@ -88,24 +101,59 @@ class Encoder:
         in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(coded.dictionary), -1, np.int32)
         places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        self._learn(coded.dictionary.filter(places < 0))
-        places[places < 0] = np.arange(known, len(self._words))
+        new = np.flatnonzero(places < 0)
+        simple = _are_simple(coded.dictionary.take(new)) & (self._barrier is not None)
+        kinds = [(new[simple], self._simple_ids), (new[~simple], self._ids)]
+        added = [self._each_word(coded.dictionary.take(rows), ids_of) for rows, ids_of in kinds]
+        new = np.concatenate([rows for rows, _ in kinds])
+        self._words = pa.concat_arrays([self._words, coded.dictionary.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, *added])
+        places[new] = np.arange(known, len(self._words))
         return self._word_ids.take(places[coded.indices])
 
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words many at a time, and tell their ids apart by the bytes they cover."""
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = self._ids(*(" " + " ".join(call.to_pylist()) for call in calls))
+    def _each_word(self, words: pa.Array, ids_of: Callable[..., np.ndarray]) -> pa.ListArray:
+        """Encode words many at a time, and tell their ids apart by the bytes they cover."""
+        ids = ids_of(*_in_calls(words))
         word_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        added = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays([self._word_ids, added])
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
 
+def _encode(tokenizer: Tokenizer, *texts: str) -> np.ndarray:
+    # Only the batch call can skip offsets, and a batch of one keeps it to this task's core.
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    encodings = (encode([text])[0] for text in texts)
+    return np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
+
+
+def _in_calls(words: pa.Array) -> Iterator[str]:
+    """Texts of a few dozen words, each with a space before it."""
+    edges = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+    calls = pa.ListArray.from_arrays(edges.astype(np.int32), words)
+    return (f" {text}" for text in pc.binary_join(calls, " ").to_pylist())
+
+
+def _are_simple(words: pa.Array) -> np.ndarray:
+    letters = pc.ascii_rtrim(words, ",.")
+    marks = pc.binary_length(words).to_numpy() - pc.binary_length(letters).to_numpy()
+    return pc.utf8_is_alpha(letters).to_numpy(zero_copy_only=False) & (marks <= 1)
+
+
+def _stops_at_barrier(definition: dict) -> bool:
+    """Whether the barrier parts a text just as splitting it there would."""
+    model = definition["model"]
+    whole_word = ("ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        "merges" in model
+        and not any(map(model.get, whole_word))
+        and [token for token in model["vocab"] if _BARRIER_TOKEN in token] == [_BARRIER_TOKEN]
+        and all(re.search("[^A-Za-z,.]", token["content"]) for token in definition["added_tokens"])
+    )
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}

@@ -17,6 +17,7 @@ from tests.llm.corpora import documents, keeps_working_names, prose, with_workin
 from tests.support import load
 
 FRAGMENTS = [*"  \n\t\xa0\x85\x1c　.'é字🙂7", " ", "\n\n", "the", "'s", "ing", "<|endoftext|>"]
+FRAGMENTS += [",", "\0", "Ā", " the", ". "]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,16 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoded] == [ids_of(text) for text in texts]
 
 
+def test_a_vocabulary_that_merges_zero_bytes_gives_its_own_ids():
+    definition = json.loads(read_tokenizer())
+    model = definition["model"]
+    model["vocab"]["eĀ"] = max(model["vocab"].values()) + 1
+    model["merges"].insert(0, "e Ā" if isinstance(model["merges"][0], str) else ["e", "Ā"])
+    definition, text = json.dumps(definition), "see the lake, the shore. the end"
+    (ids,) = Encoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 def test_forgetting_words_changes_no_ids(ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 10)
     encoder = Encoder(read_tokenizer())
