@@ -48,8 +48,8 @@ class SpanSize:
     """A span is the shortest run with both ``sentences`` and ``words``, or with ``long_words``.
 
     The word counts keep short stock phrases from counting as passages, and let one or two very
-    long sentences count. A copy of ``passage_words`` words is always caught, wherever in a sentence
-    it begins and ends.
+    long sentences count. A copy of ``passage_words`` words with the same line breaks is always
+    caught, wherever in a sentence it begins and ends.
     """
 
     sentences: int = 3
