@@ -10,7 +10,7 @@ A task receives only the vectors that it needs. Chance comes from hashes and sum
 order, so every run gives the same vectors, however the corpus is ordered or partitioned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 import numpy as np
@@ -32,6 +32,7 @@ TAGS_PER_BLOCK = 10_000
 PAIRS_PER_BLOCK = 200_000
 PAIRS_PER_SHARD = 100_000
 PASSES_PER_TABLE = 4
+ROWS_AT_ONCE = 512
 
 _STATE = "tag BIGINT, count BIGINT, fixed ARRAY<FLOAT>, free ARRAY<FLOAT>"
 _GRADIENT = f"{_STATE}, is_first BOOLEAN, sums ARRAY<DOUBLE>"
@@ -66,8 +67,9 @@ def learn_vectors(
     )
     counted, n_pairs = materialize_counted(_known_pairs(corpus, vocabulary, window, corpus_tags))
     pairs = counted.withColumn("block", _block(n_pairs / PAIRS_PER_BLOCK, "tag", "shard"))
-    mentioned = pairs.select(F.explode(F.array("tag", "context")).alias("tag"), "block")
-    routes = materialize(mentioned.distinct().withColumnRenamed("block", "to"))
+    mentioned = pairs.select(F.posexplode(F.array("tag", "context")).alias("end", "tag"), "block")
+    needs = mentioned.groupBy("tag", "block").agg((F.min("end") == 0).alias("is_owner"))
+    routes = materialize(needs.withColumnRenamed("block", "to"))
 
     def improve(rows: pa.Table) -> pa.Table:
         return _improve_block(rows, step_lengths)
@@ -78,7 +80,8 @@ def learn_vectors(
     for number in range(passes):
         if number and number % PASSES_PER_TABLE == 0:
             stored.append(state := materialize(state))
-        by_block = pairs.groupBy("block").cogroup(routes.join(state, "tag").groupBy("to"))
+        sent = routes.join(state, "tag").withColumn("free", F.when(routes.is_owner, F.col("free")))
+        by_block = pairs.groupBy("block").cogroup(sent.groupBy("to"))
         parts = by_block.applyInArrow(_gradient_parts, _GRADIENT)
         dealt = _with_negatives(parts, tags, chance, F.xxhash64(F.lit(f"{seed}/{number}"), "tag"))
         state = dealt.groupBy("block").applyInArrow(improve, _STATE)
@@ -171,24 +174,50 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _strength(free: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Row by row, how hard one context pulls a vector."""
+    return _sigmoid(-np.einsum("ij,ij->i", free, contexts))
+
+
 def _pull(free: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """Row by row, the gradient that one context gives a vector."""
-    return _sigmoid(-np.einsum("ij,ij->i", free, contexts))[:, None] * contexts
+    return _strength(free, contexts)[:, None] * contexts
+
+
+def _in_slices(compute: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """``compute(*arrays)`` a few rows at a time, so that its intermediate results stay small."""
+    slices = (slice(at, at + ROWS_AT_ONCE) for at in range(0, len(arrays[0]), ROWS_AT_ONCE))
+    return np.concatenate([compute(*(array[rows] for array in arrays)) for rows in slices])
 
 
 def _gradient_parts(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     """Per tag in a block of pairs: its state, and ``sums`` of weight, contexts and their pull.
 
-    ``is_first`` marks exactly one part of each tag.
+    ``is_first`` marks exactly one part of each tag. The sums are taken one position of the vectors
+    at a time, so a pair costs a few numbers of memory instead of a few vectors.
     """
+    pairs = pairs.select(["tag", "context", "weight"])
     pairs = pairs.sort_by([("tag", "ascending"), ("context", "ascending")])
-    vectors = vectors.sort_by("tag")
-    tag, context = (np.searchsorted(vectors["tag"], pairs[end]) for end in ("tag", "context"))
-    owners, starts = np.unique(tag, return_index=True)
-    weight, contexts = pairs["weight"].to_numpy()[:, None], to_matrix(vectors["fixed"])[context]
-    terms = (1.0, contexts, _pull(to_matrix(vectors["free"])[tag], contexts))
-    sums = np.hstack([np.add.reduceat(weight * term, starts) for term in terms])
-    state = vectors.select(["tag", "count", "fixed", "free"]).take(owners)
+    known, rows = np.unique(vectors["tag"].to_numpy(), return_index=True)
+    tag, context = (rows[np.searchsorted(known, pairs[end])] for end in ("tag", "context"))
+    is_start = np.diff(tag, prepend=-1) != 0
+    starts, owner = np.flatnonzero(is_start), np.cumsum(is_start) - 1
+    free = vectors["free"].take(tag[starts])
+    moving, fixed = to_matrix(free), to_matrix(vectors["fixed"])
+
+    def strength_of(owners: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        return _strength(moving[owners], fixed[contexts])
+
+    weight, strength = pairs["weight"].to_numpy(), _in_slices(strength_of, owner, context)
+    sums = np.empty((len(starts), 1 + 2 * fixed.shape[1]))
+    sums[:, 0] = np.add.reduceat(weight, starts)
+    contexts, pulls = np.hsplit(sums[:, 1:], 2)
+    for position, column in enumerate(fixed.T):
+        values = column.take(context)
+        contexts[:, position] = np.add.reduceat(weight * values, starts)
+        pulls[:, position] = np.add.reduceat(weight * (strength * values), starts)
+    state = vectors.select(["tag", "count"]).take(tag[starts])
+    state = state.append_column("fixed", to_lists(fixed[tag[starts]])).append_column("free", free)
     is_first = np.logical_or.reduceat(tag == context, starts)
     return state.append_column("is_first", [is_first]).append_column("sums", to_lists(sums))
 

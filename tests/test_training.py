@@ -1,14 +1,17 @@
 import json
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide import plans
 from tagtide.operators import skipgram
+from tagtide.operators.matrices import to_lists, to_matrix
 from tagtide.operators.tag_model import TagModel
 from tagtide.operators.tags import popular_tags, tag_frequency
 from tagtide.operators.title_tagger import TitleTagger
@@ -54,6 +57,32 @@ def test_training_repeats_exactly_and_shards_change_only_the_rounding(spark, med
     assert share_associated_with_nearest(Corpus.read(medium), sharded) >= 0.75
 
 
+def with_peak_bytes(task, *arguments):
+    """The result of a task, and the most that it allocates once its imports are done."""
+    task(*arguments)
+    tracemalloc.start()
+    try:
+        return task(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_block_of_pairs_is_summed_without_a_vector_per_pair():
+    draw, tags = np.random.default_rng(0), np.arange(400)
+    fixed, free = draw.normal(scale=0.2, size=(2, 400, 50)).astype(np.float32)
+    weights = draw.integers(1, 9, size=(400, 400))
+    ends = {"tag": tags.repeat(400), "context": np.tile(tags, 400)}
+    pairs = pa.table({**ends, "weight": weights.ravel()})
+    state = pa.table({"tag": tags, "count": tags, "fixed": to_lists(fixed), "free": to_lists(free)})
+    shuffled = (rows.take(draw.permutation(len(rows))) for rows in (pairs, state))
+    parts, peak = with_peak_bytes(skipgram._gradient_parts, *shuffled)
+    pulls = (weights / (1 + np.exp(free @ fixed.T))) @ fixed
+    sums = np.column_stack([weights.sum(axis=1), weights @ fixed, pulls])
+    assert parts.select(state.column_names).equals(state)
+    assert np.allclose(to_matrix(parts["sums"]), sums, rtol=0, atol=1e-4)
+    assert peak < len(pairs) * fixed[0].nbytes / 2
+
+
 def test_any_tag_can_be_a_negative_sample(spark):
     columns = ["id tag", "5 count", "true is_first", "0 fixed", "0 free", "0 sums"]
     parts, drawn = spark.range(2000).selectExpr(*columns), []
