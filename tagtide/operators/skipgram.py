@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.vectors import VECTOR_SIZE
-from tagtide.operators.matrices import to_lists, to_matrix, unit_rows
+from tagtide.operators.matrices import to_lists, unit_rows
 from tagtide.operators.skew import hot_keys, known_cool, salted_join
 from tagtide.sources.scratch import materialize, materialize_counted, release
 
@@ -81,7 +81,7 @@ def learn_vectors(
         if number and number % PASSES_PER_TABLE == 0:
             stored.append(state := materialize(state))
         sent = routes.join(state, "tag").withColumn("free", F.when(routes.is_owner, F.col("free")))
-        by_block = pairs.groupBy("block").cogroup(sent.groupBy("to"))
+        by_block = pairs.drop("shard").groupBy("block").cogroup(sent.groupBy("to"))
         parts = by_block.applyInArrow(_gradient_parts, _GRADIENT)
         dealt = _with_negatives(parts, tags, chance, F.xxhash64(F.lit(f"{seed}/{number}"), "tag"))
         state = dealt.groupBy("block").applyInArrow(improve, _STATE)
@@ -190,25 +190,37 @@ def _in_slices(compute: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.nd
     return np.concatenate([compute(*(array[rows] for array in arrays)) for rows in slices])
 
 
+def _present(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors that are not null, as one row each. They are copied at most once."""
+    pieces = [chunk.flatten().to_numpy() for chunk in vectors.chunks]
+    values = np.concatenate(pieces) if len(pieces) > 1 else pieces[0]
+    return values.reshape(len(vectors) - vectors.null_count, -1)
+
+
+def _sorted_pairs(pairs: pa.Table, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In the order of tag and context: the rows of both within ``tags``, and the pair's weight."""
+    ends = [pairs[end].to_numpy() for end in ("tag", "context")]
+    order = np.lexsort(ends[::-1])
+    known, rows = np.unique(tags, return_index=True)
+    tag, context = (rows[np.searchsorted(known, end[order])] for end in ends)
+    return tag, context, pairs["weight"].to_numpy()[order]
+
+
 def _gradient_parts(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
     """Per tag in a block of pairs: its state, and ``sums`` of weight, contexts and their pull.
 
     ``is_first`` marks exactly one part of each tag. The sums are taken one position of the vectors
     at a time, so a pair costs a few numbers of memory instead of a few vectors.
     """
-    pairs = pairs.select(["tag", "context", "weight"])
-    pairs = pairs.sort_by([("tag", "ascending"), ("context", "ascending")])
-    known, rows = np.unique(vectors["tag"].to_numpy(), return_index=True)
-    tag, context = (rows[np.searchsorted(known, pairs[end])] for end in ("tag", "context"))
-    is_start = np.diff(tag, prepend=-1) != 0
-    starts, owner = np.flatnonzero(is_start), np.cumsum(is_start) - 1
-    free = vectors["free"].take(tag[starts])
-    moving, fixed = to_matrix(free), to_matrix(vectors["fixed"])
-
-    def strength_of(owners: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        return _strength(moving[owners], fixed[contexts])
-
-    weight, strength = pairs["weight"].to_numpy(), _in_slices(strength_of, owner, context)
+    tag, context, weight = _sorted_pairs(pairs, vectors["tag"].to_numpy())
+    starts = np.flatnonzero(np.diff(tag, prepend=-1))
+    fixed, free = _present(vectors["fixed"]), _present(vectors["free"])
+    free_row = np.cumsum(vectors["free"].is_valid().to_numpy()) - 1
+
+    def strength_of(tags: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        return _strength(free[free_row[tags]], fixed[contexts])
+
+    strength = _in_slices(strength_of, tag, context)
     sums = np.empty((len(starts), 1 + 2 * fixed.shape[1]))
     sums[:, 0] = np.add.reduceat(weight, starts)
     contexts, pulls = np.hsplit(sums[:, 1:], 2)
@@ -216,33 +228,41 @@ def _gradient_parts(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
         values = column.take(context)
         contexts[:, position] = np.add.reduceat(weight * values, starts)
         pulls[:, position] = np.add.reduceat(weight * (strength * values), starts)
-    state = vectors.select(["tag", "count"]).take(tag[starts])
-    state = state.append_column("fixed", to_lists(fixed[tag[starts]])).append_column("free", free)
-    is_first = np.logical_or.reduceat(tag == context, starts)
-    return state.append_column("is_first", [is_first]).append_column("sums", to_lists(sums))
+    owners, is_first = tag[starts], np.logical_or.reduceat(tag == context, starts)
+    state = {name: vectors[name].to_numpy()[owners] for name in ("tag", "count")}
+    state |= {"fixed": to_lists(fixed[owners]), "free": to_lists(free[free_row[owners]])}
+    return pa.table({**state, "is_first": is_first, "sums": to_lists(sums)})
 
 
 def _improve_block(rows: pa.Table, step_lengths: Sequence[float]) -> pa.Table:
-    """Improve the free vectors of one block's tags, which then trade roles with the fixed ones."""
-    rows = rows.sort_by("tag")
-    parts, samples = rows.filter(rows["noise"].is_null()), rows.filter(rows["noise"].is_valid())
-    if not parts.num_rows:
+    """Improve the free vectors of one block's tags, which then trade roles with the fixed ones.
+
+    Tags do not affect each other within a pass, so only a few are scored at a time.
+    """
+    tags, is_part = rows["tag"].to_numpy(), rows["noise"].is_null().to_numpy()
+    parts, samples = np.flatnonzero(is_part), np.flatnonzero(~is_part)
+    if not len(parts):
         return pa.table({})
-    sums, tags = to_matrix(parts["sums"]), parts["tag"].to_numpy()
-    _, starts = np.unique(tags, return_index=True)
-    sums = np.add.reduceat(sums[np.lexsort((sums[:, 1], tags))], starts)
-    centre, pull = np.hsplit((sums[:, 1:] / np.maximum(sums[:, :1], 1)).astype(np.float32), 2)
-    owners = parts.take(starts)
-    free = to_matrix(owners["free"]).copy()
-    noise = to_matrix(samples["fixed"]).reshape(-1, free.shape[1])
-    noise_share = samples["noise"].to_numpy().astype(np.float32)
+    # Only parts have a free vector and sums.
+    fixed, earlier, sums = (_present(rows[name]) for name in ("fixed", "free", "sums"))
+    order = np.lexsort((sums[:, 1], tags[parts]))
+    _, starts, sizes = np.unique(tags[parts[order]], return_index=True, return_counts=True)
+    samples = samples[np.argsort(tags[samples], kind="stable")]
+    noise, noise_share = fixed[samples], rows["noise"].to_numpy()[samples].astype(np.float32)
     noise_share /= noise_share.sum()
 
-    # The pull is exact where the pass starts. From there it changes as that of the mean context.
-    correction = pull - _pull(free, centre)
-    for length in step_lengths:
-        repulsion = (_sigmoid(free @ noise.T) * noise_share) @ noise
-        attraction = _pull(free, centre) + correction
-        free += length * unit_rows(attraction - NEGATIVES * repulsion - DECAY * free)
-    moved = {"fixed": to_lists(free), "free": owners["fixed"]}
-    return pa.table({"tag": owners["tag"], "count": owners["count"], **moved})
+    def improve(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        totals = np.add.reduceat(sums[order[firsts[0] : ends[-1]]], firsts - firsts[0])
+        means = (totals[:, 1:] / np.maximum(totals[:, :1], 1)).astype(np.float32)
+        (centre, pull), free = np.hsplit(means, 2), earlier[order[firsts]]
+        # The pull is exact where the pass starts. From there it changes as the mean context's does.
+        correction = pull - _pull(free, centre)
+        for length in step_lengths:
+            repulsion = (_sigmoid(free @ noise.T) * noise_share) @ noise
+            attraction = _pull(free, centre) + correction
+            free += length * unit_rows(attraction - NEGATIVES * repulsion - DECAY * free)
+        return free
+
+    owners, moved = parts[order[starts]], _in_slices(improve, starts, starts + sizes)
+    state = {name: rows[name].to_numpy()[owners] for name in ("tag", "count")}
+    return pa.table({**state, "fixed": to_lists(moved), "free": to_lists(fixed[owners])})

@@ -83,6 +83,22 @@ def test_a_block_of_pairs_is_summed_without_a_vector_per_pair():
     assert peak < len(pairs) * fixed[0].nbytes / 2
 
 
+def test_a_block_of_tags_is_improved_without_holding_all_its_scores(monkeypatch):
+    draw, tags = np.random.default_rng(0), np.arange(6000) % 5000
+    fixed, free = draw.normal(scale=0.2, size=(2, 5000, 50)).astype(np.float32)
+    sums = np.column_stack([np.ones(6000), draw.normal(scale=0.2, size=(6000, 100))])
+    state = pa.table({"tag": tags, "count": tags, "fixed": to_lists(fixed[tags])})
+    parts = state.append_column("free", to_lists(free[tags])).append_column("sums", to_lists(sums))
+    samples = state[:500].append_column("noise", [np.ones(500)])
+    rows = pa.concat_tables([samples, parts], promote_options="default")
+    moved, peak = with_peak_bytes(skipgram._improve_block, rows.take(draw.permutation(6500)), [0.5])
+    assert peak < 5000 * 500 * free.itemsize
+    monkeypatch.setattr(skipgram, "ROWS_AT_ONCE", 5000)
+    at_once = skipgram._improve_block(rows, [0.5])
+    assert np.allclose(to_matrix(moved["fixed"]), to_matrix(at_once["fixed"]), rtol=0, atol=1e-6)
+    assert np.array_equal(to_matrix(moved["free"]), fixed)
+
+
 def test_any_tag_can_be_a_negative_sample(spark):
     columns = ["id tag", "5 count", "true is_first", "0 fixed", "0 free", "0 sums"]
     parts, drawn = spark.range(2000).selectExpr(*columns), []
