@@ -1,13 +1,14 @@
 """Nearest neighbors for every tag, searched in only those parts of the vocabulary that matter.
 
 k-means divides the unit vectors into about ``sqrt(n)`` cells, and neighboring cells are packed into
-regions of up to one block. A tag travels once to each region in which it needs any cell, so it is
-never shuffled much more often than in a plain comparison of all blocks, and usually far less.
+a few regions. A tag travels once to each region in which it needs any cell, so the shuffle
+grows in proportion to the vocabulary. Only when a region would no longer fit a task, beyond about
+four million tags, are there more regions to travel to.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tagtide.operators.ranking import top_n_per_key
 from tagtide.sources.scratch import literal_rows, materialize, pin
 
 MIN_REGIONS = 8
+BLOCKS_PER_REGION = 32
+MIN_TILES_PER_REGION = 4
 
 # Wider than the rounding of cosines and angles, so that no tie is ruled out.
 _SLACK = 1e-6
@@ -44,17 +47,18 @@ def nearest_for_all(vectors: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     if count <= BLOCK_ROWS:
         # The same rows, without the cost of cells that so few vectors would not repay.
         return nearest_in_tiles(vectors, vectors, k)
-    cells = _Cells.build(vectors.select("tag", "vector"), count, k)
-    at_home = materialize(cells.search(cells.placed, k))
+    # A tag may have to visit every region, so each further one would add a copy of all vectors.
+    cells = _Cells.build(vectors.select("tag", "vector"), count, k, enough=MIN_REGIONS)
+    at_home = materialize(cells.search(cells.unanswered, k))
 
     def promising(closeness: np.ndarray, tags: pa.RecordBatch) -> np.ndarray:
         gap = np.maximum(np.arccos(closeness.clip(-1, 1)) - radii, 0)
         elsewhere = regions != tags["region"].to_numpy()[:, None]
-        return elsewhere & (np.cos(gap) + _SLACK >= tags["similarity"].to_numpy()[:, None])
+        return elsewhere & (np.cos(gap) + _SLACK >= tags["to_beat"].to_numpy()[:, None])
 
     radii, regions = cells.radii, cells.regions
-    to_beat = at_home.where(F.col("rank") == k).select("tag", "similarity")
-    asking = cells.placed.join(to_beat, "tag", "left").fillna({"similarity": -1.0})
+    to_beat = at_home.where(F.col("rank") == k).selectExpr("tag", "similarity AS to_beat")
+    asking = cells.placed.join(to_beat, "tag", "left").fillna({"to_beat": -1.0})
     return closest(at_home.union(cells.search(cells.visits(asking, promising), k)), k)
 
 
@@ -77,13 +81,13 @@ def near(
     def closest_cells(closeness: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
         return closeness >= np.partition(closeness, -probes, axis=1)[:, [-probes]]
 
-    found = cells.search(cells.visits(cells.placed, closest_cells), k)
+    found = cells.search(cells.visits(cells.unanswered, closest_cells), k)
     return top_n_per_key(found, "tag", [F.desc("similarity"), "neighbor"], k)
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """``placed`` has each tag's unit ``vector`` and ``region``; the arrays have a row per cell."""
+    """``placed`` has each tag's unit ``vector``, ``region`` and ``cell``; arrays go by cell."""
 
     placed: DataFrame
     members: DataFrame
@@ -92,7 +96,8 @@ class _Cells:
     regions: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, count: int, k: int) -> "_Cells":
+    def build(cls, vectors: DataFrame, count: int, k: int, enough: float = inf) -> "_Cells":
+        """There are more than ``enough`` regions only if some would not fit a task otherwise."""
         seeds = _unit_matrix(_draw(vectors, ceil(sqrt(count)), "centres").toArrow())
         centres = unit_rows(move_centres(vectors, np.unique(seeds.round(6), axis=0), steps=1))
 
@@ -108,20 +113,25 @@ class _Cells:
         filled = in_cells.groupBy("cell").agg(F.count("*"), F.min("cosine")).toArrow()
         used, sizes, cosines = (column.to_numpy() for column in filled.sort_by("cell").columns)
         regions = np.zeros(len(used), np.int32)
-        for number, cells in enumerate(_halves(np.arange(len(used)), centres[used], sizes)):
+        for number, cells in enumerate(_halves(np.arange(len(used)), centres[used], sizes, enough)):
             regions[cells] = number
         layout = literal_rows(vectors.sparkSession, zip(used, regions), "cell BIGINT, region INT")
-        placed = in_cells.join(F.broadcast(layout), "cell").select("tag", "vector", "region")
+        placed = in_cells.join(F.broadcast(layout), "cell").drop("cosine")
         # Of any number of tags with one direction, only the first k + 1 can be somebody's neighbor.
         alike = placed.withColumn("direction", F.xxhash64("vector"))
         members = materialize(top_n_per_key(alike, "direction", ["tag"], k + 1))
         return cls(placed, members, centres[used], np.arccos(cosines.clip(-1, 1)), regions)
 
+    @property
+    def unanswered(self) -> DataFrame:
+        """Every tag as a query that has no neighbor ``to_beat`` yet."""
+        return self.placed.withColumn("to_beat", F.lit(-1.0))
+
     def visits(
         self, tags: DataFrame, wanted: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
     ) -> DataFrame:
         """A row per tag and ``region`` with a cell that ``wanted`` marks, given its cosine."""
-        centres, regions = self.centres, self.regions
+        centres, regions, query = self.centres, self.regions, ["tag", "vector", "to_beat"]
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             step = max(SCORES_AT_ONCE // len(centres), 16)
@@ -129,35 +139,40 @@ class _Cells:
             for part in parts:
                 marks = wanted(to_matrix(part["vector"]) @ centres.T, part)
                 needed = pa.array([np.unique(regions[row]) for row in marks], pa.list_(pa.int32()))
-                yield part.select(["tag", "vector"]).append_column("regions", needed)
+                yield part.select(query).append_column("regions", needed)
 
-        routed = tags.mapInArrow(route, "tag STRING, vector ARRAY<DOUBLE>, regions ARRAY<INT>")
-        return materialize(routed).select("tag", "vector", F.explode("regions").alias("region"))
+        schema = "tag STRING, vector ARRAY<DOUBLE>, to_beat DOUBLE, regions ARRAY<INT>"
+        routed = materialize(tags.mapInArrow(route, schema))
+        return routed.select(*query, F.explode("regions").alias("region"))
 
     def search(self, visits: DataFrame, k: int) -> DataFrame:
         """Each tag's ``k`` nearest in the regions that it visits."""
 
-        def blocks(rows: DataFrame, name: str) -> DataFrame:
-            needed = F.ceil(F.count("*") / BLOCK_ROWS).cast("int")
-            return rows.groupBy("region").agg(needed.alias(name))
+        def blocks(rows: DataFrame, name: str, fewest: int) -> DataFrame:
+            needed = F.ceil(F.count("*") / (BLOCKS_PER_REGION * BLOCK_ROWS)).cast("int")
+            return rows.groupBy("region").agg(F.greatest(needed, F.lit(fewest)).alias(name))
 
-        sides = blocks(visits, "query_blocks").join(blocks(self.members, "member_blocks"), "region")
+        across = blocks(visits, "query_blocks", MIN_TILES_PER_REGION)
+        sides = across.join(blocks(self.members, "member_blocks", 1), "region")
         layout = F.broadcast(pin(sides, len(self.regions)))
         asking, offered = (side.join(layout, "region") for side in (visits, self.members))
         return nearest_in_regions(asking, offered, k)
 
 
-def _halves(cells: np.ndarray, centres: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Halve a group of cells across its widest extent until each part fits a block."""
-    if len(cells) == 1 or sizes[cells].sum() <= min(BLOCK_ROWS, sizes.sum() / MIN_REGIONS):
+def _halves(
+    cells: np.ndarray, centres: np.ndarray, sizes: np.ndarray, enough: float
+) -> Iterator[np.ndarray]:
+    """Halve a group of cells across its widest extent until each part fits a region."""
+    most = min(BLOCKS_PER_REGION * BLOCK_ROWS, sizes.sum() / MIN_REGIONS if enough > 1 else inf)
+    if len(cells) == 1 or sizes[cells].sum() <= most:
         yield cells
         return
     spread = centres[cells] - centres[cells].mean(axis=0)
     cells = cells[np.argsort(spread @ np.linalg.eigh(spread.T @ spread)[1][:, -1])]
     filled = np.cumsum(sizes[cells])
     middle = np.searchsorted(filled, filled[-1] / 2).clip(1, len(cells) - 1)
-    yield from _halves(cells[:middle], centres, sizes)
-    yield from _halves(cells[middle:], centres, sizes)
+    yield from _halves(cells[:middle], centres, sizes, enough / 2)
+    yield from _halves(cells[middle:], centres, sizes, enough / 2)
 
 
 def _probes(cells: _Cells, trial: DataFrame, k: int, recall: float) -> int:

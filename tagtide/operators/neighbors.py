@@ -6,15 +6,18 @@ go by code point, and a zero vector's cosines are 0.
 """
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from math import ceil, sqrt
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.vectors import VECTOR_SIZE, is_usable
+from tagtide.operators.chunks import Chunks
 from tagtide.operators.matrices import COSINE_DECIMALS, nearest_rows, to_matrix, unit_rows
 from tagtide.operators.ranking import top_n_per_key
 from tagtide.session import parallelism
@@ -22,7 +25,9 @@ from tagtide.session import parallelism
 NEIGHBORS = 8
 MAX_SHIPPED_QUERIES = 2_048
 BLOCK_ROWS = 16_384
+ROWS_AT_ONCE = 2_048
 
+_RUN = ["region", "row", "column", "asks", "cell"]
 _PAIRS = "tag STRING, neighbor STRING, similarity DOUBLE"
 _NO_PAIRS = pa.schema({"tag": "string", "neighbor": "string", "similarity": "double"}).empty_table()
 
@@ -55,6 +60,8 @@ def nearest_in_tiles(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS)
     asking = members if queries is vectors else queries.count()
     layout = {
         "region": F.lit(0),
+        "cell": F.lit(0),
+        "to_beat": F.lit(-1.0),
         "query_blocks": F.lit(max(fewest, ceil(asking / BLOCK_ROWS))),
         "member_blocks": F.lit(max(fewest, ceil(members / BLOCK_ROWS))),
     }
@@ -64,7 +71,9 @@ def nearest_in_tiles(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBORS)
 def nearest_in_regions(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each query's nearest among the members of the regions for which it has a row.
 
-    Both sides carry ``region`` and that region's ``query_blocks`` and ``member_blocks``.
+    Both sides carry ``region`` and that region's ``query_blocks`` and ``member_blocks``. Members of
+    one ``cell`` lie close together, and a query needs no member whose cosine is below ``to_beat``.
+    A task holds one block of members, while any number of queries pass by in batches.
     """
 
     def own(blocks: str) -> Column:
@@ -73,17 +82,20 @@ def nearest_in_regions(queries: DataFrame, members: DataFrame, k: int) -> DataFr
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    def tiled(rows: DataFrame, row: Column, column: Column) -> GroupedData:
-        tile = ["region", "row", "column"]
-        placed = rows.select("region", row, column, "tag", "vector")
-        return placed.toDF(*tile, "tag", "vector").groupBy(*tile)
+    def tiled(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        placed = rows.select("region", *columns, "tag", "vector")
+        return placed.toDF(*_RUN, "to_beat", "tag", "vector")
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _best_pairs(asking, offered, k)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_tiles(batches, k)
 
-    across = tiled(queries, own("query_blocks"), every("member_blocks"))
-    down = tiled(members, every("query_blocks"), own("member_blocks"))
-    return closest(across.cogroup(down).applyInArrow(search, _PAIRS), k)
+    asks, offers = (F.lit(1), F.lit(0), "to_beat"), (F.lit(0), "cell", F.lit(None))
+    across = tiled(queries, own("query_blocks"), every("member_blocks"), *asks)
+    down = tiled(members, every("query_blocks"), own("member_blocks"), *offers)
+    # Left to itself, Spark merges tiles by their bytes, which understate their arithmetic.
+    tasks = parallelism(members.sparkSession)
+    tiles = across.union(down).repartition(tasks, "region", "row", "column")
+    return closest(tiles.sortWithinPartitions(*_RUN, "tag").mapInArrow(search, _PAIRS), k)
 
 
 def closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -98,6 +110,32 @@ def with_mutual(neighbors: DataFrame) -> DataFrame:
     return neighbors.withColumn("mutual", F.count("*").over(pair) == 2)
 
 
+def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best pairs of rows that come tile by tile, with the members ahead of the queries."""
+    for _, tile in groupby(_runs(batches), itemgetter(0)):
+        members = None
+        for asks, side in groupby(tile, itemgetter(1)):
+            runs = map(itemgetter(2), side)
+            if not asks:
+                members = Chunks(runs)
+            elif members:
+                for queries in runs:
+                    # One more than needed, since the query itself may be among the members.
+                    pairs = members.best_pairs(queries, k + 1)
+                    yield pairs.filter(pc.not_equal(pairs["tag"], pairs["neighbor"]))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], int, pa.RecordBatch]]:
+    """``(tile, asks, rows)`` for short stretches of rows that share their tile, side and cell."""
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in _RUN])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+        for start, end in pairwise([*starts, len(batch)]):
+            *tile, asks, _ = keys[start].tolist()
+            for at in range(start, end, ROWS_AT_ONCE):
+                yield tile, asks, batch[at : min(at + ROWS_AT_ONCE, end)]
+
+
 def _best_pairs(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     if not (queries.num_rows and members.num_rows):
         return _NO_PAIRS

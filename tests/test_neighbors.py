@@ -1,17 +1,19 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagtide import plans
-from tagtide.operators import cells, neighbors
+from tagtide.operators import cells, chunks, neighbors
+from tagtide.operators.matrices import to_lists, unit_rows
 from tagtide.operators.recommendations import recommendations_for
 from tagtide.operators.suggestions import suggest_tags
 from tagtide.operators.tag_model import TagModel
 from tagtide.plans.inputs import read_corpus, read_model
 from tagtide.sources.scratch import literal_rows
 from tests.brute_force import unit, unit_vectors
-from tests.support import assert_same_rows, expected, records, table, tuples
+from tests.support import assert_same_rows, expected, measured_stages, records, table, tuples
 
 
 def recall(rows, vectors):
@@ -82,6 +84,41 @@ def test_grouped_vectors_visit_few_of_many_regions(spark, monkeypatch, search, l
     assert sum(visits) < 5 * 4000
 
 
+def test_the_shuffle_grows_no_faster_than_a_vocabulary_without_groups(spark, monkeypatch):
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 64)
+    points, shuffled_per_tag = np.random.default_rng(0).normal(size=(2500, 50)), []
+    for count in (500, 2500):
+        vectors = {f"t{number}": unit(point) for number, point in enumerate(points[:count])}
+        given = table(spark, "pretrained_vectors", vectors.items())
+        with measured_stages(spark) as totals:
+            found = records(cells.nearest_for_all(given))
+        assert recall(found, vectors) == 1
+        shuffled_per_tag.append(totals["shuffled"] / count)
+    assert shuffled_per_tag[1] < 1.2 * shuffled_per_tag[0]
+
+
+def test_regions_that_outgrow_a_task_give_the_same_exact_neighbors(spark, awkward, monkeypatch):
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 12)
+    monkeypatch.setattr(cells, "BLOCKS_PER_REGION", 1)
+    found = records(plans.all_tag_neighbors(spark, awkward))
+    assert_same_rows(found, expected(awkward, "all_tag_neighbors"))
+
+
+@pytest.mark.parametrize("spread", [0, 1e-4, 0.3])
+def test_ruling_out_chunks_loses_no_neighbor_and_no_tie(monkeypatch, spread):
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", 5)
+    draw, group = np.random.default_rng(0), np.arange(600) % 6
+    points = draw.normal(size=(6, 50))[group] + spread * draw.normal(size=(600, 50))
+    points[::97] = 0
+    cosines = unit_rows(points) @ unit_rows(points).T
+    best = np.argsort(-np.rint(cosines * 1e9), kind="stable")[:, :8]
+    rows = pa.record_batch({"tag": [f"t{n:03}" for n in range(600)], "vector": to_lists(points)})
+    members = chunks.Chunks(rows.filter(group == number) for number in range(6))
+    for to_beat in (np.full(600, -1.0), cosines[np.arange(600), best[:, -1]]):
+        found = members.best_pairs(rows.append_column("to_beat", pa.array(to_beat)), 8)
+        assert found["neighbor"].equals(rows["tag"].take(best.ravel()))
+
+
 def test_extreme_scales_change_nothing(spark):
     rows = [("a", [3e200, 4e200]), ("b", [4e-200, 3e-200]), ("c", [0.0, 0.0])]
     vectors = table(spark, "pretrained_vectors", rows)
