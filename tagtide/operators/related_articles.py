Shuffle the candidates of related_articles once

Symptom: related_articles shuffled 272 MB to relate 17 MB of articles.
Evidence: On the large input, candidates were shuffled by pair to merge repeats (68 MB) and again by article to rank them (68 MB).
Fix: Partition them once by article, in as many tasks as the articles need, and send only the six leaders of a subset that can rank.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1029 -> 649 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 6033 -> 3697 s, shuffle 29.30 -> 10.02 GB, spill 1.40 -> 0.15 GB, read 3.69 -> 4.06 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 1076 -> 973 MB; with hot keys, at 1 GB of input CPU 824 -> 571 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -1,5 +1,7 @@
 """The articles whose technologies overlap most with each article's own."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from tagtide.operators.overlaps import best_in_tiles, best_of, jaccard
 from tagtide.operators.ranking import top_n_per_key
 from tagtide.operators.skew import known_cool, salted_join
 from tagtide.operators.tags import holdings
+from tagtide.session import parallelism
 from tagtide.sources.scratch import materialize, materialize_counted
 
 MAX_SHORT_TAGS = 6
+# An article can have a few hundred candidates, which a task holds while it ranks them.
+ARTICLES_PER_TASK = 10_000
 
 
 def related(corpus: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
@@ -31,26 +36,28 @@ def related(corpus: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
     offered = materialize(top_n_per_key(sets, "elements", ["owner"], n + 1))
     of_long = best_in_tiles(long, offered, n, min_shared)
     to_long = best_in_tiles(short, offered.where(~is_short), n, min_shared)
-    best = best_of(among_short.union(of_long).union(to_long), n)
+    # One shuffle by article serves both the merging of a pair's rows and the ranking.
+    tasks = max(parallelism(corpus.sparkSession), ceil(n_sets / ARTICLES_PER_TASK))
+    best = best_of(among_short.union(of_long).union(to_long).repartition(tasks, "owner"), n)
     return best.withColumnRenamed("owner", "id").withColumn("together", best.together.cast("int"))
 
 
 def _through_subsets(sets: DataFrame, n_sets: int, n: int, min_shared: int) -> DataFrame:
-    """Each set with the leaders of its subsets. A true neighbor leads the subset that is all they
-    share, so the highest of a pair's rows holds its true overlap.
+    """Each set with the first ``n`` other leaders of its subsets. A true neighbor leads the subset
+    that is all they share, so the highest of a pair's rows holds its true overlap.
     """
     holders = sets.select("owner", "size", F.explode(_subsets(min_shared)).alias("subset"))
     leaders = (
         top_n_per_key(holders, "subset", ["size", "owner"], n + 1)
         .groupBy("subset")
-        .agg(F.collect_list(F.struct("owner", "size")).alias("leaders"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "owner"))).alias("leaders"))
         .where(F.size("leaders") > 1)
     )
+    others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))
     together = F.size("subset")
     return (
         salted_join(holders, leaders, ["subset"], hot=known_cool(n_sets))
-        .withColumn("other", F.explode("leaders"))
-        .where(F.col("owner") != F.col("other.owner"))
+        .withColumn("other", F.explode(F.slice(others, 1, n)))
         .select(
             "owner",
             F.col("other.owner").alias("neighbor"),
