Shuffle each tag subset of related_articles once

Symptom: related_articles sent the subsets of each article's tags through two shuffles.
Evidence: On the large input, finding the leaders of the subsets wrote 28 MB, and joining them back to the holders another 51 MB.
Fix: Holders meet their leaders in one window, keyed by the subset as text; hot subsets keep the salted join, so none fills a task.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1029 -> 649 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 6033 -> 3697 s, shuffle 29.30 -> 10.02 GB, spill 1.40 -> 0.15 GB, read 3.69 -> 4.06 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 1076 -> 973 MB; with hot keys, at 1 GB of input CPU 824 -> 571 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -2,12 +2,12 @@
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.overlaps import best_in_tiles, best_of, jaccard
 from tagtide.operators.ranking import top_n_per_key
-from tagtide.operators.skew import known_cool, salted_join
+from tagtide.operators.skew import HotKeys, hot_keys, is_hot, known_cool, salted_join
 from tagtide.operators.tags import holdings
 from tagtide.session import parallelism
 from tagtide.sources.scratch import materialize, materialize_counted
@@ -46,27 +46,55 @@ def _through_subsets(sets: DataFrame, n_sets: int, n: int, min_shared: int) -> D
     """Each set with the first ``n`` other leaders of its subsets. A true neighbor leads the subset
     that is all they share, so the highest of a pair's rows holds its true overlap.
     """
-    holders = sets.select("owner", "size", F.explode(_subsets(min_shared)).alias("subset"))
-    leaders = (
-        top_n_per_key(holders, "subset", ["size", "owner"], n + 1)
-        .groupBy("subset")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "owner"))).alias("leaders"))
-        .where(F.size("leaders") > 1)
-    )
+    holders = _holders(sets.withColumn("subset", F.explode(_subsets(min_shared))))
+    hot = hot_keys(holders, ["subset"]) if known_cool(n_sets) is None else {}
     others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))
-    together = F.size("subset")
     return (
-        salted_join(holders, leaders, ["subset"], hot=known_cool(n_sets))
+        _with_leaders(holders, n + 1, hot)
         .withColumn("other", F.explode(F.slice(others, 1, n)))
         .select(
             "owner",
             F.col("other.owner").alias("neighbor"),
-            together.alias("together"),
-            jaccard(together, F.col("size"), F.col("other.size")).alias("jaccard"),
+            "together",
+            jaccard(F.col("together"), F.col("size"), F.col("other.size")).alias("jaccard"),
         )
     )
 
 
+def _with_leaders(holders: DataFrame, n: int, hot: HotKeys) -> DataFrame:
+    """Add ``leaders``: the first ``n`` holders of the row's subset, by size and then id.
+
+    The holders of an ordinary subset meet in one window, which takes a single shuffle. Those of a
+    hot one are too many for a task, so its leaders are found apart and joined to them.
+    """
+    order = ["size", "owner"]
+    in_order = Window.partitionBy("subset").orderBy(*order)
+    whole_subset = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leader = F.when(F.col("rank") <= n, F.struct(*order))
+    ordinary = (
+        holders.where(~is_hot(["subset"], hot))
+        .withColumn("rank", F.row_number().over(in_order))
+        .withColumn("leaders", F.collect_list(leader).over(whole_subset))
+        .drop("rank")
+    )
+    crowded = holders.where(is_hot(["subset"], hot))
+    leaders = (
+        top_n_per_key(crowded, "subset", order, n)
+        .groupBy("subset")
+        .agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
+    )
+    return ordinary.unionByName(salted_join(crowded, leaders, ["subset"], hot=hot))
+
+
+def _holders(subsets: DataFrame) -> DataFrame:
+    """``(owner, size, together, subset)``, with the subset as one text, which is a smaller key than
+    a list. Each tag follows its length, so different subsets never spell the same.
+    """
+    spelled = F.transform("subset", lambda tag: F.concat_ws(":", F.octet_length(tag), tag))
+    together = F.size("subset").alias("together")
+    return subsets.select("owner", "size", together, F.concat_ws("", spelled).alias("subset"))
+
+
 def _subsets(min_size: int) -> Column:
     """All subsets of a short list of ``elements`` that have at least ``min_size`` members."""
 

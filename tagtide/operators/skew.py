@@ -34,6 +34,11 @@ def known_cool(max_rows: int) -> HotKeys | None:
     return {} if max_rows <= HOT_ROWS else None
 
 
+def is_hot(keys: Sequence[Column | str], hot: HotKeys) -> Column:
+    """Whether a row's key is among the ``hot`` ones."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtide import plans
 from tagtide.operators import related_articles, skew
 from tagtide.operators.related_articles import related
-from tests.support import assert_same_rows, expected, records, tuples, write_tables
+from tests.support import assert_same_rows, expected, measured_stages, records, tuples, write_tables
 
 
 @pytest.fixture(params=["no hot tags", "hot tags"])
@@ -42,9 +43,32 @@ def test_a_short_list_without_an_id_meets_only_long_lists(spark, folder_of):
     assert found == [(None, 1, 20, 2, 0.2), *equal, (20, 1, None, 2, 0.2)]
 
 
+def test_tags_that_spell_the_same_in_a_row_stay_apart(spark, folder_of):
+    lists = [["ab", "c"], ["a", "bc"], ["", "abc"], ["a:b", "c"], ["a", "b:c"], ["a1:b", "c"]]
+    lists += [["a", "b1:c"], ["a", "b", "c"], ["é", ""], ["", "é"]]
+    found = tuples(plans.related_articles(spark, folder_of(enumerate(lists))))
+    assert found == [(8, 1, 9, 2, 1.0), (9, 1, 8, 2, 1.0)]
+
+
 def test_candidates_are_shuffled_once_into_tasks_of_bounded_size(spark, monkeypatch, capsys):
     monkeypatch.setattr(related_articles, "ARTICLES_PER_TASK", 2)
     related(numbered(spark, 2000, "array('a', 'b')")).explain()
     lines = capsys.readouterr().out.splitlines()
     (by_article,) = [line for line in lines if "Exchange hashpartitioning(owner" in line]
     assert ", 1000)" in by_article
+
+
+def test_ordinary_subsets_are_shuffled_once(spark):
+    found = related(numbered(spark, 1000, "transform(sequence(1, 6), n -> concat(id, '-', n))"))
+    with measured_stages(spark) as totals:
+        assert not records(found)
+    # Six tags have 57 subsets of two or more.
+    assert totals["shuffled"] == 57 * 1000
+
+
+def test_the_holders_of_a_hot_subset_are_spread_over_the_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    found = related(numbered(spark, 1000, "array('a', 'b', string(id))"))
+    found.explain(extended=True)
+    assert skew.SALT in capsys.readouterr().out
+    assert tuples(found.agg(F.count("*"), F.max("neighbor"))) == [(6000, 6)]
