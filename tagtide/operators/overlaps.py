Compare long and short tag lists in one pass

Symptom: related_articles shuffled nearly every article twice to compare it with a few long tag lists.
Evidence: On the large input, the tiles took 10 MB for the long lists' neighbors and 15 MB more for the same pairs in the other direction.
Fix: A tile can now answer for both of its sides, so the second set of tiles and its scans are gone.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1029 -> 649 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 6033 -> 3697 s, shuffle 29.30 -> 10.02 GB, spill 1.40 -> 0.15 GB, read 3.69 -> 4.06 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 1076 -> 973 MB; with hot keys, at 1 GB of input CPU 824 -> 571 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -29,12 +29,15 @@ def best_of(candidates: DataFrame, n: int) -> DataFrame:
     return ranked.select("owner", "rank", "neighbor", "together", "jaccard")
 
 
-def best_in_tiles(asking: DataFrame, offered: DataFrame, n: int, min_shared: int) -> DataFrame:
+def best_in_tiles(
+    asking: DataFrame, offered: DataFrame, n: int, min_shared: int, both_ways: bool = False
+) -> DataFrame:
     """Candidates for :func:`best_of` from two stored tables of ``(owner, size, elements)``.
 
     ``size`` may count more elements than are listed. A task gets one block of either side, finds
     the overlaps through an inverted index and emits only the best ``n`` per asking set. A set is
-    shuffled once for each block of the other side.
+    shuffled once for each block of the other side. With ``both_ways``, the same task also gives
+    each offered set its best among the asking ones.
     """
 
     def blocks(sets: DataFrame) -> int:
@@ -61,6 +64,13 @@ def best_in_tiles(asking: DataFrame, offered: DataFrame, n: int, min_shared: int
         columns = [sets["owner"].take(rows), others["owner"].take(neighbors), together, scores]
         return pa.table(columns, ["owner", "neighbor", "together", "jaccard"])
 
+    def search_tile(sets: pa.Table, others: pa.Table) -> pa.Table:
+        found = search(sets, others)
+        # Sharing is mutual, so if one side finds nothing, neither does the other.
+        if both_ways and found.num_rows:
+            return pa.concat_tables([found, search(others, sets)])
+        return found
+
     counts = {"row": blocks(asking), "column": blocks(offered)}
     nothing = asking.limit(0).selectExpr(
         "owner", "owner AS neighbor", "BIGINT(NULL) AS together", "DOUBLE(NULL) AS jaccard"
@@ -69,7 +79,7 @@ def best_in_tiles(asking: DataFrame, offered: DataFrame, n: int, min_shared: int
         return nothing
     # Renaming gives the two sides distinct columns even if they come from one table.
     across = tiled(offered.toDF(*offered.columns), "column", "row")
-    return tiled(asking, "row", "column").cogroup(across).applyInArrow(search, nothing.schema)
+    return tiled(asking, "row", "column").cogroup(across).applyInArrow(search_tile, nothing.schema)
 
 
 def _best_rows(sets: pa.Table, others: pa.Table, n: int, min_shared: int) -> Iterator[tuple]:

@@ -33,12 +33,12 @@ def related(corpus: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
 
     among_short = _through_subsets(short, n_sets, n, min_shared)
     # Of any number of articles with equal tags, only the first few can be somebody's neighbor.
+    # The later ones find all their neighbors among those, and need not look any further.
     offered = materialize(top_n_per_key(sets, "elements", ["owner"], n + 1))
-    of_long = best_in_tiles(long, offered, n, min_shared)
-    to_long = best_in_tiles(short, offered.where(~is_short), n, min_shared)
+    with_long = best_in_tiles(long, offered, n, min_shared, both_ways=True)
     # One shuffle by article serves both the merging of a pair's rows and the ranking.
     tasks = max(parallelism(corpus.sparkSession), ceil(n_sets / ARTICLES_PER_TASK))
-    best = best_of(among_short.union(of_long).union(to_long).repartition(tasks, "owner"), n)
+    best = best_of(among_short.union(with_long).repartition(tasks, "owner"), n)
     return best.withColumnRenamed("owner", "id").withColumn("together", best.together.cast("int"))
 
 

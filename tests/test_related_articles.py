@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tagtide import plans
 from tagtide.operators import related_articles, skew
 from tagtide.operators.related_articles import related
-from tests.support import assert_same_rows, expected, measured_stages, records, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    corpus_from,
+    expected,
+    measured_stages,
+    records,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["no hot tags", "hot tags"])
@@ -72,3 +80,10 @@ def test_the_holders_of_a_hot_subset_are_spread_over_the_tasks(spark, monkeypatc
     found.explain(extended=True)
     assert skew.SALT in capsys.readouterr().out
     assert tuples(found.agg(F.count("*"), F.max("neighbor"))) == [(6000, 6)]
+
+
+def test_one_pass_over_the_tiles_serves_long_and_short_lists(spark, capsys):
+    found = related(corpus_from(spark, [list("ab"), list("abcdefgh"), list("gh"), list("xy")]))
+    found.explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 1
+    assert tuples(found.select("id", "neighbor")) == [(0, 1), (1, 0), (1, 2), (2, 1)]
