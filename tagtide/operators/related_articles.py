Look for hot tag subsets only among hot tags

Symptom: related_articles counted every subset of every tag list just to learn which few are hot.
Evidence: On the large input, that count shuffled 767,834 rows (8.9 MB) and found no hot subset.
Fix: Count the tags first, and then only the subsets made of hot tags, since no other subset can be hot.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1029 -> 649 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 6033 -> 3697 s, shuffle 29.30 -> 10.02 GB, spill 1.40 -> 0.15 GB, read 3.69 -> 4.06 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 1076 -> 973 MB; with hot keys, at 1 GB of input CPU 824 -> 571 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -47,7 +47,7 @@ def _through_subsets(sets: DataFrame, n_sets: int, n: int, min_shared: int) -> D
     that is all they share, so the highest of a pair's rows holds its true overlap.
     """
     holders = _holders(sets.withColumn("subset", F.explode(_subsets(min_shared))))
-    hot = hot_keys(holders, ["subset"]) if known_cool(n_sets) is None else {}
+    hot = _hot_subsets(sets, min_shared) if known_cool(n_sets) is None else {}
     others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))
     return (
         _with_leaders(holders, n + 1, hot)
@@ -86,6 +86,15 @@ def _with_leaders(holders: DataFrame, n: int, hot: HotKeys) -> DataFrame:
     return ordinary.unionByName(salted_join(crowded, leaders, ["subset"], hot=hot))
 
 
+def _hot_subsets(sets: DataFrame, min_size: int) -> HotKeys:
+    """A subset is no more frequent than any of its tags, so only those of hot tags are counted."""
+    hot_tags = hot_keys(sets.select(F.explode("elements").alias("tag")), ["tag"])
+    if len(hot_tags) < min_size:
+        return {}
+    cut = sets.withColumn("elements", F.filter("elements", lambda tag: is_hot([tag], hot_tags)))
+    return hot_keys(_holders(cut.withColumn("subset", F.explode(_subsets(min_size)))), ["subset"])
+
+
 def _holders(subsets: DataFrame) -> DataFrame:
     """``(owner, size, together, subset)``, with the subset as one text, which is a smaller key than
     a list. Each tag follows its length, so different subsets never spell the same.
@@ -101,5 +110,5 @@ def _subsets(min_size: int) -> Column:
     def picked(mask: Column) -> Column:
         return F.filter("elements", lambda _, place: F.getbit(mask, place) == 1)
 
-    masks = F.sequence(F.lit(1), F.pow(2, "size").cast("int") - 1)
+    masks = F.sequence(F.lit(1), F.pow(2, F.size("elements")).cast("int") - 1)
     return F.transform(F.filter(masks, lambda mask: F.bit_count(mask) >= min_size), picked)

@@ -82,6 +82,15 @@ def test_the_holders_of_a_hot_subset_are_spread_over_the_tasks(spark, monkeypatc
     assert tuples(found.agg(F.count("*"), F.max("neighbor"))) == [(6000, 6)]
 
 
+def test_the_search_for_hot_subsets_skips_those_with_a_rare_tag(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 100)
+    rare = "transform(sequence(1, 4), n -> concat(id, '-', n))"
+    with measured_stages(spark) as totals:
+        related(numbered(spark, 1000, f"concat(array('a', 'b'), {rare})"))
+    # Each article has 56 subsets that no other holds.
+    assert 0 < totals["shuffled"] < 10 * 1000
+
+
 def test_one_pass_over_the_tiles_serves_long_and_short_lists(spark, capsys):
     found = related(corpus_from(spark, [list("ab"), list("abcdefgh"), list("gh"), list("xy")]))
     found.explain()
