Stop expanding every copy of a common tag list

Symptom: related_articles looked up all subsets of an article even when six others had exactly its tags, so that nothing could rank higher.
Evidence: On the large input, 69,592 of 332,485 articles are such later copies; subsets and candidates shuffled 39 and 48 MB.
Fix: Only the first seven articles with equal tags use their smaller subsets; the rest look at their whole list alone.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1029 -> 649 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 6033 -> 3697 s, shuffle 29.30 -> 10.02 GB, spill 1.40 -> 0.15 GB, read 3.69 -> 4.06 GB, longest task 47 -> 22 s, peak JVM execution memory of a task 1076 -> 973 MB; with hot keys, at 1 GB of input CPU 824 -> 571 s, shuffle 3.20 -> 1.19 GB, spill 0.03 -> 0.00 GB, read 0.54 -> 0.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -31,10 +31,10 @@ def related(corpus: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
     is_short = F.col("size") <= MAX_SHORT_TAGS
     short, long = sets.where(is_short), sets.where(~is_short)
 
-    among_short = _through_subsets(short, n_sets, n, min_shared)
     # Of any number of articles with equal tags, only the first few can be somebody's neighbor.
     # The later ones find all their neighbors among those, and need not look any further.
     offered = materialize(top_n_per_key(sets, "elements", ["owner"], n + 1))
+    among_short = _through_subsets(short, offered.where(is_short), n_sets, n, min_shared)
     with_long = best_in_tiles(long, offered, n, min_shared, both_ways=True)
     # One shuffle by article serves both the merging of a pair's rows and the ranking.
     tasks = max(parallelism(corpus.sparkSession), ceil(n_sets / ARTICLES_PER_TASK))
@@ -42,11 +42,17 @@ def related(corpus: DataFrame, n: int = 6, min_shared: int = 2) -> DataFrame:
     return best.withColumnRenamed("owner", "id").withColumn("together", best.together.cast("int"))
 
 
-def _through_subsets(sets: DataFrame, n_sets: int, n: int, min_shared: int) -> DataFrame:
+def _through_subsets(
+    sets: DataFrame, offered: DataFrame, n_sets: int, n: int, min_shared: int
+) -> DataFrame:
     """Each set with the first ``n`` other leaders of its subsets. A true neighbor leads the subset
     that is all they share, so the highest of a pair's rows holds its true overlap.
+
+    Only the ``offered`` sets need their smaller subsets.
     """
-    holders = _holders(sets.withColumn("subset", F.explode(_subsets(min_shared))))
+    whole = sets.where(F.col("size") >= min_shared).withColumnRenamed("elements", "subset")
+    parts = offered.withColumn("subset", F.explode(_subsets(min_shared)))
+    holders = _holders(whole).union(_holders(parts).where(F.col("together") < F.col("size")))
     hot = _hot_subsets(sets, min_shared) if known_cool(n_sets) is None else {}
     others = F.filter("leaders", lambda leader: leader["owner"] != F.col("owner"))
     return (

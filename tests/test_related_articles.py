@@ -74,6 +74,13 @@ def test_ordinary_subsets_are_shuffled_once(spark):
     assert totals["shuffled"] == 57 * 1000
 
 
+def test_later_copies_of_a_list_look_only_at_their_equals(spark):
+    found = related(numbered(spark, 1000, "array('a', 'b', 'c', 'd', 'e', 'f')"))
+    with measured_stages(spark) as totals:
+        assert len(records(found)) == 6 * 1000
+    assert 0 < totals["shuffled"] < 12 * 1000
+
+
 def test_the_holders_of_a_hot_subset_are_spread_over_the_tasks(spark, monkeypatch, capsys):
     monkeypatch.setattr(skew, "HOT_ROWS", 100)
     found = related(numbered(spark, 1000, "array('a', 'b', string(id))"))
