Count repo_activity_profile from one shuffle of the events

Symptom: repo_activity_profile shuffled 108 MB for a 25 MB archive.
Evidence: On the large input, each row went out twice with its repository's name, by event (44 MB) and by actor (46 MB), and the two counts were then joined (18 MB).
Fix: Shuffle the rows once, grouped by repository, and take all counts there; hot repositories are split by event id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 311 -> 281 s, shuffle 1.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 109 MB; at 6 GB of input CPU 1037 -> 741 s, shuffle 7.68 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 270 -> 294 s, shuffle 1.10 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 109 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
@@ -24,6 +24,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None)
     return _hottest(rows.groupBy(F.xxhash64(*keys)).count(), min_rows or HOT_ROWS)
 
 
+def hot_keys_counted(rows: DataFrame, keys: Sequence[str], min_rows: int) -> tuple[HotKeys, int]:
+    """:func:`hot_keys`, also counting the rows during the same pass."""
+    total = Observation()
+    counts = rows.groupBy(F.xxhash64(*keys)).count().observe(total, F.sum("count").alias("rows"))
+    return _hottest(counts, min_rows), total.get["rows"] or 0
+
+
 def hot_among(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
     """:func:`hot_keys` from a table that already holds the ``count`` of each key's rows."""
     return _hottest(counts.select(F.xxhash64(*keys), F.col(count).alias("count")), HOT_ROWS)
@@ -66,6 +73,11 @@ def deal_out(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(scatter, _salts(keys, hot)))
 
 
+def deal_out_by(rows: DataFrame, keys: Sequence[str], hot: HotKeys, value: str) -> DataFrame:
+    """:func:`deal_out`, but the rows of a key that agree in ``value`` get the same salt."""
+    return rows.withColumn(SALT, F.pmod(F.hash(value), _salts(keys, hot)))
+
+
 def repeat(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Each row once for every salt that :func:`deal_out` gives its key."""
     return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts(keys, hot) - 1)))

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tagtide.functions.reuse import once
 from tagtide.functions.times import HOUR, period_start, utc_day, utc_seconds
 from tagtide.operators.ranking import top_n_per_key
+from tagtide.operators.skew import SALT, deal_out_by, hot_keys_counted, is_hot
+from tagtide.session import parallelism
 from tagtide.sources.scratch import materialize_measured
 
 STAR_EVENT = "WatchEvent"
+EVENTS_PER_TASK = 100_000
+# Tasks stay even as long as a whole repository is a small share of one.
+HOT_EVENTS = EVENTS_PER_TASK // 10
 
 
 def is_star() -> Column:
@@ -66,21 +71,42 @@ def star_bursts(stars: DataFrame, days: int = 7, factor: int = 3, min_stars: int
 
 
 def activity_profile(events: DataFrame) -> DataFrame:
-    """Per repository: distinct events and people overall, against star rows and stargazers."""
-    # Both counts remove repeats by (repository, value) first, which spreads a hot repository.
+    """Per repository: distinct events and people overall, against star rows and stargazers.
+
+    One shuffle of the rows serves all counts. A hot repository is split into parts by event id, so
+    only its people, who may be in several parts, have to be brought together afterwards.
+    """
     named = events.withColumn("repo", F.col("repo.name")).where(F.col("repo").isNotNull())
-    people = (
-        named.groupBy("repo", "actor_id")
-        .agg(F.count_if(is_star()).alias("stars"))
-        .groupBy("repo")
-        .agg(
-            F.count("actor_id").alias("actors"),
-            F.sum("stars").alias("star_rows"),
-            F.count(F.when(F.col("stars") > 0, F.col("actor_id"))).alias("stargazers"),
-        )
+    hot, n_rows = hot_keys_counted(named, ["repo"], HOT_EVENTS)
+    # A task sorts its rows twice, so a large input gets more tasks than in an ordinary shuffle.
+    tasks = min(n_rows // EVENTS_PER_TASK + 1, 4 * parallelism(events.sparkSession))
+    marked = (
+        named.select("repo", "event_id", "actor_id", is_star().alias("star"))
+        # The name is most of a row, and compresses well in the shuffle next to its repeats.
+        .sortWithinPartitions(F.xxhash64("repo"))
+        .transform(deal_out_by, ["repo"], hot, "event_id")
+        .repartition(tasks, "repo", SALT)
+        .withColumn("new_event", _first_in_part("event_id"))
+        .withColumn("new_actor", _first_in_part("actor_id"))
+    )
+    hot_actor = F.when(is_hot(["repo"], hot), F.col("actor_id")).alias("hot_actor")
+    counts = marked.groupBy("repo", hot_actor).agg(
+        F.count_if("new_event").alias("events"),
+        F.count_if("new_actor").alias("actors"),
+        F.count_if("star").alias("star_rows"),
+        F.count_if(F.col("new_actor") & F.col("star")).alias("stargazers"),
+    )
+
+    def people(count: str) -> Column:
+        in_several_parts = F.col("hot_actor").isNotNull() & (F.col(count) > 1)
+        return F.sum(F.when(in_several_parts, 1).otherwise(F.col(count)))
+
+    return counts.groupBy("repo").agg(
+        F.sum("events").alias("events"),
+        people("actors").alias("actors"),
+        F.sum("star_rows").alias("star_rows"),
+        people("stargazers").alias("stargazers"),
     )
-    distinct = named.groupBy("repo").agg(F.count_distinct("event_id").alias("events"))
-    return distinct.join(people, "repo")
 
 
 def wave_pieces(timed: DataFrame, gap: int = HOUR) -> DataFrame:
@@ -114,3 +140,9 @@ def join_waves(pieces: DataFrame, gap: int = HOUR) -> DataFrame:
         )
         .drop("wave")
     )
+
+
+def _first_in_part(value: str) -> Column:
+    """True for one row of each non-null ``value`` in a repository's part; a star if it has any."""
+    stars_first = Window.partitionBy(value, "repo", SALT).orderBy(F.desc("star"))
+    return F.col(value).isNotNull() & (F.row_number().over(stars_first) == 1)
