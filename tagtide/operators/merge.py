Compare old and new snapshots without a stored copy

Symptom: publish_snapshots read every old row three times and shuffled it twice.
Evidence: On the large input, the old rows' digests were counted and written to scratch tables, then read (1,305,645 rows) and shuffled (48 MB) again for a join.
Fix: A replacement only renames the old folder, so read its files under the new name and count both sides in one shuffle; only the three result rows are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 466 -> 431 s, shuffle 1.31 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 130 -> 103 MB; at 6 GB of input CPU 1788 -> 1389 s, shuffle 8.69 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 19.99 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 524 -> 427 s, shuffle 1.31 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 130 -> 103 MB.

@@ -25,14 +25,19 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
 
 
 def row_census(rows: DataFrame) -> DataFrame:
-    """``(digest, copies)`` for each distinct row."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
-    return rows.select(digest).groupBy("digest").agg(F.count("*").alias("copies"))
+    """The ``digest`` of each row, as often as the row occurs."""
+    return rows.select(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"))
 
 
 def census_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row of ``(rows_before, rows_after, unchanged, removed, added)`` from two censuses."""
-    both = before.toDF("digest", "old").join(after.toDF("digest", "new"), "digest", "full")
+    """One row of ``(rows_before, rows_after, unchanged, removed, added)`` from two censuses.
+
+    Both are counted in one shuffle, to which a much repeated row adds only one row per task.
+    """
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    copies = both.groupBy("digest").agg(
+        F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+    )
     old, new, unchanged = F.sum("old"), F.sum("new"), F.sum(F.least("old", "new"))
-    totals = both.fillna(0).agg(old, new, unchanged, old - unchanged, new - unchanged)
+    totals = copies.agg(old, new, unchanged, old - unchanged, new - unchanged)
     return totals.toDF("rows_before", "rows_after", "unchanged", "removed", "added").fillna(0)

@@ -78,23 +78,25 @@ def publish_snapshots(
 ) -> DataFrame:
     """Publish the three stored snapshots, replace them by freshly collected ones, and compare.
 
-    Each source has one fixed folder of JSON Lines in ``output``, which is read before and after.
-    Rows compare on all columns, and repeated rows count as often as they occur.
+    Each source has one fixed folder of JSON Lines in ``output``. The files that it held before and
+    those that it holds after are read once each. Rows compare on all columns, and repeated rows
+    count as often as they occur.
 
     Columns: source, rows_before, rows_after, unchanged, removed, added.
     """
     target = output_folder(spark, output)
 
     def publish(source: str) -> DataFrame:
-        snapshot = json_snapshot(spark, target, source)
-        snapshot.replace(read_table(spark, folder, source))
-        before = materialize(row_census(snapshot.read()))
-        after = row_census(collect_source(spark, folder, source, target, as_of).snapshot.read())
-        changes = pin(census_changes(before, after), 1)
-        release(before)
+        json_snapshot(spark, target, source).replace(read_table(spark, folder, source))
+        snapshot = collect_source(spark, folder, source, target, as_of).snapshot
+        changes = census_changes(row_census(snapshot.read_replaced()), row_census(snapshot.read()))
         return changes.select(F.lit(source).alias("source"), "*")
 
-    return reduce(DataFrame.union, side_by_side(spark, publish, SOURCES))
+    # Counted now, since the folders may be replaced again or expired before the report is read.
+    counts = materialize(reduce(DataFrame.union, side_by_side(spark, publish, SOURCES)))
+    report = pin(counts, len(SOURCES))
+    release(counts)
+    return report
 
 
 def load_hourly_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, parent: str, name: str, schema: StructType) -> None:
         self._spark, self._parent, self._name, self._schema = spark, parent, name, schema
         self._folder = Location(spark, f"{parent}/{name}")
+        self._replaced: str | None = None
 
     def location(self) -> str:
         """The folder, which is the same after every replacement."""
@@ -35,6 +36,12 @@ class PublishedTable:
         """The current rows. Read again after a replacement."""
         return self._spark.read.json(self._folder.path, self._schema)
 
+    def read_replaced(self) -> DataFrame:
+        """The rows that the folder held until this object last replaced it, from ``_retired``."""
+        if self._replaced is None:
+            raise FileNotFoundError(f"No earlier content of {self._folder.path} has been replaced")
+        return self._spark.read.json(self._replaced, self._schema)
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the content and return their number. They may come from this very table.
 
@@ -50,6 +57,7 @@ class PublishedTable:
             if self._folder.exists():
                 retired = f"{self._parent}/{RETIRED}/{self._name}-{time.time_ns()}"
                 self._folder.move_to(Location(self._spark, retired))
+                self._replaced = retired
             draft.move_to(self._folder)
         finally:
             draft.remove()

@@ -15,7 +15,15 @@ from tagtide.sources.schemas import STAR, STORY
 from tagtide.sources.scratch import literal_rows, materialize, pin, release, shared_folder
 from tagtide.sources.stored import CounterTable, DividedTable, KeyedTable, Snapshot
 from tagtide.sources.tables import json_snapshot, read_jsonl, read_table
-from tests.support import assert_same_rows, iso, land, records, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    iso,
+    land,
+    measured_stages,
+    records,
+    tuples,
+    write_tables,
+)
 
 COUNTS = "key STRING, n BIGINT"
 
@@ -116,6 +124,38 @@ def test_a_published_folder_holds_exactly_the_current_snapshot(spark, small, tmp
     assert tuples(spark.table("my_stars").groupBy("type").count()) == [("WatchEvent", first[1][2])]
 
 
+def test_publishing_reads_an_old_row_once_to_write_it_and_once_to_compare_it(spark, tmp_path):
+    folder = write_tables(tmp_path, stories=[(n, "old") for n in range(1000)])
+    with measured_stages(spark) as totals:
+        report = tuples(plans.publish_snapshots(spark, folder))
+    assert report[2] == ("stories", 1000, 0, 0, 1000, 0)
+    assert 2000 <= totals["read"] < 2010
+
+
+def test_a_report_counts_nulls_and_repeats_and_outlasts_the_next_run(spark, tmp_path):
+    # Made-up articles that differ only in nulls, empty values and how often they occur.
+    listed = json.dumps([{}, {}, {"title": ""}, {"tag_list": []}, {"tag_list": []}])
+    old = [(None,)] * 3 + [(None, " "), (None, None, []), (None, None, [None])]
+    folder = write_tables(tmp_path / "monday", articles=old, article_pages=[(1, 1, 0, listed)])
+    report = plans.publish_snapshots(spark, folder, str(tmp_path / "out"))
+    plans.publish_snapshots(spark, write_tables(tmp_path / "tuesday"), str(tmp_path / "out"))
+    assert tuples(report) == [
+        ("articles", 6, 5, 3, 3, 2),
+        ("stars", 0, 0, 0, 0, 0),
+        ("stories", 0, 0, 0, 0, 0),
+    ]
+
+
+def test_the_replaced_rows_are_those_of_the_latest_replacement(spark, tmp_path):
+    snapshot = json_snapshot(spark, str(tmp_path), "stars")
+    snapshot.replace(literal_rows(spark, [("first",)], STAR))
+    with pytest.raises(FileNotFoundError, match="No earlier content"):
+        snapshot.read_replaced()
+    for kind in ("second", "third"):
+        snapshot.replace(literal_rows(spark, [(kind,)], STAR))
+    assert tuples(snapshot.read_replaced()) == [("second", None, None)]
+
+
 def test_publishing_survives_a_failure_and_spares_a_foreign_folder(spark, tmp_path):
     snapshot = json_snapshot(spark, str(tmp_path), "stars")
     snapshot.replace(literal_rows(spark, [("old",)], STAR))
