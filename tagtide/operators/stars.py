Do not sort the events of repo_activity_profile before their shuffle

Symptom: Sorting by repository made the shuffle compress better, but each task held its whole input split in memory for it.
Evidence: On the large input, the scanning tasks held 25 MB; beyond 200 partitions, Spark's shuffle writer buffers the same rows a second time.
Fix: Send the rows straight from the scan to the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 311 -> 281 s, shuffle 1.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 109 MB; at 6 GB of input CPU 1037 -> 741 s, shuffle 7.68 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 270 -> 294 s, shuffle 1.10 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 109 MB.

@@ -82,8 +82,6 @@ def activity_profile(events: DataFrame) -> DataFrame:
     tasks = min(n_rows // EVENTS_PER_TASK + 1, 4 * parallelism(events.sparkSession))
     marked = (
         named.select("repo", "event_id", "actor_id", is_star().alias("star"))
-        # The name is most of a row, and compresses well in the shuffle next to its repeats.
-        .sortWithinPartitions(F.xxhash64("repo"))
         .transform(deal_out_by, ["repo"], hot, "event_id")
         .repartition(tasks, "repo", SALT)
         .withColumn("new_event", _first_in_part("event_id"))

@@ -51,6 +51,12 @@ def test_each_event_is_shuffled_once(spark):
     assert 0 < totals["shuffled"] < 1.1 * 250_000
 
 
+def test_rows_go_from_the_scan_to_the_shuffle_without_being_held(spark, small, capsys):
+    plans.repo_activity_profile(spark, small).explain()
+    from_scan = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in from_scan and "Sort" not in from_scan and "Aggregate" not in from_scan
+
+
 def test_a_hot_repository_is_split_without_parting_the_copies_of_an_event(spark):
     rows = spark.range(9000).selectExpr("IF(id < 500, 'cool', 'hot') AS repo", "id % 3000 AS event")
     hot, n_rows = skew.hot_keys_counted(rows, ["repo"], 1000)
