@@ -26,6 +26,13 @@ def folder_of(request, tmp_path, monkeypatch):
     return lambda lists: write_tables(tmp_path, articles=[(n, None, tags) for n, tags in lists])
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def numbered(spark, articles, tags):
     return spark.range(articles).selectExpr("id", f"{tags} AS clean_tags")
 
@@ -66,7 +73,7 @@ def test_candidates_are_shuffled_once_into_tasks_of_bounded_size(spark, monkeypa
     assert ", 1000)" in by_article
 
 
-def test_ordinary_subsets_are_shuffled_once(spark):
+def test_ordinary_subsets_are_shuffled_once(spark, no_broadcasts):
     found = related(numbered(spark, 1000, "transform(sequence(1, 6), n -> concat(id, '-', n))"))
     with measured_stages(spark) as totals:
         assert not records(found)
