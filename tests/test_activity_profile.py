@@ -17,11 +17,6 @@ from tests.support import (
 )
 
 
-def numbered(spark, events, repo, actor):
-    columns = [f"struct({repo} AS name) AS repo", f"{actor} AS actor_id"]
-    return spark.range(events).selectExpr("id AS event_id", "'WatchEvent' AS type", *columns)
-
-
 @pytest.mark.parametrize("hot_rows", [1, 500, 10_000])
 def test_nulls_and_repeats_count_alike_in_split_and_whole_repositories(
     spark, tmp_path, monkeypatch, hot_rows
@@ -43,12 +38,13 @@ def test_no_named_repository_gives_no_rows(spark, events):
     assert not records(stars.activity_profile(table(spark, "archive_events", events)))
 
 
-def test_each_event_is_shuffled_once(spark):
-    events = numbered(spark, 250_000, "string(id % 50)", "id")
+def test_each_event_is_shuffled_once(spark, tmp_path):
+    events = [(n, "file", "WatchEvent", n, {"name": f"o/{n % 50}"}) for n in range(10_000)]
+    folder = write_tables(tmp_path, archive_events=events)
     with measured_stages(spark) as totals:
-        found = tuples(stars.activity_profile(events).drop("repo"))
-    assert found == [(5000, 5000, 5000, 5000)] * 50
-    assert 0 < totals["shuffled"] < 1.1 * 250_000
+        found = tuples(plans.repo_activity_profile(spark, folder))
+    assert [row[1:] for row in found] == [(200, 200, 200, 200)] * 50
+    assert 0 < totals["shuffled"] < 1.1 * 10_000
 
 
 def test_rows_go_from_the_scan_to_the_shuffle_without_being_held(spark, small, capsys):
